@@ -20,5 +20,12 @@ def param_text(key: str) -> Column:
     return F.get("event_params", _index_of(key))["value"]["string_value"]
 
 
+def only_once(key: str, value: Column) -> Column:
+    """``value``, but failing the job on an event that has the parameter ``key`` more than once."""
+    keys = F.col("event_params.key")
+    repeated = F.size(keys) - F.size(F.array_remove(keys, key)) > 1
+    return F.when(repeated, F.raise_error(f"an event repeats the parameter {key}")).otherwise(value)
+
+
 def _index_of(key: str) -> Column:
     return (F.array_position("event_params.key", key) - 1).cast("int")

@@ -7,7 +7,6 @@ Checking and writing are separate steps, so a log can have only one loader at a
 """
 
 import logging
-from collections.abc import Iterable
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -21,6 +20,11 @@ from clickledger.storage.scratch import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
+_LOAD_SCHEMA = "batch_at LONG, inserted LONG, skipped LONG, write_ms DOUBLE"
+
+# The underscore hides the history from readers of the log.
+_HISTORY = "_history"
+
 
 class Load(NamedTuple):
     """What loading one batch did. ``write_ms`` is 0 if nothing had to be written."""
@@ -36,23 +40,24 @@ def load_batches(batches: DataFrame, log: EventLog) -> list[Load]:
 
     The log's ids are scanned once however many batches there are: an id that the log lacks belongs
     to the first batch that brings it. Each batch is then appended on its own, atomically, so a
-    load that stops at any point can be run again.
+    load that stops at any point can be run again. What was done is added to ``load_history``.
     """
     log.folder.create()
+    loads = []
     with scratch_scope(log.spark):
         judged = materialize(_mark_new(batches, log.read()))
         sizes = judged.groupBy(F.unix_micros("batch_at")).agg(
             F.count_if("is_new"), F.count_if(~F.col("is_new"))
         )
-        loads = []
-        for micros, inserted, skipped in sorted(sizes.collect()):
-            write_ms = 0.0
-            if inserted:
-                rows = judged.where(f"is_new AND batch_at = timestamp_micros({micros})")
-                write_ms = log.append(rows.withColumnRenamed("batch_at", "ingested_at"))
-            logger.info("inserted %d rows in %.0f ms and skipped %d", inserted, write_ms, skipped)
-            loads.append(Load(micros, inserted, skipped, write_ms))
-        return loads
+        new_rows = judged.where("is_new").withColumnRenamed("batch_at", "ingested_at")
+        try:
+            for micros, inserted, skipped in sorted(sizes.collect()):
+                rows = new_rows.where(f"ingested_at = timestamp_micros({micros})")
+                loads.append(Load(micros, inserted, skipped, log.append(rows) if inserted else 0.0))
+                logger.info("%s", loads[-1])
+        finally:
+            _record(loads, log)
+    return loads
 
 
 def append_new_events(
@@ -66,10 +71,10 @@ def append_new_events(
     return next(iter(load_batches(batch, log)), None)
 
 
-def loads_frame(spark: SparkSession, loads: Iterable[Load]) -> DataFrame:
-    """Loads as rows of ``batch_at``, ``inserted``, ``skipped`` and ``write_ms``."""
-    schema = "batch_at BIGINT, inserted BIGINT, skipped BIGINT, write_ms DOUBLE"
-    return literal_frame(spark, loads, schema).withColumn("batch_at", F.timestamp_micros("batch_at"))
+def load_history(log: EventLog) -> DataFrame:
+    """``batch_at``, ``inserted``, ``skipped`` and ``write_ms`` for each time a batch was loaded."""
+    records = log.spark.read.schema(_LOAD_SCHEMA).parquet((log.folder / _HISTORY / "run-*").path)
+    return _with_batch_time(records)
 
 
 def load_and_replay(batches: DataFrame, log: EventLog) -> DataFrame:
@@ -84,12 +89,17 @@ def load_and_replay(batches: DataFrame, log: EventLog) -> DataFrame:
         for batch_number, load in enumerate(load_batches(batches, log), start=1):
             total += load.inserted
             report.append((run_number, batch_number, *load, total, rows_before + total))
-    schema = """
-        run_number INT, batch_number INT, batch_at BIGINT, inserted BIGINT, skipped BIGINT,
-        write_ms DOUBLE, total_inserted BIGINT, log_rows BIGINT
-    """
-    rows = literal_frame(log.spark, report, schema)
-    return rows.withColumn("batch_at", F.timestamp_micros("batch_at"))
+    schema = f"run_number INT, batch_number INT, {_LOAD_SCHEMA}, total_inserted LONG, log_rows LONG"
+    return _with_batch_time(literal_frame(log.spark, report, schema))
+
+
+def _record(loads: list[Load], log: EventLog) -> None:
+    records = literal_frame(log.spark, loads, _LOAD_SCHEMA).coalesce(1)
+    (log.folder / _HISTORY).unique_child("run").publish(records.write.parquet)
+
+
+def _with_batch_time(loads: DataFrame) -> DataFrame:
+    return loads.withColumn("batch_at", F.timestamp_micros("batch_at"))
 
 
 def _mark_new(batches: DataFrame, stored: DataFrame) -> DataFrame:

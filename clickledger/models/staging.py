@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from clickledger.functions.channels import TRAFFIC
-from clickledger.functions.params import param_int, param_text
+from clickledger.functions.params import only_once, param_int, param_text
 
 UNKNOWN_TRAFFIC = "(unknown)"
 
@@ -30,8 +30,13 @@ def stage_events(export: DataFrame) -> DataFrame:
     )
 
 
-def unpack_params(events: DataFrame) -> DataFrame:
-    """Replace ``event_params`` with the session id and the event's own traffic values."""
+def unpack_params(events: DataFrame, strict: bool = False) -> DataFrame:
+    """Replace ``event_params`` with the session id and the event's own traffic values.
+
+    Of a repeated key the first entry counts, unless ``strict`` makes that an error.
+    """
     unpacked = {"ga_session_id": param_int("ga_session_id")}
     unpacked.update({key: param_text(key) for key in TRAFFIC})
+    if strict:
+        unpacked = {key: only_once(key, value) for key, value in unpacked.items()}
     return events.withColumns(unpacked).drop("event_params")

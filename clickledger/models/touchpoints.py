@@ -16,7 +16,8 @@ from clickledger.functions.identifiers import SESSION, USER, event_key
 from clickledger.models.purchases import IS_PURCHASE
 from clickledger.operators.ordered import with_previous
 
-IS_PAGE_VIEW = "event_name = 'page_view'"
+PAGE_VIEW = "page_view"
+IS_PAGE_VIEW = f"event_name = '{PAGE_VIEW}'"
 
 # The order of a user's export touches. Events often share a timestamp, so every column that tells
 # two touches apart takes part, and results never depend on row order.
@@ -47,6 +48,13 @@ def tagged_views(events: DataFrame, rules: Sequence[ChannelRule] = STANDARD_RULE
     return events.where(is_tagged_view()).withColumn("channel", channel_of(rules=rules))
 
 
+def last_views(views: DataFrame, order: Sequence[str] = TOUCH_ORDER) -> DataFrame:
+    """Each session's last tagged view, which is all that its later runs depend on."""
+    fields = [name for name in dict.fromkeys([*order, *TRAFFIC]) if name not in SESSION]
+    latest = views.groupBy(*SESSION).agg(F.max(F.struct(*fields)).alias("view"))
+    return latest.selectExpr(*SESSION, "view.*", f"'{PAGE_VIEW}' AS event_name")
+
+
 def merge_copies(views: DataFrame) -> DataFrame:
     """The export's distinct tagged views, each with its number of ``copies``.
 

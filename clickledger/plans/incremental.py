@@ -15,7 +15,12 @@ from clickledger.models.attribution import (
 )
 from clickledger.models.purchases import extract_purchases
 from clickledger.models.staging import stage_events, unpack_params
-from clickledger.models.touchpoints import IS_PAGE_VIEW, extract_touchpoints, journey_events
+from clickledger.models.touchpoints import (
+    IS_PAGE_VIEW,
+    extract_touchpoints,
+    journey_events,
+    last_views,
+)
 from clickledger.operators.lookup import Lookup
 from clickledger.plans.build import refresh_reports
 from clickledger.storage.files import Folder
@@ -41,7 +46,7 @@ class IncrementalMarts:
         self.lookback_days = lookback_days
         self._spark = warehouse.spark
         self._events = warehouse.folder / "journey_events"
-        self._started = self._events / "_mart_written"
+        self._started = self._events / "_written_with_lookback"
         self._patches = warehouse.folder / "patches"
 
     def merge(self, delivery: DataFrame, name: str) -> None:
@@ -53,8 +58,7 @@ class IncrementalMarts:
         """
         if not _DELIVERY_NAME.fullmatch(name):
             raise ValueError(f"a delivery's name must be letters, digits, '.', '_' or '-': {name!r}")
-        if not self._events.children() and (self.warehouse.folder / ATTRIBUTION).exists():
-            raise RuntimeError("this warehouse wasn't built by merges, so its history is unknown")
+        self._check_history()
         folder = self._events / f"delivery-{name}"
         self._keep(delivery, folder)
         if self._started.exists():
@@ -64,9 +68,16 @@ class IncrementalMarts:
         else:
             events = self._read(self._events)
             self.warehouse.replace(ATTRIBUTION, self._attribute(events, events))
-            self._started.create()
+            (self._started / str(self.lookback_days)).create()
         refresh_reports(self.warehouse)
 
+    def _check_history(self) -> None:
+        if self._started.exists():
+            if not (self._started / str(self.lookback_days)).exists():
+                raise RuntimeError("these marts were started with a different lookback")
+        elif not self._events.children() and (self.warehouse.folder / ATTRIBUTION).exists():
+            raise RuntimeError("these marts weren't built by merges, so their history is unknown")
+
     def _patch_attribution(self, delivered: DataFrame) -> None:
         # An event can only change purchases of its own user from its own time on.
         users = Lookup(delivered.groupBy(USER).agg(F.expr(f"min({EVENT_MICROS}) AS since")), [USER])
@@ -83,12 +94,16 @@ class IncrementalMarts:
 
     def _attribute_since(self, users: Lookup) -> DataFrame:
         """Fresh mart rows for each user's purchases from that user's ``since`` on."""
-        events = self._read(self._events)
-        span = lookback_micros(self.lookback_days)
-        in_reach = users.join(events).where(f"{EVENT_MICROS} >= since - {span}")
-        # Whether a view starts a run depends on its whole session, however early that began.
-        sessions = Lookup(in_reach.where(IS_PAGE_VIEW).select(*SESSION).distinct(), SESSION)
-        return self._attribute(in_reach.where(f"{EVENT_MICROS} >= since"), sessions.matching(events))
+        events = users.join(self._read(self._events))
+        in_reach = F.expr(f"{EVENT_MICROS} >= since - {lookback_micros(self.lookback_days)}")
+        recent = materialize(events.where(in_reach))
+        # A session that began earlier may be in the middle of a run, however long ago that was.
+        sessions = Lookup(recent.where(IS_PAGE_VIEW).select(*SESSION).distinct(), SESSION)
+        open_runs = last_views(sessions.matching(events.where(IS_PAGE_VIEW).where(~in_reach)))
+        return self._attribute(
+            recent.where(f"{EVENT_MICROS} >= since"),
+            recent.unionByName(open_runs, allowMissingColumns=True),
+        )
 
     def _attribute(self, with_purchases: DataFrame, with_views: DataFrame) -> DataFrame:
         purchases, touchpoints = extract_purchases(with_purchases), extract_touchpoints(with_views)

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.channels import TRAFFIC, has_acquisition_source, is_tagged
 from clickledger.functions.identifiers import SESSION, USER
+from clickledger.functions.instants import MINUTE, micros_between, shard_date, utc_date
+from clickledger.functions.totals import purchase_totals
+from clickledger.models.purchases import IS_PURCHASE
 from clickledger.models.sessions import by_session
 from clickledger.models.staging import unpack_params
 from clickledger.models.touchpoints import mark_run_starts, merge_copies, tagged_views
+from clickledger.sources.schemas import EVENT_FIELDS
 from clickledger.storage.scratch import materialize
 
 _MODEL_LABELS = {"first_click": "First Click", "last_click": "Last Click"}
@@ -95,6 +99,69 @@ def find_heavy_users(events: DataFrame, one_in: int = 500) -> DataFrame:
     )
 
 
+def weigh_heavy_users(attribution: DataFrame, events: DataFrame, one_in: int = 500) -> DataFrame:
+    """Each channel's last-click credit, and the part of it that comes from heavy user ids.
+
+    Journeys of a shared id mix strangers, so a channel with a large part owes it to chance.
+    """
+    # No more than `one_in` users can each hold that share, which bounds the broadcast.
+    heavy = F.broadcast(find_heavy_users(events, one_in))
+    return (
+        attribution.join(heavy, USER, "left")
+        .groupBy(F.col("last_click_channel").alias("channel"))
+        .agg(*purchase_totals(), *purchase_totals("heavy_user_", F.isnotnull("approx_events")))
+        .withColumn("heavy_user_share", F.expr("heavy_user_purchases / purchases"))
+    )
+
+
+def find_last_minute_referrers(attribution: DataFrame, minutes: int = 2) -> DataFrame:
+    """Each referring source's last clicks, and those it took from another channel just in time.
+
+    A payment or sign-in page refers buyers back moments before they finish, and so takes credit
+    for visitors it never brought. A source with a high share here wants a channel rule.
+    """
+    is_recent = micros_between("last_click_timestamp", "purchase_timestamp") <= minutes * MINUTE
+    took_over = is_recent & F.expr("first_click_channel != last_click_channel")
+    return (
+        attribution.where("last_click_channel = 'referral'")
+        .groupBy(F.col("last_click_source").alias("source"))
+        .agg(*purchase_totals(), *purchase_totals("last_minute_", took_over))
+        .withColumn("last_minute_share", F.expr("last_minute_purchases / purchases"))
+    )
+
+
+def measure_shard_lateness(staged: DataFrame) -> DataFrame:
+    """Events and purchases by how many days after their UTC date their shard is dated.
+
+    A date-range rebuild misses events filed after its last date; this shows how far to extend it.
+    Shards follow the shop's local day, so -1 or 1 can be on time.
+    """
+    days_late = F.datediff(shard_date("event_date"), utc_date("event_timestamp"))
+    return staged.groupBy(days_late.alias("days_late")).agg(
+        F.count("*").alias("events"), *purchase_totals(where=F.expr(IS_PURCHASE))
+    )
+
+
+def find_conflicting_copies(log: DataFrame) -> DataFrame:
+    """The live events whose copies disagree, with the ``changed_fields`` as a list in text.
+
+    Loads keep an id's first batch while readers keep its last copy, so for these events it
+    matters how they arrived.
+    """
+    changed = ", ".join(
+        f"if(min(struct({field})) != max(struct({field})), '{field}', NULL)"
+        for field in EVENT_FIELDS
+        if field != "event_id"
+    )
+    events = log.groupBy("event_id").agg(
+        F.count("*").alias("copies"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        F.expr(f"concat_ws(', ', {changed})").alias("changed_fields"),
+    )
+    return events.where("changed_fields != ''")
+
+
 def profile_params(events: DataFrame) -> DataFrame:
     """For every date and every parameter key ever seen: how often and how it was sent.
 

@@ -40,20 +40,17 @@ def watch_unattributed_share(daily: DataFrame, spike_points: int = 10) -> DataFr
     A day is only compared with the calendar day before it. The comparison cross-multiplies whole
     numbers, so a rise of exactly the threshold is never tipped over it by floating point.
     """
-    days = daily.select(
-        "purchase_date",
-        "total_purchases",
-        "unattributed_purchases",
-        shard_date("purchase_date").alias("day"),
-    )
-    before = days.selectExpr(
-        "day + 1 AS day",
-        "cast(total_purchases AS DECIMAL(17)) AS total_before",
-        "cast(unattributed_purchases AS DECIMAL(17)) AS unattributed_before",
+    # The daily mart has one row per day, so one window over all of it is small.
+    day_before = Window.orderBy(F.unix_date(shard_date("purchase_date"))).rangeBetween(-1, -1)
+    days = daily.withColumns(
+        {
+            f"{part}_before": F.sum(f"{part}_purchases").over(day_before).cast("decimal(17)")
+            for part in ("total", "unattributed")
+        }
     )
     rise = "unattributed_purchases * total_before - unattributed_before * total_purchases"
     threshold = f"{spike_points} * total_before * total_purchases"
-    return days.join(before, "day", "left").selectExpr(
+    return days.selectExpr(
         "purchase_date",
         "total_purchases",
         "unattributed_purchases",

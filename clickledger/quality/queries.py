@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.dataset import Dataset
+from clickledger.models.attribution import attribute_purchases
 from clickledger.plans.build import refresh_reports
 from clickledger.quality import checks, diagnostics, monitors
 from clickledger.quality.tagging import detect_tagging_breaks
+from clickledger.storage.scratch import materialize
 from clickledger.storage.warehouse import ATTRIBUTION, DAILY, SUMMARY
 
 
@@ -61,6 +63,27 @@ def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.find_heavy_users(Dataset(spark, data_dir).export)
 
 
+def heavy_user_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each channel's last-click credit rests on crawlers and shared ids."""
+    data = Dataset(spark, data_dir)
+    return diagnostics.weigh_heavy_users(data.attribution, data.export)
+
+
+def last_minute_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find referrers, such as payment pages, that take the last click just before a purchase."""
+    return diagnostics.find_last_minute_referrers(Dataset(spark, data_dir).attribution)
+
+
+def shard_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count events by how many days late they were filed, to size a date-range rebuild."""
+    return diagnostics.measure_shard_lateness(Dataset(spark, data_dir).staged)
+
+
+def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the live events whose copies disagree, and in which fields."""
+    return diagnostics.find_conflicting_copies(Dataset(spark, data_dir).log)
+
+
 def event_param_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day how each parameter key is sent, to reveal renames, retyping and repeats."""
     return diagnostics.profile_params(Dataset(spark, data_dir).export)
@@ -102,10 +125,11 @@ def tagging_break_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tested_models(data: Dataset) -> dict[str, DataFrame]:
     # No test covers the purchase number, so the purchases are tested without being numbered.
+    purchases, touchpoints = materialize(data.purchases), materialize(data.touchpoints)
     return {
         "staged_events": data.staged,
-        "purchase_events": data.purchases,
-        "touchpoints": data.touchpoints,
+        "purchase_events": purchases,
+        "touchpoints": touchpoints,
         "latest_streamed_events": data.latest_events,
-        "purchase_attribution": data.attribution,
+        "purchase_attribution": attribute_purchases(purchases, touchpoints),
     }

@@ -21,7 +21,7 @@ def read_export(
     are never opened; in the last, the dates are pushed down to the Parquet row groups.
     """
     folder = Folder(spark, path)
-    shards = [match for name in folder.children() if (match := _SHARD_NAME.fullmatch(name))]
+    shards = [match for match in map(_SHARD_NAME.fullmatch, folder.children("events_*")) if match]
     paths = [
         (folder / shard[0]).path
         for shard in shards

@@ -26,11 +26,9 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._system().mkdirs(self._hadoop_path())
 
-    def children(self) -> list[str]:
-        """The sorted names in the folder, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        entries = self._system().listStatus(self._hadoop_path())
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names that match a glob pattern, without those Spark treats as hidden."""
+        entries = self._system().globStatus((self / pattern)._hadoop_path()) or []
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

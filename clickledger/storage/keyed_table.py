@@ -12,7 +12,7 @@ SNAPSHOT_INTERVAL = 16
 
 
 class KeyedTable:
-    """Keeps each numbered version as a folder of just the rows it adds or withdraws.
+    """Keeps the versions 0, 1, 2, ... as folders of just the rows that each adds or withdraws.
 
     A version is published atomically and at most once. So a stopped write leaves the table as it
     was, a repeated micro-batch changes nothing, and of two writers that build on the same version
@@ -36,31 +36,22 @@ class KeyedTable:
         self._snapshot_interval = snapshot_interval
 
     def latest_version(self) -> int:
-        """The newest published version; they count from 0, so an unwritten table has -1."""
-        return max(_versions(self._changes), default=-1)
+        """The newest published version, or -1 for a table that was never written."""
+        return max(map(int, self._changes.children()), default=-1)
 
     def read(
-        self, version: int | None = None, keep: Callable[[DataFrame], DataFrame] | None = None
+        self, version: int | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The table as of ``version``, by default the newest.
 
         ``keep`` filters the stored rows before versions are combined, so only what it keeps is
         shuffled. On a table written with ``upsert`` it may only test the key.
         """
-        if version is None:
-            version = self.latest_version()
-        base = max((n for n in _versions(self._snapshots) if n <= version), default=-1)
-        folders = [_numbered(self._snapshots, base)] if base >= 0 else []
-        folders += [
-            _numbered(self._changes, n) for n in _versions(self._changes) if base < n <= version
-        ]
-        rows = self._scan(folders)
-        if keep is not None:
-            rows = keep(rows)
+        folders = self._folders(self.latest_version() if version is None else version)
+        rows = keep(self._scan(folders[:1]))
         if len(folders) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"), "withdrawn")
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where("NOT withdrawn").selectExpr(*self._columns)
+            rows = self._overlay(rows, keep(self._scan(folders[1:])))
+        return rows.selectExpr(*self._columns)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version added or withdrew, told apart by ``withdrawn``."""
@@ -84,6 +75,27 @@ class KeyedTable:
         )
         return self._commit(version, difference)
 
+    def _folders(self, version: int) -> list[Folder]:
+        """The newest whole copy up to ``version``, then the changes since. Version 0 is whole."""
+        step = self._snapshot_interval
+        for base in range(version - version % step, 0, -step):
+            if (snapshot := _numbered(self._snapshots, base)).exists():
+                later = range(base + 1, version + 1)
+                return [snapshot, *(_numbered(self._changes, number) for number in later)]
+        return [_numbered(self._changes, number) for number in range(version + 1)]
+
+    def _overlay(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
+        """Apply changes to a whole copy, which needs no shuffle as long as they are few."""
+        changed = changes.selectExpr(*(f"{column} AS _changed_{column}" for column in self._key))
+        same_key = F.expr(" AND ".join(f"{column} <=> _changed_{column}" for column in self._key))
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"), "withdrawn")
+        current = (
+            changes.withColumn("_age", F.row_number().over(newest_first))
+            .where("_age = 1 AND NOT withdrawn")
+            .drop("_age")
+        )
+        return whole.join(changed, same_key, "left_anti").union(current)
+
     def _commit(self, version: int, changes: DataFrame) -> bool:
         committed = self._publish(self._changes, version, changes)
         if committed and version > 0 and version % self._snapshot_interval == 0:
@@ -101,7 +113,3 @@ class KeyedTable:
 
 def _numbered(parent: Folder, version: int) -> Folder:
     return parent / f"{version:010d}"
-
-
-def _versions(parent: Folder) -> list[int]:
-    return [int(name) for name in parent.children()]

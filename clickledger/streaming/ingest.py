@@ -1,12 +1,10 @@
 """Loading batch files into the event log as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickledger.ingest.append import load_batches, loads_frame
+from clickledger.ingest.append import load_batches
 from clickledger.sources import schemas
 from clickledger.sources.event_log import EventLog
-from clickledger.storage.files import Folder
 from clickledger.streaming.runner import run_batches, stream_files
 
 
@@ -15,25 +13,10 @@ def follow_batches(
 ) -> StreamingQuery:
     """Start or resume loading the batch files at ``source`` into ``log``.
 
-    The log itself says which ids are stored, so a restart or a resent batch adds nothing. A
-    micro-batch takes every waiting file, since a size limit could cut a batch in two; for the same
-    reason a producer must move all files of a batch into place at once.
+    The log itself says which ids are stored, so a restart or a resent batch adds nothing, and
+    ``load_history`` shows every batch's counts and write time. A micro-batch takes all waiting
+    files, since a size limit could cut a batch in two. For the same reason a producer must move
+    the files of a batch into place together.
     """
-    folder = Folder(log.spark, progress)
-
-    def load(rows: DataFrame, number: int) -> None:
-        loads = loads_frame(log.spark, load_batches(rows, log))
-        (folder / "loads" / f"{number:010d}").publish(loads.coalesce(1).write.parquet)
-
     stream = stream_files(log.spark, source, schemas.INCOMING, batch_bytes=None)
-    return run_batches(stream, load, (folder / "stream").path, interval)
-
-
-def read_loads(spark: SparkSession, progress: str) -> DataFrame:
-    """The rows inserted and skipped and the write time of every batch loaded so far.
-
-    Each row describes the attempt that finished, so what a stopped attempt had already stored
-    shows as skipped.
-    """
-    reader = spark.read.schema(loads_frame(spark, []).schema).option("recursiveFileLookup", True)
-    return reader.parquet((Folder(spark, progress) / "loads").path)
+    return run_batches(stream, lambda rows, _: load_batches(rows, log), str(progress), interval)

@@ -18,9 +18,9 @@ from clickledger.functions.instants import utc_hour
 from clickledger.functions.totals import total
 from clickledger.ingest.upsert import EventTable
 from clickledger.models.attribution import EVENT_MICROS, LOOKBACK_DAYS, lookback_micros
-from clickledger.models.feed import attribute_feed_purchases, feed_touchpoints
+from clickledger.models.feed import FEED_ORDER, attribute_feed_purchases, feed_touchpoints
 from clickledger.models.purchases import IS_PURCHASE
-from clickledger.models.touchpoints import is_tagged_view
+from clickledger.models.touchpoints import is_tagged_view, last_views
 from clickledger.operators.lookup import Lookup
 from clickledger.streaming.live_table import LiveTable
 
@@ -52,7 +52,7 @@ class LiveRevision(LiveTable):
 
 
 class LiveTouchpoints(LiveRevision):
-    """The feed's touchpoints. A changed page view has the runs of its sessions formed again."""
+    """The feed's touchpoints. A session's runs are formed again from its earliest change on."""
 
     schema = """
         event_id STRING, event_timestamp TIMESTAMP, user_pseudo_id STRING, ga_session_id BIGINT,
@@ -64,10 +64,19 @@ class LiveTouchpoints(LiveRevision):
         return feed_touchpoints(events.read(0))
 
     def recompute(self, events: EventTable, version: int) -> tuple[DataFrame, DataFrame]:
-        changed = events.changes(version).where(is_tagged_view())
-        sessions = Lookup(changed.select(*SESSION).distinct(), SESSION)
-        views = events.read(version, lambda rows: sessions.matching(rows.where(is_tagged_view())))
-        return self.table.read(version - 1, sessions.matching), feed_touchpoints(views)
+        changed = events.changes(version).where(is_tagged_view()).groupBy(*SESSION)
+        sessions = Lookup(changed.agg(F.min("event_timestamp").alias("since")), SESSION)
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return sessions.join(rows).where("event_timestamp >= since")
+
+        def unaffected(rows: DataFrame) -> DataFrame:
+            return sessions.join(rows).where("event_timestamp < since")
+
+        open_runs = last_views(self.table.read(version - 1, unaffected), FEED_ORDER)
+        views = events.read(version, lambda rows: affected(rows.where(is_tagged_view())))
+        touchpoints = feed_touchpoints(views.unionByName(open_runs, allowMissingColumns=True))
+        return self.table.read(version - 1, affected), affected(touchpoints).drop("since")
 
 
 class LiveAttribution(LiveRevision):

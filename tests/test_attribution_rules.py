@@ -1,6 +1,7 @@
 """Hand-written journeys, each with the credit that the attribution rules must give it."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from clickledger.functions.channels import ChannelRule
 from clickledger.functions.instants import DAY, HOUR, MINUTE
@@ -118,6 +119,16 @@ def test_the_lookback_is_a_parameter(spark):
         attribute(spark, rows, lookback_days=0)
 
 
+def test_strict_unpacking_refuses_a_repeated_key(spark):
+    def unpack(*params):
+        rows = [view(NOON, UNTAGGED, event_params=list(params)), view(NOON, PAID, event_params=None)]
+        return unpack_params(frame(spark, rows), strict=True).collect()
+
+    assert unpack(None, param("source", "a"), param("x", 1), param("x", 2))[0].source == "a"
+    with pytest.raises(SparkRuntimeException, match="repeats the parameter source"):
+        unpack(param("source", "a"), param("source", "b"))
+
+
 def test_a_channel_rule_needs_something_to_match():
     with pytest.raises(ValueError):
         ChannelRule("everything")

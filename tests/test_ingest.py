@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.ingest.append import append_new_events, load_batches
+from clickledger.ingest.append import append_new_events, load_batches, load_history
 from clickledger.ingest.json_load import load_json_files
 from clickledger.ingest.upsert import EventTable
 from clickledger.sources.event_log import EventLog
@@ -41,6 +41,7 @@ def test_an_id_belongs_to_its_first_batch_and_a_replay_writes_nothing(spark, tmp
     replay = load_batches(frame(spark, BATCHES, INCOMING), log)
     assert [load[1:] for load in replay] == [(0, 4, 0), (0, 3, 0), (0, 2, 0)]
     assert len(folders) == 2 and log.loads() == folders
+    assert sorted(row[1:] for row in load_history(log).collect()) == sorted(load[1:] for load in loads + replay)
     assert stored(log) == LOADED
 
 

@@ -152,6 +152,11 @@ def test_a_merge_rewrites_only_changed_dates_and_counts_once(spark, marts, tmp_p
     assert sum(row.total_purchases for row in marts.warehouse.read(DAILY).collect()) == len(MERGED)
 
 
+def test_a_merge_must_keep_the_lookback(spark, marts):
+    with pytest.raises(RuntimeError, match="lookback"):
+        IncrementalMarts(marts.warehouse, lookback_days=7).merge(frame(spark, DELIVERY), "late")
+
+
 def test_a_merge_that_stops_between_dropping_and_adding_a_date_loses_nothing(spark, marts):
     replace_dates = marts.warehouse.replace_dates
 

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from clickledger.dataset import Dataset
 from clickledger.functions.instants import HOUR
+from clickledger.ingest.append import load_history
 from clickledger.plans.incremental import IncrementalMarts
 from clickledger.storage.warehouse import ATTRIBUTION, DAILY, SUMMARY, Warehouse
-from clickledger.streaming.ingest import follow_batches, read_loads
+from clickledger.streaming.ingest import follow_batches
 from clickledger.streaming.marts import follow_export
 from clickledger.streaming.revisions import LiveAttribution, LiveChannelHours, LiveTouchpoints
 from clickledger.streaming.summaries import LiveEvents, LiveIngestHealth, LiveSessions
@@ -107,7 +108,7 @@ def test_ingest_survives_a_stop_and_ignores_resent_batches(spark, odd_data, tmp_
     follow_batches(source, log, progress).awaitTermination()
 
     assert_same_rows(log.read(), defined("stream_ingest", odd_data))
-    loads = read_loads(spark, progress).collect()
+    loads = load_history(log).collect()
     assert sorted(load.inserted + load.skipped for load in loads) == sorted(map(len, [*batches, batches[0]]))
     assert all((load.write_ms > 0) == (load.inserted > 0) for load in loads)
 
