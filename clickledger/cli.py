@@ -58,8 +58,9 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> bool:
     attribution, daily, summary = map(warehouse.read, (ATTRIBUTION, DAILY, SUMMARY))
     export, log = read_export(spark, args.export), EventLog(spark, args.log).read()
     shares = monitors.watch_unattributed_share(daily)
+    today = args.today or datetime.now(UTC).date()
     alarms = {
-        "stale": monitors.check_freshness(export, daily, log, args.today or datetime.now(UTC).date()),
+        "stale": monitors.check_freshness(export, daily, log, today),
         "NOT balanced": monitors.reconcile_revenue(attribution, daily, summary),
         "spike": shares.orderBy("purchase_date", ascending=False).limit(1),
     }

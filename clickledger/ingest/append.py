@@ -10,9 +10,10 @@ import logging
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.ingest.batches import write_groups
 from clickledger.operators.lookup import Lookup
 from clickledger.sources.event_log import EventLog
 from clickledger.sources.literal import literal_frame
@@ -39,8 +40,8 @@ def load_batches(batches: DataFrame, log: EventLog) -> list[Load]:
     """Load events in ascending ``batch_at``, which becomes the ``ingested_at`` of those stored.
 
     The log's ids are scanned once however many batches there are: an id that the log lacks belongs
-    to the first batch that brings it. Each batch is then appended on its own, atomically, so a
-    load that stops at any point can be run again. What was done is added to ``load_history``.
+    to the first batch that brings it. The batches are then appended in order and atomically, so
+    a load that stops at any point can be run again. What was done is added to ``load_history``.
     """
     log.folder.create()
     loads = []
@@ -51,10 +52,12 @@ def load_batches(batches: DataFrame, log: EventLog) -> list[Load]:
         )
         new_rows = judged.where("is_new").withColumnRenamed("batch_at", "ingested_at")
         try:
-            for micros, inserted, skipped in sorted(sizes.collect()):
-                rows = new_rows.where(f"ingested_at = timestamp_micros({micros})")
-                loads.append(Load(micros, inserted, skipped, log.append(rows) if inserted else 0.0))
-                logger.info("%s", loads[-1])
+            for group, is_in_group in write_groups(sizes.collect()):
+                has_rows = any(inserted for _, inserted, _ in group)
+                write_ms = log.append(new_rows.where(is_in_group)) if has_rows else 0.0
+                for micros, inserted, skipped in group:
+                    loads.append(Load(micros, inserted, skipped, write_ms if inserted else 0.0))
+                    logger.info("%s", loads[-1])
         finally:
             _record(loads, log)
     return loads

@@ -8,8 +8,10 @@ typed AS (
         [ifnull(json_type(object, name), 'NULL')
             FOR name IN ['/event_id', '/event_timestamp', '/ingested_at']] AS required,
         [ifnull(json_type(object, name), 'NULL')
-            FOR name IN ['/user_pseudo_id', '/event_name', '/source', '/medium', '/campaign']] AS texts,
-        [regexp_full_match(time, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
+            FOR name IN ['/user_pseudo_id', '/event_name', '/source', '/medium', '/campaign']
+        ] AS texts,
+        [regexp_full_match(
+                time, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
             AND try_cast(time AS TIMESTAMPTZ) IS NOT NULL
             FOR time IN [object ->> 'event_timestamp', object ->> 'ingested_at']] AS times,
         ifnull(json_type(object, '/ga_session_id'), 'NULL') AS session_type,

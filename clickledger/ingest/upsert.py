@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.ingest.batches import write_groups
 from clickledger.models.feed import latest_copies
 from clickledger.operators.lookup import Lookup
 from clickledger.sources import schemas
@@ -33,10 +34,11 @@ class EventTable(KeyedTable):
             merged = self.merge_as(self.latest_version() + 1, copies)
 
     def merge_batches(self, batches: DataFrame) -> None:
-        """Merge waiting batches one by one; each row's ``batch_at`` becomes its ``ingested_at``."""
+        """Merge waiting batches in turn; each row's ``batch_at`` becomes its ``ingested_at``."""
         stamped = batches.withColumnRenamed("batch_at", "ingested_at")
-        for (micros,) in sorted(batches.select(F.unix_micros("batch_at")).distinct().collect()):
-            self.merge(stamped.where(f"ingested_at = timestamp_micros({micros})"))
+        times = batches.select(F.unix_micros("batch_at")).distinct()
+        for _, is_in_group in write_groups(times.collect()):
+            self.merge(stamped.where(is_in_group))
 
     def merge_as(self, version: int, copies: DataFrame) -> bool:
         """Merge into the version before ``version``; false if ``version`` already exists."""

@@ -63,7 +63,8 @@ def guess_channels(export: DataFrame, touchpoints: DataFrame, held_out_days: int
 def _fit(examples: DataFrame) -> Column:
     """The likeliest channel as an expression over ``profile``, of which there are only 18."""
     counts = defaultdict(lambda: np.zeros(len(CHANNELS)))
-    for profile, channel, count in examples.groupBy("profile", "last_click_channel").count().collect():
+    observed = examples.groupBy("profile", "last_click_channel").count()
+    for profile, channel, count in observed.collect():
         for level in _levels(profile):
             counts[level][CHANNELS.index(channel)] += count
     if not counts:

@@ -15,6 +15,9 @@ from clickledger.sources.literal import literal_frame
 
 INTERCEPT = "intercept"
 
+# Ten steps are usual; the limit only stops a chase after floating-point noise.
+_MAX_NEWTON_STEPS = 200
+
 
 def shapley_values(mixes: DataFrame) -> DataFrame:
     """Each channel's average effect on the conversion rate when it joins any set of the others.
@@ -70,11 +73,12 @@ def _fit_logistic(
 ) -> np.ndarray:
     """Newton's method on grouped examples, with steps short enough never to overshoot."""
     weights = np.zeros(terms.shape[1])
-    while True:
+    for _ in range(_MAX_NEWTON_STEPS):
         chance = 1 / (1 + np.exp(-terms @ weights))
         gradient = terms.T @ (cases * chance - successes) + 2 * penalties * weights
         curvature = (terms.T * cases * chance * (1 - chance)) @ terms + np.diag(2 * penalties)
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1.0, np.abs(terms @ step).max())
         if np.abs(step).max() < 1e-9:
-            return weights
+            break
+    return weights

@@ -79,7 +79,7 @@ def learned_credit(
 
 
 def _describe_touches(touchpoints: DataFrame, purchases: DataFrame, span: int) -> DataFrame:
-    """Touchpoints with their trail, their campaign and order keys, and how long they were active."""
+    """Touchpoints with their trail, campaign and order, and how long they were active."""
     timeline = user_timeline(touchpoints, purchases)
     timeline = with_previous(timeline, "previous_channel", "channel", [USER], TIMELINE_ORDER)
     timeline = materialize(timeline.fillna({"previous_channel": START}))
@@ -143,6 +143,7 @@ def _best_rates(cells: pd.DataFrame, sweeps: int = 20) -> np.ndarray:
             # Ages differ by orders of magnitude and have ample data, so they are hardly pulled.
             prior = 1e-3 if name == "age_band" else PRIOR_PURCHASES
             expected = overall * cells["days"] * factors.drop(columns=name).prod(axis=1)
-            totals = cells[["earned"]].assign(expected=expected).groupby(cells[name]).transform("sum")
+            both = cells[["earned"]].assign(expected=expected)
+            totals = both.groupby(cells[name]).transform("sum")
             factors[name] = (totals["earned"] + prior) / (totals["expected"] + prior)
     return overall * factors.prod(axis=1).to_numpy()

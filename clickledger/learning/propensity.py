@@ -36,7 +36,8 @@ def score_visitors(events: DataFrame, horizon_days: int = 14) -> DataFrame:
     """
     periods = materialize(_describe_periods(events, horizon_days * DAY))
     score = _fit(periods.where("period < -1"))
-    return periods.where("period = -1").select(USER, "recent_events", "bought", score.alias("score"))
+    visitors = periods.where("period = -1")
+    return visitors.select(USER, "recent_events", "bought", score.alias("score"))
 
 
 def _describe_periods(events: DataFrame, length: int) -> DataFrame:

@@ -18,7 +18,8 @@ class People:
 
     def __init__(self, staged: DataFrame):
         login = F.nullif(param_text("login_id"), F.lit("")).alias("login")
-        self._sightings = materialize(staged.where(F.isnotnull(USER)).select(USER, login).distinct())
+        known = staged.where(F.isnotnull(USER))
+        self._sightings = materialize(known.select(USER, login).distinct())
         sign_ins = self._sightings.where("login IS NOT NULL")
         # One link from each browser to its account's least browser connects as much as all pairs.
         accounts = Lookup(sign_ins.groupBy("login").agg(F.min(USER).alias("least_user")), ["login"])

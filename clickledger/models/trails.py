@@ -64,7 +64,9 @@ def trail_steps(timeline: DataFrame, state: Column) -> DataFrame:
     return (
         with_previous(staged, "_next", "_here", [USER], TIMELINE_ORDER, backwards=True)
         .where("is_touch")
-        .selectExpr("_here.state", "_next.state AS next_state", "_next.is_touch <=> false AS converts")
+        .selectExpr(
+            "_here.state", "_next.state AS next_state", "_next.is_touch <=> false AS converts"
+        )
         .groupBy("state", "next_state", "converts")
         .agg(F.count("*").alias("steps"))
     )

@@ -32,16 +32,22 @@ def absorption_chances(
     core = _Core(moves, core_size)
     outer_moves = core.locate(moves).where("row IS NULL OR column IS NULL")
 
-    known = None
+    known, undecided = None, np.inf
     while True:
         gains = materialize(_gains(outer_moves, known))
         rare = gains.where("row IS NULL").selectExpr(
             "state", "success / steps AS success", "failure / steps AS failure"
         )
         chances = core.solve(gains.where("row IS NOT NULL")).union(rare)
-        if core.is_whole_chain or chances.where(f"1 - success - failure > {tolerance}").isEmpty():
-            return chances.selectExpr("state", "success / (success + failure) AS chance")
-        known = Lookup(chances, ["state"])
+        if core.is_whole_chain:
+            break
+        open_chance = F.expr("1 - success - failure")
+        worst, overall = chances.agg(F.max(open_chance), F.sum(open_chance)).first()
+        # The open chance shrinks with every pass until floating point can't tell the difference.
+        if worst <= tolerance or overall >= undecided:
+            break
+        known, undecided = Lookup(chances, ["state"]), overall
+    return chances.selectExpr("state", "success / (success + failure) AS chance")
 
 
 def _gains(moves: DataFrame, known: Lookup | None) -> DataFrame:

@@ -20,7 +20,7 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column
     """The index of the centre closest to a row; the first of them if several are."""
     # The squared distance without the row's own squared length, which all centres share.
     scores = ", ".join(
-        " + ".join(f"{value!r}D * ({value!r}D - 2 * {name})" for name, value in zip(features, centre))
+        " + ".join(f"{x!r}D * ({x!r}D - 2 * {name})" for name, x in zip(features, centre))
         for centre in centres
     )
     return F.expr(f"int(array_position(array({scores}), array_min(array({scores})))) - 1")
@@ -52,7 +52,9 @@ def fit_centres(
         means = {row.number: [float(total / row.weight) for total in row.sums] for row in found}
 
         unused = [number for number in range(len(centres)) if number not in means]
-        outlier = _farthest_point(points, features, list(means.values())) if unused and means else None
+        outlier = None
+        if unused and means:
+            outlier = _farthest_point(points, features, list(means.values()))
         if outlier is not None:
             means[unused[0]] = outlier
         elif sum(row.moved for row in found) <= tolerance * sum(row.weight for row in found):

@@ -44,7 +44,7 @@ def standard_models(lookback_days: int = LOOKBACK_DAYS) -> list[Model]:
     def touchpoints(staged: DataFrame) -> DataFrame:
         return extract_touchpoints(unpack_params(staged))
 
-    def attribution(staged: DataFrame, touches: DataFrame) -> DataFrame:
+    def attribute(staged: DataFrame, touches: DataFrame) -> DataFrame:
         # The mart shows no purchase numbers, so it skips the shuffles that assign them.
         return attribute_purchases(extract_purchases(unpack_params(staged)), touches, lookback_days)
 
@@ -53,7 +53,7 @@ def standard_models(lookback_days: int = LOOKBACK_DAYS) -> list[Model]:
         Model("purchase_events", VIEW, ("staged_events",), purchase_events, "purchase_revenue"),
         Model("touchpoints", VIEW, ("staged_events",), touchpoints),
         Model("latest_streamed_events", VIEW, ("event_log",), latest_copies, "event_value"),
-        Model(ATTRIBUTION, TABLE, ("staged_events", "touchpoints"), attribution, "purchase_revenue"),
+        Model(ATTRIBUTION, TABLE, ("staged_events", "touchpoints"), attribute, "purchase_revenue"),
         Model(DAILY, TABLE, (ATTRIBUTION,), summarize_days, "total_revenue"),
         Model(SUMMARY, TABLE, (ATTRIBUTION,), summarize_channels, "last_click_revenue"),
     ]

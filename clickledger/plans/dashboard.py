@@ -10,7 +10,7 @@ from clickledger.storage.warehouse import DAILY, SUMMARY, Warehouse
 
 
 class Dashboard:
-    """A folder of numbered editions, each with ``headline``, ``trend``, ``channels``, ``recent``."""
+    """Numbered editions of the panels ``headline``, ``trend``, ``channels`` and ``recent``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

@@ -39,8 +39,9 @@ def rebuild_dates(
     shards = read_export(warehouse.spark, export, (earliest_shard, last_date))
     events = unpack_params(stage_events(shards))
     purchases = extract_purchases(events.where(F.col("event_date") >= first_date))
+    touchpoints = extract_touchpoints(events)
     with scratch_scope(warehouse.spark):
-        rows = materialize(attribute_purchases(purchases, extract_touchpoints(events), lookback_days))
+        rows = materialize(attribute_purchases(purchases, touchpoints, lookback_days))
         filled = {date for (date,) in rows.select("purchase_date").distinct().collect()}
         warehouse.replace_dates(rows, emptied=dates - filled)
 

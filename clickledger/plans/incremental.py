@@ -57,7 +57,7 @@ class IncrementalMarts:
         stopped is resumed by running it again.
         """
         if not _DELIVERY_NAME.fullmatch(name):
-            raise ValueError(f"a delivery's name must be letters, digits, '.', '_' or '-': {name!r}")
+            raise ValueError(f"name deliveries with letters, digits, '.', '_' or '-', not {name!r}")
         self._check_history()
         folder = self._events / f"delivery-{name}"
         self._keep(delivery, folder)

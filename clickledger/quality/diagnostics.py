@@ -42,7 +42,8 @@ def compare_clicks(attribution: DataFrame) -> DataFrame:
 def count_untagged_sessions(export: DataFrame) -> DataFrame:
     """Sessions with no tagged event, split by whether the user's acquisition source is known."""
     sessions = by_session(unpack_params(export)).agg(
-        F.bool_or(is_tagged()).alias("tagged"), F.bool_or(has_acquisition_source()).alias("acquired")
+        F.bool_or(is_tagged()).alias("tagged"),
+        F.bool_or(has_acquisition_source()).alias("acquired"),
     )
     return sessions.selectExpr(
         "count(*) AS sessions",

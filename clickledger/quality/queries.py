@@ -89,7 +89,9 @@ def event_param_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.profile_params(Dataset(spark, data_dir).export)
 
 
-def freshness_check(spark: SparkSession, data_dir: str, today: date = date(2024, 4, 3)) -> DataFrame:
+def freshness_check(
+    spark: SparkSession, data_dir: str, today: date = date(2024, 4, 3)
+) -> DataFrame:
     """Flag the export, the daily mart or the log if it lags more than a day behind ``today``."""
     data = Dataset(spark, data_dir)
     return monitors.check_freshness(data.export, data.daily, data.log, today)
@@ -118,7 +120,7 @@ def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tagging_break_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each day against its recent past: normal, a real traffic shift, or broken tagging."""
+    """Rate each day against its recent past: normal, a real traffic shift, or broken tagging."""
     data = Dataset(spark, data_dir)
     return detect_tagging_breaks(data.staged, data.touchpoints)
 

@@ -4,7 +4,8 @@ WITH models(model, columns) AS (
     VALUES
         ('staged_events', ['event_date', 'event_timestamp', 'event_name', 'user_pseudo_id']),
         ('purchase_events',
-            ['purchase_event_id', 'event_date', 'event_timestamp', 'user_pseudo_id', 'ga_session_id']),
+            ['purchase_event_id', 'event_date', 'event_timestamp', 'user_pseudo_id',
+             'ga_session_id']),
         ('touchpoints',
             ['touchpoint_id', 'event_date', 'event_timestamp', 'user_pseudo_id', 'ga_session_id',
              'channel']),

@@ -5,7 +5,9 @@ SELECT
     ifnull(sum(total_revenue), 0) AS daily_total_revenue,
     ifnull(sum(first_click_revenue), 0) AS daily_first_click_revenue,
     ifnull(sum(unattributed_revenue), 0) AS daily_unattributed_revenue,
-    (SELECT ifnull(sum(first_click_revenue), 0) FROM channel_summary) AS summary_first_click_revenue,
-    (SELECT ifnull(sum(last_click_revenue), 0) FROM channel_summary) AS summary_last_click_revenue,
+    (SELECT ifnull(sum(first_click_revenue), 0) FROM channel_summary)
+        AS summary_first_click_revenue,
+    (SELECT ifnull(sum(last_click_revenue), 0) FROM channel_summary)
+        AS summary_last_click_revenue,
     true AS balanced
 FROM attribution_daily

@@ -74,12 +74,11 @@ def _mix_signals(touchpoints: DataFrame) -> DataFrame:
     named = [channel for channel in CHANNELS if channel != OTHER]
     shares = [f"'channel', 'channel {name}', {name}, {' + '.join(named)}" for name in named]
     shares.append(f"'{OTHER}', 'channel {OTHER}', {OTHER}, {' + '.join(CHANNELS)}")
+    signals = f"stack({len(shares)}, {', '.join(shares)}) AS (kind, signal, hits, trials)"
     return (
         touchpoints.groupBy("event_date")
         .agg(*(F.expr(f"count_if(channel = '{name}') AS {name}") for name in CHANNELS))
-        .selectExpr(
-            "event_date", f"stack({len(shares)}, {', '.join(shares)}) AS (kind, signal, hits, trials)"
-        )
+        .selectExpr("event_date", signals)
         .where("trials > 0")
     )
 

@@ -32,7 +32,10 @@ def funnel_by_channel(events: DataFrame) -> DataFrame:
     cart = _time_of("min", "add_to_cart", "event_timestamp >= first_view")
     checkout_that_paid = _time_of("max", "begin_checkout", "event_timestamp <= last_purchase")
     early_steps = sessions.selectExpr(
-        "entry_channel", "true AS sessions", "first_view IS NOT NULL AS viewed", f"{carted} AS carted"
+        "entry_channel",
+        "true AS sessions",
+        "first_view IS NOT NULL AS viewed",
+        f"{carted} AS carted",
     )
     late_steps = by_session(Lookup(sessions.where(carted), SESSION).join(steps)).agg(
         F.first("entry_channel").alias("entry_channel"),

@@ -92,7 +92,9 @@ def explain_unattributed(
     """
     views = mark_run_starts(merge_copies(tagged_views(events.where(F.isnotnull(USER)))))
     views = materialize(views.select(USER, "event_timestamp", "starts_run"))
-    first_views = Lookup(views.groupBy(USER).agg(F.min("event_timestamp").alias("first_at")), [USER])
+    first_views = Lookup(
+        views.groupBy(USER).agg(F.min("event_timestamp").alias("first_at")), [USER]
+    )
     # Null without any view in the lookback, and false if none of them starts a run.
     measures = {"touched": Measure("max", "starts_run")}
     journeys = measure_journeys(purchases, views, measures, lookback_days)

@@ -40,7 +40,7 @@ def store_daily_sketches(touchpoints: DataFrame, path: str) -> DataFrame:
 
 
 def rolling_reach(sketches: DataFrame, days: int = 14) -> DataFrame:
-    """Each channel's touchpoints and users in the ``days`` calendar days up to each of its dates."""
+    """Each channel's touchpoints and users in the ``days`` calendar days up to each date."""
     day_number = F.unix_date(shard_date("event_date"))
     period = Window.partitionBy("channel").orderBy(day_number).rangeBetween(1 - days, 0)
     users = F.hll_sketch_estimate(F.hll_union_agg("user_sketch").over(period))

@@ -15,7 +15,8 @@ cohorts AS (SELECT cohort_week, traffic_medium, count(*) AS cohort_users FROM us
 spending AS (
     SELECT
         cohort_week, users.traffic_medium, user_pseudo_id, purchase_revenue,
-        greatest(epoch_us(event_timestamp) - epoch_us(started_at), 0) // (168 * 3_600_000_000) AS age
+        greatest(epoch_us(event_timestamp) - epoch_us(started_at), 0)
+            // (168 * 3_600_000_000) AS age
     FROM staged_events
     JOIN users USING (user_pseudo_id)
     WHERE event_name = 'purchase'

@@ -19,5 +19,7 @@ SELECT
     ifnull(sum(purchase_revenue) FILTER (is_first), 0) AS first_click_revenue,
     count(*) FILTER (NOT is_first) AS last_click_purchases,
     ifnull(sum(purchase_revenue) FILTER (NOT is_first), 0) AS last_click_revenue
-FROM (SELECT *, unnest([opening, winning]) AS channel, unnest([true, false]) AS is_first FROM picked)
+FROM (
+    SELECT *, unnest([opening, winning]) AS channel, unnest([true, false]) AS is_first FROM picked
+)
 GROUP BY ALL

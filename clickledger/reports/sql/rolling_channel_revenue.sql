@@ -7,7 +7,9 @@ WITH dated AS (
     FROM purchase_attribution
 ),
 grid AS (
-    SELECT channel, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS purchase_date
+    SELECT
+        channel,
+        unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS purchase_date
     FROM (
         SELECT DISTINCT
             channel, min(purchase_date) OVER () AS first_day, max(purchase_date) OVER () AS last_day

@@ -15,7 +15,8 @@ WITH explained AS (
             WHEN EXISTS (
                 FROM run_starts AS t
                 WHERE t.user_pseudo_id = p.user_pseudo_id
-                    AND epoch_us(p.event_timestamp) - epoch_us(t.event_timestamp) > 336 * 3_600_000_000
+                    AND epoch_us(p.event_timestamp) - epoch_us(t.event_timestamp)
+                        > 336 * 3_600_000_000
             ) THEN 'touch_too_old'
             ELSE 'no_earlier_touch'
         END AS reason

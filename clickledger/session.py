@@ -20,6 +20,9 @@ SETTINGS = {
 }
 
 
-def create_session(name: str = "clickledger", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(
+    name: str = "clickledger", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session, or join the running one; ``settings`` override the defaults above."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    config = SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=config).getOrCreate()

@@ -33,9 +33,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # The parser stops after the first whole value. Wrapping the line in an array that ends with
     # the line's own hash shows whether that value was really all of it.
     seal = "string(xxhash64(payload))"
-    is_object = (
-        f"payload RLIKE r'{_OPENS_OBJECT}' AND try_variant_get(_sealed, '$[1]', 'string') <=> {seal}"
-    )
+    is_one_value = f"try_variant_get(_sealed, '$[1]', 'string') <=> {seal}"
+    is_object = f"payload RLIKE r'{_OPENS_OBJECT}' AND {is_one_value}"
     absent = {name: f"coalesce(_type_{name}, 'VOID') = 'VOID'" for name in LOG_FIELDS}
     missing = " OR ".join(absent[name] for name in REQUIRED_FIELDS)
     unreadable = " OR ".join(f"({name} IS NULL AND NOT {absent[name]})" for name in LOG_FIELDS)

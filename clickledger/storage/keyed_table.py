@@ -30,7 +30,7 @@ class KeyedTable:
         self.spark = folder.spark
         self._columns = schema.names
         self._key = key
-        self._stored_schema = StructType([*schema]).add("withdrawn", "boolean").add("version", "long")
+        self._file_schema = StructType([*schema]).add("withdrawn", "boolean").add("version", "long")
         self._changes = folder / "changes"
         self._snapshots = folder / "snapshots"
         self._snapshot_interval = snapshot_interval
@@ -108,7 +108,7 @@ class KeyedTable:
         return _numbered(parent, version).publish(stored.write.parquet)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*(f.path for f in folders))
+        return self.spark.read.schema(self._file_schema).parquet(*(f.path for f in folders))
 
 
 def _numbered(parent: Folder, version: int) -> Folder:

@@ -48,7 +48,8 @@ def _shared_folder(spark: SparkSession) -> Folder:
     if path is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="clickledger-")
-        atexit.register(shutil.rmtree, path, ignore_errors=True)
+        local = tempfile.mkdtemp(prefix="clickledger-")
+        atexit.register(shutil.rmtree, local, ignore_errors=True)
+        path = f"file:{local}"
         context.setCheckpointDir(path)
     return Folder(spark, path)

@@ -68,7 +68,8 @@ class Warehouse:
         """A stored mart; fails if it was never written."""
         columns = MART_COLUMNS[mart]
         schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        return self.spark.read.schema(schema).parquet((self.folder / mart).path).selectExpr(*columns)
+        rows = self.spark.read.schema(schema).parquet((self.folder / mart).path)
+        return rows.selectExpr(*columns)
 
     def replace(self, mart: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a mart."""

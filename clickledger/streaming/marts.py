@@ -1,6 +1,7 @@
 """Keeping the marts current as export shards and late deliveries land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.plans.incremental import IncrementalMarts
@@ -24,4 +25,7 @@ def follow_export(
         marts.merge(shards, f"stream-{number}")
 
     stream = stream_files(marts.warehouse.spark, source, schemas.EXPORT, batch_bytes)
+    # In a partitioned table, a shard's date is only in the name of its folder.
+    folder_date = F.regexp_extract("_metadata.file_path", r"/event_date=(\d{8})/", 1)
+    stream = stream.withColumn("event_date", F.coalesce("event_date", folder_date))
     return run_batches(stream, merge, (marts.warehouse.folder / "progress").path, interval)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickledger.storage.files import Folder
 from clickledger.storage.scratch import scratch_scope
 
 # Keeps a backlog from being attempted as a single micro-batch.
@@ -25,8 +26,10 @@ def stream_files(
     }
     if batch_bytes is not None:
         options["maxBytesPerTrigger"] = batch_bytes
-    # Spark takes a plain path for a folder, while a pattern may also match a file.
     parent, separator, name = str(path).rstrip("/").rpartition("/")
+    if not Folder(spark, parent if separator else ".").children(name):
+        raise FileNotFoundError(f"there is nothing to follow at {path}")
+    # Spark takes a plain path for a folder, while a pattern may also match a file.
     pattern = f"{parent}{separator}{{{name}}}"
     return spark.readStream.schema(schema).options(**options).parquet(pattern)
 

@@ -45,7 +45,11 @@ EXPORT = pa.schema(
         "event_bundle_sequence_id": _LONG,
         "traffic_source": pa.struct({"source": _TEXT, "medium": _TEXT, "name": _TEXT}),
         "ecommerce": pa.struct(
-            {"transaction_id": _TEXT, "purchase_revenue": pa.float64(), "total_item_quantity": _LONG}
+            {
+                "transaction_id": _TEXT,
+                "purchase_revenue": pa.float64(),
+                "total_item_quantity": _LONG,
+            }
         ),
         "event_params": pa.list_(pa.struct({"key": _TEXT, "value": _VALUE})),
     }
@@ -69,9 +73,13 @@ def param(key, value) -> dict:
     return {"key": key, "value": {"int_value" if isinstance(value, int) else "string_value": value}}
 
 
-def event(name, at, user="ann", session=1, traffic=UNTAGGED, bundle=0, login=None, **fields) -> dict:
+def event(
+    name, at, user="ann", session=1, traffic=UNTAGGED, bundle=0, login=None, **fields
+) -> dict:
     """An export row; ``fields`` override its columns."""
-    values = dict(zip(("source", "medium", "campaign"), traffic), ga_session_id=session, login_id=login)
+    values = dict(
+        zip(("source", "medium", "campaign"), traffic), ga_session_id=session, login_id=login
+    )
     return {
         "event_date": instant(at).strftime("%Y%m%d"),
         "event_timestamp": at,
@@ -92,7 +100,9 @@ def purchase(at, revenue=10.0, transaction=None, **fields) -> dict:
     return event("purchase", at, ecommerce=order, **fields)
 
 
-def live(event_id, at, loaded, name="page_view", user="ann", session=1, traffic=UNTAGGED, value=None):
+def live(
+    event_id, at, loaded, name="page_view", user="ann", session=1, traffic=UNTAGGED, value=None
+):
     """A row of the log or of an incoming batch."""
     fields = (event_id, instant(at), user, session, name, *traffic, value)
     return dict(zip(_EVENT, fields), ingested_at=instant(loaded), batch_at=instant(loaded))
@@ -158,7 +168,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             login=pick(["", "k", "K", "l", "m", "n", "o"]) if rng.random() < 0.015 else None,
             event_date=instant(at + pick([0, 0, 0, -1, 3]) * DAY).strftime("%Y%m%d"),
             user_first_touch_timestamp=moment() if rng.random() < 0.04 else None,
-            traffic_source=pick([None, dict(zip(("source", "medium", "name"), pick(_ODD_TRAFFIC)))]),
+            traffic_source=pick(
+                [None, dict(zip(("source", "medium", "name"), pick(_ODD_TRAFFIC)))]
+            ),
         )
         if rng.random() < 0.9:
             row["ecommerce"] = {
@@ -166,7 +178,13 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 "purchase_revenue": pick(_ODD_AMOUNTS),
                 "total_item_quantity": pick([None, 1, 2]),
             }
-        extras = [None, param(None, 1), {"key": "source"}, param("medium", "cpc"), param("Medium", 3)]
+        extras = [
+            None,
+            param(None, 1),
+            {"key": "source"},
+            param("medium", "cpc"),
+            param("Medium", 3),
+        ]
         params = row["event_params"] + rng.sample(extras, pick([0, 0, 0, 1, 2]))
         row["event_params"] = pick([rng.sample(params, len(params))] * 15 + [None, []])
         return row

@@ -24,7 +24,9 @@ def defined(name: str, data_dir) -> pa.Table:
     return connect(data_dir).sql(definitions.sql_for(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, ordered: bool = False) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: pa.Table, ordered: bool = False
+) -> None:
     """Equal names, types and rows, counting repeats; floats may differ in their last digits."""
     if isinstance(actual, DataFrame):
         actual = actual.toArrow()

@@ -9,20 +9,46 @@ from clickledger.models.attribution import attribute_purchases
 from clickledger.models.purchases import extract_purchases
 from clickledger.models.staging import stage_events, unpack_params
 from clickledger.models.touchpoints import extract_touchpoints
-from tests.builders import DIRECT, EMAIL, NOON, ORGANIC, PAID, REFERRAL, UNTAGGED, event, frame, param, purchase, view
+from tests.builders import (
+    DIRECT,
+    EMAIL,
+    NOON,
+    ORGANIC,
+    PAID,
+    REFERRAL,
+    UNTAGGED,
+    event,
+    frame,
+    param,
+    purchase,
+    view,
+)
 
 EDGE = NOON - 14 * DAY
 NONE = ("unattributed", "(unattributed)")
 OTHER_ENGINE = ("engine.example", "cpc", None)
+TWO_SOURCES = [param("source", "one"), param("ga_session_id", 1), param("source", "two")]
 
 # Each user buys at NOON: their earlier events, then the (channel, source) of first and last click.
 CASES = {
-    "a touch exactly 336 hours before counts": ([view(EDGE, EMAIL)], ("other", "letter"), ("other", "letter")),
+    "a touch exactly 336 hours before counts": (
+        [view(EDGE, EMAIL)],
+        ("other", "letter"),
+        ("other", "letter"),
+    ),
     "a microsecond more is too old": ([view(EDGE - 1, PAID)], NONE, NONE),
     "the purchase's own instant is too late": ([view(NOON, PAID, bundle=-9)], NONE, NONE),
-    "a run is dated by its start": ([view(EDGE - MINUTE, PAID), view(EDGE + 5 * DAY, PAID)], NONE, NONE),
+    "a run is dated by its start": (
+        [view(EDGE - MINUTE, PAID), view(EDGE + 5 * DAY, PAID)],
+        NONE,
+        NONE,
+    ),
     "untagged views don't end a run": (
-        [view(NOON - 3 * HOUR, PAID), view(NOON - 2 * HOUR, UNTAGGED), view(NOON - 1, OTHER_ENGINE)],
+        [
+            view(NOON - 3 * HOUR, PAID),
+            view(NOON - 2 * HOUR, UNTAGGED),
+            view(NOON - 1, OTHER_ENGINE),
+        ],
         ("paid_search", "search.example"),
         ("paid_search", "search.example"),
     ),
@@ -72,7 +98,7 @@ CASES = {
         ("referral", "blog.example"),
     ),
     "the first of two equal keys decides": (
-        [view(NOON - 1, UNTAGGED, event_params=[param("source", "one"), param("ga_session_id", 1), param("source", "two")])],
+        [view(NOON - 1, UNTAGGED, event_params=TWO_SOURCES)],
         ("other", "one"),
         ("other", "one"),
     ),
@@ -86,7 +112,11 @@ def attribute(spark, rows, **options):
 
 @pytest.fixture(scope="module")
 def mart(spark):
-    rows = [row | {"user_pseudo_id": user} for user, (events, *_) in CASES.items() for row in [*events, purchase(NOON)]]
+    rows = [
+        row | {"user_pseudo_id": user}
+        for user, (events, *_) in CASES.items()
+        for row in [*events, purchase(NOON)]
+    ]
     rows += [view(NOON - 1, PAID, user=None), purchase(NOON, user=None)]
     rows += [view(NOON - 1, PAID), *[purchase(NOON + 50, bundle=None)] * 2, purchase(NOON + DAY)]
     return attribute(spark, rows).collect()
@@ -95,7 +125,8 @@ def mart(spark):
 @pytest.mark.parametrize("case", CASES)
 def test_credit(mart, case):
     (row,) = (row for row in mart if row.user_pseudo_id == case)
-    first, last = (row.first_click_channel, row.first_click_source), (row.last_click_channel, row.last_click_source)
+    first = row.first_click_channel, row.first_click_source
+    last = row.last_click_channel, row.last_click_source
     assert (first, last) == CASES[case][1:]
 
 
@@ -105,7 +136,8 @@ def test_a_purchase_without_a_user_has_no_id_and_no_journey(mart):
 
 
 def test_one_touch_serves_repeated_and_later_purchases(mart):
-    assert sorted((row.purchase_event_id, row.last_click_channel) for row in mart if row.user_pseudo_id == "ann") == [
+    rows = [row for row in mart if row.user_pseudo_id == "ann"]
+    assert sorted((row.purchase_event_id, row.last_click_channel) for row in rows) == [
         ("ann::2024-03-15 12:00:00.000050::0", "paid_search"),
         ("ann::2024-03-15 12:00:00.000050::0", "paid_search"),
         ("ann::2024-03-16 12:00:00.000000::0", "paid_search"),
@@ -121,7 +153,10 @@ def test_the_lookback_is_a_parameter(spark):
 
 def test_strict_unpacking_refuses_a_repeated_key(spark):
     def unpack(*params):
-        rows = [view(NOON, UNTAGGED, event_params=list(params)), view(NOON, PAID, event_params=None)]
+        rows = [
+            view(NOON, UNTAGGED, event_params=list(params)),
+            view(NOON, PAID, event_params=None),
+        ]
         return unpack_params(frame(spark, rows), strict=True).collect()
 
     assert unpack(None, param("source", "a"), param("x", 1), param("x", 2))[0].source == "a"

@@ -14,7 +14,9 @@ from tests.builders import NOON, PAID, live, purchase, view, write_dataset
 
 
 def run(*command, **options) -> int:
-    return main([*command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+    return main(
+        [*command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())]
+    )
 
 
 @pytest.fixture
@@ -46,7 +48,10 @@ def test_a_bad_late_row_is_merged_but_not_promoted(spark, data):
     assert job("follow-export", export=data / "export_events.parquet") == 0
     assert job("merge", export=data / "export_late.parquet", delivery="late") == 0
     assert job("promote", target=data / "public") == 1
-    purchases = [Warehouse(spark, data / name).read(DAILY).first().total_purchases for name in ("marts", "public")]
+    purchases = [
+        Warehouse(spark, data / name).read(DAILY).first().total_purchases
+        for name in ("marts", "public")
+    ]
     assert purchases == [2, 1]
 
 
@@ -55,7 +60,8 @@ def test_batches_flow_through_the_log_into_a_live_table(spark, data):
     assert run("ingest", source=source, log=data / "log", progress=data / "progress") == 0
     assert run("follow-log", "events", log=data / "log", target=data / "live") == 0
     assert run("upsert", source=source, target=data / "table") == 0
-    assert LiveEvents(spark, data / "live").read().select("event_id", "copies").collect() == [("b", 1)]
+    events = LiveEvents(spark, data / "live").read()
+    assert events.select("event_id", "copies").collect() == [("b", 1)]
     assert EventTable(Folder(spark, data / "table")).read().count() == 1
 
 

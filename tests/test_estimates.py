@@ -42,15 +42,21 @@ def assert_percentiles(rows, groups: dict, points: tuple[float, ...]) -> None:
 def test_campaign_reach(spark, any_data):
     sessions = defaultdict(list)
     for row in known_touchpoints(any_data):
-        sessions[row["source"], row["medium"], row["campaign"]].append((row[USER], row["ga_session_id"]))
-    assert {row[:3]: row[3:] for row in reports.approx_campaign_reach(spark, any_data).collect()} == {
-        key: (len(seen), nearly(len(dict(seen))), nearly(len(set(seen)))) for key, seen in sessions.items()
+        sessions[row["source"], row["medium"], row["campaign"]].append(
+            (row[USER], row["ga_session_id"])
+        )
+    rows = reports.approx_campaign_reach(spark, any_data).collect()
+    assert {row[:3]: row[3:] for row in rows} == {
+        key: (len(seen), nearly(len({user for user, _ in seen})), nearly(len(set(seen))))
+        for key, seen in sessions.items()
     }
 
 
 def test_reach_of_a_campaign_far_larger_than_its_sketch(spark):
     touchpoints = spark.range(300_000).selectExpr(
-        f"string(id DIV 3) AS {USER}", "id % 2 AS ga_session_id", "'' source", "'' medium", "'' campaign"
+        f"string(id DIV 3) AS {USER}",
+        "id % 2 AS ga_session_id",
+        *(f"'' AS {field}" for field in ("source", "medium", "campaign")),
     )
     assert campaign_reach(touchpoints).first()[3:] == (300_000, nearly(100_000), nearly(200_000))
 
@@ -61,9 +67,12 @@ def test_rolling_reach(spark, any_data):
         users[date.fromisoformat(row["event_date"]), row["channel"]].append(row[USER])
     expected = {}
     for day, channel in users:
-        seen = [user for back in range(14) for user in users.get((day - timedelta(back), channel), [])]
+        seen = [
+            user for back in range(14) for user in users.get((day - timedelta(back), channel), [])
+        ]
         expected[f"{day:%Y%m%d}", channel] = len(seen), nearly(len(set(seen)))
-    assert {row[:2]: row[2:] for row in reports.approx_rolling_reach(spark, any_data).collect()} == expected
+    rows = reports.approx_rolling_reach(spark, any_data).collect()
+    assert {row[:2]: row[2:] for row in rows} == expected
 
 
 def test_purchase_lag(spark, any_data):
@@ -72,7 +81,8 @@ def test_purchase_lag(spark, any_data):
         if row["first_click_timestamp"]:
             lag = row["purchase_timestamp"] - row["first_click_timestamp"]
             lags[row["first_click_channel"]].append(lag // MICROSECOND)
-    assert_percentiles(reports.approx_purchase_lag(spark, any_data).collect(), lags, (0.5, 0.9, 0.99))
+    rows = reports.approx_purchase_lag(spark, any_data).collect()
+    assert_percentiles(rows, lags, (0.5, 0.9, 0.99))
 
 
 def test_ingest_delay(spark, any_data):
@@ -85,7 +95,7 @@ def test_ingest_delay(spark, any_data):
 
 
 def test_the_sample_is_a_tenth_of_the_users_with_all_their_events(spark, shop_data):
-    export = pq.read_table(shop_data / "export_events.parquet", columns=[USER, "event_name"]).to_pylist()
+    export = pq.read_table(shop_data / "export_events.parquet").to_pylist()
     events = Counter(row[USER] for row in export if row[USER] is not None)
     purchases = Counter(row[USER] for row in export if row["event_name"] == "purchase")
     sample = user_sample(spark, shop_data).collect()
@@ -96,21 +106,28 @@ def test_the_sample_is_a_tenth_of_the_users_with_all_their_events(spark, shop_da
 def test_every_delivery_samples_the_same_users(spark, odd_data, tmp_path):
     export = Dataset(spark, odd_data).export
     sample = write_user_sample(export, str(tmp_path / "all"), fraction=0.5)
-    views = write_user_sample(export.where("event_name = 'page_view'"), str(tmp_path / "views"), 0.5)
+    views = write_user_sample(
+        export.where("event_name = 'page_view'"), str(tmp_path / "views"), 0.5
+    )
     users = {row[USER] for row in sample.collect()}
     assert sample.schema == export.schema
     assert users and None not in users and users == {row[USER] for row in views.collect()}
 
 
 def test_gap_intervals_match_a_classic_bootstrap(spark, shop_data):
-    credited = defined("purchase_attribution", shop_data).to_pandas().dropna(subset="first_click_timestamp")
+    mart = defined("purchase_attribution", shop_data).to_pandas()
+    credited = mart.dropna(subset="first_click_timestamp")
     sizes = credited.groupby(USER).size()
     times = np.random.default_rng(0).multinomial(len(sizes), [1 / len(sizes)] * len(sizes), 20_000)
     intervals = model_gap_intervals(spark, shop_data).collect()
     assert {row.channel for row in intervals} == set(credited["first_click_channel"])
     for row in intervals:
-        first, last = (credited[f"{model}_click_channel"] == row.channel for model in ("first", "last"))
+        first, last = (
+            credited[f"{model}_click_channel"] == row.channel for model in ("first", "last")
+        )
         gaps = (last.astype(int) - first).groupby(credited[USER]).sum()
-        bounds = np.percentile(times @ gaps.to_numpy() / (times @ sizes.to_numpy()), [0.3, 8, 92, 99.7])
+        bounds = np.percentile(
+            times @ gaps.to_numpy() / (times @ sizes.to_numpy()), [0.3, 8, 92, 99.7]
+        )
         assert row[1:4] == (first.sum(), last.sum(), pytest.approx(gaps.sum() / len(credited)))
         assert bounds[0] <= row.gap_low <= bounds[1] and bounds[2] <= row.gap_high <= bounds[3]

@@ -41,7 +41,9 @@ def test_an_id_belongs_to_its_first_batch_and_a_replay_writes_nothing(spark, tmp
     replay = load_batches(frame(spark, BATCHES, INCOMING), log)
     assert [load[1:] for load in replay] == [(0, 4, 0), (0, 3, 0), (0, 2, 0)]
     assert len(folders) == 2 and log.loads() == folders
-    assert sorted(row[1:] for row in load_history(log).collect()) == sorted(load[1:] for load in loads + replay)
+    assert sorted(row[1:] for row in load_history(log).collect()) == sorted(
+        load[1:] for load in loads + replay
+    )
     assert stored(log) == LOADED
 
 
@@ -59,8 +61,17 @@ def test_a_load_that_stops_between_batches_can_be_run_again(spark, tmp_path):
     assert stored(log) == LOADED
 
 
+def test_a_long_backlog_shares_writes_but_keeps_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickledger.ingest.batches.MAX_WRITES", 1)
+    log = EventLog(spark, tmp_path / "log")
+    loads = load_batches(frame(spark, BATCHES, INCOMING), log)
+    assert [(load.inserted, load.write_ms > 0) for load in loads] == [(4, 1), (2, 1), (0, 0)]
+    assert len(log.loads()) == 1 and stored(log) == LOADED
+
+
 def test_a_backlog_is_one_batch_with_one_stamp(spark, tmp_path):
-    log, events = EventLog(spark, tmp_path / "log"), frame(spark, BATCHES, INCOMING).drop("batch_at")
+    log = EventLog(spark, tmp_path / "log")
+    events = frame(spark, BATCHES, INCOMING).drop("batch_at")
     assert append_new_events(events, log)[1:3] == (9, 0)
     assert append_new_events(events, log)[1:] == (0, 9, 0)
     assert append_new_events(events.limit(0), log) is None
@@ -68,9 +79,12 @@ def test_a_backlog_is_one_batch_with_one_stamp(spark, tmp_path):
 
 
 def test_overlapping_merges_store_each_id_once(spark, tmp_path):
+    def merge(rows):
+        EventTable(Folder(spark, tmp_path)).merge(frame(spark, rows, LOG))
+
     loads = [batch(n, "shared", "shared", f"own{n}") for n in (3, 1, 2, 3)]
     with ThreadPoolExecutor(len(loads)) as pool:
-        list(pool.map(lambda rows: EventTable(Folder(spark, tmp_path)).merge(frame(spark, rows, LOG)), loads))
+        list(pool.map(merge, loads))
     table = EventTable(Folder(spark, tmp_path))
     assert stored(table) == [("own1", 1), ("own2", 2), ("own3", 3), ("shared", 3)]
     assert table.latest_version() == len(loads) - 1
@@ -81,16 +95,24 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table.merge(frame(spark, batch(1, "a"), LOG))
     publish = Folder.publish
 
-    def write_then_stop(folder, write):
-        return publish(folder, lambda path: write(path) or 1 / 0)
+    def stop_before_renaming(folder, write):
+        def write_then_stop(path):
+            write(path)
+            raise OSError("lost the connection")
+
+        return publish(folder, write_then_stop)
 
-    with patch.object(Folder, "publish", write_then_stop), pytest.raises(ZeroDivisionError):
+    with patch.object(Folder, "publish", stop_before_renaming), pytest.raises(OSError):
         table.merge(frame(spark, batch(2, "a", "b"), LOG))
     assert stored(table) == [("a", 1)]
 
 
 def line(**changes) -> str:
-    fields = {"event_id": "e", "event_timestamp": "2024-03-15T12:00:00Z", "ingested_at": "2024-03-15T12:00:01Z"}
+    fields = {
+        "event_id": "e",
+        "event_timestamp": "2024-03-15T12:00:00Z",
+        "ingested_at": "2024-03-15T12:00:01Z",
+    }
     return json.dumps(fields | changes)
 
 
@@ -136,11 +158,15 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 
 
 def test_json_files_load_exact_values_and_keep_what_they_refuse(spark, tmp_path):
-    good = line(event_timestamp="2024-03-15T17:30:00.000001+05:30", campaign='café "x"', event_value=0.1)
+    good = line(
+        event_timestamp="2024-03-15T17:30:00.000001+05:30", campaign='café "x"', event_value=0.1
+    )
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "load.jsonl").write_text(f"{good}\n{good}\n503\n")
     log = EventLog(spark, tmp_path / "log")
     refused = load_json_files(str(tmp_path / "in"), log, tmp_path / "quarantine")
     assert refused.collect() == [("load.jsonl", "not_an_object", "503")]
-    loaded = log.read().select(F.unix_micros("event_timestamp"), "campaign", "event_value", "source")
+    loaded = log.read().select(
+        F.unix_micros("event_timestamp"), "campaign", "event_value", "source"
+    )
     assert loaded.collect() == [(NOON + 1, 'café "x"', 0.1, None)] * 2

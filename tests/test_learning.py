@@ -57,7 +57,9 @@ def test_a_campaign_is_worth_the_mean_of_what_follows_it(spark, any_data):
     rows = queries.campaign_conversion_chance(spark, any_data).collect()
     chances = {row[:3]: row.conversion_chance for row in rows} | {"purchase": 1, "exit": 0}
     assert {row[:3]: row[3:] for row in rows} == {
-        state: (len(after), after.count("purchase"), pytest.approx(np.mean([chances[s] for s in after])))
+        state: (
+            len(after), after.count("purchase"), pytest.approx(np.mean([chances[s] for s in after]))
+        )
         for state, after in successors.items()
     }
 
@@ -68,24 +70,31 @@ def test_odds_ratios_minimise_the_penalised_loss(spark, any_data):
     labels = np.array([trail["converted"] for trail in trails])
     rows = queries.regression_attribution(spark, any_data).collect()
 
-    assert [row[:3] for row in rows] == list(zip([*CHANNELS, "intercept"], terms.sum(0), labels @ terms))
+    assert [row[:3] for row in rows] == list(
+        zip([*CHANNELS, "intercept"], terms.sum(0), labels @ terms)
+    )
     weights = np.log([row.odds_ratio for row in rows])
     errors = 1 / (1 + np.exp(-terms @ weights)) - labels
-    assert errors @ terms / len(trails) + 0.001 * np.append(weights[:-1], 0) == pytest.approx(0, abs=1e-12)
+    gradient = errors @ terms / len(trails) + 0.001 * np.append(weights[:-1], 0)
+    assert gradient == pytest.approx(0, abs=1e-12)
 
 
 def test_models_say_so_when_nobody_bought(spark, tmp_path):
     data = write_dataset(tmp_path, export_events=[view(NOON, PAID), purchase(NOON, user=None)])
     assert queries.markov_attribution(spark, data).collect() == [("paid_search", 0, 0, 0, 0)]
-    assert {row.odds_ratio for row in queries.regression_attribution(spark, data).collect()} == {None}
-    assert [row.predicted_channel for row in queries.missing_channel_prediction(spark, data).collect()] == [None]
+    terms = queries.regression_attribution(spark, data).collect()
+    assert [row.odds_ratio for row in terms] == [None] * 6
+    assert queries.missing_channel_prediction(spark, data).first().predicted_channel is None
 
 
 def test_segments_are_tight_and_settled(spark, any_data):
-    users = queries.journey_segments(spark, any_data).toArrow().to_pandas().set_index(USER).sort_index()
+    segments = queries.journey_segments(spark, any_data)
+    users = segments.toArrow().to_pandas().set_index(USER).sort_index()
     touches = defined("touchpoints", any_data).to_pandas()
     shares = users[list(SHARES)]
-    assert shares.to_numpy() == pytest.approx(pd.crosstab(touches[USER], touches["channel"], normalize="index").to_numpy())
+    assert shares.to_numpy() == pytest.approx(
+        pd.crosstab(touches[USER], touches["channel"], normalize="index").to_numpy()
+    )
 
     def cost(groups):
         return ((shares - shares.groupby(groups).transform("mean")) ** 2).sum().sum()
@@ -94,12 +103,14 @@ def test_segments_are_tight_and_settled(spark, any_data):
     distances = ((shares.to_numpy()[:, None] - means) ** 2).sum(axis=2)
     assert set(users["segment"]) == set(range(5))
     assert cost(users["segment"]) <= cost(shares.idxmax(axis=1)) + 1e-9
-    assert np.mean(distances[range(len(users)), users["segment"]] <= distances.min(axis=1) + 1e-12) >= 0.98
+    own = distances[range(len(users)), users["segment"]]
+    assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.98
 
 
 def test_propensity_beats_counting_events_on_the_held_out_period(spark, tables):
     users = queries.purchase_propensity(spark, tables / "sf0.1").toArrow().to_pandas()
-    assert area_under_curve(users["score"], users["bought"]) >= area_under_curve(users["recent_events"], users["bought"])
+    baseline = area_under_curve(users["recent_events"], users["bought"])
+    assert area_under_curve(users["score"], users["bought"]) >= baseline
     assert users["score"].mean() == pytest.approx(users["bought"].mean(), abs=0.05)
 
 
@@ -115,14 +126,20 @@ def test_propensity_scores_recent_visitors_without_peeking(spark, any_data):
     assert [row[:3] for row in scored] == [(user, n, user in buyers) for user, n in recent.items()]
     assert all(0 <= row.score <= 1 for row in scored)
 
-    held_out = F.col("event_timestamp") >= (staged["event_timestamp"].max() - horizon).to_pydatetime()
-    altered = events.withColumn("event_name", F.when(held_out, "purchase").otherwise(F.col("event_name")))
-    assert [row.score for row in sorted(score_visitors(altered).collect())] == [row.score for row in scored]
+    cutoff = (staged["event_timestamp"].max() - horizon).to_pydatetime()
+    held_out = F.col("event_timestamp") >= cutoff
+    altered = events.withColumn(
+        "event_name", F.when(held_out, "purchase").otherwise(F.col("event_name"))
+    )
+    rescored = sorted(score_visitors(altered).collect())
+    assert [row.score for row in rescored] == [row.score for row in scored]
 
 
 def test_channel_guesses_hold_up_against_both_baselines(spark, tables):
     data = tables / "sf0.1"
-    guesses = queries.missing_channel_prediction(spark, data).where("last_click_channel != 'unattributed'")
+    guesses = queries.missing_channel_prediction(spark, data).where(
+        "last_click_channel != 'unattributed'"
+    )
     acquired = dict(
         Dataset(spark, data)
         .export.where("event_name = 'purchase'")
@@ -139,7 +156,8 @@ def test_channel_guesses_hold_up_against_both_baselines(spark, tables):
 
 def test_channel_guesses_cover_exactly_the_purchases_not_trained_on(spark, odd_data):
     mart = defined("purchase_attribution", odd_data).to_pandas()
-    held_out = mart["purchase_timestamp"] >= mart["purchase_timestamp"].max() - pd.Timedelta(days=14)
+    cutoff = mart["purchase_timestamp"].max() - pd.Timedelta(days=14)
+    held_out = mart["purchase_timestamp"] >= cutoff
     expected = mart[held_out | mart["last_click_timestamp"].isna()]
     rows = queries.missing_channel_prediction(spark, odd_data).collect()
     assert Counter(row.purchase_event_id for row in rows) == Counter(expected["purchase_event_id"])
@@ -150,23 +168,31 @@ def test_learned_credit_shares_out_every_purchase_with_a_new_touch(spark, odd_da
     touches = defined("trail_touches", odd_data).to_pandas()
     touches = touches[touches["converted_at"] - touches["event_timestamp"] <= pd.Timedelta(days=14)]
     sizes = touches.groupby([USER, "converted_at"]).size()
-    bought = defined("purchase_events", odd_data).to_pandas().groupby([USER, "event_timestamp"])["purchase_revenue"]
+    purchases = defined("purchase_events", odd_data).to_pandas()
+    bought = purchases.groupby([USER, "event_timestamp"])["purchase_revenue"]
 
     credit = queries.sequence_attribution(spark, odd_data).toArrow().to_pandas()
     trails = credit.groupby([USER, "purchase_timestamp"])
     assert trails.size().to_dict() == sizes.to_dict()
     assert credit["credit_share"].gt(0).all()
     assert trails["credit_share"].sum().to_numpy() == pytest.approx(1)
-    assert trails["credited_purchases"].sum().to_numpy() == pytest.approx(bought.size()[sizes.index].to_numpy())
-    assert trails["credited_revenue"].sum().to_numpy() == pytest.approx(bought.sum()[sizes.index].to_numpy())
+    assert trails["credited_purchases"].sum().to_numpy() == pytest.approx(
+        bought.size()[sizes.index].to_numpy()
+    )
+    assert trails["credited_revenue"].sum().to_numpy() == pytest.approx(
+        bought.sum()[sizes.index].to_numpy()
+    )
 
 
 def test_learned_credit_goes_to_the_campaign_that_causes_purchases(spark, tmp_path):
     # Everyone meets two idle campaigns. Some also meet the newsletter, and only they tend to buy.
     rng, rows = random.Random(5), [event("scroll", NOON + 30 * DAY)]
     for number in range(900):
-        met = rng.sample([PAID, ORGANIC, EMAIL], 3) if number % 3 == 0 else rng.sample([PAID, ORGANIC], 2)
-        rows += [view(NOON + step * HOUR, traffic, user=str(number)) for step, traffic in enumerate(met)]
+        met = [PAID, ORGANIC, EMAIL] if number % 3 == 0 else [PAID, ORGANIC]
+        rng.shuffle(met)
+        rows += [
+            view(NOON + step * HOUR, traffic, user=str(number)) for step, traffic in enumerate(met)
+        ]
         if rng.random() < (0.6 if EMAIL in met else 0.02):
             rows.append(purchase(NOON + rng.randrange(3 * HOUR, 5 * DAY), user=str(number)))
     credit = queries.sequence_attribution(spark, write_dataset(tmp_path, export_events=rows))

@@ -23,7 +23,10 @@ KEYS = ["hot"] * 4 + ["a", "", None]
 @pytest.mark.parametrize("span", [1, 7, 5000])
 def test_trailing_measures_match_a_loop_over_all_pairs(spark, span):
     rng = random.Random(span)
-    times = [rng.randrange(-2, 3) * span + rng.choice([0, 1, -1, 2, rng.randrange(span)]) for _ in range(300)]
+    times = [
+        rng.randrange(-2, 3) * span + rng.choice([0, 1, -1, 2, rng.randrange(span)])
+        for _ in range(300)
+    ]
     facts = [(rng.choice(KEYS), t, rng.choice([None, *range(-5, 50)])) for t in times[:200]]
     rows = [(rng.choice(KEYS), t) for t in times[200:]] + [("a", None), ("stranger", 0)]
     measures = {name: Measure(name, "v") for name in ("min", "max", "sum")}
@@ -43,10 +46,19 @@ def test_trailing_measures_match_a_loop_over_all_pairs(spark, span):
         if key is None or time is None:
             assert got == [None] * 4
             continue
-        seen = [(time - t, v) for k, t, v in facts if k == key and v is not None and 0 < time - t <= span]
+        seen = [
+            (time - t, v)
+            for k, t, v in facts
+            if k == key and v is not None and 0 < time - t <= span
+        ]
         values = [v for _, v in seen]
         faded = sum(v * 0.5 ** (age / span) for age, v in seen)
-        assert got == [min(values, default=None), max(values, default=None), sum(values), pytest.approx(faded)]
+        assert got == [
+            min(values, default=None),
+            max(values, default=None),
+            sum(values),
+            pytest.approx(faded),
+        ]
 
 
 @pytest.mark.parametrize("arguments", [("avg", "v"), ("max", "v", 5), ("sum", "v", 0)])
@@ -58,7 +70,10 @@ def test_impossible_measures_are_refused(arguments):
 @pytest.mark.parametrize("backwards", [False, True])
 def test_previous_and_running_values_cross_slices(spark, backwards):
     rng = random.Random(1)
-    rows = [(rng.choice(KEYS), rng.randrange(-40, 40) * MINUTE, n, rng.choice([None, 1, 2, 7])) for n in range(200)]
+    rows = [
+        (rng.choice(KEYS), rng.randrange(-40, 40) * MINUTE, n, rng.choice([None, 1, 2, 7]))
+        for n in range(200)
+    ]
     frame = literal_frame(spark, rows, "k STRING, t TIMESTAMP, n INT, v BIGINT")
     frame = ordered.with_previous(frame, "before", "v", ["k"], ["t", "n"], backwards)
     frame = ordered.with_running(frame, "so_far", F.sum, "v", ["k"], ["t", "n"], backwards)
@@ -75,7 +90,9 @@ def test_previous_and_running_values_cross_slices(spark, backwards):
 def test_copies_get_consecutive_numbers_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(ordered, "COPIES_PER_TASK", 4)
     rows = [("a", 0), *[("a", 30 * MINUTE)] * 11, ("a", 90 * MINUTE), (None, 0), (None, 0)]
-    numbered = ordered.with_row_number(literal_frame(spark, rows, "k STRING, t TIMESTAMP"), "n", ["k"], ["t"])
+    numbered = ordered.with_row_number(
+        literal_frame(spark, rows, "k STRING, t TIMESTAMP"), "n", ["k"], ["t"]
+    )
     result = numbered.orderBy(F.desc("k"), "n").select("k", F.unix_micros("t"), "n").collect()
     assert result == [(*row, n) for row, n in zip(rows, [*range(1, 14), 1, 2])]
 
@@ -85,7 +102,8 @@ def test_global_rank_continues_across_partitions(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(500).selectExpr("id", "if(id % 3 = 0, 0, id % 17) AS score")
     ranked = with_global_rank(rows, "place", [F.desc("score"), "id"]).collect()
-    assert [row.place for row in sorted(ranked, key=lambda row: (-row.score, row.id))] == list(range(1, 501))
+    ranked.sort(key=lambda row: (-row.score, row.id))
+    assert [row.place for row in ranked] == list(range(1, 501))
 
 
 @pytest.mark.parametrize("limit", ["-1", "1000000"])
@@ -100,7 +118,9 @@ def test_lookup_is_the_same_join_whether_broadcast_or_salted(spark, limit):
     assert sorted(lookup.join(rows, "left").collect()) == everything
     assert sorted(lookup.join(rows).collect()) == [row for row in everything if row[2]]
     assert sorted(lookup.matching(rows).collect()) == [row[:2] for row in everything if row[2]]
-    assert sorted(lookup.join(rows, "left_anti").collect()) == [row[:2] for row in everything if not row[2]]
+    assert sorted(lookup.join(rows, "left_anti").collect()) == [
+        row[:2] for row in everything if not row[2]
+    ]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
@@ -109,7 +129,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     edges = [*zip(chain, chain[1:]), *((hub[0], n) for n in hub), *zip(ring, ring[1:] + ring[:1])]
     edges += [edges[0], edges[1][::-1], (nodes[199], nodes[199])]
     roots = connected_components(literal_frame(spark, edges, "a INT, b INT")).collect()
-    assert sorted(roots) == sorted((n, min(part)) for part in (chain, hub, ring) for n in part if n != min(part))
+    assert sorted(roots) == sorted(
+        (n, min(part)) for part in (chain, hub, ring) for n in part if n != min(part)
+    )
 
 
 @pytest.mark.parametrize("core_size", [100, 6])
@@ -119,15 +141,24 @@ def test_absorption_chances_solve_the_whole_chain_whatever_the_core(spark, core_
     counts = rng.integers(0, 4, (10, 10)) * np.minimum.outer(popularity, popularity)
     wins, losses = rng.integers(0, 9, 10) * popularity, rng.integers(1, 9, 10) * popularity
     steps = [(str(a), str(b), False, n) for (a, b), n in np.ndenumerate(counts) if n]
-    steps += [(str(a), None, won, n) for won, ends in ((True, wins), (False, losses)) for a, n in enumerate(ends) if n]
-    frame = literal_frame(spark, steps, "state STRING, next_state STRING, converts BOOLEAN, steps BIGINT")
+    steps += [
+        (str(a), None, won, n)
+        for won, ends in ((True, wins), (False, losses))
+        for a, n in enumerate(ends)
+        if n
+    ]
+    frame = literal_frame(
+        spark, steps, "state STRING, next_state STRING, converts BOOLEAN, steps BIGINT"
+    )
 
     expected = np.linalg.solve(np.diag(counts.sum(axis=1) + wins + losses) - counts, wins)
     chances = [row.chance for row in sorted(absorption_chances(frame, core_size).collect())]
     assert chances == pytest.approx(expected, abs=1e-10)
 
 
-@pytest.mark.parametrize("values, clusters", [([0.1, 0.11, 0.2, 0.3], 3), ([0.1, 0.2], 2), ([0.1], 1)])
+@pytest.mark.parametrize(
+    "values, clusters", [([0.1, 0.11, 0.2, 0.3], 3), ([0.1, 0.2], 2), ([0.1], 1)]
+)
 def test_kmeans_fills_as_many_clusters_as_it_can(spark, values, clusters):
     points = literal_frame(spark, ((value, 3) for value in values), "x DOUBLE, weight BIGINT")
     centres = fit_centres(points, ["x"], "weight", start=[[0.0], [5.0], [9.0]])

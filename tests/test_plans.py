@@ -31,7 +31,9 @@ def files_by_date(warehouse: Path) -> dict[str, set[str]]:
 
 
 def last_clicks(warehouse: Warehouse) -> list[tuple]:
-    rows = warehouse.read(ATTRIBUTION).select("purchase_date", "user_pseudo_id", "last_click_channel")
+    rows = warehouse.read(ATTRIBUTION).select(
+        "purchase_date", "user_pseudo_id", "last_click_channel"
+    )
     return rows.orderBy(rows.columns).collect()
 
 
@@ -82,7 +84,9 @@ def test_the_dashboard_is_published_whole_or_not_at_all(spark, built, odd_data,
 
 
 def test_only_rows_that_pass_the_tests_are_promoted(spark, built, tmp_path):
-    promotion = publish_if_valid(built.warehouse.read(ATTRIBUTION), Warehouse(spark, tmp_path / "a"))
+    promotion = publish_if_valid(
+        built.warehouse.read(ATTRIBUTION), Warehouse(spark, tmp_path / "a")
+    )
     suite = {ATTRIBUTION: checks.STANDARD_SUITE[ATTRIBUTION]}
     assert not promotion.passed
     assert checks.all_passed(checks.run_checks({ATTRIBUTION: promotion.published}, suite))
@@ -107,7 +111,9 @@ def test_a_rebuild_replaces_exactly_its_dates(spark, tmp_path):
     assert {date for date in before if before[date] == after[date]} == {"20240315", "20240318"}
 
 
-@pytest.mark.parametrize("dates", [("20240317", "20240316"), ("2024031", "20240316"), ("20240230", "20240316")])
+@pytest.mark.parametrize(
+    "dates", [("20240317", "20240316"), ("2024031", "20240316"), ("20240230", "20240316")]
+)
 def test_a_rebuild_refuses_a_bad_range(spark, tmp_path, dates):
     with pytest.raises(ValueError):
         rebuild_dates("unused", Warehouse(spark, tmp_path), *dates)

@@ -18,7 +18,14 @@ def test_every_declared_test_runs_even_if_another_cannot(spark):
     values = ["a", "a", "a", "A", "", "", None, None, "social"]
     rows = literal_frame(spark, enumerate(values), "id INT, kind STRING")
     accepted = checks.Check("kind", checks.ACCEPTED_VALUES, ("a", "b"))
-    suite = {"m": [*checks.not_null("gone"), *checks.primary_key("id"), *checks.primary_key("kind"), accepted]}
+    suite = {
+        "m": [
+            *checks.not_null("gone"),
+            *checks.primary_key("id"),
+            *checks.primary_key("kind"),
+            accepted,
+        ]
+    }
     report = checks.run_checks({"m": rows}, suite)
     assert report.drop("model").collect() == [
         ("gone", "not_null", None, False),
@@ -37,9 +44,16 @@ def test_the_standard_suite_has_33_tests():
 
 def test_a_spike_needs_more_than_ten_points_over_the_previous_calendar_day(spark):
     days = [("20240228", 10, 7), ("20240229", 10, 8), ("20240301", 100, 91), ("20240303", 1, 1)]
-    daily = literal_frame(spark, days, "purchase_date STRING, total_purchases LONG, unattributed_purchases LONG")
+    daily = literal_frame(
+        spark, days, "purchase_date STRING, total_purchases LONG, unattributed_purchases LONG"
+    )
     report = monitors.watch_unattributed_share(daily).orderBy("purchase_date")
-    assert report.select("previous_share", "spike").collect() == [(None, False), (0.7, False), (0.8, True), (None, False)]
+    assert report.select("previous_share", "spike").collect() == [
+        (None, False),
+        (0.7, False),
+        (0.8, True),
+        (None, False),
+    ]
 
 
 @pytest.mark.parametrize("last_click, balanced", [(90.004, True), (90.01, False)])
@@ -54,7 +68,9 @@ def test_marts_that_disagree_by_a_cent_are_unbalanced(spark, last_click, balance
 def test_exactly_half_an_hour_is_no_stall(spark):
     pauses = [0, 30 * MINUTE, 60 * MINUTE + 1, 60 * MINUTE + 1, 61 * MINUTE]
     log = frame(spark, [live("e", NOON, NOON + pause) for pause in pauses], LOG)
-    assert monitors.find_stalls(log).select("gap_seconds", "backlog_rows").collect() == [(1800.000001, 2)]
+    assert monitors.find_stalls(log).select("gap_seconds", "backlog_rows").collect() == [
+        (1800.000001, 2)
+    ]
 
 
 def test_tagging_breaks_are_told_from_traffic_shifts(spark):
@@ -63,10 +79,15 @@ def test_tagging_breaks_are_told_from_traffic_shifts(spark):
     unusual_days = {
         9: (usual + [EMAIL] * 8, "traffic_shift"),
         11: (usual + [REFERRAL] * 6, "traffic_shift"),
-        13: ([(source, medium.replace("cpc", "ppc"), name) for source, medium, name in usual], "tagging_break"),
+        13: (
+            [(source, medium.replace("cpc", "ppc"), name) for source, medium, name in usual],
+            "tagging_break",
+        ),
         15: ([(source, medium, None) for source, medium, _ in usual], "tagging_break"),
     }
-    days = [unusual_days.get(day, (usual, "learning" if day < 7 else "normal")) for day in range(17)]
+    days = [
+        unusual_days.get(day, (usual, "learning" if day < 7 else "normal")) for day in range(17)
+    ]
     rows = [
         view(NOON + day * DAY, rng.choice(mix), user=f"u{visit}", session=day)
         for day, (mix, _) in enumerate(days)

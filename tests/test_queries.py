@@ -1,6 +1,7 @@
 """Every query that has a SQL definition agrees with it, on ordinary, odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -55,5 +56,7 @@ def test_estimates_and_models_cope_with_empty_tables(results, name, dataset):
     assert results[name, dataset].result().num_rows == fixed_rows.get(name, 0)
 
 
-def test_every_query_says_what_it_does():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_documentation_describes_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing

@@ -51,16 +51,31 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
 
 def test_keyed_table_keeps_every_version_across_snapshots(spark, tmp_path):
     schema = "k STRING, v INT"
-    table = KeyedTable(Folder(spark, tmp_path), StructType.fromDDL(schema), ["k"], snapshot_interval=2)
-    states = [{"a": 1, None: 2}, {"a": 3, None: 2, "b": None}, {"b": None}, {"a": 1, "b": 4}, {}, {"c": 5}]
+    table = KeyedTable(
+        Folder(spark, tmp_path), StructType.fromDDL(schema), ["k"], snapshot_interval=2
+    )
+    states = [
+        {"a": 1, None: 2},
+        {"a": 3, None: 2, "b": None},
+        {"b": None},
+        {"a": 1, "b": 4},
+        {},
+        {"c": 5},
+    ]
     for version, state in enumerate(states):
         assert table.revise(version, table.read(), literal_frame(spark, state.items(), schema))
 
     assert not table.upsert(3, literal_frame(spark, [("late", 0)], schema))
     assert [dict(table.read(version).collect()) for version in range(len(states))] == states
-    assert sorted(table.changes(3).where("k = 'b'").select("withdrawn", "v").collect()) == [(False, 4), (True, None)]
+    assert sorted(table.changes(3).where("k = 'b'").select("withdrawn", "v").collect()) == [
+        (False, 4),
+        (True, None),
+    ]
     assert table.read(1, keep=lambda rows: rows.where("v = 1")).isEmpty()
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"0000000004", "0000000005"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {
+        "0000000004",
+        "0000000005",
+    }
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
@@ -79,7 +94,9 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(cluster, "table")
 
 
-@pytest.mark.parametrize("shard", ["events_{}.parquet", "events_{}/part.parquet", "event_date={}/part.parquet"])
+@pytest.mark.parametrize(
+    "shard", ["events_{}.parquet", "events_{}/part.parquet", "event_date={}/part.parquet"]
+)
 def test_shards_are_one_relation_and_unneeded_ones_stay_closed(spark, tmp_path, shard):
     schema = EXPORT.remove(0) if "=" in shard else EXPORT
     for row in (purchase(NOON + days * DAY) for days in range(3)):

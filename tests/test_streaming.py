@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -18,7 +19,7 @@ from clickledger.streaming.ingest import follow_batches
 from clickledger.streaming.marts import follow_export
 from clickledger.streaming.revisions import LiveAttribution, LiveChannelHours, LiveTouchpoints
 from clickledger.streaming.summaries import LiveEvents, LiveIngestHealth, LiveSessions
-from tests.builders import EXPORT, INCOMING, LOG, NOON, live, write_rows
+from tests.builders import EXPORT, INCOMING, LOG, NOON, live, purchase, write_rows
 from tests.compare import assert_same_rows, defined
 
 LIVE_TABLES = {
@@ -36,14 +37,18 @@ def rows_of(data_dir: Path, table: str) -> list[dict]:
     return random.Random(table).sample(rows, len(rows))
 
 
-def stopping_after(function):
-    """``function``, followed by a failure before the stream can record its progress."""
+@contextmanager
+def stream_stops_after(owner, method: str):
+    """Expect the stream to fail right after a call of ``method``, before it saves its progress."""
+    call = getattr(owner, method)
 
     def call_then_stop(*arguments):
-        function(*arguments)
+        call(*arguments)
         raise OSError("lost the connection")
 
-    return call_then_stop
+    with patch.object(owner, method, call_then_stop):
+        with pytest.raises(StreamingQueryException, match="lost the connection"):
+            yield
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +63,7 @@ def live_results(spark, odd_data, tmp_path_factory):
         table.follow(log).awaitTermination()
 
         write_rows(log / "load-1" / "part.parquet", parts[1], LOG)
-        with patch.object(table, "apply", stopping_after(table.apply)), pytest.raises(StreamingQueryException):
+        with stream_stops_after(table, "apply"):
             table.follow(log).awaitTermination()
 
         write_rows(log / "load-2" / "part.parquet", parts[2], LOG)
@@ -68,7 +73,10 @@ def live_results(spark, odd_data, tmp_path_factory):
         return table
 
     with ThreadPoolExecutor(len(LIVE_TABLES)) as pool:
-        yield {name: pool.submit(run, job, tmp_path_factory.mktemp(name)) for name, job in LIVE_TABLES.items()}
+        yield {
+            name: pool.submit(run, job, tmp_path_factory.mktemp(name))
+            for name, job in LIVE_TABLES.items()
+        }
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
@@ -96,20 +104,23 @@ def test_ingest_survives_a_stop_and_ignores_resent_batches(spark, odd_data, tmp_
     incoming = rows_of(odd_data, "incoming_events")
     times = sorted({row["batch_at"] for row in incoming})
     batches = [[row for row in incoming if row["batch_at"] == time] for time in times]
-    log, source, progress = Dataset(spark, odd_data).copy_log(), tmp_path / "in", tmp_path / "progress"
+    log = Dataset(spark, odd_data).copy_log()
+    source, progress = tmp_path / "in", tmp_path / "progress"
 
     write_rows(source / "0.parquet", batches[0], INCOMING)
     follow_batches(source, log, progress).awaitTermination()
     write_rows(source / "2.parquet", batches[2], INCOMING)
     write_rows(source / "1.parquet", batches[1], INCOMING)
-    with patch.object(log, "append", stopping_after(log.append)), pytest.raises(StreamingQueryException):
+    with stream_stops_after(log, "append"):
         follow_batches(source, log, progress).awaitTermination()
     write_rows(source / "resent.parquet", batches[0], INCOMING)
     follow_batches(source, log, progress).awaitTermination()
 
     assert_same_rows(log.read(), defined("stream_ingest", odd_data))
     loads = load_history(log).collect()
-    assert sorted(load.inserted + load.skipped for load in loads) == sorted(map(len, [*batches, batches[0]]))
+    assert sorted(load.inserted + load.skipped for load in loads) == sorted(
+        map(len, [*batches, batches[0]])
+    )
     assert all((load.write_ms > 0) == (load.inserted > 0) for load in loads)
 
 
@@ -118,7 +129,7 @@ def test_marts_follow_export_files_in_any_order(spark, odd_data, tmp_path):
     marts = IncrementalMarts(Warehouse(spark, tmp_path / "warehouse"))
 
     write_rows(source / "a.parquet", export[:500] + rows_of(odd_data, "export_late"), EXPORT)
-    with patch.object(marts, "merge", stopping_after(marts.merge)), pytest.raises(StreamingQueryException):
+    with stream_stops_after(marts, "merge"):
         follow_export(source, marts).awaitTermination()
     write_rows(source / "b.parquet", export[500:-12], EXPORT)
     write_rows(source / "c.parquet", export[-12:], EXPORT)
@@ -127,4 +138,15 @@ def test_marts_follow_export_files_in_any_order(spark, odd_data, tmp_path):
     attribution, daily, summary = map(marts.warehouse.read, (ATTRIBUTION, DAILY, SUMMARY))
     assert_same_rows(attribution, defined("incremental_attribution_merge", odd_data))
     assert_same_rows(daily, defined("stream_export_marts", odd_data))
-    assert summary.groupBy().sum("last_click_purchases").first() == daily.groupBy().sum("last_click_purchases").first()
+    credited = {"last_click_purchases": "sum"}
+    assert summary.agg(credited).first() == daily.agg(credited).first()
+
+
+def test_a_partitioned_export_streams_with_its_dates(spark, tmp_path):
+    marts = IncrementalMarts(Warehouse(spark, tmp_path / "warehouse"))
+    with pytest.raises(FileNotFoundError):
+        follow_export(tmp_path / "export", marts)
+    shard = tmp_path / "export" / "event_date=20240314" / "part.parquet"
+    write_rows(shard, [purchase(NOON)], EXPORT.remove(0))
+    follow_export(tmp_path / "export", marts).awaitTermination()
+    assert marts.warehouse.read(DAILY).first()[:2] == ("20240314", 1)
