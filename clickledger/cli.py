@@ -11,7 +11,7 @@ from clickledger.catalog import all_queries
 from clickledger.ingest.json_load import load_json_files
 from clickledger.ingest.upsert import EventTable
 from clickledger.models.attribution import LOOKBACK_DAYS
-from clickledger.plans.build import Project, refresh_reports
+from clickledger.plans.build import Project, refresh_reports, standard_models
 from clickledger.plans.dashboard import Dashboard
 from clickledger.plans.date_range import rebuild_dates
 from clickledger.plans.gate import publish_if_valid
@@ -154,7 +154,12 @@ _ARGUMENTS = {
     "--first-date": {"required": True, "metavar": "YYYYMMDD"},
     "--last-date": {"required": True, "metavar": "YYYYMMDD"},
     "--data-dir": {"required": True, "help": "folder of input tables"},
-    "--only": {"nargs": "+", "metavar": "MODEL", "help": "build just these models"},
+    "--only": {
+        "nargs": "+",
+        "choices": [model.name for model in standard_models()],
+        "metavar": "MODEL",
+        "help": "build just some of: %(choices)s",
+    },
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "default: %(default)s"},
     "--today": {"type": date.fromisoformat, "help": "default: the current UTC date"},
     "--interval": {"help": "poll this often, as in '1 minute'; default: catch up and stop"},

@@ -62,12 +62,12 @@ class Dataset:
     @cached_property
     def export(self) -> DataFrame:
         """The nested daily export."""
-        return read_export(self.spark, self.path(EXPORT_TABLE))
+        return read_export(self.spark, self.path(EXPORT_TABLE), verify=False)
 
     @cached_property
     def late_export(self) -> DataFrame:
         """Export rows that were delivered after the rest had been loaded."""
-        return read_export(self.spark, self.path(LATE_EXPORT_TABLE))
+        return read_export(self.spark, self.path(LATE_EXPORT_TABLE), verify=False)
 
     @cached_property
     def log(self) -> DataFrame:

@@ -57,7 +57,7 @@ def load_batches(batches: DataFrame, log: EventLog) -> list[Load]:
                 write_ms = log.append(new_rows.where(is_in_group)) if has_rows else 0.0
                 for micros, inserted, skipped in group:
                     loads.append(Load(micros, inserted, skipped, write_ms if inserted else 0.0))
-                    logger.info("%s", loads[-1])
+                    logger.info("inserted %d and skipped %d rows in %.0f ms", *loads[-1][1:])
         finally:
             _record(loads, log)
     return loads

@@ -19,7 +19,7 @@ from clickledger.functions.instants import MINUTE
 SLICE_LENGTH = 10 * MINUTE
 
 # The most copies of one row that a single task restores after numbering.
-COPIES_PER_TASK = 1_000_000
+COPIES_PER_TASK = 50_000
 
 
 def with_previous(

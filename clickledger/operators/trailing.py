@@ -76,7 +76,8 @@ def with_trailing(
     null key or time get null in every measure. Both inputs are read twice.
 
     Each distinct moment is measured once, so a flood of equal rows never enters a window. It only
-    meets the final many-to-one join, which adaptive execution splits.
+    meets the final many-to-one join, which adaptive execution splits. Facts all enter a window, so
+    the caller should merge equal ones first.
     """
     rows = rows.withColumn("_time", F.expr(time))
     moments = _placed(rows.select(*key, "_time").distinct(), key, span, "false AS _fact")

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,12 +84,12 @@ class Project:
         self.warehouse = warehouse
         self.models = {model.name: model for model in standard_models(lookback_days)}
         self._sources = {
-            "export": lambda: read_export(self.spark, export),
-            "event_log": EventLog(self.spark, event_log).read,
+            "export": cache(lambda: read_export(self.spark, export)),
+            "event_log": cache(EventLog(self.spark, event_log).read),
         }
 
     def relation(self, name: str) -> DataFrame:
-        """A source or model as it is now: a table as stored, a view over its current inputs."""
+        """A source, a table as it is stored, or a view over its inputs."""
         if name in self._sources:
             return self._sources[name]()
         model = self.models[name]
@@ -103,6 +103,9 @@ class Project:
         """
         if unknown := set(only or ()) - set(self.models):
             raise ValueError(f"unknown models: {sorted(unknown)}")
+        # Each source is listed once per build, so all models see the same files.
+        for source in self._sources.values():
+            source.cache_clear()
         result = BuildResult()
         for model in self.models.values():
             if only and model.name not in only:

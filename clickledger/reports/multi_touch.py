@@ -35,13 +35,12 @@ def linear_credit(
     touchpoint to add up the shares of the purchases it serves.
     """
     touches = materialize(touchpoints.select(USER, "event_timestamp", "channel", *TRAFFIC))
-    sized = measure_journeys(purchases, touches, {"length": Measure("sum", "1")}, lookback_days)
-    shares = materialize(
-        sized.where("length > 0").select(USER, "event_timestamp", "purchase_revenue", "length")
-    )
+    moments = purchases.groupBy(USER, "event_timestamp").agg(*purchase_totals())
+    sized = measure_journeys(moments, touches, {"length": Measure("sum", "1")}, lookback_days)
+    shares = materialize(sized.where("length > 0"))
     earned = {
-        "credited_purchases": Measure("sum", "1 / length"),
-        "credited_revenue": Measure("sum", "purchase_revenue / length"),
+        "credited_purchases": Measure("sum", "purchases / length"),
+        "credited_revenue": Measure("sum", "revenue / length"),
     }
     span = lookback_micros(lookback_days)
     return (

@@ -8,26 +8,34 @@ from pyspark.sql import functions as F
 from clickledger.sources import schemas
 from clickledger.storage.files import Folder
 
-_SHARD_NAME = re.compile(r"events_(\d{8})(\.parquet)?")
+_SHARD_NAME = re.compile(r"(?:events_|event_date=)(\d{8})(?:\.parquet)?")
 
 
 def read_export(
-    spark: SparkSession, path: str, dates: tuple[str, str] | None = None
+    spark: SparkSession, path: str, dates: tuple[str, str] | None = None, verify: bool = True
 ) -> DataFrame:
     """Read the export as one relation, optionally just a first to a last ``YYYYMMDD`` date.
 
     ``path`` is a folder of daily shards named ``events_YYYYMMDD``, a table partitioned by
     ``event_date``, or a plain Parquet table. In the first two layouts, shards outside ``dates``
     are never opened; in the last, the dates are pushed down to the Parquet row groups.
+
+    Under a declared schema, a folder without files reads as no events and a renamed column as
+    nulls, and a build would replace good marts with the outcome. ``verify`` reads one file's
+    footer and fails in both cases.
     """
     folder = Folder(spark, path)
-    shards = [match for match in map(_SHARD_NAME.fullmatch, folder.children("events_*")) if match]
-    paths = [
-        (folder / shard[0]).path
-        for shard in shards
-        if dates is None or dates[0] <= shard[1] <= dates[1]
-    ]
-    export = spark.read.schema(schemas.EXPORT).parquet(*(paths if shards else [folder.path]))
+    shards = [match for match in map(_SHARD_NAME.fullmatch, folder.children("event*")) if match]
+    paths, options = [folder.path], {}
+    if shards:
+        wanted = (shard for shard in shards if dates is None or dates[0] <= shard[1] <= dates[1])
+        paths, options = [(folder / shard[0]).path for shard in wanted], {"basePath": folder.path}
+
+    export = spark.read.options(**options).schema(schemas.EXPORT).parquet(*paths)
+    if verify and paths:
+        stored = spark.read.options(**options).parquet(paths[-1])
+        if missing := sorted(set(export.columns) - set(stored.columns)):
+            raise ValueError(f"{paths[-1]} lacks the export's columns {missing}")
     if dates is not None:
         export = export.where(F.col("event_date").between(*dates))
     # A partition column is listed last; put it back in its declared place.

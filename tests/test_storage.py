@@ -6,6 +6,7 @@ from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from clickledger.functions.instants import DAY
@@ -109,3 +110,12 @@ def test_shards_are_one_relation_and_unneeded_ones_stay_closed(spark, tmp_path,
     (tmp_path / shard.format("20240315")).write_text("not parquet")
     assert len(read_export(spark, tmp_path, ("20240316", "20240320")).collect()) == 2
     assert read_export(spark, tmp_path, ("20250101", "20250102")).collect() == []
+
+
+def test_an_empty_folder_or_a_missing_column_is_no_export(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        read_export(spark, tmp_path)
+    without_user = EXPORT.remove(EXPORT.get_field_index("user_pseudo_id"))
+    write_rows(tmp_path / "events_20240315.parquet", [purchase(NOON)], without_user)
+    with pytest.raises(ValueError, match="user_pseudo_id"):
+        read_export(spark, tmp_path)
