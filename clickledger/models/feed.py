@@ -7,7 +7,7 @@ from clickledger.functions.channels import TRAFFIC
 from clickledger.functions.identifiers import SESSION, USER
 from clickledger.models.attribution import CLICK_MODELS, LOOKBACK_DAYS, credit_clicks
 from clickledger.models.purchases import IS_PURCHASE
-from clickledger.models.touchpoints import TOUCH_ORDER, mark_run_starts, tagged_views
+from clickledger.models.touchpoints import TOUCH_ORDER, run_starts, tagged_views
 from clickledger.sources.schemas import EVENT_FIELDS, LOG_FIELDS
 
 FEED_ORDER = ("event_timestamp", "event_id")
@@ -42,11 +42,8 @@ def latest_copies(log: DataFrame, **extras: Column) -> DataFrame:
 
 def feed_touchpoints(events: DataFrame) -> DataFrame:
     """The touchpoints among deduplicated live events: each session's changes of channel."""
-    return (
-        mark_run_starts(tagged_views(events), FEED_ORDER)
-        .where("starts_run")
-        .select("event_id", "event_timestamp", *SESSION, *TRAFFIC, "channel")
-    )
+    starts = run_starts(tagged_views(events), FEED_ORDER)
+    return starts.select("event_id", "event_timestamp", *SESSION, *TRAFFIC, "channel")
 
 
 def attribute_feed_purchases(

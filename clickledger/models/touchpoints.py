@@ -18,6 +18,7 @@ from clickledger.operators.ordered import with_previous
 
 PAGE_VIEW = "page_view"
 IS_PAGE_VIEW = f"event_name = '{PAGE_VIEW}'"
+_STARTS_RUN = "channel IS DISTINCT FROM _before"
 
 # The order of a user's export touches. Events often share a timestamp, so every column that tells
 # two touches apart takes part, and results never depend on row order.
@@ -64,30 +65,29 @@ def merge_copies(views: DataFrame) -> DataFrame:
     return views.groupBy(USER, *TOUCH_ORDER, "channel").agg(F.expr("count(*) AS copies"))
 
 
-def mark_run_starts(views: DataFrame, order: Sequence[str] = TOUCH_ORDER) -> DataFrame:
+def mark_run_starts(views: DataFrame) -> DataFrame:
     """Add ``starts_run``: whether a tagged view opens its session or changes its channel."""
-    return (
-        with_previous(views, "_channel_before", "channel", SESSION, order)
-        .withColumn("starts_run", F.expr("channel IS DISTINCT FROM _channel_before"))
-        .drop("_channel_before")
-    )
+    marked = with_previous(views, "_before", "channel", SESSION, TOUCH_ORDER)
+    return marked.withColumn("starts_run", F.expr(_STARTS_RUN)).drop("_before")
+
+
+def run_starts(views: DataFrame, order: Sequence[str] = TOUCH_ORDER) -> DataFrame:
+    """Only the tagged views that open their session or change its channel."""
+    starts = with_previous(views, "_before", "channel", SESSION, order, keep=_STARTS_RUN)
+    return starts.drop("_before")
 
 
 def extract_touchpoints(
     events: DataFrame, rules: Sequence[ChannelRule] = STANDARD_RULES
 ) -> DataFrame:
     """One touchpoint per run of same-channel page views in a session: the run's first view."""
-    return (
-        mark_run_starts(merge_copies(tagged_views(events, rules)))
-        .where("starts_run")
-        .select(
-            event_key().alias("touchpoint_id"),
-            "event_date",
-            "event_timestamp",
-            USER,
-            "ga_session_id",
-            "event_bundle_sequence_id",
-            *TRAFFIC,
-            "channel",
-        )
+    return run_starts(merge_copies(tagged_views(events, rules))).select(
+        event_key().alias("touchpoint_id"),
+        "event_date",
+        "event_timestamp",
+        USER,
+        "ga_session_id",
+        "event_bundle_sequence_id",
+        *TRAFFIC,
+        "channel",
     )

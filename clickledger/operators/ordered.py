@@ -29,24 +29,32 @@ def with_previous(
     key: Sequence[str],
     order: Sequence[str],
     backwards: bool = False,
+    keep: str = "true",
 ) -> DataFrame:
     """Add the column ``name``: ``value`` on the key's previous row, like ``lag``.
 
-    With ``backwards`` the order is reversed, which gives the value on the next row.
+    With ``backwards`` the order is reversed, which gives the value on the next row. ``keep`` is a
+    SQL filter on the result; given here, it drops most rows before the second shuffle.
     """
     inside = Window.partitionBy(*key, "_slice").orderBy(*_directed(order, backwards))
     whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    across = Window.partitionBy(*key).orderBy(*_directed(["_slice"], backwards))
-
-    marked = _sliced(rows, order).withColumns(
-        {
-            name: F.lag(value).over(inside),
-            "_place": F.row_number().over(inside),
-            "_closing_value": F.last(value).over(whole_slice),
-        }
+    # The rows that open a slice meet in one lane per key. All others stay in their slice's lane.
+    across = Window.partitionBy(*key, "_lane").orderBy(*_directed(["_slice"], backwards))
+    opens, handed_over = F.isnull("_lane"), F.lag("_closing_value").over(across)
+    return (
+        _sliced(rows, order)
+        .withColumns(
+            {
+                name: F.lag(value).over(inside),
+                "_lane": F.when(F.row_number().over(inside) > 1, F.col("_slice")),
+                "_closing_value": F.last(value).over(whole_slice),
+            }
+        )
+        .where(opens | F.expr(keep))
+        .withColumn(name, F.when(opens, handed_over).otherwise(F.col(name)))
+        .where(keep)
+        .drop("_slice", "_lane", "_closing_value")
     )
-    openers = marked.where("_place = 1").withColumn(name, F.lag("_closing_value").over(across))
-    return marked.where("_place > 1").union(openers).drop("_slice", "_place", "_closing_value")
 
 
 def with_running(

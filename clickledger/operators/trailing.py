@@ -9,10 +9,11 @@ block ``b`` is then the part of block ``b`` before that offset plus the part of
 from that offset on. Both parts are running aggregates, one forwards and one backwards (the
 sliding-window method of van Herk, 1992, and Gil and Werman, 1993).
 
-To keep a very busy key out of a single task, offsets are grouped into *phases*, and the sweep runs
-per key and phase. What lies in a moment's other phases reaches it as two stand-in facts. They come
-from the same sweep over one pre-aggregated row per block and phase, whose size per key depends on
-the calendar and not on the traffic.
+To keep a very busy key out of a single task, offsets are grouped into *phases*. A *near* sweep per
+key and phase covers the facts in a moment's own phase. Then each phase of each block sends two
+delegates, one fact with the phase's totals and one of its moments, to a *far* sweep per key, whose
+size depends on the calendar and not on the traffic. The delegate moment learns there what lies in
+the other phases, and shares that with its fellows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -48,15 +49,16 @@ class Measure:
             return self.value
         return f"({self.value}) * pow(2, _offset / {self.half_life})"
 
-    def combine(self, this_block: str, block_before: str, span: int | str) -> str:
-        """The measure from its two parts; without facts a sum is 0 and the others are null."""
+    def combine(self, this_block: list[str], block_before: list[str], span: int | str) -> str:
+        """The measure from its parts; without facts a sum is 0 and the others are null."""
         if self.aggregate != "sum":
             pick = "least" if self.aggregate == "min" else "greatest"
-            return f"{pick}({this_block}, {block_before})"
-        newer, older = f"coalesce({this_block}, 0)", f"coalesce({block_before}, 0)"
+            return f"{pick}({', '.join(this_block + block_before)})"
+        newer = " + ".join(f"coalesce({part}, 0)" for part in this_block)
+        older = " + ".join(f"coalesce({part}, 0)" for part in block_before)
         if self.half_life is None:
             return f"{newer} + {older}"
-        at_block_start = f"{newer} + {older} * pow(0.5, ({span}) / {self.half_life})"
+        at_block_start = f"{newer} + ({older}) * pow(0.5, ({span}) / {self.half_life})"
         return f"({at_block_start}) * pow(0.5, _offset / {self.half_life})"
 
 
@@ -73,7 +75,7 @@ def with_trailing(
     A fact counts if it lies strictly before the row and at most ``span`` before it. ``time`` is a
     SQL expression that gives a whole number on both inputs; negate it to look ahead instead.
     ``span`` is a number in the same unit, or a SQL expression over the key columns. Rows with a
-    null key or time get null in every measure. Both inputs are read twice.
+    null key or time get null in every measure. ``rows`` is read twice, ``facts`` once.
 
     Each distinct moment is measured once, so a flood of equal rows never enters a window. It only
     meets the final many-to-one join, which adaptive execution splits. Facts all enter a window, so
@@ -85,15 +87,12 @@ def with_trailing(
     timeline = _placed(facts.withColumn("_time", F.expr(time)), key, span, "true AS _fact", *terms)
     timeline = timeline.unionByName(moments, allowMissingColumns=True)
 
-    stand_ins = _other_phases(timeline, measures, key, span)
-    swept = _sweep(timeline.unionByName(stand_ins), measures, [*key, "_phase"], "_offset", True)
-    results = swept.selectExpr(
+    near = _sweep(timeline, measures, [*key, "_phase"], "_offset", "near")
+    far = _sweep(_in_lanes(near, measures), measures, [*key, "_lane"], "_phase", "far")
+    results = far.where("NOT _fact").selectExpr(
         *key,
         f"_block * ({span}) + _offset AS _time",
-        *(
-            f"{measure.combine(f'{name}_newer', f'{name}_older', span)} AS {name}"
-            for name, measure in measures.items()
-        ),
+        *(f"{_shared(name, measure, key, span)} AS {name}" for name, measure in measures.items()),
     )
     return rows.join(results, [*key, "_time"], "left").drop("_time")
 
@@ -113,53 +112,60 @@ def _placed(rows: DataFrame, key: Sequence[str], span: int | str, *columns: str)
     )
 
 
-def _other_phases(
-    timeline: DataFrame, measures: Mapping[str, Measure], key: Sequence[str], span: int | str
-) -> DataFrame:
-    """Two facts for each block and phase that holds a moment, which sum up the other phases.
-
-    One precedes every offset of that block and stands for its earlier phases. The other follows
-    every offset of the block before and stands for the later phases there.
-    """
-    totals = timeline.groupBy(*key, "_block", "_phase", "_fact").agg(
-        *(F.expr(f"{measure.aggregate}({name}) AS {name}") for name, measure in measures.items())
-    )
-
-    def stand_in(block: str, offset: int | str, part: str) -> str:
-        values = ", ".join(f"{name}_{part} AS {name}" for name in measures)
-        return f"struct({block} AS _block, bigint({offset}) AS _offset, {values})"
-
-    pair = f"{stand_in('_block', -1, 'newer')}, {stand_in('_block - 1', span, 'older')}"
-    return _sweep(totals, measures, key, "_phase", False).selectExpr(
-        *key, "_phase", "true AS _fact", f"inline(array({pair}))"
-    )
-
-
 def _sweep(
     timeline: DataFrame,
     measures: Mapping[str, Measure],
     group: Sequence[str],
     position: str,
-    inclusive: bool,
+    level: str,
 ) -> DataFrame:
-    """The moments, with each measure run forwards in their block and backwards in the one before.
+    """Run each measure forwards through a moment's block and backwards through the one before.
 
-    ``inclusive`` says whether facts at the moment's own position in the earlier block count.
+    Adds ``<measure>_<level>_newer`` and ``..._older``, and flags each block's first moment and
+    last fact as ``_<level>_delegate``.
     """
+    # A fact exactly one span old counts, but a whole phase that old was covered by the near sweep.
+    ties = "_fact DESC" if level == "near" else "_fact"
     columns = ", ".join(group)
-    windows = {
-        "newer": f"PARTITION BY {columns}, _block ORDER BY {position}, _fact",
-        "older": f"PARTITION BY {columns}, _earlier_block "
-        f"ORDER BY {position} DESC, _fact {'DESC' if inclusive else 'ASC'}",
-    }
+    forwards = f"PARTITION BY {columns}, _block ORDER BY {position}, _fact"
+    backwards = f"PARTITION BY {columns}, _earlier_block ORDER BY {position} DESC, {ties}"
+    # The default frame includes ties, so any of a block's tied last facts has its whole total.
     running = (
-        f"{measure.aggregate}({name}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}_{part}"
-        for part, window in windows.items()
+        f"{measure.aggregate}({name}) OVER ({window}) AS {name}_{level}_{part}"
+        for part, window in (("newer", forwards), ("older", backwards))
         for name, measure in measures.items()
     )
+    rank = f"""
+        if(_fact,
+           count_if(_fact) OVER ({backwards} ROWS UNBOUNDED PRECEDING),
+           count_if(NOT _fact) OVER ({forwards} ROWS UNBOUNDED PRECEDING))
+    """
     return (
         timeline.repartition(*group)
         .withColumn("_earlier_block", F.expr("if(_fact, _block, _block - 1)"))
-        .selectExpr("*", *running)
-        .where("NOT _fact")
+        .selectExpr("*", *running, f"{rank} = 1 AS _{level}_delegate")
+    )
+
+
+def _in_lanes(near: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """The input of the far sweep: a key's delegates in one ``_lane``, other moments out of its way.
+
+    A phase's last fact takes on the totals that the forward sweep reached with it.
+    """
+    columns = {"_lane": "if(_near_delegate, NULL, _phase)"}
+    for name in measures:
+        columns[name] = f"if(_fact, {name}_near_newer, NULL)"
+        for part in (f"{name}_near_newer", f"{name}_near_older"):
+            columns[part] = f"if(_fact, NULL, {part})"
+    return near.where("_near_delegate OR NOT _fact").withColumns(
+        {name: F.expr(sql) for name, sql in columns.items()}
+    )
+
+
+def _shared(name: str, measure: Measure, key: Sequence[str], span: int | str) -> str:
+    """SQL for a moment's measure, from its own near parts and its delegate's far parts."""
+    fellows = f"OVER (PARTITION BY {', '.join(key)}, _block, _phase)"
+    newer, older = (
+        [f"{name}_near_{part}", f"max({name}_far_{part}) {fellows}"] for part in ("newer", "older")
     )
+    return measure.combine(newer, older, span)

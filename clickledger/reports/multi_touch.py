@@ -37,7 +37,7 @@ def linear_credit(
     touches = materialize(touchpoints.select(USER, "event_timestamp", "channel", *TRAFFIC))
     moments = purchases.groupBy(USER, "event_timestamp").agg(*purchase_totals())
     sized = measure_journeys(moments, touches, {"length": Measure("sum", "1")}, lookback_days)
-    shares = materialize(sized.where("length > 0"))
+    shares = sized.where("length > 0")
     earned = {
         "credited_purchases": Measure("sum", "purchases / length"),
         "credited_revenue": Measure("sum", "revenue / length"),
