@@ -28,7 +28,8 @@ class Dataset:
     """Input tables that lie side by side as ``<name>.parquet``, each a file or a folder.
 
     The ready-made queries start from here. They never change the folder: what they store goes to
-    scratch space, and a table that a query doesn't use needn't exist.
+    scratch space, so the export isn't verified first. A table that a query doesn't use needn't
+    exist.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):

@@ -13,6 +13,7 @@ bounds their number. Campaigns too rare for a factor of their own share one per
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,6 @@ from clickledger.models.attribution import LOOKBACK_DAYS, lookback_micros
 from clickledger.models.trails import START, TIMELINE_ORDER, assign_trails, user_timeline
 from clickledger.operators.lookup import Lookup
 from clickledger.operators.ordered import with_previous
-from clickledger.sources.literal import literal_frame
 from clickledger.storage.scratch import materialize
 
 VOCABULARY_SIZE = 2000
@@ -32,8 +32,9 @@ VOCABULARY_SIZE = 2000
 # The ages at which a touchpoint's effect may change.
 AGE_STEPS = (0, 10 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, 7 * DAY)
 
-# Campaign and order factors are pulled towards 1 as if by this many purchases.
-PRIOR_PURCHASES = 5.0
+# Each factor is pulled towards 1 as if by this many purchases. Ages differ by orders of magnitude
+# and have ample data, so they are hardly pulled at all.
+PRIOR_PURCHASES = {"age_band": 0.001, "channel_order": 5.0, "campaign_key": 5.0}
 
 _CELL = ["campaign_key", "channel_order", "age_band"]
 _TRAIL = [USER, "converted_at"]
@@ -120,9 +121,9 @@ def _fit_rates(cells: pd.DataFrame, contenders: DataFrame, iterations: int) -> D
     share = pull / F.sum(pull).over(Window.partitionBy(*_TRAIL))
 
     def as_frame(rates: np.ndarray) -> DataFrame:
-        rows = cells[_CELL].assign(rate=rates).itertuples(index=False)
+        table = pa.Table.from_pandas(cells[_CELL].assign(rate=rates))
         schema = "campaign_key BIGINT, channel_order STRING, age_band INT, rate DOUBLE"
-        return literal_frame(terms.sparkSession, rows, schema)
+        return terms.sparkSession.createDataFrame(table, schema)
 
     rates = np.ones(len(cells))
     for _ in range(iterations):
@@ -136,14 +137,14 @@ def _fit_rates(cells: pd.DataFrame, contenders: DataFrame, iterations: int) -> D
 
 def _best_rates(cells: pd.DataFrame, sweeps: int = 20) -> np.ndarray:
     """The factor products that best explain the purchases ``earned`` in each cell's ``days``."""
-    overall = cells["earned"].sum() / cells["days"].sum()
-    factors = pd.DataFrame(1.0, index=cells.index, columns=_CELL)
+    earned, days = cells["earned"].to_numpy(), cells["days"].to_numpy()
+    levels = {name: pd.factorize(cells[name])[0] for name in PRIOR_PURCHASES}
+    factors = dict.fromkeys(PRIOR_PURCHASES, 1.0)
+    rates = np.full(len(cells), earned.sum() / days.sum())
     for _ in range(sweeps):
-        for name in reversed(_CELL):
-            # Ages differ by orders of magnitude and have ample data, so they are hardly pulled.
-            prior = 1e-3 if name == "age_band" else PRIOR_PURCHASES
-            expected = overall * cells["days"] * factors.drop(columns=name).prod(axis=1)
-            both = cells[["earned"]].assign(expected=expected)
-            totals = both.groupby(cells[name]).transform("sum")
-            factors[name] = (totals["earned"] + prior) / (totals["expected"] + prior)
-    return overall * factors.prod(axis=1).to_numpy()
+        for name, prior in PRIOR_PURCHASES.items():
+            others, level = rates / factors[name], levels[name]
+            observed, expected = np.bincount(level, earned), np.bincount(level, others * days)
+            factors[name] = ((observed + prior) / (expected + prior))[level]
+            rates = others * factors[name]
+    return rates

@@ -112,18 +112,24 @@ class IncrementalMarts:
     def _apply_patch(self, rows: DataFrame) -> None:
         """Save the new dates before swapping them in, since a swap that stops can lose a date."""
         with self._patches.temporary_child("patch", keep_on_error=True) as patch:
-            patch.publish(rows.write.parquet)
-            self.warehouse.replace_dates(self._read(patch))
+            rows.write.parquet((patch / "rows").path)
+            # The marker exists only while the saved rows are complete and may still be needed.
+            with patch.temporary_child("pending", keep_on_error=True) as marker:
+                marker.create()
+                self.warehouse.replace_dates(self._read(patch / "rows"))
 
     def _finish_stopped_patches(self) -> None:
         for name in self._patches.children():
-            applied = self._patches / name / "_applied"
-            if not applied.exists():
-                self.warehouse.replace_dates(self._read(self._patches / name))
-                applied.create()
+            patch = self._patches / name
+            if patch.children("pending-*") and not (patch / "finished").exists():
+                logger.info("finishing the stopped %s", name)
+                self.warehouse.replace_dates(self._read(patch / "rows"))
+                (patch / "finished").create()
 
     def _keep(self, export: DataFrame, folder: Folder) -> None:
-        if not folder.exists():
+        if folder.exists():
+            logger.info("%s is already stored, so its rows aren't read again", folder.name)
+        else:
             folder.publish(journey_events(unpack_params(stage_events(export))).write.parquet)
 
     def _read(self, folder: Folder) -> DataFrame:

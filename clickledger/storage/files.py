@@ -45,11 +45,8 @@ class Folder:
             yield child
             keep = False
         finally:
-            if not keep and child.exists():
-                # Hidden first, so that a removal that is cut short leaves nothing half visible.
-                hidden = (self / f"_{child.name}")._hadoop_path()
-                self._system().rename(child._hadoop_path(), hidden)
-                self._system().delete(hidden, True)
+            if not keep:
+                self._system().delete(child._hadoop_path(), True)
 
     def publish(self, write: Callable[[str], None]) -> bool:
         """Make this folder appear complete or not at all, and return whether this call did.

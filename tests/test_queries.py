@@ -14,9 +14,10 @@ QUERIES = all_queries()
 DEFINED = sorted(set(QUERIES) & definitions.names())
 ORDERED = {"daily_trend", "channel_ranking", "recent_events", "top_campaigns"}
 
-# The odd tables are joined as if nothing fitted in memory, which exercises the salted joins.
+# The shop's tables run as in production. The odd ones are joined as if nothing fitted in memory,
+# which exercises the salted joins.
 SETTINGS = {
-    "shop_data": {},
+    "shop_data": {"spark.sql.codegen.wholeStage": "true"},
     "odd_data": {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"},
     "empty_data": {},
 }

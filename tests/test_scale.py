@@ -3,10 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.dataset import Dataset
+from clickledger.functions.instants import HOUR, SECOND
+from clickledger.models.purchases import number_purchases
+from clickledger.models.trails import trail_mixes
 from clickledger.operators.lookup import BROADCAST_SETTING, Lookup
+from tests.builders import EMAIL, NOON, PAID, purchase, view, write_dataset
 
 
 def final_plan(rows) -> str:
@@ -19,6 +24,7 @@ def final_plan(rows) -> str:
 def cluster(spark):
     """A session that plans as it would for inputs too large to broadcast or to coalesce."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
@@ -44,3 +50,31 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(cluster):
     tasks = lookup.join(rows).groupBy(F.spark_partition_id()).agg(F.count("label").alias("rows"))
     assert "SortMergeJoin" in final_plan(tasks)
     assert max(task.rows for task in tasks.collect()) < 40_000 / 4
+
+
+def largest_window_group(rows) -> int:
+    """The most rows that any window of the optimised plan finds in one of its partitions."""
+    spark = rows.sparkSession
+    expressions = spark._jvm.org.apache.spark.sql.classic.ExpressionUtils
+    largest, nodes = 0, [rows._jdf.queryExecution().optimizedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Window":
+            spec = node.partitionSpec()
+            keys = [Column(expressions.column(spec.apply(i))) for i in range(spec.size())]
+            source = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(
+                spark._jsparkSession, node.child()
+            )
+            sizes = DataFrame(source, spark).groupBy(*keys).count()
+            largest = max(largest, sizes.agg(F.max("count")).first()[0])
+    return largest
+
+
+def test_no_window_gathers_a_busy_session_or_a_flood_of_copies(spark, tmp_path):
+    times = range(NOON, NOON + 10 * HOUR, 10 * SECOND)
+    rows = [view(at, (PAID, EMAIL)[number % 2]) for number, at in enumerate(times)]
+    rows += [purchase(at + 1) for at in times] + [view(NOON, PAID), purchase(NOON + HOUR)] * 2000
+    data = Dataset(spark, write_dataset(tmp_path, export_events=rows))
+    for model in (data.attribution, number_purchases(data.purchases), trail_mixes(data.timeline)):
+        assert 0 < largest_window_group(model) < len(rows) / 50
