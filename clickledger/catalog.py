@@ -1,4 +1,4 @@
-"""The ready-made queries by name. Each takes a session and a dataset folder."""
+"""What can be run by name: queries over a dataset folder, and reports on the stored mart."""
 
 import inspect
 from collections.abc import Callable
@@ -6,6 +6,26 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.learning.bootstrap import gap_intervals
+from clickledger.models.orders import distinct_orders
+from clickledger.quality import diagnostics
+from clickledger.reports import journeys, overview, trends, what_if
+
+# The queries that need only the attribution mart, as functions of it.
+MART_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "approx_purchase_lag": journeys.purchase_lags,
+    "campaign_rollup": overview.roll_up_campaigns,
+    "channel_shift_matrix": what_if.shift_matrix,
+    "first_last_difference": diagnostics.compare_clicks,
+    "last_minute_referrers": diagnostics.find_last_minute_referrers,
+    "model_gap_intervals": gap_intervals,
+    "model_totals": diagnostics.totals_per_model,
+    "purchase_dedup": distinct_orders,
+    "revenue_forecast": lambda mart: trends.forecast_revenue(trends.channel_days(mart)),
+    "rolling_channel_revenue": lambda mart: trends.with_rolling_totals(trends.channel_days(mart)),
+    "top_campaigns": overview.best_campaigns,
+}
+
 _PACKAGES = ("models", "plans", "ingest", "streaming", "reports", "quality", "learning")
 
 

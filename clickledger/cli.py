@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.catalog import all_queries
+from clickledger.catalog import MART_REPORTS, all_queries
 from clickledger.ingest.json_load import load_json_files
 from clickledger.ingest.upsert import EventTable
 from clickledger.models.attribution import LOOKBACK_DAYS
@@ -134,11 +134,14 @@ def stream_export(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a ready-made query on a dataset folder, and show or save its result."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=40)
+    _deliver(all_queries()[args.name](spark, args.data_dir), args.save)
+    return True
+
+
+def report_on_mart(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a report on the stored attribution mart, without reading the export."""
+    mart = Warehouse(spark, args.warehouse).read(ATTRIBUTION)
+    _deliver(MART_REPORTS[args.report](mart), args.save)
     return True
 
 
@@ -165,6 +168,7 @@ _ARGUMENTS = {
     "--interval": {"help": "poll this often, as in '1 minute'; default: catch up and stop"},
     "--save": {"metavar": "FOLDER", "help": "write the whole result to this new folder"},
     "table": {"choices": LIVE_TABLES},
+    "report": {"choices": MART_REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
@@ -181,6 +185,7 @@ _COMMANDS = {
     "ingest": (ingest, "--source --log --progress --interval"),
     "follow-log": (stream_log, "table --log --target --interval"),
     "follow-export": (stream_export, "--export --warehouse --interval --lookback-days"),
+    "report": (report_on_mart, "report --warehouse --save"),
     "query": (query, "name --data-dir --save"),
 }
 
@@ -203,6 +208,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0 if args.run(spark, args) else 1
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(n=50, truncate=40)
+
+
 def _shown(report: DataFrame) -> DataFrame:
     """Print a short report, and return it without the need to compute it again."""
     report = materialize(report)

@@ -41,15 +41,16 @@ def attribute_across_browsers(
     purchases: DataFrame, touchpoints: DataFrame, people: People, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Credit each purchase from all its buyer's browsers, beside its own browser's last click."""
-    touchpoints = materialize(people.identify(touchpoints.drop("touchpoint_id")))
-    per_browser = credit_clicks(people.identify(purchases), touchpoints, lookback_days).selectExpr(
+    touchpoints = materialize(touchpoints.drop("touchpoint_id"))
+    per_browser = credit_clicks(purchases, touchpoints, lookback_days).selectExpr(
         "purchase_event_id",
         "event_timestamp",
         "purchase_revenue",
-        PERSON,
+        USER,
         "last_click_channel AS browser_last_click_channel",
     )
-    per_person = credit_clicks(materialize(per_browser), touchpoints, lookback_days, owner=PERSON)
+    buyers = people.identify(materialize(per_browser))
+    per_person = credit_clicks(buyers, people.identify(touchpoints), lookback_days, owner=PERSON)
     return per_person.selectExpr(
         "purchase_event_id",
         "event_timestamp AS purchase_timestamp",

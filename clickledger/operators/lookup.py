@@ -22,7 +22,8 @@ class Lookup:
 
     The table is broadcast if its measured size is within ``spark.clickledger.broadcastBytes``, in
     which case the large side is not shuffled at all. Otherwise both sides are shuffled, with the
-    large side's most frequent keys salted. Null keys match each other.
+    large side's most frequent keys salted. Finding those reads it once more, so store it first if
+    it is costly to compute. Null keys match each other.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):

@@ -28,7 +28,8 @@ def funnel_by_channel(events: DataFrame) -> DataFrame:
         )
     )
     carted = "last_cart >= first_view"
-    steps = events.where("event_name IN ('add_to_cart', 'begin_checkout')")
+    middle = events.where("event_name IN ('add_to_cart', 'begin_checkout')")
+    steps = materialize(middle.select(*SESSION, "event_name", "event_timestamp"))
     cart = _time_of("min", "add_to_cart", "event_timestamp >= first_view")
     checkout_that_paid = _time_of("max", "begin_checkout", "event_timestamp <= last_purchase")
     early_steps = sessions.selectExpr(

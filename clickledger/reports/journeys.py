@@ -97,7 +97,9 @@ def explain_unattributed(
     )
     # Null without any view in the lookback, and false if none of them starts a run.
     measures = {"touched": Measure("max", "starts_run")}
+    purchases = purchases.select(USER, "event_date", "event_timestamp", "purchase_revenue")
     journeys = measure_journeys(purchases, views, measures, lookback_days)
+    unattributed = materialize(journeys.where("touched IS NOT TRUE"))
     reason = f"""
         CASE
             WHEN {USER} IS NULL THEN 'no_user'
@@ -107,7 +109,7 @@ def explain_unattributed(
         END
     """
     return (
-        first_views.join(journeys.where("touched IS NOT TRUE"), "left")
+        first_views.join(unattributed, "left")
         .groupBy(F.col("event_date").alias("purchase_date"), F.expr(reason).alias("reason"))
         .agg(*purchase_totals())
     )

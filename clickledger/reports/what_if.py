@@ -115,9 +115,10 @@ def restate(events: DataFrame, late_events: DataFrame) -> DataFrame:
     """
     early, late = materialize(journey_events(events)), journey_events(late_events)
     touched = Lookup(late.select(USER, F.lit(True).alias("is_touched")).distinct(), [USER])
-
-    def attribute(rows: DataFrame) -> DataFrame:
-        return credit_clicks(extract_purchases(rows), extract_touchpoints(rows))
+    merged = touched.matching(early).union(late)
+    flagged = touched.join(extract_purchases(early), "left")
+    reported = credit_clicks(flagged, extract_touchpoints(early))
+    revised = credit_clicks(extract_purchases(merged), extract_touchpoints(merged))
 
     def counted(rows: DataFrame, before: str, after: str) -> DataFrame:
         return rows.selectExpr(
@@ -128,11 +129,10 @@ def restate(events: DataFrame, late_events: DataFrame) -> DataFrame:
             f"{after} AS in_after",
         )
 
-    reported = counted(touched.join(attribute(early), "left"), "true", "is_touched IS NULL")
-    revised = counted(attribute(touched.matching(early).union(late)), "false", "true")
     before, after = F.col("in_before"), F.col("in_after")
     return (
-        reported.union(revised)
+        counted(reported, before="true", after="is_touched IS NULL")
+        .union(counted(revised, before="false", after="true"))
         .groupBy("purchase_date", "channel")
         .agg(
             F.count_if(before).alias("purchases_before"),

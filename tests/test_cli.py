@@ -41,6 +41,8 @@ def test_a_daily_run_from_build_to_dashboard(data, capsys):
     assert job("monitor", today="2024-03-17") == 1
     assert run("dashboard", target=data / "dashboard", **places) == 0
     assert "attribution_rate" in capsys.readouterr().out
+    assert run("report", "top_campaigns", warehouse=data / "marts") == 0
+    assert "brand" in capsys.readouterr().out
 
 
 def test_a_bad_late_row_is_merged_but_not_promoted(spark, data):

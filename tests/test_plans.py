@@ -6,6 +6,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import AnalysisException
 
+from clickledger import definitions
+from clickledger.catalog import MART_REPORTS
 from clickledger.dataset import Dataset
 from clickledger.functions.instants import DAY, HOUR
 from clickledger.plans.build import Project
@@ -58,6 +60,11 @@ def test_a_report_can_be_built_alone_from_the_stored_mart(spark, built, odd_data
         project.build(only=["no_such_model"])
 
 
+@pytest.mark.parametrize("name", sorted(set(MART_REPORTS) & definitions.names()))
+def test_reports_give_the_same_from_the_stored_mart(built, odd_data, name):
+    assert_same_rows(MART_REPORTS[name](built.warehouse.read(ATTRIBUTION)), defined(name, odd_data))
+
+
 def test_a_failed_model_skips_only_its_dependants(spark, odd_data, tmp_path):
     result = project_over(spark, odd_data, tmp_path, export="missing").build()
     assert list(result.failed) == ["staged_events"]
