@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.identifiers import SESSION, USER
-from clickledger.models.attribution import (
-    EVENT_MICROS,
-    LOOKBACK_DAYS,
-    attribute_purchases,
-    lookback_micros,
-)
+from clickledger.models.attribution import LOOKBACK_DAYS, attribute_purchases, lookback_micros
 from clickledger.models.purchases import extract_purchases
 from clickledger.models.staging import stage_events, unpack_params
 from clickledger.models.touchpoints import (
@@ -21,6 +16,7 @@ from clickledger.models.touchpoints import (
     journey_events,
     last_views,
 )
+from clickledger.operators.change_front import ChangeFront
 from clickledger.operators.lookup import Lookup
 from clickledger.plans.build import refresh_reports
 from clickledger.storage.files import Folder
@@ -79,31 +75,25 @@ class IncrementalMarts:
             raise RuntimeError("these marts weren't built by merges, so their history is unknown")
 
     def _patch_attribution(self, delivered: DataFrame) -> None:
-        # An event can only change purchases of its own user from its own time on.
-        users = Lookup(delivered.groupBy(USER).agg(F.expr(f"min({EVENT_MICROS}) AS since")), [USER])
-        fresh = materialize(self._attribute_since(users))
-
+        users = ChangeFront(delivered, [USER])
+        fresh = materialize(self._attribute_ahead(users))
         stored = self.warehouse.read(ATTRIBUTION)
-        is_stale = F.expr("coalesce(unix_micros(purchase_timestamp) >= since, false)")
-        dates = _dates_that_differ(users.join(stored).where(is_stale).drop("since"), fresh)
+        dates = _dates_that_differ(users.ahead(stored, "purchase_timestamp"), fresh)
         logger.info("rewriting %d dates of the attribution mart: %s", len(dates), dates)
         if dates:
             on_dates = F.col("purchase_date").isin(dates)
-            kept = users.join(stored.where(on_dates), "left").where(~is_stale).drop("since")
+            kept = users.all_but_ahead(stored.where(on_dates), "purchase_timestamp")
             self._apply_patch(kept.unionByName(fresh.where(on_dates)))
 
-    def _attribute_since(self, users: Lookup) -> DataFrame:
-        """Fresh mart rows for each user's purchases from that user's ``since`` on."""
-        events = users.join(self._read(self._events))
-        in_reach = F.expr(f"{EVENT_MICROS} >= since - {lookback_micros(self.lookback_days)}")
-        recent = materialize(events.where(in_reach))
+    def _attribute_ahead(self, users: ChangeFront) -> DataFrame:
+        """Fresh mart rows for each user's purchases from their earliest delivered event on."""
+        events, span = self._read(self._events), lookback_micros(self.lookback_days)
+        recent = materialize(users.ahead(events, lead=span))
         # A session that began earlier may be in the middle of a run, however long ago that was.
         sessions = Lookup(recent.where(IS_PAGE_VIEW).select(*SESSION).distinct(), SESSION)
-        open_runs = last_views(sessions.matching(events.where(IS_PAGE_VIEW).where(~in_reach)))
-        return self._attribute(
-            recent.where(f"{EVENT_MICROS} >= since"),
-            recent.unionByName(open_runs, allowMissingColumns=True),
-        )
+        earlier = sessions.matching(users.behind(events.where(IS_PAGE_VIEW), lead=span))
+        views = recent.unionByName(last_views(earlier), allowMissingColumns=True)
+        return self._attribute(users.ahead(recent), views)
 
     def _attribute(self, with_purchases: DataFrame, with_views: DataFrame) -> DataFrame:
         purchases, touchpoints = extract_purchases(with_purchases), extract_touchpoints(with_views)

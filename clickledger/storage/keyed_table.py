@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from clickledger.storage.files import Folder
 
-SNAPSHOT_INTERVAL = 16
+FAN_IN = 16
 
 
 class KeyedTable:
@@ -16,28 +16,26 @@ class KeyedTable:
 
     A version is published atomically and at most once. So a stopped write leaves the table as it
     was, a repeated micro-batch changes nothing, and of two writers that build on the same version
-    only one succeeds. Every ``snapshot_interval`` versions the whole table is written out, which
-    bounds what a read must combine. Nothing older than the second newest snapshot is read again.
+    only one succeeds.
+
+    To keep reads short, every ``fan_in`` versions are condensed into one folder, every ``fan_in``
+    of those again, and so on. A row is thus rewritten only a few times in its life, and those of
+    version 0, the initial load, never.
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: StructType,
-        key: Sequence[str],
-        snapshot_interval: int = SNAPSHOT_INTERVAL,
+        self, folder: Folder, schema: StructType, key: Sequence[str], fan_in: int = FAN_IN
     ):
         self.spark = folder.spark
+        self._folder = folder
         self._columns = schema.names
         self._key = key
+        self._fan_in = fan_in
         self._file_schema = StructType([*schema]).add("withdrawn", "boolean").add("version", "long")
-        self._changes = folder / "changes"
-        self._snapshots = folder / "snapshots"
-        self._snapshot_interval = snapshot_interval
 
     def latest_version(self) -> int:
         """The newest published version, or -1 for a table that was never written."""
-        return max(map(int, self._changes.children()), default=-1)
+        return max(map(int, (self._folder / "changes").children()), default=-1)
 
     def read(
         self, version: int | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -47,15 +45,15 @@ class KeyedTable:
         ``keep`` filters the stored rows before versions are combined, so only what it keeps is
         shuffled. On a table written with ``upsert`` it may only test the key.
         """
-        folders = self._folders(self.latest_version() if version is None else version)
-        rows = keep(self._scan(folders[:1]))
+        folders = self._covering(0, self.latest_version() if version is None else version)
+        rows = keep(self._scan(folders))
         if len(folders) > 1:
-            rows = self._overlay(rows, keep(self._scan(folders[1:])))
+            rows = self._with_age(rows).where("age = 1 AND NOT withdrawn")
         return rows.selectExpr(*self._columns)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version added or withdrew, told apart by ``withdrawn``."""
-        return self._scan([_numbered(self._changes, version)]).drop("version")
+        return self._scan([self._holding(version, version)]).drop("version")
 
     def upsert(self, version: int, rows: DataFrame) -> bool:
         """Publish ``rows`` over any with the same key; false if the version already exists."""
@@ -75,41 +73,47 @@ class KeyedTable:
         )
         return self._commit(version, difference)
 
-    def _folders(self, version: int) -> list[Folder]:
-        """The newest whole copy up to ``version``, then the changes since. Version 0 is whole."""
-        step = self._snapshot_interval
-        for base in range(version - version % step, 0, -step):
-            if (snapshot := _numbered(self._snapshots, base)).exists():
-                later = range(base + 1, version + 1)
-                return [snapshot, *(_numbered(self._changes, number) for number in later)]
-        return [_numbered(self._changes, number) for number in range(version + 1)]
-
-    def _overlay(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
-        """Apply changes to a whole copy, which needs no shuffle as long as they are few."""
-        changed = changes.selectExpr(*(f"{column} AS _changed_{column}" for column in self._key))
-        same_key = F.expr(" AND ".join(f"{column} <=> _changed_{column}" for column in self._key))
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"), "withdrawn")
-        current = (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT withdrawn")
-            .drop("_age")
-        )
-        return whole.join(changed, same_key, "left_anti").union(current)
-
     def _commit(self, version: int, changes: DataFrame) -> bool:
-        committed = self._publish(self._changes, version, changes)
-        if committed and version > 0 and version % self._snapshot_interval == 0:
-            whole = self.read(version).withColumn("withdrawn", F.lit(False))
-            self._publish(self._snapshots, version, whole)
+        stored = changes.selectExpr(*self._columns, "withdrawn", f"bigint({version}) AS version")
+        committed = self._holding(version, version).publish(stored.write.parquet)
+        for first in self._condensed_from(version):
+            if not self._holding(first, version).exists():
+                self._condense(first, version)
         return committed
 
-    def _publish(self, parent: Folder, version: int, rows: DataFrame) -> bool:
-        stored = rows.selectExpr(*self._columns, "withdrawn", f"bigint({version}) AS version")
-        return _numbered(parent, version).publish(stored.write.parquet)
+    def _condense(self, first: int, last: int) -> None:
+        """Store the net effect of a range: what it withdrew from before, and what it left."""
+        changes = self._with_age(self._scan(self._covering(first, last)))
+        is_oldest = F.col("age") == F.count("*").over(Window.partitionBy(*self._key))
+        net = changes.withColumn("is_oldest", is_oldest).where("if(withdrawn, is_oldest, age = 1)")
+        self._holding(first, last).publish(net.drop("age", "is_oldest").write.parquet)
+
+    def _condensed_from(self, last: int) -> list[int]:
+        """The first versions of the condensed ranges that end with ``last``, shortest first."""
+        firsts, length = [], self._fan_in
+        while last > 0 and last % length == 0:
+            firsts.append(last - length + 1)
+            length *= self._fan_in
+        return firsts
+
+    def _covering(self, first: int, last: int) -> list[Folder]:
+        """The fewest existing folders that hold the versions from ``first`` to ``last``."""
+        folders = []
+        while last >= first:
+            starts = (start for start in self._condensed_from(last) if start >= first)
+            start = min((s for s in starts if self._holding(s, last).exists()), default=last)
+            folders.append(self._holding(start, last))
+            last = start - 1
+        return folders
+
+    def _holding(self, first: int, last: int) -> Folder:
+        if first == last:
+            return self._folder / "changes" / f"{last:010d}"
+        return self._folder / "condensed" / f"{first:010d}-{last:010d}"
+
+    def _with_age(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"), "withdrawn")
+        return rows.withColumn("age", F.row_number().over(newest_first))
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         return self.spark.read.schema(self._file_schema).parquet(*(f.path for f in folders))
-
-
-def _numbered(parent: Folder, version: int) -> Folder:
-    return parent / f"{version:010d}"

@@ -4,7 +4,7 @@ A redelivered event may change its time, session or channel, and a late page vie
 that used to start later. Streaming aggregations can't withdraw a contribution, so these jobs keep
 the deduplicated events in a table. Its changes, old rows as well as new, say which part of the
 result to compute again, and only the difference is written. The stored rows are scanned to find
-that part, but only the part itself is shuffled.
+that part, but only those of the changed events, sessions or users are shuffled.
 """
 
 from abc import abstractmethod
@@ -17,11 +17,13 @@ from clickledger.functions.identifiers import SESSION, USER
 from clickledger.functions.instants import utc_hour
 from clickledger.functions.totals import total
 from clickledger.ingest.upsert import EventTable
-from clickledger.models.attribution import EVENT_MICROS, LOOKBACK_DAYS, lookback_micros
+from clickledger.models.attribution import LOOKBACK_DAYS, lookback_micros
 from clickledger.models.feed import FEED_ORDER, attribute_feed_purchases, feed_touchpoints
 from clickledger.models.purchases import IS_PURCHASE
 from clickledger.models.touchpoints import is_tagged_view, last_views
+from clickledger.operators.change_front import ChangeFront
 from clickledger.operators.lookup import Lookup
+from clickledger.storage.scratch import materialize
 from clickledger.streaming.live_table import LiveTable
 
 UNTAGGED = "untagged"
@@ -64,19 +66,12 @@ class LiveTouchpoints(LiveRevision):
         return feed_touchpoints(events.read(0))
 
     def recompute(self, events: EventTable, version: int) -> tuple[DataFrame, DataFrame]:
-        changed = events.changes(version).where(is_tagged_view()).groupBy(*SESSION)
-        sessions = Lookup(changed.agg(F.min("event_timestamp").alias("since")), SESSION)
-
-        def affected(rows: DataFrame) -> DataFrame:
-            return sessions.join(rows).where("event_timestamp >= since")
-
-        def unaffected(rows: DataFrame) -> DataFrame:
-            return sessions.join(rows).where("event_timestamp < since")
-
-        open_runs = last_views(self.table.read(version - 1, unaffected), FEED_ORDER)
-        views = events.read(version, lambda rows: affected(rows.where(is_tagged_view())))
+        sessions = ChangeFront(events.changes(version).where(is_tagged_view()), SESSION)
+        open_runs = last_views(self.table.read(version - 1, sessions.behind), FEED_ORDER)
+        views = events.read(version, lambda rows: sessions.ahead(rows.where(is_tagged_view())))
         touchpoints = feed_touchpoints(views.unionByName(open_runs, allowMissingColumns=True))
-        return self.table.read(version - 1, affected), affected(touchpoints).drop("since")
+        stored = self.table.read(version - 1, sessions.ahead)
+        return stored, sessions.ahead(materialize(touchpoints))
 
 
 class LiveAttribution(LiveRevision):
@@ -109,18 +104,10 @@ class LiveAttribution(LiveRevision):
         changed = touchpoints.changes(version).unionByName(
             events.changes(version).where(IS_PURCHASE), allowMissingColumns=True
         )
-        periods = changed.groupBy(USER).agg(
-            F.expr(f"min({EVENT_MICROS}) AS since"),
-            F.expr(f"max({EVENT_MICROS}) + {span} AS through"),
-        )
-        users = Lookup(periods, [USER])
-
-        def in_period(rows: DataFrame, time: str = "event_timestamp", lead: int = 0) -> DataFrame:
-            return users.join(rows).where(f"unix_micros({time}) BETWEEN since - {lead} AND through")
-
-        stored = self.table.read(version - 1, lambda rows: in_period(rows, "purchase_timestamp"))
-        purchases = events.read(version, lambda rows: in_period(rows.where(IS_PURCHASE)))
-        touches = touchpoints.read(version, lambda rows: in_period(rows, lead=span))
+        users = ChangeFront(changed, [USER])
+        stored = self.table.read(version - 1, lambda rows: users.ahead(rows, "purchase_timestamp"))
+        purchases = events.read(version, lambda rows: users.ahead(rows.where(IS_PURCHASE)))
+        touches = touchpoints.read(version, lambda rows: users.ahead(rows, lead=span))
         return stored, self._attribute(purchases, touches)
 
     def _attribute(self, events: DataFrame, touchpoints: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
+from itertools import product
+from math import prod
 
 import numpy as np
 import pandas as pd
@@ -12,7 +15,7 @@ from clickledger.dataset import Dataset
 from clickledger.functions.channels import CHANNELS, TRAFFIC, channel_of
 from clickledger.functions.identifiers import event_key
 from clickledger.functions.instants import DAY, HOUR
-from clickledger.learning import queries
+from clickledger.learning import hazard, queries
 from clickledger.learning.propensity import score_visitors
 from clickledger.learning.segments import SHARES
 from tests.builders import EMAIL, NOON, ORGANIC, PAID, event, purchase, view, write_dataset
@@ -26,6 +29,10 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def campaign_of(touch: dict) -> tuple[str, ...]:
+    return tuple("(unattributed)" if touch[field] is None else touch[field] for field in TRAFFIC)
+
+
 def test_removal_effects_match_walking_the_chain(spark, any_data):
     steps = defined("channel_transitions", any_data).to_pylist()
 
@@ -48,8 +55,7 @@ def test_removal_effects_match_walking_the_chain(spark, any_data):
 def test_a_campaign_is_worth_the_mean_of_what_follows_it(spark, any_data):
     trails, successors = defaultdict(list), defaultdict(list)
     for row in defined("trail_touches", any_data).sort_by("place").to_pylist():
-        state = tuple("(unattributed)" if row[field] is None else row[field] for field in TRAFFIC)
-        trails[row[USER], row["converted_at"]].append(state)
+        trails[row[USER], row["converted_at"]].append(campaign_of(row))
     for (_, converted_at), states in trails.items():
         for state, successor in zip(states, [*states[1:], "purchase" if converted_at else "exit"]):
             successors[state].append(successor)
@@ -184,6 +190,68 @@ def test_learned_credit_shares_out_every_purchase_with_a_new_touch(spark, odd_da
     )
 
 
+def described_touches(data_dir) -> list[dict]:
+    """Trail touches with their factors, the days spent in each age band, and the converting one."""
+    touches = defined("trail_touches", data_dir).sort_by("place").to_pylist()
+    purchases = defined("purchase_events", data_dir).to_pylist()
+    known = (row for row in touches + purchases if row[USER] is not None)
+    end_of_data = max(row["event_timestamp"] for row in known)
+    bands = list(zip(hazard.AGE_STEPS, [*hazard.AGE_STEPS[1:], 14 * DAY]))
+    last_channel = {}
+    for touch in touches:
+        trail = touch["trail"] = touch[USER], touch["converted_at"]
+        campaign = campaign_of(touch)
+        order = last_channel.get(trail, "start"), touch["channel"]
+        last_channel[trail] = touch["channel"]
+        age = ((trail[1] or end_of_data) - touch["event_timestamp"]) / timedelta(microseconds=1)
+        touch["days"] = {
+            (start, order, campaign): (min(age, end) - start) / DAY
+            for start, end in bands
+            if age > start
+        }
+        touch["cell"] = max(touch["days"]) if trail[1] and age <= 14 * DAY else None
+    return touches
+
+
+def test_learned_credit_matches_fitting_touch_by_touch(spark, odd_data):
+    touches = described_touches(odd_data)
+    contenders = [touch for touch in touches if touch["cell"]]
+    days = sum((Counter(touch["days"]) for touch in touches), Counter())
+
+    def shares(rate) -> list[float]:
+        totals = Counter()
+        for touch in contenders:
+            totals[touch["trail"]] += rate(touch["cell"])
+        return [rate(touch["cell"]) / totals[touch["trail"]] for touch in contenders]
+
+    def fitted_rate(credit: list[float]):
+        factors, overall = defaultdict(lambda: 1.0), sum(credit) / days.total()
+
+        def rate(cell):
+            return overall * prod(factors[level] for level in cell)
+
+        for _, (kind, prior) in product(range(20), enumerate(hazard.PRIOR_PURCHASES.values())):
+            observed, expected = Counter(), Counter()
+            for touch, share in zip(contenders, credit):
+                observed[touch["cell"][kind]] += share
+            for cell, spent in days.items():
+                expected[cell[kind]] += spent * rate(cell) / factors[cell[kind]]
+            for level, value in expected.items():
+                factors[level] = (observed[level] + prior) / (value + prior)
+        return rate
+
+    credit = shares(lambda cell: 1.0)
+    for _ in range(3):
+        credit = shares(fitted_rate(credit))
+
+    data = Dataset(spark, odd_data)
+    learned = hazard.learned_credit(data.touchpoints, data.purchases, iterations=3)
+    rows = learned.toArrow().to_pylist()
+    got = sorted((row[USER], row["touch_timestamp"], row["credit_share"]) for row in rows)
+    wanted = sorted((t[USER], t["event_timestamp"], share) for t, share in zip(contenders, credit))
+    assert got == [(*key, pytest.approx(share)) for *key, share in wanted]
+
+
 def test_learned_credit_goes_to_the_campaign_that_causes_purchases(spark, tmp_path):
     # Everyone meets two idle campaigns. Some also meet the newsletter, and only they tend to buy.
     rng, rows = random.Random(5), [event("scroll", NOON + 30 * DAY)]

@@ -165,6 +165,12 @@ def test_a_merge_rewrites_only_changed_dates_and_counts_once(spark, marts, tmp_p
     assert sum(row.total_purchases for row in marts.warehouse.read(DAILY).collect()) == len(MERGED)
 
 
+def test_a_delivery_without_journey_events_rewrites_nothing(spark, marts, tmp_path):
+    before = files_by_date(tmp_path)
+    marts.merge(frame(spark, [view(NOON, PAID, session=None)]), "quiet")
+    assert files_by_date(tmp_path) == before
+
+
 def test_a_merge_must_keep_the_lookback(spark, marts):
     with pytest.raises(RuntimeError, match="lookback"):
         IncrementalMarts(marts.warehouse, lookback_days=7).merge(frame(spark, DELIVERY), "late")

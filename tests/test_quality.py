@@ -12,6 +12,7 @@ from clickledger.quality.queries import tagging_break_detection
 from clickledger.quality.tagging import detect_tagging_breaks
 from clickledger.sources.literal import literal_frame
 from tests.builders import DIRECT, EMAIL, LOG, NOON, ORGANIC, PAID, REFERRAL, frame, live, view
+from tests.compare import defined
 
 
 def test_every_declared_test_runs_even_if_another_cannot(spark):
@@ -102,6 +103,20 @@ def test_tagging_breaks_are_told_from_traffic_shifts(spark):
 
 def test_the_day_when_session_ids_came_as_text_is_found(spark, shop_data):
     verdicts = tagging_break_detection(spark, shop_data).collect()
-    breaks = [row.signal for row in verdicts if row.verdict == "tagging_break"]
-    assert breaks.count("integer parameter ga_session_id") == 1
+    (found,) = (row for row in verdicts if row.verdict == "tagging_break")
+    assert found.signal == "integer parameter ga_session_id"
     assert sum(row.verdict == "normal" for row in verdicts) >= 45
+
+    staged = defined("staged_events", shop_data).to_pandas()
+    coverage = staged["ga_session_id"].notna().groupby(staged["event_date"]).mean()
+    usual = coverage.rolling(14).median().shift()
+    assert found.event_date == coverage.idxmin()
+    assert found.observed_share == pytest.approx(coverage.min(), abs=0.01)
+    assert found.expected_share == pytest.approx(usual[found.event_date], abs=0.01)
+
+
+def test_every_date_of_an_odd_export_gets_a_verdict(spark, odd_data):
+    verdicts = dict(row[:2] for row in tagging_break_detection(spark, odd_data).collect())
+    dates = sorted(set(defined("staged_events", odd_data)["event_date"].to_pylist()))
+    assert sorted(verdicts) == dates
+    assert [date for date in dates if verdicts[date] == "learning"] == dates[:7]

@@ -50,33 +50,37 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_keyed_table_keeps_every_version_across_snapshots(spark, tmp_path):
+def test_keyed_table_keeps_every_version_while_it_condenses(spark, tmp_path):
     schema = "k STRING, v INT"
-    table = KeyedTable(
-        Folder(spark, tmp_path), StructType.fromDDL(schema), ["k"], snapshot_interval=2
-    )
+    table = KeyedTable(Folder(spark, tmp_path), StructType.fromDDL(schema), ["k"], fan_in=2)
     states = [
-        {"a": 1, None: 2},
-        {"a": 3, None: 2, "b": None},
-        {"b": None},
-        {"a": 1, "b": 4},
-        {},
-        {"c": 5},
+        {"a": 1, None: 2, "z": 1},
+        {"a": 3, None: 2, "b": None, "z": 1},
+        {"b": None, "z": 2},
+        {"a": 1, "b": 4, "z": 3},
+        {"a": 1, "z": 3},
+        {"c": 1},
     ]
     for version, state in enumerate(states):
         assert table.revise(version, table.read(), literal_frame(spark, state.items(), schema))
-
     assert not table.upsert(3, literal_frame(spark, [("late", 0)], schema))
-    assert [dict(table.read(version).collect()) for version in range(len(states))] == states
-    assert sorted(table.changes(3).where("k = 'b'").select("withdrawn", "v").collect()) == [
-        (False, 4),
-        (True, None),
-    ]
-    assert table.read(1, keep=lambda rows: rows.where("v = 1")).isEmpty()
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {
-        "0000000004",
-        "0000000005",
-    }
+
+    for version, state in enumerate(states):
+        ones = table.read(version, keep=lambda rows: rows.where("v = 1"))
+        assert dict(table.read(version).collect()) == state
+        assert dict(ones.collect()) == {key: value for key, value in state.items() if value == 1}
+    replaced = table.changes(3).where("k = 'b'").select("withdrawn", "v")
+    assert sorted(replaced.collect()) == [(False, 4), (True, None)]
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"0000000000", "0000000001-0000000004", "0000000005"}
+
+
+def test_condensed_upserts_keep_the_newest_row(spark, tmp_path):
+    schema = "k STRING, v INT"
+    table = KeyedTable(Folder(spark, tmp_path), StructType.fromDDL(schema), ["k"], fan_in=2)
+    for version in range(3):
+        table.upsert(version, literal_frame(spark, [("all", version), (str(version), 0)], schema))
+    assert sorted(table.read().collect()) == [("0", 0), ("1", 0), ("2", 0), ("all", 2)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):

@@ -19,7 +19,7 @@ from clickledger.streaming.ingest import follow_batches
 from clickledger.streaming.marts import follow_export
 from clickledger.streaming.revisions import LiveAttribution, LiveChannelHours, LiveTouchpoints
 from clickledger.streaming.summaries import LiveEvents, LiveIngestHealth, LiveSessions
-from tests.builders import EXPORT, INCOMING, LOG, NOON, live, purchase, write_rows
+from tests.builders import EXPORT, INCOMING, LOG, NOON, PAID, live, purchase, write_rows
 from tests.compare import assert_same_rows, defined
 
 LIVE_TABLES = {
@@ -100,6 +100,21 @@ def test_a_redelivery_moves_an_event_without_leaving_a_trace(spark, tmp_path):
     assert hours.read().drop("hour_start").collect() == [("untagged", 3, 2, 2.01)]
 
 
+def test_a_late_view_takes_over_a_purchase_and_a_redelivery_gives_it_back(spark, tmp_path):
+    early = NOON - HOUR
+    deliveries = [
+        ([live("ad", NOON - 1, NOON, traffic=PAID), live("sale", NOON, NOON, "purchase")], "brand"),
+        ([live("late", early, NOON + 1, traffic=("engine.example", "cpc", "spring"))], "spring"),
+        ([live("noise", early, NOON + 2, "scroll")], "spring"),
+        ([live("late", early, NOON + 3, user="bob", traffic=PAID)], "brand"),
+    ]
+    credit = LiveAttribution(spark, tmp_path / "result")
+    for number, (rows, campaign) in enumerate(deliveries):
+        write_rows(tmp_path / "log" / f"{number}.parquet", rows, LOG)
+        credit.follow(tmp_path / "log").awaitTermination()
+        assert [row.last_click_campaign for row in credit.read().collect()] == [campaign]
+
+
 def test_ingest_survives_a_stop_and_ignores_resent_batches(spark, odd_data, tmp_path):
     incoming = rows_of(odd_data, "incoming_events")
     times = sorted({row["batch_at"] for row in incoming})
