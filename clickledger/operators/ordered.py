@@ -11,17 +11,24 @@ key form a group like any other.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.instants import MINUTE
+from clickledger.functions.instants import SECOND
 
-SLICE_LENGTH = 10 * MINUTE
+SLICE_SETTING = "spark.clickledger.sliceSeconds"
+DEFAULT_SLICE_SECONDS = 600
 
 # The most copies of one row that a single task restores after numbering.
 COPIES_PER_TASK = 50_000
 
 
+def slice_micros(spark: SparkSession) -> int:
+    """The most time of one key that a task handles. It affects balance, never results."""
+    seconds = float(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
+    return max(1, int(seconds * SECOND))
+
+
 def with_previous(
     rows: DataFrame,
     name: str,
@@ -107,21 +114,20 @@ def with_row_number(
     chunks, because no time slice can split a flood of copies.
     """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    chunks = F.expr(f"sequence(_last - _copies + 1, _last, {COPIES_PER_TASK})")
+    numbers = F.expr(f"sequence(_chunk, least(_chunk + {COPIES_PER_TASK - 1}, _last))")
     return (
         with_running(counted, "_last", F.sum, "_copies", key, order)
-        .withColumn(
-            "_chunk", F.expr(f"explode(sequence(_last - _copies + 1, _last, {COPIES_PER_TASK}))")
-        )
+        .withColumn("_chunk", F.explode(chunks))
         .repartition(*key, "_chunk")
-        .withColumn(
-            name, F.expr(f"explode(sequence(_chunk, least(_chunk + {COPIES_PER_TASK - 1}, _last)))")
-        )
+        .withColumn(name, F.explode(numbers))
         .drop("_copies", "_last", "_chunk")
     )
 
 
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_slice", F.expr(f"unix_micros({order[0]}) DIV {SLICE_LENGTH}"))
+    length = slice_micros(rows.sparkSession)
+    return rows.withColumn("_slice", F.expr(f"unix_micros({order[0]}) DIV {length}"))
 
 
 def _directed(columns: Sequence[str], backwards: bool) -> Sequence[str | Column]:

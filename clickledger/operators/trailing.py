@@ -22,7 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The number of groups that the rows of a single key are spread over.
+from clickledger.operators.ordered import slice_micros
+
+# The least number of groups that the rows of a single key are spread over.
 PHASES = 2048
 
 
@@ -73,7 +75,7 @@ def with_trailing(
     """Add one column per measure, taken over the facts of the row's key in the preceding span.
 
     A fact counts if it lies strictly before the row and at most ``span`` before it. ``time`` is a
-    SQL expression that gives a whole number on both inputs; negate it to look ahead instead.
+    SQL expression that gives microseconds on both inputs; negate it to look ahead instead.
     ``span`` is a number in the same unit, or a SQL expression over the key columns. Rows with a
     null key or time get null in every measure. ``rows`` is read twice, ``facts`` once.
 
@@ -99,6 +101,7 @@ def with_trailing(
 
 def _placed(rows: DataFrame, key: Sequence[str], span: int | str, *columns: str) -> DataFrame:
     """The rows that have a key and a time, with that time as block, offset and phase."""
+    phase_length = f"least(({span}) DIV {PHASES} + 1, {slice_micros(rows.sparkSession)})"
     return (
         rows.where(" AND ".join(f"{column} IS NOT NULL" for column in (*key, "_time")))
         .withColumn("_offset", F.expr(f"pmod(_time, {span})"))
@@ -106,7 +109,7 @@ def _placed(rows: DataFrame, key: Sequence[str], span: int | str, *columns: str)
             *key,
             f"(_time - _offset) DIV ({span}) AS _block",
             "_offset",
-            f"_offset DIV (({span}) DIV {PHASES} + 1) AS _phase",
+            f"_offset DIV {phase_length} AS _phase",
             *columns,
         )
     )

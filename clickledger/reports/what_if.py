@@ -30,7 +30,7 @@ from clickledger.storage.scratch import materialize
 
 
 def shift_matrix(attribution: DataFrame) -> DataFrame:
-    """Attributed purchases and revenue per pair of first-click and last-click channel."""
+    """Attributed purchases and revenue for the at most 25 pairs of first and last channel."""
     same_start = F.sum("purchases").over(Window.partitionBy("first_click_channel"))
     return (
         attribution.where(IS_ATTRIBUTED)

@@ -11,6 +11,7 @@ from clickledger.functions.instants import HOUR, SECOND
 from clickledger.models.purchases import number_purchases
 from clickledger.models.trails import trail_mixes
 from clickledger.operators.lookup import BROADCAST_SETTING, Lookup
+from clickledger.operators.ordered import SLICE_SETTING
 from tests.builders import EMAIL, NOON, PAID, purchase, view, write_dataset
 
 
@@ -71,10 +72,24 @@ def largest_window_group(rows) -> int:
     return largest
 
 
-def test_no_window_gathers_a_busy_session_or_a_flood_of_copies(spark, tmp_path):
-    times = range(NOON, NOON + 10 * HOUR, 10 * SECOND)
+def busy_session(start: int, length: int) -> list[dict]:
+    """One user's 3,600 changes of channel and as many purchases, and 2,000 copies of two rows."""
+    times = range(start, start + length, length // 3600)
     rows = [view(at, (PAID, EMAIL)[number % 2]) for number, at in enumerate(times)]
-    rows += [purchase(at + 1) for at in times] + [view(NOON, PAID), purchase(NOON + HOUR)] * 2000
+    return rows + [purchase(at + 1) for at in times] + [view(start, PAID), purchase(start)] * 2000
+
+
+def test_no_window_gathers_a_busy_session_or_a_flood_of_copies(spark, tmp_path):
+    rows = busy_session(NOON, 10 * HOUR)
     data = Dataset(spark, write_dataset(tmp_path, export_events=rows))
     for model in (data.attribution, number_purchases(data.purchases), trail_mixes(data.timeline)):
         assert 0 < largest_window_group(model) < len(rows) / 50
+
+
+def test_shorter_slices_split_a_burst_and_give_the_same_credit(cluster, tmp_path):
+    cluster.conf.set(SLICE_SETTING, "0.5")
+    rows = busy_session(NOON, 36 * SECOND)
+    attribution = Dataset(cluster, write_dataset(tmp_path, export_events=rows)).attribution
+    assert largest_window_group(attribution) < len(rows) / 50
+    channels = dict(attribution.groupBy("last_click_channel").count().collect())
+    assert channels == {"paid_search": 1800, "other": 1800, "unattributed": 2000}
