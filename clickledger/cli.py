@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.catalog import MART_REPORTS, all_queries
+from clickledger.ingest.append import append_new_events
 from clickledger.ingest.json_load import load_json_files
 from clickledger.ingest.upsert import EventTable
 from clickledger.models.attribution import LOOKBACK_DAYS
@@ -16,6 +17,7 @@ from clickledger.plans.dashboard import Dashboard
 from clickledger.plans.date_range import rebuild_dates
 from clickledger.plans.gate import publish_if_valid
 from clickledger.plans.incremental import IncrementalMarts
+from clickledger.plans.sampling import SAMPLE_FRACTION, write_user_sample
 from clickledger.quality import checks, monitors
 from clickledger.session import create_session
 from clickledger.sources import schemas
@@ -98,6 +100,12 @@ def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def sample(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Write a smaller export that has all events of a repeatable share of the users."""
+    write_user_sample(read_export(spark, args.export), args.target, args.fraction)
+    return True
+
+
 def load_json(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Append JSON-lines files to the event log, setting bad lines aside."""
     refused = load_json_files(args.source, EventLog(spark, args.log), args.quarantine)
@@ -105,6 +113,13 @@ def load_json(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def append(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Load Parquet files of events as one batch, stamped now, skipping the ids the log holds."""
+    events = spark.read.schema(schemas.EVENT).parquet(args.source)
+    append_new_events(events, EventLog(spark, args.log))
+    return True
+
+
 def upsert(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Merge batch files into a table with one row per event."""
     batches = spark.read.schema(schemas.INCOMING).parquet(args.source)
@@ -164,6 +179,7 @@ _ARGUMENTS = {
         "help": "build just some of: %(choices)s",
     },
     "--lookback-days": {"type": int, "default": LOOKBACK_DAYS, "help": "default: %(default)s"},
+    "--fraction": {"type": float, "default": SAMPLE_FRACTION, "help": "default: %(default)s"},
     "--today": {"type": date.fromisoformat, "help": "default: the current UTC date"},
     "--interval": {"help": "poll this often, as in '1 minute'; default: catch up and stop"},
     "--save": {"metavar": "FOLDER", "help": "write the whole result to this new folder"},
@@ -180,7 +196,9 @@ _COMMANDS = {
     "rebuild": (rebuild, "--export --warehouse --first-date --last-date --lookback-days"),
     "promote": (promote, "--warehouse --target"),
     "dashboard": (refresh_dashboard, "--warehouse --log --target"),
+    "sample": (sample, "--export --target --fraction"),
     "load-json": (load_json, "--source --log --quarantine"),
+    "append": (append, "--source --log"),
     "upsert": (upsert, "--source --target"),
     "ingest": (ingest, "--source --log --progress --interval"),
     "follow-log": (stream_log, "table --log --target --interval"),

@@ -31,6 +31,7 @@ EVENT_FIELDS = {
 LOG_FIELDS = {**EVENT_FIELDS, "ingested_at": "TIMESTAMP"}
 INCOMING_FIELDS = {**EVENT_FIELDS, "batch_at": "TIMESTAMP"}
 
+EVENT = ", ".join(f"{name} {kind}" for name, kind in EVENT_FIELDS.items())
 LOG = ", ".join(f"{name} {kind}" for name, kind in LOG_FIELDS.items())
 INCOMING = ", ".join(f"{name} {kind}" for name, kind in INCOMING_FIELDS.items())
 

@@ -7,6 +7,7 @@ import pytest
 from clickledger.cli import main
 from clickledger.functions.instants import HOUR
 from clickledger.ingest.upsert import EventTable
+from clickledger.sources.event_log import EventLog
 from clickledger.storage.files import Folder
 from clickledger.storage.warehouse import DAILY, Warehouse
 from clickledger.streaming.summaries import LiveEvents
@@ -72,3 +73,20 @@ def test_a_query_is_saved_by_name(spark, data):
     assert spark.read.parquet(str(data / "out")).first().event_id == "a"
     with pytest.raises(SystemExit):
         run("query", "no_such_query", data_dir=data)
+
+
+def test_a_sample_is_an_export_from_which_dates_can_be_rebuilt(spark, data):
+    assert run("sample", export=data / "export_events.parquet", target=data / "s", fraction=1) == 0
+    dates = {"first_date": "20240315", "last_date": "20240316"}
+    assert run("rebuild", export=data / "s", warehouse=data / "marts", **dates) == 0
+    assert Warehouse(spark, data / "marts").read(DAILY).first().last_click_purchases == 1
+
+
+def test_backlogs_and_json_files_load_into_the_same_log(spark, data, capsys):
+    # A line made up for the test, deliberately cut off.
+    (data / "load.jsonl").write_text('{"event_id": "c"')
+    load = partial(run, log=data / "log")
+    assert load("append", source=data / "incoming_events.parquet") == 0
+    assert load("load-json", source=data / "load.jsonl", quarantine=data / "refused") == 0
+    assert "not_an_object" in capsys.readouterr().out
+    assert EventLog(spark, data / "log").read().count() == 2
