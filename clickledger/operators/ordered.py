@@ -19,9 +19,6 @@ from clickledger.functions.instants import SECOND
 SLICE_SETTING = "spark.clickledger.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 600
 
-# The most copies of one row that a single task restores after numbering.
-COPIES_PER_TASK = 50_000
-
 
 def slice_micros(spark: SparkSession) -> int:
     """The most time of one key that a task handles. It affects balance, never results."""
@@ -106,16 +103,16 @@ def with_running(
 
 
 def with_row_number(
-    rows: DataFrame, name: str, key: Sequence[str], order: Sequence[str]
+    rows: DataFrame, name: str, key: Sequence[str], order: Sequence[str], chunk_size: int = 50_000
 ) -> DataFrame:
     """Add the column ``name``, which counts each key's rows from 1, like ``row_number``.
 
-    Equal rows travel through the windows as one row with a count and are restored afterwards in
-    chunks, because no time slice can split a flood of copies.
+    Equal rows travel through the windows as one row with a count and are restored afterwards,
+    ``chunk_size`` of them at a time, because no time slice can split a flood of copies.
     """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    chunks = F.expr(f"sequence(_last - _copies + 1, _last, {COPIES_PER_TASK})")
-    numbers = F.expr(f"sequence(_chunk, least(_chunk + {COPIES_PER_TASK - 1}, _last))")
+    chunks = F.expr(f"sequence(_last - _copies + 1, _last, {chunk_size})")
+    numbers = F.expr(f"sequence(_chunk, least(_chunk + {chunk_size - 1}, _last))")
     return (
         with_running(counted, "_last", F.sum, "_copies", key, order)
         .withColumn("_chunk", F.explode(chunks))

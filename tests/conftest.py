@@ -1,11 +1,22 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from clickledger.catalog import all_queries
+from clickledger.operators.lookup import BROADCAST_SETTING
 from clickledger.session import create_session
 from tests import builders
 
+# Queries run on the shop's tables as in production. The odd tables are joined as if nothing fitted
+# in memory, which exercises the salted joins.
+QUERY_SETTINGS = {
+    "shop_data": {"spark.sql.codegen.wholeStage": "true"},
+    "odd_data": {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "empty_data": {},
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,3 +66,23 @@ def empty_data(tmp_path_factory) -> Path:
 @pytest.fixture(params=["shop_data", "odd_data"])
 def any_data(request) -> Path:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark):
+    """A future result for each query and dataset that a selected test asks for.
+
+    Small Spark jobs leave most cores idle, so these run alongside the other tests from the start.
+    """
+
+    def run(name, dataset, folder):
+        session = spark.newSession()
+        for setting, value in QUERY_SETTINGS[dataset].items():
+            session.conf.set(setting, value)
+        return all_queries()[name](session, str(folder)).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    cases = [(params["name"], params["dataset"]) for params in selected if "dataset" in params]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
+        pool.shutdown(cancel_futures=True)

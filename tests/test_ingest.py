@@ -90,20 +90,25 @@ def test_overlapping_merges_store_each_id_once(spark, tmp_path):
     assert table.latest_version() == len(loads) - 1
 
 
-def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
-    table = EventTable(Folder(spark, tmp_path))
-    table.merge(frame(spark, batch(1, "a"), LOG))
-    publish = Folder.publish
+class FolderThatStops(Folder):
+    """Fails after writing a draft, before the draft can be published."""
+
+    def __truediv__(self, name):
+        return FolderThatStops(self.spark, f"{self.path}/{name}")
 
-    def stop_before_renaming(folder, write):
+    def publish(self, write):
         def write_then_stop(path):
             write(path)
             raise OSError("lost the connection")
 
-        return publish(folder, write_then_stop)
+        return super().publish(write_then_stop)
 
-    with patch.object(Folder, "publish", stop_before_renaming), pytest.raises(OSError):
-        table.merge(frame(spark, batch(2, "a", "b"), LOG))
+
+def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
+    table = EventTable(Folder(spark, tmp_path))
+    table.merge(frame(spark, batch(1, "a"), LOG))
+    with pytest.raises(OSError, match="lost the connection"):
+        EventTable(FolderThatStops(spark, tmp_path)).merge(frame(spark, batch(2, "a", "b"), LOG))
     assert stored(table) == [("a", 1)]
 
 

@@ -87,12 +87,10 @@ def test_previous_and_running_values_cross_slices(spark, backwards):
     assert {row.n: (row.before, row.so_far) for row in frame.collect()} == expected
 
 
-def test_copies_get_consecutive_numbers_across_chunks(spark, monkeypatch):
-    monkeypatch.setattr(ordered, "COPIES_PER_TASK", 4)
+def test_copies_get_consecutive_numbers_across_chunks(spark):
     rows = [("a", 0), *[("a", 30 * MINUTE)] * 11, ("a", 90 * MINUTE), (None, 0), (None, 0)]
-    numbered = ordered.with_row_number(
-        literal_frame(spark, rows, "k STRING, t TIMESTAMP"), "n", ["k"], ["t"]
-    )
+    frame = literal_frame(spark, rows, "k STRING, t TIMESTAMP")
+    numbered = ordered.with_row_number(frame, "n", ["k"], ["t"], chunk_size=4)
     result = numbered.orderBy(F.desc("k"), "n").select("k", F.unix_micros("t"), "n").collect()
     assert result == [(*row, n) for row, n in zip(rows, [*range(1, 14), 1, 2])]
 

@@ -1,60 +1,30 @@
 """Every query that has a SQL definition agrees with it, on ordinary, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from clickledger import definitions
 from clickledger.catalog import all_queries
-from clickledger.operators.lookup import BROADCAST_SETTING
 from tests.compare import assert_same_rows, defined
 
 QUERIES = all_queries()
 DEFINED = sorted(set(QUERIES) & definitions.names())
 ORDERED = {"daily_trend", "channel_ranking", "recent_events", "top_campaigns"}
 
-# The shop's tables run as in production. The odd ones are joined as if nothing fitted in memory,
-# which exercises the salted joins.
-SETTINGS = {
-    "shop_data": {"spark.sql.codegen.wholeStage": "true"},
-    "odd_data": {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"},
-    "empty_data": {},
-}
 
-
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected queries' results. Planning dominates at this size, so several run at once."""
-
-    def run(name, dataset, folder):
-        session = spark.newSession()
-        for setting, value in SETTINGS[dataset].items():
-            session.conf.set(setting, value)
-        return QUERIES[name](session, str(folder)).toArrow()
-
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["dataset"])
-        for item in request.session.items
-        if item.module is request.module and "results" in item.fixturenames
-    ]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("dataset", SETTINGS)
+@pytest.mark.parametrize("dataset", ["shop_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(request, results, name, dataset):
+def test_query_matches_its_definition(request, query_results, name, dataset):
     expected = defined(name, request.getfixturevalue(dataset))
-    assert_same_rows(results[name, dataset].result(), expected, ordered=name in ORDERED)
+    assert_same_rows(query_results[name, dataset].result(), expected, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("dataset", ["empty_data"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
-def test_estimates_and_models_cope_with_empty_tables(results, name, dataset):
+def test_estimates_and_models_cope_with_empty_tables(query_results, name, dataset):
     fixed_rows = {"regression_attribution": 6}
-    assert results[name, dataset].result().num_rows == fixed_rows.get(name, 0)
+    assert query_results[name, dataset].result().num_rows == fixed_rows.get(name, 0)
 
 
 def test_the_documentation_describes_every_query():
