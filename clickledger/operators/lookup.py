@@ -16,6 +16,8 @@ HOT_KEYS = 2048
 SALTS = 512
 SAMPLE_FRACTION = 0.01
 
+_FILTERING_JOINS = ("left_semi", "left_anti")
+
 
 class Lookup:
     """A table with one row per key, stored and measured once and then joined to large inputs.
@@ -46,12 +48,14 @@ class Lookup:
         ``on`` names the key columns of ``rows`` if they differ from the table's. The result has
         the columns of ``rows`` and, where the join type has any, the table's other columns.
         """
+        if how not in ("inner", "left", *_FILTERING_JOINS):
+            raise ValueError(f"a lookup can't be joined as {how!r}, since salting repeats its rows")
         pairs = [(column, f"_key_{index}") for index, column in enumerate(on or self.key)]
         table = self.table.withColumnsRenamed(
             {column: alias for column, (_, alias) in zip(self.key, pairs)}
         )
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if self._bytes["keys" if how in ("left_semi", "left_anti") else "rows"] <= limit:
+        if self._bytes["keys" if how in _FILTERING_JOINS else "rows"] <= limit:
             table = F.broadcast(table)
         else:
             rows, table = _salted(rows, table, pairs)

@@ -75,7 +75,10 @@ class LiveTouchpoints(LiveRevision):
 
 
 class LiveAttribution(LiveRevision):
-    """The feed's purchases with their first and last click, revised as touchpoints change."""
+    """The feed's purchases with their first and last click, revised as touchpoints change.
+
+    Only changed journeys are recomputed, so a different lookback needs a new ``path``.
+    """
 
     schema = """
         event_id STRING, purchase_timestamp TIMESTAMP, user_pseudo_id STRING,

@@ -119,6 +119,8 @@ def test_lookup_is_the_same_join_whether_broadcast_or_salted(spark, limit):
     assert sorted(lookup.join(rows, "left_anti").collect()) == [
         row[:2] for row in everything if not row[2]
     ]
+    with pytest.raises(ValueError):
+        lookup.join(rows, "full")
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
