@@ -36,9 +36,11 @@ class Lookup:
             size,
             F.expr(f"sum({' + '.join(field_bytes[name] for name in key)}) AS keys"),
             F.expr(f"sum({' + '.join(field_bytes.values())}) AS rows"),
+            F.expr("count(*) AS count"),
         )
         self.table = materialize(measured)
         self._bytes = {part: total or 0 for part, total in size.get.items()}
+        self.count = self._bytes.pop("count")
 
     def join(
         self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None
@@ -91,9 +93,12 @@ def _salted(
         .limit(HOT_KEYS)
         .select("_hot")
     )
+    # The content spreads a key within one input partition, and the partition spreads equal rows.
+    hashable = (rows[index] for index, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(SALTS))
     rows = (
         rows.join(F.broadcast(hot), row_key == F.col("_hot"), "left")
-        .withColumn("_salt", F.expr(f"if(_hot IS NULL, 0, spark_partition_id() % {SALTS})"))
+        .withColumn("_salt", F.when(F.col("_hot").isNull(), 0).otherwise(salt))
         .drop("_hot")
     )
     table = (

@@ -26,6 +26,18 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._system().mkdirs(self._hadoop_path())
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, for readers other than Spark."""
+        return self._system().makeQualified(self._hadoop_path()).toString()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small new file at this path; fails if there is one."""
+        stream = self._system().create(self._hadoop_path(), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def children(self, pattern: str = "*") -> list[str]:
         """The sorted names that match a glob pattern, without those Spark treats as hidden."""
         entries = self._system().globStatus((self / pattern)._hadoop_path()) or []
@@ -36,6 +48,13 @@ class Folder:
         """A child path that no one else uses."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
+    def child_until_exit(self, prefix: str) -> "Folder":
+        """A new, unique child that is removed when the application ends."""
+        child = self.unique_child(prefix)
+        child.create()
+        self._system().deleteOnExit(child._hadoop_path())
+        return child
+
     @contextmanager
     def temporary_child(self, prefix: str, keep_on_error: bool = False) -> Iterator["Folder"]:
         """A unique child; whatever the block writes there is removed when the block ends."""

@@ -1,8 +1,5 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
-import atexit
-import shutil
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -16,7 +13,7 @@ _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused folder below the session's shared checkpoint directory."""
-    return (_scope.get() or _shared_folder(spark)).unique_child(purpose)
+    return (_scope.get() or shared_folder(spark)).unique_child(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +31,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that the block makes when it ends, so long jobs don't hoard."""
-    with _shared_folder(spark).temporary_child("scope") as folder:
+    with shared_folder(spark).temporary_child("scope") as folder:
         token = _scope.set(folder)
         try:
             yield
@@ -42,14 +39,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def _shared_folder(spark: SparkSession) -> Folder:
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder named by ``spark.checkpoint.dir``, which all executors can reach.
+
+    Without that setting, the application gets a folder of its own on the cluster's default file
+    system for as long as it runs. A cluster whose default is each machine's own disk is refused.
+    """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path is None:
-        if not context.master.startswith("local"):
+        root = Folder(spark, context._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+        if root.uri().startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        local = tempfile.mkdtemp(prefix="clickledger-")
-        atexit.register(shutil.rmtree, local, ignore_errors=True)
-        path = f"file:{local}"
-        context.setCheckpointDir(path)
+        context.setCheckpointDir(root.child_until_exit("clickledger").uri())
+        path = context.getCheckpointDir()
     return Folder(spark, path)

@@ -14,7 +14,7 @@ from clickledger.sources.export import read_export
 from clickledger.sources.literal import literal_frame
 from clickledger.storage.files import Folder
 from clickledger.storage.keyed_table import KeyedTable
-from clickledger.storage.scratch import materialize, scratch_folder, scratch_scope
+from clickledger.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tests.builders import EXPORT, NOON, purchase, write_rows
 
 
@@ -92,11 +92,26 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     assert outside.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
-    cluster.sparkContext.getCheckpointDir.return_value = None
+def _without_checkpoint_folder(spark, master: str) -> Mock:
+    session = Mock(_jvm=spark._jvm, _jsc=spark._jsc, **{"conf.get.return_value": None})
+    context = session.sparkContext
+    context.configure_mock(master=master, _jsc=spark._jsc)
+    context.getCheckpointDir.return_value = None
+    context.setCheckpointDir = lambda path: context.getCheckpointDir.configure_mock(
+        return_value=path
+    )
+    return session
+
+
+def test_a_cluster_without_a_shared_file_system_must_name_a_folder(spark):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster, "table")
+        scratch_folder(_without_checkpoint_folder(spark, "yarn"), "table")
+
+
+def test_an_unset_checkpoint_folder_is_made_once_on_the_default_file_system(spark):
+    session = _without_checkpoint_folder(spark, "local[2]")
+    folder = shared_folder(session)
+    assert folder.exists() and shared_folder(session).path == folder.path
 
 
 @pytest.mark.parametrize(
