@@ -14,7 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickledger.llm.suffix_automaton import PADDING, build_automaton, count_phrases
+from clickledger.llm.suffix_automaton import (
+    PADDING,
+    build_automaton,
+    count_phrases,
+    starts_character,
+)
 from clickledger.llm.workers import cut_runs, ship_package, text_slices, utf8_buffers
 from clickledger.operators.lookup import Lookup
 
