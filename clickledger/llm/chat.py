@@ -82,9 +82,7 @@ def _with_prefix_hashes(digests: DataFrame, block_turns: int) -> DataFrame:
         turn DIV {block_turns}, if(turn = {2**63 - 1}, substring(digest, 1, 2), X'')
     ) AS block"""
     numbered = _before_each(digests.selectExpr("*", block, "1 AS one"), "sum", {"position": "one"})
-    terms = {
-        f"own_{name}": F.xxhash64(F.lit(name), "position", "digest") for name in _HASHES
-    }
+    terms = {f"own_{name}": F.xxhash64(F.lit(name), "position", "digest") for name in _HASHES}
     hashes = {name: f"own_{name}" for name in _HASHES}
     return _before_each(numbered.withColumns(terms), "bit_xor", hashes)
 
@@ -136,9 +134,9 @@ def _maximal(hashed: DataFrame) -> Lookup:
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     def spelled(turn: Column) -> Column:
-        head = F.concat(F.lit(template.start), template.defuse(turn.role), F.lit(template.separator))
+        role = template.defuse(turn.role)
         return F.struct(
-            head.alias("head"),
+            F.concat(F.lit(template.start), role, F.lit(template.separator)).alias("head"),
             F.concat(template.defuse(turn.text), F.lit(template.end)).alias("body"),
             (turn.role == template.trained_role).alias("trained"),
         )

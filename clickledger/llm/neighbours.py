@@ -72,7 +72,8 @@ class ProjectedSearch:
             .cogroup(vectors.repartition(tasks, *_TILE).groupBy(*_TILE))
             .applyInArrow(search_tile, "query_id LONG, vec_id LONG, score DOUBLE")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= self.neighbours)
 

@@ -86,10 +86,10 @@ def judge_urls(
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the term hits of every row.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
-    path runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The longest
-    fitting rule decides, a block before an equally long allow. Without one, ``rule`` is null and
-    the vocabulary decides; it allows a null or empty URL. Repeated rows are all judged, and columns
-    besides ``page_id`` and ``url`` are ignored.
+    path runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The
+    longest fitting rule decides, a block before an equally long allow. Without one, ``rule`` is
+    null and the vocabulary decides; it allows a null or empty URL. Repeated rows are all judged,
+    and columns besides ``page_id`` and ``url`` are ignored.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
@@ -122,8 +122,9 @@ def _with_rule(parsed: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     )
     longest = F.expr("array_max(filter(rules, rule -> startswith(path, rule.path)))")
     for labels in sorted({rule.host.count(".") + 1 for rule in rules}):
+        suffix = F.substring_index("host", ".", -labels)
         ruled = (
-            by_host.join(ruled.withColumn("suffix", F.substring_index("host", ".", -labels)), "left")
+            by_host.join(ruled.withColumn("suffix", suffix), "left")
             .withColumn("fit", F.greatest("fit", longest))
             .drop("suffix", "rules")
         )

@@ -52,7 +52,8 @@ def found(spark):
     docs = documents(spark, [*enumerate(TEXTS.values()), (0, TEXTS["verbatim"])])
     leaks = {name: [] for name in TEXTS}
     for row in find_leaks(docs, benchmark(spark)).collect():
-        leaks[list(TEXTS)[row.doc_id]].append((row.item_id, row.matched_tokens, row.reparameterised))
+        case = list(TEXTS)[row.doc_id]
+        leaks[case].append((row.item_id, row.matched_tokens, row.reparameterised))
     return leaks
 
 

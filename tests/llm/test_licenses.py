@@ -32,7 +32,8 @@ def compare_with_all(texts, templates, min_dice) -> list[tuple]:
 
 
 def scan(spark, texts, *settings) -> list[tuple]:
-    return [row[1:] for row in scan_licenses(documents(spark, enumerate(texts)), *settings).collect()]
+    found = scan_licenses(documents(spark, enumerate(texts)), *settings)
+    return [row[1:] for row in found.collect()]
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])

@@ -64,7 +64,8 @@ def test_the_query_covers_every_token_in_few_sequences(spark, tables, tokenizer_
             expected.append((doc.doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
     placed = packed_documents(spark, tables / "sf0.01").collect()
     assert sorted(row[:5] for row in placed) == sorted(expected)
-    assert len(sequence_lengths(placed, 4096)) <= lower_bound((row[3] for row in expected), 4096) + 1
+    fewest = lower_bound((row[3] for row in expected), 4096)
+    assert len(sequence_lengths(placed, 4096)) <= fewest + 1
 
 
 def test_odd_documents_survive_the_trip_through_sequences(spark, tokenizer_of):
