@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from clickledger.llm.workers import offsets_of, ship_package, text_slices, utf8_buffers
 
-MEMORY_BYTES = 96 * 1024 * 1024
+MEMORY_BYTES = 40 * 1024 * 1024
 
 _WORDS_PER_CALL = 256
 _SPACE = 0x20
@@ -70,8 +70,10 @@ class WordEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._memory_bytes = memory_bytes
-        self._words = pa.array([], pa.large_binary())
+        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self._words = pa.array([], pa.binary())
         self._ids = self._encode_each(self._words)
+        self._uses = np.empty(0, np.float32)
         probe = pa.array([_PROBE.encode()])
         by_word, whole = (self._encode_each(parts) for parts in (_cut(probe, True)[0], probe))
         self._by_word = by_word.flatten().equals(whole.flatten())
@@ -81,9 +83,10 @@ class WordEncoder:
         words, first_words = _cut(texts, self._by_word)
         coded = words.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words]
+        offsets = ids.offsets.to_numpy()[first_words].astype(np.int64)
+        return ids.flatten().to_numpy().astype(np.uint32), offsets
 
-    def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         found = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
@@ -91,13 +94,20 @@ class WordEncoder:
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        self._uses = np.append(self._uses + (found >= 0), np.zeros(len(new), np.float32))
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
-            self._words, self._ids = distinct, ids
+            self._forget_rarer_half()
         return ids
 
-    def _encode_each(self, words: pa.Array) -> pa.LargeListArray:
-        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    def _forget_rarer_half(self) -> None:
+        kept = np.argpartition(-self._uses, len(self._uses) // 2)[: len(self._uses) // 2]
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        # Old uses fade, so that the memory follows a change of language.
+        self._uses = self._uses[kept] / 2
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        ids, counts = [np.empty(0, self._id_type)], [np.empty(0, np.int64)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words.slice(first, _WORDS_PER_CALL).to_pylist()
             encoded = self._tokenizer.encode(
@@ -105,10 +115,10 @@ class WordEncoder:
                 is_pretokenized=True,
                 add_special_tokens=False,
             )
-            ids.append(np.array(encoded.ids, np.uint32))
+            ids.append(np.array(encoded.ids, self._id_type))
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        offsets = offsets_of(np.concatenate(counts))
-        return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids))
+        offsets = offsets_of(np.concatenate(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
 
 @lru_cache(maxsize=1)
@@ -131,6 +141,6 @@ def _cut(texts: pa.Array, at_words: bool) -> tuple[pa.Array, np.ndarray]:
         is_border[2:-1] = solid & (data[2:] == _SPACE)
     is_border[offsets] = True
     borders = np.flatnonzero(is_border)
-    buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
-    parts = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+    buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)]
+    parts = pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
     return parts, np.searchsorted(borders, offsets)

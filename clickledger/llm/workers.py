@@ -51,6 +51,8 @@ def text_slices(
             end = max(first + 1, np.searchsorted(before, before[first] + max_bytes, "right") - 1)
             yield batch.slice(first, end - first)
             first = end
+            # Arrow's allocator would otherwise keep every worker at its peak size.
+            pa.default_memory_pool().release_unused()
 
 
 def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
