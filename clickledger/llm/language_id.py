@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.suffix_automaton import (
@@ -78,8 +78,8 @@ class LanguageModel:
 def train_languages(labelled: DataFrame, sample_size: int = 800) -> LanguageModel:
     """Learn one automaton per ``lang`` from the column ``text``.
 
-    ``sample_size`` bounds the sample of each language: so many distinct texts are drawn by their
-    hash, and from those so many distinct passages of ``PASSAGE_CHARS`` characters. The model thus
+    ``sample_size`` bounds the sample of each language: up to so many distinct texts are drawn by
+    their hash, and from those as many passages of ``PASSAGE_CHARS`` characters. The model thus
     depends neither on row order nor on how often a text repeats. Rows without a label or a letter
     teach nothing, and an empty table gives a model without languages.
     """
@@ -144,9 +144,12 @@ def _letters(text: Column) -> Column:
 
 
 def _draw(rows: DataFrame, count: int) -> DataFrame:
-    """Each language's first distinct rows by ``draw``; tasks trim theirs before the window."""
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    return rows.distinct().withColumn("place", place).where(F.col("place") <= count).drop("place")
+    """Deal each language's rows into ``count`` lots by ``draw``, and take every lot's least.
+
+    This is an aggregation, so even a language with most of the rows never meets in one task.
+    """
+    lots = rows.groupBy("lang", F.pmod("draw", F.lit(count)))
+    return lots.agg(F.min_by(F.struct("*"), "draw").alias("drawn")).select("drawn.*")
 
 
 def _learn(passages: pa.Table) -> pa.Table:
