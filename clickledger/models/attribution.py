@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from clickledger.functions.channels import DIRECT, MISSING_TRAFFIC, TRAFFIC, UNATTRIBUTED
 from clickledger.functions.identifiers import USER
 from clickledger.functions.instants import DAY
-from clickledger.models.touchpoints import TOUCH_ORDER
+from clickledger.models.purchases import extract_purchases
+from clickledger.models.touchpoints import TOUCH_ORDER, extract_touchpoints
 from clickledger.operators.trailing import Measure, with_trailing
 
 LOOKBACK_DAYS = 14
@@ -86,6 +87,17 @@ def credit_clicks(
     return flatten_clicks(measure_journeys(purchases, touchpoints, measures, lookback_days, owner))
 
 
+def attribute_events(events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The attribution mart of unpacked events.
+
+    Most visitors never buy, so their views are dropped before any run is formed. Adaptive
+    execution splits a very frequent user in that join.
+    """
+    purchases = extract_purchases(events)
+    of_buyers = events.join(purchases.select(USER).distinct().hint("rebalance"), USER, "left_semi")
+    return attribute_purchases(purchases, extract_touchpoints(of_buyers), lookback_days)
+
+
 def attribute_purchases(
     purchases: DataFrame, touchpoints: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

@@ -37,9 +37,8 @@ def is_tagged_view() -> Column:
 
 
 def journey_events(events: DataFrame) -> DataFrame:
-    """All that attribution needs of unpacked events: purchases, and known users' tagged views."""
-    matters = F.expr(IS_PURCHASE) | (is_tagged_view() & F.isnotnull(USER))
-    return events.where(matters).drop(
+    """All that attribution needs of unpacked events: purchases and tagged views."""
+    return events.where(F.expr(IS_PURCHASE) | is_tagged_view()).drop(
         "user_first_touch_timestamp", "traffic_source", "traffic_medium", "traffic_campaign"
     )
 
@@ -49,18 +48,20 @@ def tagged_views(events: DataFrame, rules: Sequence[ChannelRule] = STANDARD_RULE
     return events.where(is_tagged_view()).withColumn("channel", channel_of(rules=rules))
 
 
-def last_views(views: DataFrame, order: Sequence[str] = TOUCH_ORDER) -> DataFrame:
-    """Each session's last tagged view, which is all that its later runs depend on."""
+def last_views(
+    views: DataFrame, order: Sequence[str] = TOUCH_ORDER, per: Sequence[str] = ()
+) -> DataFrame:
+    """Each session's last tagged view in all or ``per`` period; later runs depend on no other."""
     fields = [name for name in dict.fromkeys([*order, *TRAFFIC]) if name not in SESSION]
-    latest = views.groupBy(*SESSION).agg(F.max(F.struct(*fields)).alias("view"))
-    return latest.selectExpr(*SESSION, "view.*", f"'{PAGE_VIEW}' AS event_name")
+    latest = views.groupBy(*SESSION, *per).agg(F.max(F.struct(*fields)).alias("view"))
+    return latest.selectExpr(*SESSION, *per, "view.*", f"'{PAGE_VIEW}' AS event_name")
 
 
 def merge_copies(views: DataFrame) -> DataFrame:
     """The export's distinct tagged views, each with its number of ``copies``.
 
-    Only one copy could start a run, and no time slice would split a flood of them, so they are
-    merged before they reach a window.
+    Only one copy could start a run, and no range would split a flood of them, so they are merged
+    before they reach a window.
     """
     return views.groupBy(USER, *TOUCH_ORDER, "channel").agg(F.expr("count(*) AS copies"))
 

@@ -33,12 +33,10 @@ def user_timeline(touchpoints: DataFrame, purchases: DataFrame) -> DataFrame:
 def assign_trails(timeline: DataFrame) -> DataFrame:
     """The timeline's touchpoints with ``converted_at``: the end of their trail, null if open."""
     marked = timeline.withColumn("_bought_at", F.expr("if(is_touch, NULL, event_timestamp)"))
-    order = TIMELINE_ORDER[:2]
-    return (
-        with_running(marked, "converted_at", F.min, "_bought_at", [USER], order, backwards=True)
-        .where("is_touch")
-        .drop("_bought_at", "is_touch")
+    assigned = with_running(
+        marked, "converted_at", F.min, "_bought_at", [USER], TIMELINE_ORDER, backwards=True
     )
+    return assigned.where("is_touch").drop("_bought_at", "is_touch")
 
 
 def trail_mixes(timeline: DataFrame) -> DataFrame:

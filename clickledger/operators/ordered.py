@@ -1,29 +1,36 @@
-"""Window functions over a key's rows in time order that never put a whole key into one task.
+"""Window functions over a key's rows in order that never put a whole key into one task.
 
-A shared fallback id or a crawler can own a third of all events, so a plain window per user or
-session would stall on a single task. These operators cut every key's history into short time
-slices instead. A first window works inside each slice. A second one passes a single summary row
-per slice along the key, so its size depends on the calendar and not on the traffic.
+A shared fallback id or a crawler can own a third of all events, even at a single instant, so a
+plain window per user or session would stall on one task. These operators cut the whole sort order
+into ranges with equally many rows instead. A first window works inside each key's part of a range.
+A second one passes a single summary row per range along the key, so its size depends on the number
+of tasks and not on the traffic.
 
-In every function ``order`` starts with a timestamp column, nulls sort first, and rows with a null
-key form a group like any other.
+In every function nulls sort first, and rows with a null key form a group like any other. Rows that
+are equal in key and order can't be told apart by any cut, so callers merge them first.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickledger.functions.instants import SECOND
+# There is a range per shuffle partition, or this many if that is more. Results don't depend on it.
+RANGES_SETTING = "spark.clickledger.minRanges"
+DEFAULT_MIN_RANGES = 64
 
-SLICE_SETTING = "spark.clickledger.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 600
 
+def with_range_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add the column ``name``, which rises along ``order`` and parts the rows about evenly.
 
-def slice_micros(spark: SparkSession) -> int:
-    """The most time of one key that a task handles. It affects balance, never results."""
-    seconds = float(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS)))
-    return max(1, int(seconds * SECOND))
+    Spark samples the borders once per evaluation and keeps them for retried tasks. Two evaluations
+    may differ, so the result must flow into one chain of operators and never meet itself.
+    """
+    settings = rows.sparkSession.conf
+    least = int(settings.get(RANGES_SETTING, str(DEFAULT_MIN_RANGES)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(max(least, tasks), *order)
+    return ranges.withColumn(name, F.spark_partition_id())
 
 
 def with_previous(
@@ -38,26 +45,17 @@ def with_previous(
     """Add the column ``name``: ``value`` on the key's previous row, like ``lag``.
 
     With ``backwards`` the order is reversed, which gives the value on the next row. ``keep`` is a
-    SQL filter on the result; given here, it drops most rows before the second shuffle.
+    SQL filter on the result; given here, it drops most rows before the last shuffle.
     """
-    inside = Window.partitionBy(*key, "_slice").orderBy(*_directed(order, backwards))
-    whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The rows that open a slice meet in one lane per key. All others stay in their slice's lane.
-    across = Window.partitionBy(*key, "_lane").orderBy(*_directed(["_slice"], backwards))
-    opens, handed_over = F.isnull("_lane"), F.lag("_closing_value").over(across)
+    inside, across = _windows(key, order, backwards)
+    opens, handed_over = F.isnull("_lane"), F.lag("_summary").over(across)
     return (
-        _sliced(rows, order)
-        .withColumns(
-            {
-                name: F.lag(value).over(inside),
-                "_lane": F.when(F.row_number().over(inside) > 1, F.col("_slice")),
-                "_closing_value": F.last(value).over(whole_slice),
-            }
-        )
+        with_range_number(rows, "_range", [*key, *order])
+        .withColumns({name: F.lag(value).over(inside), **_summary(F.last(value), inside)})
         .where(opens | F.expr(keep))
         .withColumn(name, F.when(opens, handed_over).otherwise(F.col(name)))
         .where(keep)
-        .drop("_slice", "_lane", "_closing_value")
+        .drop("_range", "_lane", "_summary")
     )
 
 
@@ -73,32 +71,25 @@ def with_running(
     """Add the column ``name``: ``aggregate`` of ``value`` from the key's first row to this one.
 
     ``aggregate`` must be able to combine its own results, as ``F.sum``, ``F.min`` and ``F.max``
-    do. With ``backwards`` it runs from the key's last row instead. ``rows`` is read twice.
+    do. With ``backwards`` it runs from the key's last row instead.
     """
-    earlier_slices = (
-        Window.partitionBy(*key)
-        .orderBy(*_directed(["_slice"], backwards))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    inside, across = _windows(key, order, backwards)
+    earlier_ranges = aggregate("_summary").over(across.rowsBetween(Window.unboundedPreceding, -1))
+    # A range gets one extra row at its head, which stands for all the ranges before it.
+    terms = f"if(_carried IS NULL, array({value}), array({value}, _carried))"
     so_far = (
-        Window.partitionBy(*key, "_slice")
-        .orderBy(F.desc("_carried"), *_directed(order, backwards))
+        Window.partitionBy(*key, "_range")
+        .orderBy(F.desc("_extra"), *_directed(order, backwards))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-
-    sliced = _sliced(rows, order)
-    # Each slice gets one extra row at its head, which stands for all the slices before it.
-    carried = (
-        sliced.groupBy(*key, "_slice")
-        .agg(aggregate(value).alias(value))
-        .withColumns({value: aggregate(value).over(earlier_slices), "_carried": F.lit(True)})
-        .where(F.isnotnull(value))
-    )
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate(value).over(so_far))
-        .where("_carried IS NULL")
-        .drop("_slice", "_carried")
+        with_range_number(rows, "_range", [*key, *order])
+        .withColumns(_summary(aggregate(value), inside))
+        .withColumn("_carried", F.when(F.isnull("_lane"), earlier_ranges))
+        .selectExpr("*", f"posexplode({terms}) AS (_extra, _term)")
+        .withColumn(name, aggregate("_term").over(so_far))
+        .where("_extra = 0")
+        .drop("_range", "_lane", "_summary", "_carried", "_extra", "_term")
     )
 
 
@@ -108,7 +99,7 @@ def with_row_number(
     """Add the column ``name``, which counts each key's rows from 1, like ``row_number``.
 
     Equal rows travel through the windows as one row with a count and are restored afterwards,
-    ``chunk_size`` of them at a time, because no time slice can split a flood of copies.
+    ``chunk_size`` of them at a time.
     """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     chunks = F.expr(f"sequence(_last - _copies + 1, _last, {chunk_size})")
@@ -122,9 +113,23 @@ def with_row_number(
     )
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    length = slice_micros(rows.sparkSession)
-    return rows.withColumn("_slice", F.expr(f"unix_micros({order[0]}) DIV {length}"))
+def _windows(
+    key: Sequence[str], order: Sequence[str], backwards: bool
+) -> tuple[WindowSpec, WindowSpec]:
+    """The window inside a key's part of a range, and the one across its ranges."""
+    return (
+        Window.partitionBy(*key, "_range").orderBy(*_directed(order, backwards)),
+        Window.partitionBy(*key, "_lane").orderBy(*_directed(["_range"], backwards)),
+    )
+
+
+def _summary(aggregate: Column, inside: WindowSpec) -> dict[str, Column]:
+    """Each range's ``_summary``, and a ``_lane`` in which only the rows that open ranges meet."""
+    whole_range = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        "_summary": aggregate.over(whole_range),
+        "_lane": F.when(F.row_number().over(inside) > 1, F.col("_range")),
+    }
 
 
 def _directed(columns: Sequence[str], backwards: bool) -> Sequence[str | Column]:

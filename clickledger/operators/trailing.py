@@ -9,11 +9,11 @@ block ``b`` is then the part of block ``b`` before that offset plus the part of
 from that offset on. Both parts are running aggregates, one forwards and one backwards (the
 sliding-window method of van Herk, 1992, and Gil and Werman, 1993).
 
-To keep a very busy key out of a single task, offsets are grouped into *phases*. A *near* sweep per
-key and phase covers the facts in a moment's own phase. Then each phase of each block sends two
-delegates, one fact with the phase's totals and one of its moments, to a *far* sweep per key, whose
-size depends on the calendar and not on the traffic. The delegate moment learns there what lies in
-the other phases, and shares that with its fellows.
+To keep a very busy key out of a single task, the facts of each instant are merged, and offsets are
+cut into *phases* with equally many rows. A *near* sweep per key and phase covers the facts in a
+moment's own phase. Then each phase of each block sends two delegates, one fact with the phase's
+totals and one of its moments, to a *far* sweep per key, whose size doesn't depend on the traffic.
+The delegate moment learns there what lies in the other phases, and shares that with its fellows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,10 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.ordered import slice_micros
-
-# The least number of groups that the rows of a single key are spread over.
-PHASES = 2048
+from clickledger.operators.ordered import with_range_number
 
 
 @dataclass(frozen=True)
@@ -80,14 +77,18 @@ def with_trailing(
     null key or time get null in every measure. ``rows`` is read twice, ``facts`` once.
 
     Each distinct moment is measured once, so a flood of equal rows never enters a window. It only
-    meets the final many-to-one join, which adaptive execution splits. Facts all enter a window, so
-    the caller should merge equal ones first.
+    meets the final many-to-one join, which adaptive execution splits.
     """
     rows = rows.withColumn("_time", F.expr(time))
-    moments = _placed(rows.select(*key, "_time").distinct(), key, span, "false AS _fact")
+    moments = _placed(rows, key, span, "false AS _fact")
     terms = (f"{measure.term()} AS {name}" for name, measure in measures.items())
-    timeline = _placed(facts.withColumn("_time", F.expr(time)), key, span, "true AS _fact", *terms)
-    timeline = timeline.unionByName(moments, allowMissingColumns=True)
+    instants = (
+        _placed(facts.withColumn("_time", F.expr(time)), key, span, "true AS _fact", *terms)
+        .unionByName(moments, allowMissingColumns=True)
+        .groupBy(*key, "_block", "_offset", "_fact")
+        .agg(*(F.expr(f"{each.aggregate}({name}) AS {name}") for name, each in measures.items()))
+    )
+    timeline = with_range_number(instants, "_phase", [*key, "_offset"])
 
     near = _sweep(timeline, measures, [*key, "_phase"], "_offset", "near")
     far = _sweep(_in_lanes(near, measures), measures, [*key, "_lane"], "_phase", "far")
@@ -100,18 +101,11 @@ def with_trailing(
 
 
 def _placed(rows: DataFrame, key: Sequence[str], span: int | str, *columns: str) -> DataFrame:
-    """The rows that have a key and a time, with that time as block, offset and phase."""
-    phase_length = f"least(({span}) DIV {PHASES} + 1, {slice_micros(rows.sparkSession)})"
+    """The rows that have a key and a time, with that time as block and offset."""
     return (
         rows.where(" AND ".join(f"{column} IS NOT NULL" for column in (*key, "_time")))
         .withColumn("_offset", F.expr(f"pmod(_time, {span})"))
-        .selectExpr(
-            *key,
-            f"(_time - _offset) DIV ({span}) AS _block",
-            "_offset",
-            f"_offset DIV {phase_length} AS _phase",
-            *columns,
-        )
+        .selectExpr(*key, f"(_time - _offset) DIV ({span}) AS _block", "_offset", *columns)
     )
 
 
@@ -132,7 +126,6 @@ def _sweep(
     columns = ", ".join(group)
     forwards = f"PARTITION BY {columns}, _block ORDER BY {position}, _fact"
     backwards = f"PARTITION BY {columns}, _earlier_block ORDER BY {position} DESC, {ties}"
-    # The default frame includes ties, so any of a block's tied last facts has its whole total.
     running = (
         f"{measure.aggregate}({name}) OVER ({window}) AS {name}_{level}_{part}"
         for part, window in (("newer", forwards), ("older", backwards))
