@@ -1,34 +1,31 @@
 """Credit for every single touchpoint, from an additive hazard model (Zhang, Wei and Ren, 2014).
 
-Each touchpoint raises its user's rate of buying until they buy or the lookback ends. The rise is
-the product of three learned factors: one for its *campaign*, one for the *order* of channels that
-led to it, and one for its *age*. A purchase is shared among its trail's touchpoints in proportion
-to their rates at that moment. Touchpoints that never led to a purchase count as time spent in
-vain, so a campaign isn't rewarded for merely being everywhere.
-
-The factors are fitted by expectation maximisation. Sharing out the purchases is a Spark job in
-every iteration; only totals per combination of factors come back, and the vocabulary of campaigns
-bounds their number. Campaigns too rare for a factor of their own share one per channel.
+Each touchpoint raises its user's rate of buying. The rise is the product of three learned factors:
+one for its *campaign*, one for the *order* of channels that led to it, and one for its *age*. A
+purchase is shared among all touchpoints of its journey in proportion to their rates at that moment.
+
+The factors are fitted by expectation maximisation on the time from every touchpoint to its user's
+next purchase. Touchpoints that led to none count as time spent in vain, so a campaign isn't
+rewarded for merely being everywhere. Every campaign has a factor of its own, in a table of any
+size. Only totals per order and age leave the cluster, and the five channels bound those.
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickledger.functions.channels import TRAFFIC, or_missing
 from clickledger.functions.identifiers import USER
 from clickledger.functions.instants import DAY, HOUR, MINUTE, micros_between
-from clickledger.functions.totals import purchase_totals
-from clickledger.models.attribution import LOOKBACK_DAYS, lookback_micros
+from clickledger.functions.totals import purchase_totals, total
+from clickledger.models.attribution import EVENT_MICROS, LOOKBACK_DAYS, lookback_micros
 from clickledger.models.trails import START, TIMELINE_ORDER, assign_trails, user_timeline
 from clickledger.operators.lookup import Lookup
 from clickledger.operators.ordered import with_previous
+from clickledger.operators.trailing import Measure, with_trailing
 from clickledger.storage.scratch import materialize
 
-VOCABULARY_SIZE = 2000
-
 # The ages at which a touchpoint's effect may change.
 AGE_STEPS = (0, 10 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, 7 * DAY)
 
@@ -36,7 +33,8 @@ AGE_STEPS = (0, 10 * MINUTE, HOUR, 6 * HOUR, DAY, 3 * DAY, 7 * DAY)
 # and have ample data, so they are hardly pulled at all.
 PRIOR_PURCHASES = {"age_band": 0.001, "channel_order": 5.0, "campaign_key": 5.0}
 
-_CELL = ["campaign_key", "channel_order", "age_band"]
+_CONTEXT = ["age_band", "channel_order"]
+_CELL = ["campaign_key", *_CONTEXT]
 _TRAIL = [USER, "converted_at"]
 
 
@@ -46,105 +44,122 @@ def learned_credit(
     lookback_days: int = LOOKBACK_DAYS,
     iterations: int = 8,
 ) -> DataFrame:
-    """One row per touchpoint whose user's next purchase came within the lookback, with its credit.
+    """One row per touchpoint that is in any journey, with what it earned in all its ``journeys``.
 
-    ``credit_share`` sums to 1 over the touchpoints before a purchase. A repeat purchase with no new
-    touchpoint since the last one isn't owed to marketing and has no rows.
+    ``credit_share`` is its mean share of them. The credited purchases and revenue add up to those
+    of all attributed purchases, repeat purchases included.
     """
     span = lookback_micros(lookback_days)
-    touches = _describe_touches(touchpoints, purchases, span)
-    age = micros_between("event_timestamp", "converted_at")
-    band = F.expr(" + ".join(f"int(age > {step})" for step in AGE_STEPS[1:]))
-    contenders = touches.withColumn("age", age).where(f"age <= {span}").withColumn("age_band", band)
-
-    rates = _fit_rates(_exposures(touches), contenders, iterations)
-    rated = contenders.join(F.broadcast(rates), _CELL)
-    bought = purchases.groupBy(USER, F.col("event_timestamp").alias("converted_at"))
-    trails = rated.groupBy(*_TRAIL).agg(F.sum("rate").alias("trail_rate"))
-    return (
-        Lookup(trails.join(bought.agg(*purchase_totals()), _TRAIL), _TRAIL)
-        .join(rated)
-        .selectExpr(
-            USER,
-            "converted_at AS purchase_timestamp",
-            "touchpoint_id",
-            "event_timestamp AS touch_timestamp",
-            "channel",
-            *TRAFFIC,
-            "previous_channel",
-            "rate / trail_rate AS credit_share",
-            "credit_share * purchases AS credited_purchases",
-            "credit_share * revenue AS credited_revenue",
-        )
+    starts = [step for step in AGE_STEPS if step < span]
+    bands = ", ".join(
+        f"struct({band}, {start}L, {end - start}L)"
+        for band, (start, end) in enumerate(zip(starts, [*starts[1:], span]))
+    )
+    each_band = f"inline(array({bands})) AS (age_band, band_start, band_length)"
+    touches = _describe_touches(touchpoints, purchases).selectExpr("*", each_band)
+    campaigns, context_rate = _fit(touches, iterations)
+    rated = campaigns.join(touches.where(f"converted_at IS NOT NULL AND waited <= {span}"))
+    moments = purchases.groupBy(USER, "event_timestamp").agg(*purchase_totals())
+    return _share_out(
+        materialize(moments).selectExpr("*", each_band),
+        materialize(rated.withColumn("rate", F.col("factor") * context_rate)),
     )
 
 
-def _describe_touches(touchpoints: DataFrame, purchases: DataFrame, span: int) -> DataFrame:
-    """Touchpoints with their trail, campaign and order, and how long they were active."""
+def _describe_touches(touchpoints: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Numbered touchpoints with their campaign, their order, and how long they ``waited``."""
     timeline = user_timeline(touchpoints, purchases)
     timeline = with_previous(timeline, "previous_channel", "channel", [USER], TIMELINE_ORDER)
     timeline = materialize(timeline.fillna({"previous_channel": START}))
-    touches = materialize(assign_trails(timeline).withColumns({f: or_missing(f) for f in TRAFFIC}))
-
-    campaign = F.xxhash64(*TRAFFIC)
-    frequency = touches.groupBy(campaign.alias("known")).count()
-    vocabulary = materialize(frequency.orderBy(F.desc("count"), "known").limit(VOCABULARY_SIZE))
     end_of_data = timeline.agg(F.max("event_timestamp")).scalar()
-    until_end = micros_between("event_timestamp", F.coalesce("converted_at", end_of_data))
-    return touches.join(F.broadcast(vocabulary), campaign == F.col("known"), "left").withColumns(
-        {
-            "campaign_key": F.coalesce("known", F.xxhash64("channel")),
-            "channel_order": F.concat_ws(" > ", "previous_channel", "channel"),
-            "active_for": F.least(until_end, F.lit(span)),
-        }
-    )
+    touches = assign_trails(timeline).withColumns({name: or_missing(name) for name in TRAFFIC})
+    described = {
+        "touch_number": F.monotonically_increasing_id(),
+        "campaign_key": F.xxhash64(*TRAFFIC),
+        "channel_order": F.concat_ws(" > ", "previous_channel", "channel"),
+        "waited": micros_between("event_timestamp", F.coalesce("converted_at", end_of_data)),
+    }
+    return materialize(touches.withColumns(described))
+
+
+def _fit(touches: DataFrame, iterations: int) -> tuple[Lookup, Column]:
+    """Every campaign's ``factor``, and the purchases per day of a row's order and age."""
+    reached = touches.where("waited > band_start")
+    exposure = F.expr(f"sum(least(waited - band_start, band_length) / {DAY}) AS days")
+    cells = materialize(reached.groupBy(*_CELL).agg(exposure))
+    closing = reached.where("converted_at IS NOT NULL AND waited <= band_start + band_length")
+    terms = materialize(closing.groupBy(*_TRAIL, *_CELL).count())
+
+    factors = cells.selectExpr("campaign_key", "1D AS factor").distinct()
+    campaigns = Lookup(factors, ["campaign_key"])
+    context_rate, prior = F.lit(1.0), PRIOR_PURCHASES["campaign_key"]
+    for _ in range(0 if terms.isEmpty() else iterations):
+        pulls = campaigns.join(terms).withColumn("pull", F.expr("count * factor") * context_rate)
+        trails = Lookup(pulls.groupBy(*_TRAIL).agg(F.sum("pull").alias("trail_pull")), _TRAIL)
+        shares = trails.join(pulls).selectExpr(*_CELL, "pull / trail_pull AS earned")
+        evidence = shares.unionByName(campaigns.join(cells), allowMissingColumns=True)
+        contexts = evidence.groupBy(*_CONTEXT).agg(
+            total("earned").alias("earned"), total(F.expr("days * factor")).alias("days")
+        )
+        context_rate = _best_context_rate(sorted(contexts.collect()))
+        factor = (total("earned") + prior) / (total(F.col("days") * context_rate) + prior)
+        factors = evidence.groupBy("campaign_key").agg(factor.alias("factor"))
+        campaigns = Lookup(factors, ["campaign_key"])
+    return campaigns, context_rate
 
 
-def _exposures(touches: DataFrame) -> pd.DataFrame:
-    """The ``days`` that touchpoints spent in each combination of campaign, order and age."""
-    ends = [*AGE_STEPS[1:], "active_for"]
-    spent = ", ".join(f"least(active_for, {end}) - {start}" for start, end in zip(AGE_STEPS, ends))
-    cells = (
-        touches.selectExpr("*", f"posexplode(array({spent})) AS (age_band, micros)")
-        .where("micros > 0")
-        .groupBy(*_CELL)
-        .agg(F.expr(f"sum(micros / {DAY}) AS days"))
-    )
-    return cells.toArrow().to_pandas().sort_values(_CELL, ignore_index=True)
-
-
-def _fit_rates(cells: pd.DataFrame, contenders: DataFrame, iterations: int) -> DataFrame:
-    """Each combination's ``rate`` in purchases per day."""
-    # One row per trail and combination, so even an endless trail is no larger than the model.
-    terms = materialize(contenders.groupBy(*_TRAIL, *_CELL).count())
-    pull = F.col("count") * F.col("rate")
-    share = pull / F.sum(pull).over(Window.partitionBy(*_TRAIL))
-
-    def as_frame(rates: np.ndarray) -> DataFrame:
-        table = pa.Table.from_pandas(cells[_CELL].assign(rate=rates))
-        schema = "campaign_key BIGINT, channel_order STRING, age_band INT, rate DOUBLE"
-        return terms.sparkSession.createDataFrame(table, schema)
-
-    rates = np.ones(len(cells))
-    for _ in range(iterations):
-        shared = terms.join(F.broadcast(as_frame(rates)), _CELL).withColumn("share", share)
-        earned = shared.groupBy(*_CELL).agg(F.sum("share").alias("earned")).toArrow().to_pandas()
-        if earned.empty:
-            break
-        rates = _best_rates(cells.merge(earned, on=_CELL, how="left").fillna({"earned": 0.0}))
-    return as_frame(rates)
-
-
-def _best_rates(cells: pd.DataFrame, sweeps: int = 20) -> np.ndarray:
-    """The factor products that best explain the purchases ``earned`` in each cell's ``days``."""
-    earned, days = cells["earned"].to_numpy(), cells["days"].to_numpy()
-    levels = {name: pd.factorize(cells[name])[0] for name in PRIOR_PURCHASES}
-    factors = dict.fromkeys(PRIOR_PURCHASES, 1.0)
-    rates = np.full(len(cells), earned.sum() / days.sum())
+def _best_context_rate(contexts: list[Row], sweeps: int = 20) -> Column:
+    """The product of factors that best explains what each context ``earned`` in its ``days``."""
+    base = sum(row.earned for row in contexts) / sum(row.days for row in contexts)
+    factors = {name: {row[name]: 1.0 for row in contexts} for name in _CONTEXT}
     for _ in range(sweeps):
-        for name, prior in PRIOR_PURCHASES.items():
-            others, level = rates / factors[name], levels[name]
-            observed, expected = np.bincount(level, earned), np.bincount(level, others * days)
-            factors[name] = ((observed + prior) / (expected + prior))[level]
-            rates = others * factors[name]
-    return rates
+        for name, other in (_CONTEXT, reversed(_CONTEXT)):
+            observed, expected, prior = Counter(), Counter(), PRIOR_PURCHASES[name]
+            for row in contexts:
+                observed[row[name]] += row.earned
+                expected[row[name]] += base * factors[other][row[other]] * row.days
+            for level in observed:
+                factors[name][level] = (observed[level] + prior) / (expected[level] + prior)
+    rate = F.lit(base)
+    for name, levels in factors.items():
+        listed = ", ".join(f"{level!r}, {factor!r}D" for level, factor in levels.items())
+        rate *= F.expr(f"coalesce(map({listed})[{name}], 1)")
+    return rate
+
+
+def _share_out(moments: DataFrame, touches: DataFrame) -> DataFrame:
+    """Divide purchases among touches by ``rate``; both come once per age band, and never pair up.
+
+    One pass looks back from each purchase for the rates of its journey. A second looks ahead from
+    each touchpoint for the purchases that it serves.
+    """
+    key = [USER, "band_start", "band_length"]
+    looking_back = with_trailing(
+        moments.withColumn("at", F.expr(f"{EVENT_MICROS} - band_start")),
+        touches.withColumn("at", F.expr(EVENT_MICROS)),
+        {"band_rate": Measure("sum", "rate")},
+        key,
+        time="at",
+        span="band_length",
+    )
+    journey_rate = f"sum(band_rate) OVER (PARTITION BY {USER}, event_timestamp) AS journey_rate"
+    journeys = looking_back.selectExpr("*", journey_rate).where("band_rate > 0")
+    served = {
+        "journeys": Measure("sum", "purchases"),
+        "purchases_per_rate": Measure("sum", "purchases / journey_rate"),
+        "revenue_per_rate": Measure("sum", "revenue / journey_rate"),
+    }
+    looking_ahead = with_trailing(
+        touches.withColumn("at", F.expr(EVENT_MICROS)), journeys, served, key, "-at", "band_length"
+    )
+    touch = [USER, "touchpoint_id", F.col("event_timestamp").alias("touch_timestamp"), "channel"]
+    return (
+        looking_ahead.groupBy("touch_number", *touch, *TRAFFIC, "previous_channel")
+        .agg(
+            F.expr("sum(journeys) AS journeys"),
+            F.expr("sum(rate * purchases_per_rate) / sum(journeys) AS credit_share"),
+            F.expr("sum(rate * purchases_per_rate) AS credited_purchases"),
+            F.expr("sum(rate * revenue_per_rate) AS credited_revenue"),
+        )
+        .drop("touch_number")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.channels import TRAFFIC, or_missing
 from clickledger.functions.totals import total
 from clickledger.models.trails import PURCHASE, START, trail_steps
-from clickledger.operators.absorption import CORE_SIZE, absorption_chances
+from clickledger.operators.absorption import absorption_chances
 from clickledger.sources.literal import literal_frame
 from clickledger.storage.scratch import materialize
 
@@ -41,13 +41,13 @@ def removal_effects(transitions: DataFrame) -> DataFrame:
     return literal_frame(transitions.sparkSession, rows, _REMOVAL_SCHEMA)
 
 
-def value_campaigns(timeline: DataFrame, core_size: int = CORE_SIZE) -> DataFrame:
+def value_campaigns(timeline: DataFrame) -> DataFrame:
     """Each campaign's chance that its visitor buys, right away or after any other campaigns."""
     campaign = F.struct(*(or_missing(field).alias(field) for field in TRAFFIC))
     steps = materialize(trail_steps(timeline, campaign))
     # Campaign names can be very long, so the chain is solved on digests of them.
     digests = {name: F.sha2(F.to_json(name), 224) for name in ("state", "next_state")}
-    chances = absorption_chances(steps.withColumns(digests), core_size)
+    chances = absorption_chances(steps.withColumns(digests))
     return (
         steps.groupBy("state")
         .agg(

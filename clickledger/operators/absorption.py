@@ -1,95 +1,139 @@
 """The chance of ending in success from each state of an absorbing Markov chain of any size.
 
-Plain iteration crawls when busy states pass visitors back and forth, and a direct solve can't hold
-every state. So the states are split. The busiest ones, at most ``core_size``, form a linear system
-of bounded size that is solved exactly. The others are updated by a Spark join, and the two steps
-alternate until every state's chances of success and failure add up to one. A chain that fits in
-the core takes a single pass; otherwise the passes follow how long walks stay in rare states.
+The chances solve ``x = b + P x``. Plain iteration crawls when busy states pass visitors back and
+forth, so the system is solved by the generalised conjugate residual method (Eisenstat, Elman and
+Schultz, 1983). Its vectors are columns of a table with one row per state. A pass is one join with
+the moves, and only a few inner products leave the cluster.
+
+Any such method carries news one move per pass. So corridors, in which every state has a single
+successor, are first shortened by repeated halving.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clickledger.operators.lookup import Lookup
-from clickledger.sources.literal import literal_frame
 from clickledger.storage.scratch import materialize
 
-# A dense system of this many states takes 128 MiB.
-CORE_SIZE = 4096
+# The search directions kept before the method starts afresh from its true residual.
+DIRECTIONS = 40
+
+
+class NotConvergedError(ArithmeticError):
+    """The chances didn't reach their tolerance in the passes allowed."""
 
 
 def absorption_chances(
-    steps: DataFrame, core_size: int = CORE_SIZE, tolerance: float = 1e-11
+    steps: DataFrame, tolerance: float = 1e-12, max_passes: int = 400
 ) -> DataFrame:
     """``(state, chance)`` from observed ``(state, next_state, converts, steps)`` counts.
 
-    States are text. A null ``next_state`` ends the walk, in success if ``converts``. Every state
-    must be able to reach an end, as it can when the counts come from finite walks.
+    A null ``next_state`` ends the walk, in success if ``converts``. Every state must be able to
+    reach an end, as it can when the counts come from finite walks. In the result, each chance is
+    within ``tolerance`` of the mean chance of what follows its state.
     """
-    # Staying in a state only delays the outcome.
-    moves = materialize(steps.where("state IS DISTINCT FROM next_state"))
-    core = _Core(moves, core_size)
-    outer_moves = core.locate(moves).where("row IS NULL OR column IS NULL")
-
-    known, undecided = None, np.inf
+    moves = _without_corridors(steps)
+    # Weighting states by their visits makes the system positive definite, so every pass gains.
+    visits = steps.groupBy("state").agg(F.expr("double(sum(steps)) AS weight"))
+    outcomes = moves.groupBy("state").agg(
+        F.expr("sum(steps) AS leaving"),
+        F.expr("sum(steps * int(converts)) / sum(steps) AS closing"),
+    )
+    states = visits.join(outcomes, "state").withColumn("chance", F.lit(0.0))
+    states, directions = states.withColumn("residual", F.col("closing")), 0
+    for _ in range(max_passes):
+        states, products = _measured(_applied(states, moves, "residual"), directions)
+        settled = products["worst"] <= tolerance
+        if settled and not directions:
+            return states.selectExpr("state", "least(1D, greatest(0D, chance)) AS chance")
+        if not settled:
+            states, directions = _advanced(states, products, directions), directions + 1
+        if settled or directions == DIRECTIONS:
+            states, directions = _restarted(states, moves), 0
+    raise NotConvergedError(f"the chances aren't within {tolerance} after {max_passes} passes")
+
+
+def _without_corridors(steps: DataFrame) -> DataFrame:
+    """Equivalent moves in which no state with a single successor leads to another such state."""
+    moves, halvings = steps.withColumn("steps", F.col("steps").cast("double")), 0
     while True:
-        gains = materialize(_gains(outer_moves, known))
-        rare = gains.where("row IS NULL").selectExpr(
-            "state", "success / steps AS success", "failure / steps AS failure"
+        # Staying in a state only delays the outcome.
+        moves = materialize(moves.where("state IS DISTINCT FROM next_state AND steps > 0"))
+        narrow = materialize(
+            moves.groupBy("state")
+            .agg(
+                F.expr("sum(steps) AS leaving"),
+                F.expr("if(min(next_state) = max(next_state), min(next_state), NULL) AS successor"),
+            )
+            .where("successor IS NOT NULL")
         )
-        chances = core.solve(gains.where("row IS NOT NULL")).union(rare)
-        if core.is_whole_chain:
-            break
-        open_chance = F.expr("1 - success - failure")
-        worst, overall = chances.agg(F.max(open_chance), F.sum(open_chance)).first()
-        # The open chance shrinks with every pass until floating point can't tell the difference.
-        if worst <= tolerance or overall >= undecided:
-            break
-        known, undecided = Lookup(chances, ["state"]), overall
-    return chances.selectExpr("state", "success / (success + failure) AS chance")
-
-
-def _gains(moves: DataFrame, known: Lookup | None) -> DataFrame:
-    """Per state, its steps and the successes and failures expected where they lead."""
-    if known is None:
-        moves = moves.selectExpr("*", "0D AS success", "0D AS failure")
-    else:
-        moves = known.join(moves, "left", on=["next_state"])
-    return moves.groupBy("state", "row").agg(
-        F.expr("sum(steps) AS steps"),
-        F.expr("sum(steps * if(next_state IS NULL, double(converts), success)) AS success"),
-        F.expr("sum(steps * if(next_state IS NULL, double(NOT converts), failure)) AS failure"),
-    )
-
-
-class _Core:
-    """The busiest states and the linear system of the moves among them."""
+        inner = narrow.select("state", "successor").join(
+            narrow.selectExpr("state AS successor", "leaving"), "successor"
+        )
+        # Only rings outlast that many halvings, and those are left to the solver.
+        if not halvings:
+            limit = inner.count().bit_length()
+        if halvings >= limit or inner.isEmpty():
+            return moves
+        skipped = inner.withColumnRenamed("successor", "next_state")
+        beyond = moves.toDF(*(f"then_{name}" for name in moves.columns))
+        moves = (
+            moves.join(skipped, ["state", "next_state"])
+            .join(beyond, F.expr("next_state = then_state"))
+            .selectExpr(
+                "state",
+                "then_next_state AS next_state",
+                "then_converts AS converts",
+                "steps * then_steps / leaving AS steps",
+            )
+            .unionByName(moves.join(skipped, ["state", "next_state"], "left_anti"))
+            .groupBy("state", "next_state", "converts")
+            .agg(F.sum("steps").alias("steps"))
+        )
+        halvings += 1
 
-    def __init__(self, moves: DataFrame, size: int):
-        self._spark = moves.sparkSession
-        departures = moves.groupBy("state").agg(F.sum("steps").alias("steps"))
-        busiest = departures.orderBy(F.desc("steps"), "state").take(size + 1)
-        self.is_whole_chain = len(busiest) <= size
-        self._states = [row.state for row in busiest[:size]]
 
-        self._system = np.diag([float(row.steps) for row in busiest[:size]])
-        inner = self.locate(moves).select("row", "column", "steps").dropna().toArrow()
-        rows, columns, steps = (values.to_numpy() for values in inner.columns)
-        np.subtract.at(self._system, (rows, columns), steps)
+def _applied(states: DataFrame, moves: DataFrame, vector: str) -> DataFrame:
+    """Add ``image``: each state's ``vector`` less the mean of that over the state's moves."""
+    inflow = (
+        moves.join(states.selectExpr("state AS next_state", f"{vector} AS value"), "next_state")
+        .groupBy("state")
+        .agg(F.expr("sum(steps * value) AS onward"))
+    )
+    image = F.expr(f"{vector} - coalesce(onward, 0) / leaving")
+    return states.join(inflow, "state", "left").withColumn("image", image).drop("onward")
+
+
+def _measured(states: DataFrame, directions: int) -> tuple[DataFrame, dict[str, float]]:
+    """Store the states, noting the worst residual and the inner products with the new image."""
+    others = ["image", "residual", *(f"image_{number}" for number in range(directions))]
+    products = Observation()
+    sums = (F.expr(f"sum(weight * image * {other}) AS {other}") for other in others)
+    stored = materialize(states.observe(products, F.expr("max(abs(residual)) AS worst"), *sums))
+    return stored, {name: value or 0.0 for name, value in products.get.items()}
+
+
+def _advanced(states: DataFrame, products: dict[str, float], directions: int) -> DataFrame:
+    """Make the new image orthonormal to the earlier ones, and take the best step along it."""
+    overlaps = [products[f"image_{number}"] for number in range(directions)]
+    square = products["image"] - sum(overlap**2 for overlap in overlaps)
+    length = math.sqrt(max(square, 1e-14 * products["image"]))
+    step = products["residual"] / length
+
+    def reduced(new: str, earlier: str) -> str:
+        terms = (f" - ({overlap!r}D) * {earlier}_{at}" for at, overlap in enumerate(overlaps))
+        return f"({new}{''.join(terms)}) / {length!r}D AS {earlier}_{directions}"
+
+    return (
+        states.selectExpr("*", reduced("residual", "direction"), reduced("image", "image"))
+        .withColumn("chance", F.col("chance") + step * F.col(f"direction_{directions}"))
+        .withColumn("residual", F.col("residual") - step * F.col(f"image_{directions}"))
+    )
 
-    def locate(self, moves: DataFrame) -> DataFrame:
-        """Add each move's ``row`` and ``column`` in the system; null for an end outside it."""
-        places = literal_frame(self._spark, enumerate(self._states), "row INT, state STRING")
-        return moves.join(F.broadcast(places), "state", "left").join(
-            F.broadcast(places.toDF("column", "next_state")), "next_state", "left"
-        )
 
-    def solve(self, gains: DataFrame) -> DataFrame:
-        """The core states' chances, given what their moves out of the core lead to."""
-        outcomes = np.zeros((len(self._states), 2))
-        for row, success, failure in gains.select("row", "success", "failure").collect():
-            outcomes[row] = success, failure
-        chances = np.linalg.solve(self._system, outcomes).clip(0, 1).tolist()
-        rows = ((state, *pair) for state, pair in zip(self._states, chances))
-        return literal_frame(self._spark, rows, "state STRING, success DOUBLE, failure DOUBLE")
+def _restarted(states: DataFrame, moves: DataFrame) -> DataFrame:
+    """Forget the directions, and replace the running residual, which drifts, by the true one."""
+    kept = states.select("state", "weight", "leaving", "closing", "chance")
+    residual = F.expr("closing - image")
+    return materialize(_applied(kept, moves, "chance").withColumn("residual", residual))

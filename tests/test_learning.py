@@ -3,7 +3,6 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import product
 from math import prod
 
 import numpy as np
@@ -170,24 +169,14 @@ def test_channel_guesses_cover_exactly_the_purchases_not_trained_on(spark, odd_d
     assert {row.predicted_channel for row in rows} <= set(CHANNELS)
 
 
-def test_learned_credit_shares_out_every_purchase_with_a_new_touch(spark, odd_data):
-    touches = defined("trail_touches", odd_data).to_pandas()
-    touches = touches[touches["converted_at"] - touches["event_timestamp"] <= pd.Timedelta(days=14)]
-    sizes = touches.groupby([USER, "converted_at"]).size()
-    purchases = defined("purchase_events", odd_data).to_pandas()
-    bought = purchases.groupby([USER, "event_timestamp"])["purchase_revenue"]
-
-    credit = queries.sequence_attribution(spark, odd_data).toArrow().to_pandas()
-    trails = credit.groupby([USER, "purchase_timestamp"])
-    assert trails.size().to_dict() == sizes.to_dict()
-    assert credit["credit_share"].gt(0).all()
-    assert trails["credit_share"].sum().to_numpy() == pytest.approx(1)
-    assert trails["credited_purchases"].sum().to_numpy() == pytest.approx(
-        bought.size()[sizes.index].to_numpy()
-    )
-    assert trails["credited_revenue"].sum().to_numpy() == pytest.approx(
-        bought.sum()[sizes.index].to_numpy()
-    )
+def test_learned_credit_shares_out_every_attributed_purchase(spark, any_data):
+    journeys = defined("journeys", any_data).select(["place"]).to_pandas()
+    attributed = defined("model_totals", any_data).to_pylist()[0]
+    credit = queries.sequence_attribution(spark, any_data).toArrow().to_pandas()
+    assert sorted(credit["journeys"]) == sorted(journeys.value_counts())
+    assert credit["credit_share"].between(0, 1 + 1e-12, inclusive="right").all()
+    assert credit["credited_purchases"].sum() == pytest.approx(attributed["purchases"])
+    assert credit["credited_revenue"].sum() == pytest.approx(attributed["revenue"])
 
 
 def described_touches(data_dir) -> list[dict]:
@@ -213,43 +202,54 @@ def described_touches(data_dir) -> list[dict]:
     return touches
 
 
-def test_learned_credit_matches_fitting_touch_by_touch(spark, odd_data):
-    touches = described_touches(odd_data)
-    contenders = [touch for touch in touches if touch["cell"]]
-    days = sum((Counter(touch["days"]) for touch in touches), Counter())
-
-    def shares(rate) -> list[float]:
-        totals = Counter()
-        for touch in contenders:
-            totals[touch["trail"]] += rate(touch["cell"])
-        return [rate(touch["cell"]) / totals[touch["trail"]] for touch in contenders]
-
-    def fitted_rate(credit: list[float]):
-        factors, overall = defaultdict(lambda: 1.0), sum(credit) / days.total()
+def fit_touch_by_touch(touches: list[dict], iterations: int):
+    """The rate of an ``(age step, order, campaign)`` cell, from loops over single touches."""
+    closing, days = [touch for touch in touches if touch["cell"]], Counter()
+    for touch in touches:
+        days.update(touch["days"])
+    priors = list(hazard.PRIOR_PURCHASES.values())
+    base, factors = 1.0, [{}, {}, {}]
+
+    def rate(cell, without=None) -> float:
+        return base * prod(factors[n].get(cell[n], 1.0) for n in range(3) if n != without)
+
+    for _ in range(iterations):
+        pulls, earned = Counter(), Counter()
+        for touch in closing:
+            pulls[touch["trail"]] += rate(touch["cell"])
+        for touch in closing:
+            earned[touch["cell"]] += rate(touch["cell"]) / pulls[touch["trail"]]
+        base = earned.total() / sum(days[cell] * factors[2].get(cell[2], 1.0) for cell in days)
+        factors[:2] = {}, {}
+        for n in [0, 1] * 20 + [2]:
+            observed, expected = Counter(), Counter()
+            for cell in days:
+                observed[cell[n]] += earned[cell]
+                expected[cell[n]] += days[cell] * rate(cell, without=n)
+            for level in expected:
+                factors[n][level] = (observed[level] + priors[n]) / (expected[level] + priors[n])
+    return rate
 
-        def rate(cell):
-            return overall * prod(factors[level] for level in cell)
 
-        for _, (kind, prior) in product(range(20), enumerate(hazard.PRIOR_PURCHASES.values())):
-            observed, expected = Counter(), Counter()
-            for touch, share in zip(contenders, credit):
-                observed[touch["cell"][kind]] += share
-            for cell, spent in days.items():
-                expected[cell[kind]] += spent * rate(cell) / factors[cell[kind]]
-            for level, value in expected.items():
-                factors[level] = (observed[level] + prior) / (value + prior)
-        return rate
-
-    credit = shares(lambda cell: 1.0)
-    for _ in range(3):
-        credit = shares(fitted_rate(credit))
+def test_learned_credit_matches_fitting_touch_by_touch(spark, odd_data):
+    touches = described_touches(odd_data)
+    rate, wanted = fit_touch_by_touch(touches, iterations=3), Counter()
+    for bought in defined("purchase_events", odd_data).to_pylist():
+        rates = Counter()
+        for number, touch in enumerate(touches):
+            age = (bought["event_timestamp"] - touch["event_timestamp"]) / timedelta(microseconds=1)
+            if touch[USER] == bought[USER] and 0 < age <= 14 * DAY:
+                step = max(step for step in hazard.AGE_STEPS if step < age)
+                rates[number] = rate((step, *min(touch["days"])[1:]))
+        wanted.update({number: own / rates.total() for number, own in rates.items()})
 
     data = Dataset(spark, odd_data)
-    learned = hazard.learned_credit(data.touchpoints, data.purchases, iterations=3)
-    rows = learned.toArrow().to_pylist()
-    got = sorted((row[USER], row["touch_timestamp"], row["credit_share"]) for row in rows)
-    wanted = sorted((t[USER], t["event_timestamp"], share) for t, share in zip(contenders, credit))
-    assert got == [(*key, pytest.approx(share)) for *key, share in wanted]
+    rows = hazard.learned_credit(data.touchpoints, data.purchases, iterations=3).toArrow()
+    got = rows.select([USER, "touch_timestamp", "credited_purchases"]).to_pylist()
+    expected = sorted((touches[n][USER], touches[n]["event_timestamp"], wanted[n]) for n in wanted)
+    assert sorted(tuple(row.values()) for row in got) == [
+        (*key, pytest.approx(credit)) for *key, credit in expected
+    ]
 
 
 def test_learned_credit_goes_to_the_campaign_that_causes_purchases(spark, tmp_path):
@@ -266,3 +266,31 @@ def test_learned_credit_goes_to_the_campaign_that_causes_purchases(spark, tmp_pa
     credit = queries.sequence_attribution(spark, write_dataset(tmp_path, export_events=rows))
     shares = dict(credit.groupBy("campaign").avg("credit_share").collect())
     assert shares["weekly"] > 0.8 and max(shares["brand"], shares["(organic)"]) < 0.15
+
+
+def test_a_rare_campaign_wins_its_credit_behind_thousands_of_busier_ones(spark, tmp_path):
+    # All campaigns share a channel. Those who meet "cause" all buy; "idle" alone sells nothing.
+    rows = [view(NOON + 30 * DAY, PAID, user="last")]
+    for number in range(60):
+        met = ["idle"] if number >= 20 else ["cause", "idle"][:: 1 if number % 2 else -1]
+        rows += [
+            view(NOON + step, (*PAID[:2], name), user=str(number), session=step)
+            for step, name in enumerate(met)
+        ]
+        rows += [purchase(NOON + 2 * DAY, user=str(number))] * ("cause" in met)
+    data = Dataset(spark, write_dataset(tmp_path, export_events=rows))
+    crowd = spark.range(2100 * 70).selectExpr(
+        f"concat('visitor ', id) AS {USER}",
+        f"timestamp_micros({NOON}) AS event_timestamp",
+        "concat('busy ', id % 2100) AS campaign",
+        "'paid_search' AS channel",
+    )
+    buyers = crowd.where(f"hash({USER}) % 4 = 0").selectExpr(
+        USER, f"timestamp_micros({NOON + 2 * DAY}) AS event_timestamp"
+    )
+    credit = hazard.learned_credit(
+        data.touchpoints.unionByName(crowd, allowMissingColumns=True),
+        data.purchases.unionByName(buyers, allowMissingColumns=True),
+    )
+    shares = dict(credit.groupBy("campaign").avg("credit_share").collect())
+    assert len(shares) == 2102 and shares["cause"] > 0.8 and shares["idle"] < 0.2

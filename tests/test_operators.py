@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.instants import MINUTE
 from clickledger.operators import ordered
-from clickledger.operators.absorption import absorption_chances
+from clickledger.operators.absorption import NotConvergedError, absorption_chances
 from clickledger.operators.components import connected_components
 from clickledger.operators.kmeans import fit_centres, nearest_centre
 from clickledger.operators.lookup import BROADCAST_SETTING, Lookup
@@ -68,7 +68,7 @@ def test_impossible_measures_are_refused(arguments):
 
 
 @pytest.mark.parametrize("backwards", [False, True])
-def test_previous_and_running_values_cross_slices(spark, backwards):
+def test_previous_and_running_values_cross_ranges(spark, backwards):
     rng = random.Random(1)
     rows = [
         (rng.choice(KEYS), rng.randrange(-40, 40) * MINUTE, n, rng.choice([None, 1, 2, 7]))
@@ -134,8 +134,10 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     )
 
 
-@pytest.mark.parametrize("core_size", [100, 6])
-def test_absorption_chances_solve_the_whole_chain_whatever_the_core(spark, core_size):
+STEPS = "state STRING, next_state STRING, converts BOOLEAN, steps BIGINT"
+
+
+def test_absorption_chances_match_a_direct_solution_or_say_that_they_dont(spark):
     rng = np.random.default_rng(3)
     popularity = np.array([3000] * 6 + [1] * 4)
     counts = rng.integers(0, 4, (10, 10)) * np.minimum.outer(popularity, popularity)
@@ -147,13 +149,32 @@ def test_absorption_chances_solve_the_whole_chain_whatever_the_core(spark, core_
         for a, n in enumerate(ends)
         if n
     ]
-    frame = literal_frame(
-        spark, steps, "state STRING, next_state STRING, converts BOOLEAN, steps BIGINT"
-    )
+    frame = literal_frame(spark, steps, STEPS)
 
     expected = np.linalg.solve(np.diag(counts.sum(axis=1) + wins + losses) - counts, wins)
-    chances = [row.chance for row in sorted(absorption_chances(frame, core_size).collect())]
+    chances = [row.chance for row in sorted(absorption_chances(frame).collect())]
     assert chances == pytest.approx(expected, abs=1e-10)
+    with pytest.raises(NotConvergedError):
+        absorption_chances(frame, max_passes=2)
+
+
+def test_absorption_holds_for_thousands_of_states_with_hubs_and_a_long_corridor(spark):
+    rng = random.Random(4)
+    walks = [[f"corridor {n}" for n in range(2000)] + ["0"], ["a", "b", "c"] * 50]
+    walks += [
+        [str(rng.randrange(rng.choice([5, 6000]))) for _ in range(rng.randint(1, 5))]
+        for _ in range(6000)
+    ]
+    counts = Counter(
+        (state, after, after is None and rng.random() < 0.3)
+        for walk in walks
+        for state, after in zip(walk, [*walk[1:], None])
+    )
+    frame = literal_frame(spark, ((*move, n) for move, n in counts.items()), STEPS)
+    chances, errors = dict(absorption_chances(frame).collect()), Counter()
+    for (state, after, converts), n in counts.items():
+        errors[state] += n * (chances.get(after, converts) - chances[state])
+    assert len(chances) > 6000 and max(map(abs, errors.values())) < 1e-8
 
 
 @pytest.mark.parametrize(
