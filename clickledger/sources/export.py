@@ -1,42 +1,82 @@
 """The nested daily event export."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.sources import schemas
+from clickledger.sources.shard_schemas import DATE_FOLDER, Shard, require_schema
 from clickledger.storage.files import Folder
 
-_SHARD_NAME = re.compile(r"(?:events_|event_date=)(\d{8})(?:\.parquet)?")
+_SHARD_PREFIXES = ("events_", DATE_FOLDER)
+# A second date in a name would make it a range, which promises nothing about a single day.
+_DATED_NAME = re.compile(r"\D*(\d{8})(?!\d|.*\d{8})")
 
 
 def read_export(
     spark: SparkSession, path: str, dates: tuple[str, str] | None = None, verify: bool = True
 ) -> DataFrame:
-    """Read the export as one relation, optionally just a first to a last ``YYYYMMDD`` date.
+    """Read every visible file at ``path``, optionally just a first to a last ``YYYYMMDD`` date.
 
-    ``path`` is a folder of daily shards named ``events_YYYYMMDD``, a table partitioned by
-    ``event_date``, or a plain Parquet table. In the first two layouts, shards outside ``dates``
-    are never opened; in the last, the dates are pushed down to the Parquet row groups.
+    ``path`` is a file, a pattern, or a folder with any mix of shards named ``events_*``, partitions
+    by ``event_date`` and other Parquet files. A shard stays closed only if its name proves that it
+    lies outside ``dates``; for the rest, the dates are pushed down to the Parquet row groups.
 
-    Under a declared schema, a folder without files reads as no events and a renamed column as
-    nulls, and a build would replace good marts with the outcome. ``verify`` reads one file's
-    footer and fails in both cases.
+    ``verify`` fails if there is no file at all or any shard that is read has a breaking change of
+    schema, since a build would replace good marts with the outcome.
     """
-    folder = Folder(spark, path)
-    shards = [match for match in map(_SHARD_NAME.fullmatch, folder.children("event*")) if match]
-    paths, options = [folder.path], {}
-    if shards:
-        wanted = (shard for shard in shards if dates is None or dates[0] <= shard[1] <= dates[1])
-        paths, options = [(folder / shard[0]).path for shard in wanted], {"basePath": folder.path}
-
-    export = spark.read.options(**options).schema(schemas.EXPORT).parquet(*paths)
-    if verify and paths:
-        stored = spark.read.options(**options).parquet(paths[-1])
-        if missing := sorted(set(export.columns) - set(stored.columns)):
-            raise ValueError(f"{paths[-1]} lacks the export's columns {missing}")
-    if dates is not None:
-        export = export.where(F.col("event_date").between(*dates))
-    # A partition column is listed last; put it back in its declared place.
-    return export.selectExpr("event_date", "* EXCEPT (event_date)")
+    shards = [
+        shard
+        for shard in list_shards(spark, path)
+        if not (dates and shard.date) or dates[0] <= shard.date <= dates[1]
+    ]
+    export = _read(spark, shards, verify)
+    return export.where(F.col("event_date").between(*dates)) if dates else export
+
+
+def read_export_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """Verify and read some files of an export."""
+    return _read(spark, _as_shards(files), verify=True)
+
+
+def list_shards(spark: SparkSession, path: str) -> list[Shard]:
+    """The export's shards. Whatever isn't named like a shard forms one with its neighbours."""
+    places = Folder(spark, path).matches()
+    if not places:
+        raise FileNotFoundError(f"there is no export at {path}")
+    entries = ([place / name for name in place.children()] or [place] for place in places)
+    return [shard for inside in entries for shard in _as_shards(entry.path for entry in inside)]
+
+
+def file_identity(uri: str) -> str:
+    """One spelling for a file that Spark names by an encoded URI, with one slash or three."""
+    return re.sub("^file:/+", "file:/", unquote(uri))
+
+
+def _as_shards(paths: Iterable[str]) -> list[Shard]:
+    members = defaultdict(list)
+    for path in paths:
+        parent, _, name = path.rpartition("/")
+        members[path if name.startswith(_SHARD_PREFIXES) else parent].append(path)
+    shards = []
+    for place, inside in members.items():
+        name = place.rpartition("/")[2]
+        dated = _DATED_NAME.match(name) if inside == [place] else None
+        shards.append(Shard(name, dated and dated[1], tuple(inside)))
+    return shards
+
+
+def _read(spark: SparkSession, shards: Sequence[Shard], verify: bool) -> DataFrame:
+    if verify:
+        require_schema(spark, shards, schemas.EXPORT)
+    paths = (path for shard in shards for path in shard.paths)
+    export = spark.read.schema(schemas.EXPORT).parquet(*paths, recursiveFileLookup=True)
+    if any(shard.name.startswith(DATE_FOLDER) for shard in shards):
+        # In a partitioned table, a shard's date is only in the name of its folder.
+        folder_date = F.regexp_extract("_metadata.file_path", rf"/{DATE_FOLDER}(\d{{8}})/", 1)
+        export = export.withColumn("event_date", F.coalesce("event_date", folder_date))
+    return export

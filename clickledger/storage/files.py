@@ -1,8 +1,10 @@
 """Folders on any file system that Spark can write to."""
 
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +40,37 @@ class Folder:
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        """Make a small new JSON file at this path."""
+        self.write_bytes(json.dumps(value).encode())
+
+    def read_json(self) -> Any:
+        """The value that ``write_json`` stored at this path."""
+        stream = self._system().open(self._hadoop_path())
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system().getContentSummary(self._hadoop_path()).getLength()
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this file or folder in one step; ``target`` must not exist."""
+        system, destination = self._system(), target._hadoop_path()
+        system.mkdirs(destination.getParent())
+        if target.exists() or not system.rename(self._hadoop_path(), destination):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def matches(self) -> list["Folder"]:
+        """What exists at this path, which may be a glob pattern."""
+        entries = self._system().globStatus(self._hadoop_path()) or []
+        return [Folder(self.spark, entry.getPath().toString()) for entry in entries]
+
     def children(self, pattern: str = "*") -> list[str]:
         """The sorted names that match a glob pattern, without those Spark treats as hidden."""
-        entries = self._system().globStatus((self / pattern)._hadoop_path()) or []
-        names = (entry.getPath().getName() for entry in entries)
+        names = (entry.name for entry in (self / pattern).matches())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def unique_child(self, prefix: str) -> "Folder":
