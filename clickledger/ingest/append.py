@@ -7,60 +7,35 @@ Checking and writing are separate steps, so a log can have only one loader at a
 """
 
 import logging
+import uuid
+from collections.abc import Iterator
 from datetime import UTC, datetime
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.ingest.batches import write_groups
+from clickledger.ingest.batches import each_batch
+from clickledger.ingest.id_index import IdIndex
 from clickledger.operators.lookup import Lookup
-from clickledger.sources.event_log import EventLog
-from clickledger.sources.literal import literal_frame
-from clickledger.storage.scratch import materialize, scratch_scope
+from clickledger.sources.event_log import EventLog, Load
+from clickledger.storage.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
-_LOAD_SCHEMA = "batch_at LONG, inserted LONG, skipped LONG, write_ms DOUBLE"
 
-# The underscore hides the history from readers of the log.
-_HISTORY = "_history"
-
-
-class Load(NamedTuple):
-    """What loading one batch did. ``write_ms`` is 0 if nothing had to be written."""
-
-    batch_micros: int
-    inserted: int
-    skipped: int
-    write_ms: float
-
-
-def load_batches(batches: DataFrame, log: EventLog) -> list[Load]:
+def load_batches(batches: DataFrame, log: EventLog) -> str:
     """Load events in ascending ``batch_at``, which becomes the ``ingested_at`` of those stored.
 
-    The log's ids are scanned once however many batches there are: an id that the log lacks belongs
-    to the first batch that brings it. The batches are then appended in order and atomically, so
-    a load that stops at any point can be run again. What was done is added to ``load_history``.
+    The log's ids are checked once however many batches there are: an id that the log lacks belongs
+    to the first batch that brings it. Every batch is then appended on its own and atomically,
+    together with its record, so a load that stops at any point can be run again. Returns the name
+    under which ``log.history`` has this run's records.
     """
-    log.folder.create()
-    loads = []
+    run = uuid.uuid4().hex
     with scratch_scope(log.spark):
-        judged = materialize(_mark_new(batches, log.read()))
-        sizes = judged.groupBy(F.unix_micros("batch_at")).agg(
-            F.count_if("is_new"), F.count_if(~F.col("is_new"))
-        )
-        new_rows = judged.where("is_new").withColumnRenamed("batch_at", "ingested_at")
-        try:
-            for group, is_in_group in write_groups(sizes.collect()):
-                has_rows = any(inserted for _, inserted, _ in group)
-                write_ms = log.append(new_rows.where(is_in_group)) if has_rows else 0.0
-                for micros, inserted, skipped in group:
-                    loads.append(Load(micros, inserted, skipped, write_ms if inserted else 0.0))
-                    logger.info("inserted %d and skipped %d rows in %.0f ms", *loads[-1][1:])
-        finally:
-            _record(loads, log)
-    return loads
+        for load in _load_each(batches, log, run):
+            logger.info("inserted %d and skipped %d rows in %.0f ms", *load[1:])
+    return run
 
 
 def append_new_events(
@@ -71,13 +46,9 @@ def append_new_events(
     Without any events there is no load to report.
     """
     batch = events.withColumn("batch_at", F.lit(datetime.now(UTC) if at is None else at))
-    return next(iter(load_batches(batch, log)), None)
-
-
-def load_history(log: EventLog) -> DataFrame:
-    """``batch_at``, ``inserted``, ``skipped`` and ``write_ms`` for each time a batch was loaded."""
-    records = log.spark.read.schema(_LOAD_SCHEMA).parquet((log.folder / _HISTORY / "run-*").path)
-    return _with_batch_time(records)
+    with scratch_scope(log.spark):
+        loads = list(_load_each(batch, log, uuid.uuid4().hex))
+    return loads[0] if loads else None
 
 
 def load_and_replay(batches: DataFrame, log: EventLog) -> DataFrame:
@@ -86,31 +57,34 @@ def load_and_replay(batches: DataFrame, log: EventLog) -> DataFrame:
     The second run inserting nothing shows that producers can safely resend.
     """
     log.folder.create()
-    report = []
+    runs = []
     for run_number in (1, 2):
-        rows_before, total = log.read().count(), 0
-        for batch_number, load in enumerate(load_batches(batches, log), start=1):
-            total += load.inserted
-            report.append((run_number, batch_number, *load, total, rows_before + total))
-    schema = f"run_number INT, batch_number INT, {_LOAD_SCHEMA}, total_inserted LONG, log_rows LONG"
-    return _with_batch_time(literal_frame(log.spark, report, schema))
-
-
-def _record(loads: list[Load], log: EventLog) -> None:
-    records = literal_frame(log.spark, loads, _LOAD_SCHEMA).coalesce(1)
-    (log.folder / _HISTORY).unique_child("run").publish(records.write.parquet)
+        start = {"run_number": F.lit(run_number), "rows_before": F.lit(log.read().count())}
+        runs.append(log.history(load_batches(batches, log)).withColumns(start))
+    so_far = Window.partitionBy("run_number").orderBy("batch_at")
+    total = F.sum("inserted").over(so_far)
+    return DataFrame.union(*runs).select(
+        "run_number",
+        F.row_number().over(so_far).alias("batch_number"),
+        *("batch_at", "inserted", "skipped", "write_ms"),
+        total.alias("total_inserted"),
+        (F.col("rows_before") + total).alias("log_rows"),
+    )
 
 
-def _with_batch_time(loads: DataFrame) -> DataFrame:
-    return loads.withColumn("batch_at", F.timestamp_micros("batch_at"))
+def _load_each(batches: DataFrame, log: EventLog, run: str) -> Iterator[Load]:
+    log.folder.create()
+    for batch, rows in each_batch(_mark_new(batches, log), F.count_if("is_new").alias("new")):
+        load = Load(batch.micros, batch.new, batch.size - batch.new)
+        yield log.append_batch(rows.where("is_new"), load, run)
 
 
-def _mark_new(batches: DataFrame, stored: DataFrame) -> DataFrame:
+def _mark_new(batches: DataFrame, log: EventLog) -> DataFrame:
     """Add ``is_new``: the id isn't stored, and no earlier batch has it."""
     arrivals = Lookup(
         batches.groupBy("event_id").agg(F.min("batch_at").alias("first_batch_at")), ["event_id"]
     )
-    known = arrivals.matching(stored.select("event_id")).distinct()
+    known = IdIndex(log).stored_among(arrivals)
     unseen = Lookup(arrivals.table.join(known, "event_id", "left_anti"), ["event_id"])
     return (
         unseen.join(batches, "left")

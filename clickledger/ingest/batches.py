@@ -1,23 +1,23 @@
-"""Turning waiting batches into a bounded number of writes."""
+"""Going through waiting batches one at a time, however many there are."""
 
-from collections.abc import Iterator, Sequence
-from math import ceil
+from collections.abc import Iterator
 
-from pyspark.sql import Column, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_WRITES = 32
+from clickledger.storage.scratch import materialize
 
 
-def write_groups(batches: Sequence[Row]) -> Iterator[tuple[list[Row], Column]]:
-    """Yield the batches of each write, oldest first, with a filter on their ``ingested_at``.
+def each_batch(batches: DataFrame, *totals: Column) -> Iterator[tuple[Row, DataFrame]]:
+    """Every batch, oldest first: its ``micros``, ``size`` and ``totals``, and its stamped rows.
 
-    A batch is a row that starts with its time in epoch microseconds. Each gets a write of its own,
-    except in a long backlog, where neighbours share one so that catching up takes bounded time.
+    The rows are stored in the order of ``batch_at``, which becomes their ``ingested_at``, so that
+    reading one batch skips the others' pages. The list of batches is fetched in parts.
     """
-    ordered = sorted(batches)
-    size = max(1, ceil(len(ordered) / MAX_WRITES))
-    for start in range(0, len(ordered), size):
-        group = ordered[start : start + size]
-        first, last = (F.timestamp_micros(F.lit(batch[0])) for batch in (group[0], group[-1]))
-        yield group, F.col("ingested_at").between(first, last)
+    stamped = batches.withColumnRenamed("batch_at", "ingested_at")
+    stored = materialize(
+        stamped.withColumn("micros", F.unix_micros("ingested_at")).sortWithinPartitions("micros")
+    )
+    listed = stored.groupBy("micros").agg(F.count("*").alias("size"), *totals).orderBy("micros")
+    for batch in listed.toLocalIterator():
+        yield batch, stored.where(F.col("micros") == batch.micros).drop("micros")

@@ -1,13 +1,13 @@
 """Merging log rows into a table that holds each event once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickledger.ingest.batches import write_groups
+from clickledger.ingest.batches import each_batch
 from clickledger.models.feed import latest_copies
 from clickledger.operators.lookup import Lookup
 from clickledger.sources import schemas
+from clickledger.storage.buckets import Keys
 from clickledger.storage.files import Folder
 from clickledger.storage.keyed_table import KeyedTable
 from clickledger.storage.scratch import scratch_scope
@@ -35,10 +35,9 @@ class EventTable(KeyedTable):
 
     def merge_batches(self, batches: DataFrame) -> None:
         """Merge waiting batches in turn; each row's ``batch_at`` becomes its ``ingested_at``."""
-        stamped = batches.withColumnRenamed("batch_at", "ingested_at")
-        times = batches.select(F.unix_micros("batch_at")).distinct()
-        for _, is_in_group in write_groups(times.collect()):
-            self.merge(stamped.where(is_in_group))
+        with scratch_scope(self.spark):
+            for _, copies in each_batch(batches):
+                self.merge(copies)
 
     def merge_as(self, version: int, copies: DataFrame) -> bool:
         """Merge into the version before ``version``; false if ``version`` already exists."""
@@ -47,5 +46,6 @@ class EventTable(KeyedTable):
             return self.upsert(version, arrived)
         with scratch_scope(self.spark):
             arrivals = Lookup(arrived, ["event_id"])
-            stored = self.read(version - 1, keep=arrivals.matching)
+            ids = Keys(arrivals.table.select("event_id"))
+            stored = self.read(version - 1, arrivals.matching, ids)
             return self.revise(version, stored, latest_copies(stored.union(arrivals.table)))

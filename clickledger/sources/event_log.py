@@ -2,12 +2,26 @@
 
 import time
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.sources import schemas
 from clickledger.storage.files import Folder
 
+# The underscores hide these from readers of the log's rows.
+_RECORD = "_record/load.json"
+_UNWRITTEN = "_unwritten"
+
+
+class Load(NamedTuple):
+    """What loading one batch did. ``write_ms`` is 0 if nothing had to be written."""
+
+    batch_micros: int
+    inserted: int
+    skipped: int
+    write_ms: float = 0.0
+
 
 class EventLog:
     """A Parquet table with one row per delivered copy of an event.
@@ -30,9 +44,32 @@ class EventLog:
         reader = self.spark.read.schema(schemas.LOG).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.path for folder in folders))
 
-    def append(self, rows: DataFrame) -> float:
-        """Add ``rows`` and return the milliseconds that the write took."""
-        writer = rows.selectExpr(*schemas.LOG_FIELDS).write
-        started = time.perf_counter()
-        self.folder.unique_child("load").publish(writer.parquet)
-        return (time.perf_counter() - started) * 1000
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as they are."""
+        self.folder.unique_child("load").publish(rows.selectExpr(*schemas.LOG_FIELDS).write.parquet)
+
+    def append_batch(self, rows: DataFrame, load: Load, run: str) -> Load:
+        """Add a batch's new ``rows`` and its record in one step; returns that with the write time.
+
+        A batch without new rows leaves only its record, outside the log's loads.
+        """
+
+        def write(path: str) -> None:
+            nonlocal load
+            if load.inserted:
+                started = time.perf_counter()
+                rows.selectExpr(*schemas.LOG_FIELDS).write.parquet(path)
+                load = load._replace(write_ms=(time.perf_counter() - started) * 1000)
+            (Folder(self.spark, path) / _RECORD).write_json(load._asdict())
+
+        parent = self.folder if load.inserted else self.folder / _UNWRITTEN
+        parent.unique_child(f"load-{run}").publish(write)
+        return load
+
+    def history(self, run: str = "*") -> DataFrame:
+        """``batch_at``, ``inserted``, ``skipped`` and ``write_ms`` of all batches, or one run's."""
+        parents = self.folder, self.folder / _UNWRITTEN
+        records = (parent / f"load-{run}-*" / _RECORD for parent in parents)
+        schema = "batch_micros LONG, inserted LONG, skipped LONG, write_ms DOUBLE"
+        loads = self.spark.read.json([found.path for found in records if found.matches()], schema)
+        return loads.selectExpr("timestamp_micros(batch_micros) AS batch_at", *Load._fields[1:])

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickledger.storage.buckets import Keys, bucket_paths, write_bucketed
 from clickledger.storage.files import Folder
 
 FAN_IN = 16
@@ -20,16 +21,23 @@ class KeyedTable:
 
     To keep reads short, every ``fan_in`` versions are condensed into one folder, every ``fan_in``
     of those again, and so on. A row is thus rewritten only a few times in its life, and those of
-    version 0, the initial load, never.
+    version 0, the initial load, never. Each folder is partitioned by a hash of ``bucket_by``, which
+    is the key unless given.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, key: Sequence[str], fan_in: int = FAN_IN
+        self,
+        folder: Folder,
+        schema: StructType,
+        key: Sequence[str],
+        bucket_by: Sequence[str | Column] = (),
+        fan_in: int = FAN_IN,
     ):
         self.spark = folder.spark
         self._folder = folder
         self._columns = schema.names
         self._key = key
+        self._bucket_by = bucket_by or key
         self._fan_in = fan_in
         self._file_schema = StructType([*schema]).add("withdrawn", "boolean").add("version", "long")
 
@@ -38,17 +46,27 @@ class KeyedTable:
         return max(map(int, (self._folder / "changes").children()), default=-1)
 
     def read(
-        self, version: int | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        version: int | None = None,
+        keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        near: Keys | None = None,
     ) -> DataFrame:
         """The table as of ``version``, by default the newest.
 
         ``keep`` filters the stored rows before versions are combined, so only what it keeps is
-        shuffled. On a table written with ``upsert`` it may only test the key.
+        shuffled. On a table written with ``upsert`` it may only test the key. ``near`` lists the
+        values of ``bucket_by`` that it can keep, and leaves all other buckets closed.
         """
         folders = self._covering(0, self.latest_version() if version is None else version)
-        rows = keep(self._scan(folders))
-        if len(folders) > 1:
-            rows = self._with_age(rows).where("age = 1 AND NOT withdrawn")
+        if len(folders) <= 1:
+            rows = keep(self._scan(folders, near))
+        elif near is not None:
+            rows = self._current(keep(self._scan(folders, near)))
+        else:
+            # The initial load is usually most of the table, and needn't pass through the window.
+            later, initial = keep(self._scan(folders[:-1])), keep(self._scan(folders[-1:]))
+            same_key = [initial[name].eqNullSafe(later[name]) for name in self._key]
+            rows = initial.join(later, same_key, "left_anti").unionByName(self._current(later))
         return rows.selectExpr(*self._columns)
 
     def changes(self, version: int) -> DataFrame:
@@ -57,7 +75,7 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> bool:
         """Publish ``rows`` over any with the same key; false if the version already exists."""
-        return self._commit(version, rows.withColumn("withdrawn", F.lit(False)))
+        return self.commit(version, rows.withColumn("withdrawn", F.lit(False)))
 
     def revise(self, version: int, old: DataFrame, new: DataFrame) -> bool:
         """Publish ``new`` in place of the stored rows ``old``, writing only their difference.
@@ -71,11 +89,12 @@ class KeyedTable:
             .agg(F.expr("count(*) AS sides"), F.expr("any(withdrawn) AS withdrawn"))
             .where("sides = 1")
         )
-        return self._commit(version, difference)
+        return self.commit(version, difference)
 
-    def _commit(self, version: int, changes: DataFrame) -> bool:
+    def commit(self, version: int, changes: DataFrame) -> bool:
+        """Publish rows in the form of ``changes``; false if the version already exists."""
         stored = changes.selectExpr(*self._columns, "withdrawn", f"bigint({version}) AS version")
-        committed = self._holding(version, version).publish(stored.write.parquet)
+        committed = self._publish(version, version, stored)
         for first in self._condensed_from(version):
             if not self._holding(first, version).exists():
                 self._condense(first, version)
@@ -86,7 +105,12 @@ class KeyedTable:
         changes = self._with_age(self._scan(self._covering(first, last)))
         is_oldest = F.col("age") == F.count("*").over(Window.partitionBy(*self._key))
         net = changes.withColumn("is_oldest", is_oldest).where("if(withdrawn, is_oldest, age = 1)")
-        self._holding(first, last).publish(net.drop("age", "is_oldest").write.parquet)
+        self._publish(first, last, net.drop("age", "is_oldest"))
+
+    def _publish(self, first: int, last: int, rows: DataFrame) -> bool:
+        return self._holding(first, last).publish(
+            lambda path: write_bucketed(rows, Folder(self.spark, path), self._bucket_by)
+        )
 
     def _condensed_from(self, last: int) -> list[int]:
         """The first versions of the condensed ranges that end with ``last``, shortest first."""
@@ -115,5 +139,9 @@ class KeyedTable:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("version"), "withdrawn")
         return rows.withColumn("age", F.row_number().over(newest_first))
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        return self.spark.read.schema(self._file_schema).parquet(*(f.path for f in folders))
+    def _current(self, changes: DataFrame) -> DataFrame:
+        return self._with_age(changes).where("age = 1 AND NOT withdrawn").drop("age")
+
+    def _scan(self, folders: Sequence[Folder], near: Keys | None = None) -> DataFrame:
+        paths = (path for folder in folders for path in bucket_paths(folder, near))
+        return self.spark.read.schema(self._file_schema).parquet(*paths, recursiveFileLookup=True)

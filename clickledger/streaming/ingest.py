@@ -14,7 +14,7 @@ def follow_batches(
     """Start or resume loading the batch files at ``source`` into ``log``.
 
     The log itself says which ids are stored, so a restart or a resent batch adds nothing, and
-    ``load_history`` shows every batch's counts and write time. A micro-batch takes all waiting
+    ``log.history`` shows every batch's counts and write time. A micro-batch takes all waiting
     files, since a size limit could cut a batch in two. For the same reason a producer must move
     the files of a batch into place together.
     """

@@ -24,12 +24,14 @@ class LiveTable(ABC):
 
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]]
+    bucket_by: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.table = KeyedTable(self.folder / "result", StructType.fromDDL(self.schema), self.key)
+        schema = StructType.fromDDL(self.schema)
+        self.table = KeyedTable(self.folder / "result", schema, self.key, self.bucket_by)
 
     def follow(
         self, log: str, interval: str | None = None, batch_bytes: int = BATCH_BYTES

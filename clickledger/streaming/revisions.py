@@ -3,14 +3,16 @@
 A redelivered event may change its time, session or channel, and a late page view may end a run
 that used to start later. Streaming aggregations can't withdraw a contribution, so these jobs keep
 the deduplicated events in a table. Its changes, old rows as well as new, say which part of the
-result to compute again, and only the difference is written. The stored rows are scanned to find
-that part, but only those of the changed events, sessions or users are shuffled.
+result to compute again, and only the difference is written. Each table is bucketed by what it
+is searched for: events by id, views and purchases by user or hour. A micro-batch opens only the
+buckets of its own values.
 """
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickledger.functions.channels import channel_of, is_tagged
 from clickledger.functions.identifiers import SESSION, USER
@@ -23,6 +25,9 @@ from clickledger.models.purchases import IS_PURCHASE
 from clickledger.models.touchpoints import is_tagged_view, last_views
 from clickledger.operators.change_front import ChangeFront
 from clickledger.operators.lookup import Lookup
+from clickledger.sources import schemas
+from clickledger.storage.buckets import Keys
+from clickledger.storage.keyed_table import KeyedTable
 from clickledger.storage.scratch import materialize
 from clickledger.streaming.live_table import LiveTable
 
@@ -44,6 +49,14 @@ class LiveRevision(LiveTable):
         else:
             self.table.revise(version, *self.recompute(events, version))
 
+    def extract(self, events: EventTable, version: int, wanted: Column, by: Column) -> KeyedTable:
+        """Just the ``wanted`` events, bucketed ``by`` another value and brought to ``version``."""
+        schema = StructType.fromDDL(schemas.LOG)
+        table = KeyedTable(self.folder / "extract", schema, ["event_id"], [by])
+        for missing in range(table.latest_version() + 1, version + 1):
+            table.commit(missing, events.changes(missing).where(wanted))
+        return table
+
     @abstractmethod
     def compute(self, events: EventTable) -> DataFrame:
         """The whole result for the first version of ``events``."""
@@ -61,16 +74,19 @@ class LiveTouchpoints(LiveRevision):
         source STRING, medium STRING, campaign STRING, channel STRING
     """
     key = ("event_id",)
+    bucket_by = (USER,)
 
     def compute(self, events: EventTable) -> DataFrame:
         return feed_touchpoints(events.read(0))
 
     def recompute(self, events: EventTable, version: int) -> tuple[DataFrame, DataFrame]:
         sessions = ChangeFront(events.changes(version).where(is_tagged_view()), SESSION)
-        open_runs = last_views(self.table.read(version - 1, sessions.behind), FEED_ORDER)
-        views = events.read(version, lambda rows: sessions.ahead(rows.where(is_tagged_view())))
+        users = sessions.owners
+        open_runs = last_views(self.table.read(version - 1, sessions.behind, users), FEED_ORDER)
+        all_views = self.extract(events, version, is_tagged_view(), F.col(USER))
+        views = all_views.read(version, sessions.ahead, users)
         touchpoints = feed_touchpoints(views.unionByName(open_runs, allowMissingColumns=True))
-        stored = self.table.read(version - 1, sessions.ahead)
+        stored = self.table.read(version - 1, sessions.ahead, users)
         return stored, sessions.ahead(materialize(touchpoints))
 
 
@@ -89,6 +105,7 @@ class LiveAttribution(LiveRevision):
         last_click_channel STRING, last_click_timestamp TIMESTAMP
     """
     key = ("event_id",)
+    bucket_by = (USER,)
 
     def __init__(self, spark: SparkSession, path: str, lookback_days: int = LOOKBACK_DAYS):
         super().__init__(spark, path)
@@ -108,9 +125,12 @@ class LiveAttribution(LiveRevision):
             events.changes(version).where(IS_PURCHASE), allowMissingColumns=True
         )
         users = ChangeFront(changed, [USER])
-        stored = self.table.read(version - 1, lambda rows: users.ahead(rows, "purchase_timestamp"))
-        purchases = events.read(version, lambda rows: users.ahead(rows.where(IS_PURCHASE)))
-        touches = touchpoints.read(version, lambda rows: users.ahead(rows, lead=span))
+        stored = self.table.read(
+            version - 1, lambda rows: users.ahead(rows, "purchase_timestamp"), users.owners
+        )
+        all_purchases = self.extract(events, version, F.expr(IS_PURCHASE), F.col(USER))
+        purchases = all_purchases.read(version, users.ahead, users.owners)
+        touches = touchpoints.read(version, lambda rows: users.ahead(rows, lead=span), users.owners)
         return stored, self._attribute(purchases, touches)
 
     def _attribute(self, events: DataFrame, touchpoints: DataFrame) -> DataFrame:
@@ -122,6 +142,7 @@ class LiveChannelHours(LiveRevision):
 
     schema = "hour_start TIMESTAMP, channel STRING, events BIGINT, purchases BIGINT, revenue DOUBLE"
     key = ("hour_start", "channel")
+    bucket_by = ("hour_start",)
 
     def compute(self, events: EventTable) -> DataFrame:
         return self._totals(self._placed(events.read(0)).withColumn("events", F.lit(1)))
@@ -132,10 +153,10 @@ class LiveChannelHours(LiveRevision):
         changed = self._placed(events.changes(version))
         net = changed.groupBy(*self.key).agg(F.expr("sum(if(withdrawn, -1, 1)) AS events"))
         cells = Lookup(net, self.key)
-        stored = self.table.read(version - 1, cells.matching)
-        purchases = events.read(
-            version, lambda rows: cells.matching(self._placed(rows.where(IS_PURCHASE)))
-        )
+        hours = Keys(cells.table.select("hour_start"))
+        stored = self.table.read(version - 1, cells.matching, hours)
+        by_hour = self.extract(events, version, F.expr(IS_PURCHASE), utc_hour("event_timestamp"))
+        purchases = by_hour.read(version, lambda rows: cells.matching(self._placed(rows)), hours)
         counts = stored.select(*self.key, "events").union(cells.table)
         parts = counts.unionByName(self._placed(purchases), allowMissingColumns=True)
         return stored, self._totals(parts)

@@ -3,9 +3,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from clickledger.catalog import all_queries
 from clickledger.operators.lookup import BROADCAST_SETTING
+from clickledger.operators.ordered import RANGES_SETTING
 from clickledger.session import create_session
 from tests import builders
 
@@ -25,6 +27,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "4",
+            RANGES_SETTING: "6",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
             # On a few hundred rows, compiling code takes longer than running it.
             "spark.sql.codegen.wholeStage": "false",
             "spark.driver.extraJavaOptions": (
@@ -68,6 +72,20 @@ def any_data(request) -> Path:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def files_offered(monkeypatch, tmp_path) -> set[Path]:
+    """Gathers the Parquet files in the test's folder that are handed to any batch reader."""
+    files, read = set(), DataFrameReader.parquet
+
+    def note_and_read(reader, *paths, **options):
+        folders = (Path(path.removeprefix("file:")) for path in paths if str(tmp_path) in path)
+        files.update(file for folder in folders for file in folder.rglob("*.parquet"))
+        return read(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", note_and_read)
+    return files
+
+
 @pytest.fixture(scope="session", autouse=True)
 def query_results(request, spark):
     """A future result for each query and dataset that a selected test asks for.

@@ -7,12 +7,13 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.ingest.append import append_new_events, load_batches, load_history
+from clickledger.ingest.append import append_new_events, load_batches
 from clickledger.ingest.json_load import load_json_files
 from clickledger.ingest.upsert import EventTable
 from clickledger.sources.event_log import EventLog
 from clickledger.sources.json_lines import parse_lines
 from clickledger.sources.literal import literal_frame
+from clickledger.storage.buckets import BUCKET_SETTING
 from clickledger.storage.files import Folder
 from tests.builders import INCOMING, LOG, NOON, frame, live
 
@@ -29,44 +30,71 @@ BATCHES = batch(1, "a", "b", "b", "c") + batch(2, "c", "d", "A") + batch(3, "a",
 LOADED = [("A", 2), ("a", 1), ("b", 1), ("b", 1), ("c", 1), ("d", 2)]
 
 
+def records(log, run: str = "*") -> list[tuple]:
+    return [row[1:] for row in sorted(log.history(run).collect())]
+
+
 def test_an_id_belongs_to_its_first_batch_and_a_replay_writes_nothing(spark, tmp_path):
     log = EventLog(spark, tmp_path / "log")
-    loads = load_batches(frame(spark, BATCHES, INCOMING), log)
-    assert [(load.inserted, load.skipped, load.write_ms > 0) for load in loads] == [
+    loads = records(log, load_batches(frame(spark, BATCHES, INCOMING), log))
+    assert [(inserted, skipped, write_ms > 0) for inserted, skipped, write_ms in loads] == [
         (4, 0, True),
         (2, 1, True),
         (0, 2, False),
     ]
     folders = log.loads()
-    replay = load_batches(frame(spark, BATCHES, INCOMING), log)
-    assert [load[1:] for load in replay] == [(0, 4, 0), (0, 3, 0), (0, 2, 0)]
+    replay = records(log, load_batches(frame(spark, BATCHES, INCOMING), log))
+    assert replay == [(0, 4, 0), (0, 3, 0), (0, 2, 0)]
     assert len(folders) == 2 and log.loads() == folders
-    assert sorted(row[1:] for row in load_history(log).collect()) == sorted(
-        load[1:] for load in loads + replay
-    )
+    assert sorted(records(log)) == sorted(loads + replay)
     assert stored(log) == LOADED
 
 
-def test_a_load_that_stops_between_batches_can_be_run_again(spark, tmp_path):
-    log = EventLog(spark, tmp_path / "log")
-    append = log.append
+@pytest.mark.parametrize("step", ["write_json", "publish"])
+def test_rows_and_records_agree_wherever_a_load_stops(spark, tmp_path, step):
+    log, call = EventLog(spark, tmp_path / "log"), getattr(Folder, step)
 
-    def append_then_stop(rows):
-        append(rows)
-        raise OSError("lost the connection")
+    def call_then_stop(folder, argument):
+        result = call(folder, argument)
+        if str(tmp_path) in folder.path:
+            raise OSError("lost the connection")
+        return result
 
-    with patch.object(log, "append", append_then_stop), pytest.raises(OSError):
+    with patch.object(Folder, step, call_then_stop), pytest.raises(OSError):
         load_batches(frame(spark, BATCHES, INCOMING), log)
+    assert sum(inserted for inserted, _, _ in records(log)) == len(stored(log)) < len(LOADED)
     load_batches(frame(spark, BATCHES, INCOMING), log)
     assert stored(log) == LOADED
+    assert sum(inserted for inserted, _, _ in records(log)) == len(LOADED)
 
 
-def test_a_long_backlog_shares_writes_but_keeps_its_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("clickledger.ingest.batches.MAX_WRITES", 1)
+def test_every_batch_of_a_long_backlog_has_its_own_write_and_time(spark, tmp_path):
     log = EventLog(spark, tmp_path / "log")
-    loads = load_batches(frame(spark, BATCHES, INCOMING), log)
-    assert [(load.inserted, load.write_ms > 0) for load in loads] == [(4, 1), (2, 1), (0, 0)]
-    assert len(log.loads()) == 1 and stored(log) == LOADED
+    backlog = frame(spark, [row for n in range(40) for row in batch(n, str(n), "0")], INCOMING)
+    load_batches(backlog, log)
+    assert len(log.loads()) == len({write_ms for _, _, write_ms in records(log)}) == 40
+    assert records(log, load_batches(backlog, log)) == [(0, 2, 0)] * 40
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_ids(spark, tmp_path, files_offered):
+    session = spark.newSession()
+    session.conf.set(BUCKET_SETTING, "4000")
+    log = EventLog(session, tmp_path / "log")
+    table = EventTable(Folder(session, tmp_path / "table"))
+    history = frame(session, batch(0, *(f"e{n}" for n in range(20_000))), LOG)
+    log.append(history)
+    table.merge(history)
+    load_batches(frame(session, batch(1, "first"), INCOMING), log)
+
+    files_offered.clear()
+    small = frame(session, batch(2, "e7", "first", "new"), INCOMING)
+    assert [load[:2] for load in records(log, load_batches(small, log))] == [(1, 2)]
+    table.merge_batches(small)
+    for folder in (tmp_path / "log", tmp_path / "table"):
+        sizes = {file: file.stat().st_size for file in folder.rglob("*.parquet")}
+        assert 0 < sum(sizes.get(file, 0) for file in files_offered) < sum(sizes.values()) / 8
+    assert [row for row in stored(table) if row[1]] == [("e7", 2), ("first", 2), ("new", 2)]
+    assert table.read().count() == 20_002
 
 
 def test_a_backlog_is_one_batch_with_one_stamp(spark, tmp_path):

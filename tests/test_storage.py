@@ -5,13 +5,15 @@ from pathlib import Path
 from threading import Barrier
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from clickledger.functions.instants import DAY
-from clickledger.sources.export import read_export
+from clickledger.sources import schemas
+from clickledger.sources.export import list_shards, read_export
 from clickledger.sources.literal import literal_frame
+from clickledger.sources.shard_schemas import schema_findings
 from clickledger.storage.files import Folder
 from clickledger.storage.keyed_table import KeyedTable
 from clickledger.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
@@ -71,7 +73,7 @@ def test_keyed_table_keeps_every_version_while_it_condenses(spark, tmp_path):
         assert dict(ones.collect()) == {key: value for key, value in state.items() if value == 1}
     replaced = table.changes(3).where("k = 'b'").select("withdrawn", "v")
     assert sorted(replaced.collect()) == [(False, 4), (True, None)]
-    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    folders = {Path(file).parents[2].name for file in table.read().inputFiles()}
     assert folders == {"0000000000", "0000000001-0000000004", "0000000005"}
 
 
@@ -131,8 +133,47 @@ def test_shards_are_one_relation_and_unneeded_ones_stay_closed(spark, tmp_path,
     assert read_export(spark, tmp_path, ("20250101", "20250102")).collect() == []
 
 
+def test_every_file_is_read_whatever_its_name(spark, tmp_path):
+    names = [
+        *("events_20240315.parquet", "events_20240315_2.parquet", "events_intraday_20240315"),
+        *("events_20240301-20240331/a", "events_fixes.parquet", "backfill/a.parquet", "other"),
+    ]
+    for name in [*names, "_hidden"]:
+        write_rows(tmp_path / name, [purchase(NOON, user=name)], EXPORT)
+    write_rows(tmp_path / "event_date=20240315" / "a", [purchase(NOON)], EXPORT.remove(0))
+    for dates in (None, ("20240315", "20240315")):
+        users = [row.user_pseudo_id for row in read_export(spark, tmp_path, dates).collect()]
+        assert sorted(users) == sorted([*names, "ann"])
+
+
+def test_a_nested_change_in_any_shard_is_named(spark, tmp_path):
+    order = pa.struct(
+        {"total_item_quantity": pa.string(), "revenue": pa.float64(), "transaction_id": pa.string()}
+    )
+    altered = EXPORT.set(EXPORT.get_field_index("ecommerce"), pa.field("ecommerce", order))
+    extended = EXPORT.append(pa.field("platform", pa.string()))
+    write_rows(tmp_path / "events_20240313", [{"event_date": "20240313"}] * 2, altered)
+    write_rows(tmp_path / "events_20240314", [purchase(NOON - DAY)], extended)
+    write_rows(tmp_path / "events_20240315", [purchase(NOON)], pa.schema(list(EXPORT)[::-1]))
+    # Deliberately corrupted for the test.
+    (tmp_path / "events_20240316").write_text("not parquet")
+
+    findings = schema_findings(spark, list_shards(spark, tmp_path), schemas.EXPORT)
+    assert findings.collect() == [
+        ("20240313", "ecommerce.purchase_revenue", "missing", 2, False),
+        ("20240313", "ecommerce.revenue", "added", 2, False),
+        ("20240313", "ecommerce.total_item_quantity", "type_changed", 2, False),
+        ("20240314", "platform", "added", 1, True),
+        ("20240315", "", "ok", 1, True),
+        ("20240316", "", "unreadable", None, False),
+    ]
+    with pytest.raises(ValueError, match="events_20240313: ecommerce.purchase_revenue"):
+        read_export(spark, tmp_path)
+    assert read_export(spark, tmp_path, ("20240314", "20240315")).count() == 2
+
+
 def test_an_empty_folder_or_a_missing_column_is_no_export(spark, tmp_path):
-    with pytest.raises(AnalysisException):
+    with pytest.raises(ValueError, match="unreadable"):
         read_export(spark, tmp_path)
     without_user = EXPORT.remove(EXPORT.get_field_index("user_pseudo_id"))
     write_rows(tmp_path / "events_20240315.parquet", [purchase(NOON)], without_user)
