@@ -12,17 +12,19 @@ from clickledger.ingest.append import append_new_events
 from clickledger.ingest.json_load import load_json_files
 from clickledger.ingest.upsert import EventTable
 from clickledger.models.attribution import LOOKBACK_DAYS
-from clickledger.plans.build import Project, refresh_reports, standard_models
+from clickledger.plans.build import MODELS, Project
 from clickledger.plans.dashboard import Dashboard
 from clickledger.plans.date_range import rebuild_dates
 from clickledger.plans.gate import publish_if_valid
 from clickledger.plans.incremental import IncrementalMarts
+from clickledger.plans.release import offer_release
 from clickledger.plans.sampling import SAMPLE_FRACTION, write_user_sample
 from clickledger.quality import checks, monitors
 from clickledger.session import create_session
 from clickledger.sources import schemas
 from clickledger.sources.event_log import EventLog
-from clickledger.sources.export import read_export
+from clickledger.sources.export import list_shards, read_export
+from clickledger.sources.shard_schemas import schema_findings
 from clickledger.storage.files import Folder
 from clickledger.storage.scratch import materialize, scratch_scope
 from clickledger.storage.warehouse import ATTRIBUTION, DAILY, SUMMARY, Warehouse
@@ -47,6 +49,28 @@ def build(spark: SparkSession, args: argparse.Namespace) -> bool:
     return not Project(args.export, args.log, warehouse, args.lookback_days).build(args.only).failed
 
 
+def release(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Build the marts out of sight, and serve them only if all declared tests pass."""
+    warehouse = Warehouse(spark, args.warehouse)
+    offered = offer_release(Project(args.export, args.log, warehouse, args.lookback_days))
+    for test in offered.failed_tests:
+        print(f"{test.model}.{test.column_name}: {test.failures} failures of {test.test_name}")
+    return offered.promoted
+
+
+def check_schema(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Compare the nested schema of every export shard with the declared one."""
+    findings = schema_findings(spark, list_shards(spark, args.export), schemas.EXPORT)
+    return _shown(findings.where("finding != 'ok'")).where("NOT accepted").isEmpty()
+
+
+def run_sql(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run a SQL statement over the views and marts of a warehouse that was built earlier."""
+    Project.open(Warehouse(spark, args.warehouse)).register()
+    _deliver(spark.sql(args.statement), args.save)
+    return True
+
+
 def run_tests(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the declared data tests on the views and the stored attribution mart."""
     project = Project(args.export, args.log, Warehouse(spark, args.warehouse))
@@ -70,9 +94,12 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Merge one delivery of export rows into the marts; the first delivery starts them."""
+    """Merge the export's new files into the marts, or else all rows of a named delivery."""
     marts = IncrementalMarts(Warehouse(spark, args.warehouse), args.lookback_days)
-    marts.merge(read_export(spark, args.export), args.delivery)
+    if args.delivery:
+        marts.merge(read_export(spark, args.export), args.delivery)
+    else:
+        marts.merge_landed(args.export)
     return True
 
 
@@ -80,16 +107,13 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Rebuild a range of dates of the attribution mart, and the two reports on it."""
     warehouse = Warehouse(spark, args.warehouse)
     rebuild_dates(args.export, warehouse, args.first_date, args.last_date, args.lookback_days)
-    refresh_reports(warehouse)
     return True
 
 
 def promote(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Copy the attribution rows that pass their tests to another warehouse; quarantine the rest."""
     target = Warehouse(spark, args.target)
-    promotion = publish_if_valid(Warehouse(spark, args.warehouse).read(ATTRIBUTION), target)
-    refresh_reports(target)
-    return promotion.passed
+    return publish_if_valid(Warehouse(spark, args.warehouse).read(ATTRIBUTION), target).passed
 
 
 def refresh_dashboard(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -168,13 +192,13 @@ _ARGUMENTS = {
     "--target": {"required": True, "help": "folder to keep the result in"},
     "--progress": {"required": True, "help": "folder in which the stream saves its progress"},
     "--quarantine": {"required": True, "help": "folder for refused lines"},
-    "--delivery": {"required": True, "help": "a name under which these rows count only once"},
+    "--delivery": {"help": "a name under which these rows count only once"},
     "--first-date": {"required": True, "metavar": "YYYYMMDD"},
     "--last-date": {"required": True, "metavar": "YYYYMMDD"},
     "--data-dir": {"required": True, "help": "folder of input tables"},
     "--only": {
         "nargs": "+",
-        "choices": [model.name for model in standard_models()],
+        "choices": list(MODELS),
         "metavar": "MODEL",
         "help": "build just some of: %(choices)s",
     },
@@ -183,6 +207,7 @@ _ARGUMENTS = {
     "--today": {"type": date.fromisoformat, "help": "default: the current UTC date"},
     "--interval": {"help": "poll this often, as in '1 minute'; default: catch up and stop"},
     "--save": {"metavar": "FOLDER", "help": "write the whole result to this new folder"},
+    "statement": {"help": "may name any of the seven models"},
     "table": {"choices": LIVE_TABLES},
     "report": {"choices": MART_REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -190,6 +215,8 @@ _ARGUMENTS = {
 
 _COMMANDS = {
     "build": (build, "--export --log --warehouse --only --lookback-days"),
+    "release": (release, "--export --log --warehouse --lookback-days"),
+    "check-schema": (check_schema, "--export"),
     "test": (run_tests, "--export --log --warehouse"),
     "monitor": (monitor, "--export --log --warehouse --today"),
     "merge": (merge, "--export --delivery --warehouse --lookback-days"),
@@ -204,6 +231,7 @@ _COMMANDS = {
     "follow-log": (stream_log, "table --log --target --interval"),
     "follow-export": (stream_export, "--export --warehouse --interval --lookback-days"),
     "report": (report_on_mart, "report --warehouse --save"),
+    "sql": (run_sql, "statement --warehouse --save"),
     "query": (query, "name --data-dir --save"),
 }
 

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.models.attribution import attribute_purchases
+from clickledger.models.attribution import attribute_events
 from clickledger.models.feed import latest_copies
 from clickledger.models.marts import summarize_days
 from clickledger.models.purchases import extract_purchases
@@ -22,6 +22,10 @@ LATE_EXPORT_TABLE = "export_late"
 LOG_TABLE = "streamed_events"
 INCOMING_TABLE = "incoming_events"
 LINES_TABLE = "event_lines"
+COSTS_TABLE = "campaign_costs"
+REFUNDS_TABLE = "refund_events"
+# A pattern for both deliveries of the export.
+WHOLE_EXPORT = f"{{{EXPORT_TABLE},{LATE_EXPORT_TABLE}}}"
 
 
 class Dataset:
@@ -85,6 +89,16 @@ class Dataset:
         """The numbered lines of JSON load files."""
         return self.spark.read.schema(schemas.NUMBERED_LINES).parquet(self.path(LINES_TABLE))
 
+    @cached_property
+    def costs(self) -> DataFrame:
+        """What advertising partners billed, one row per charge."""
+        return self.spark.read.schema(schemas.COSTS).parquet(self.path(COSTS_TABLE))
+
+    @cached_property
+    def refunds(self) -> DataFrame:
+        """Every delivered copy of a refund."""
+        return self.spark.read.schema(schemas.REFUNDS).parquet(self.path(REFUNDS_TABLE))
+
     @cached_property
     def staged(self) -> DataFrame:
         """The export, flattened, with its parameter lists."""
@@ -108,7 +122,7 @@ class Dataset:
     @cached_property
     def attribution(self) -> DataFrame:
         """Every purchase with its first and last click."""
-        return attribute_purchases(self.purchases, self.touchpoints)
+        return attribute_events(self.events)
 
     @cached_property
     def daily(self) -> DataFrame:

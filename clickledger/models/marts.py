@@ -27,9 +27,9 @@ def summarize_days(attribution: DataFrame) -> DataFrame:
     )
 
 
-def summarize_channels(attribution: DataFrame) -> DataFrame:
+def summarize_channels(attribution: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Both models side by side per channel, source, medium and campaign; attributed rows only."""
-    return compare_models(attribution.where(IS_ATTRIBUTED), CREDIT_KEY)
+    return compare_models(attribution.where(IS_ATTRIBUTED), CREDIT_KEY, per)
 
 
 def compare_models(

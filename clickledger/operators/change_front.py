@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickledger.operators.lookup import Lookup
+from clickledger.storage.buckets import Keys
 
 _EVENT_TIME = "event_timestamp"
 
@@ -15,6 +16,7 @@ class ChangeFront:
 
     Runs and journeys only look back, so nothing before that time can be affected. In all methods
     ``time`` names the timestamp column, and ``lead`` moves the front back by so many microseconds.
+    ``owners`` are the changed values of the first key column, for tables bucketed by it.
     """
 
     def __init__(self, changed: DataFrame, key: Sequence[str]):
@@ -22,6 +24,7 @@ class ChangeFront:
         overall = Observation()
         self._starts = Lookup(starts.observe(overall, F.min("_since").alias("earliest")), key)
         self._earliest = overall.get["earliest"] or 0
+        self.owners = Keys(self._starts.table.select(key[0]))
 
     def behind(self, rows: DataFrame, time: str = _EVENT_TIME, lead: int = 0) -> DataFrame:
         """The changed keys' rows from before the front."""
@@ -33,11 +36,6 @@ class ChangeFront:
         recent = rows.where(f"{time} >= timestamp_micros({self._earliest - lead})")
         return self._starts.join(recent).where(_reached(time, lead)).drop("_since")
 
-    def all_but_ahead(self, rows: DataFrame, time: str = _EVENT_TIME) -> DataFrame:
-        """The rows from before the front, and those of keys that didn't change."""
-        unaffected = f"{_reached(time, 0)} IS NOT TRUE"
-        return self._starts.join(rows, "left").where(unaffected).drop("_since")
-
 
 def _reached(time: str, lead: int) -> str:
     return f"(unix_micros({time}) >= _since - {lead})"

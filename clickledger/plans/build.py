@@ -9,54 +9,67 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.totals import total
-from clickledger.models.attribution import LOOKBACK_DAYS, attribute_purchases
+from clickledger.models.attribution import LOOKBACK_DAYS
 from clickledger.models.feed import latest_copies
 from clickledger.models.marts import summarize_channels, summarize_days
 from clickledger.models.purchases import extract_purchases, number_purchases
 from clickledger.models.staging import stage_events, unpack_params
 from clickledger.models.touchpoints import extract_touchpoints
+from clickledger.plans.history import History
+from clickledger.plans.incremental import draft_attribution
 from clickledger.sources.event_log import EventLog
 from clickledger.sources.export import read_export
-from clickledger.storage.warehouse import ATTRIBUTION, DAILY, SUMMARY, Warehouse
+from clickledger.storage.files import Folder
+from clickledger.storage.warehouse import ATTRIBUTION, DAILY, SUMMARY, Draft, Warehouse
 
 logger = logging.getLogger(__name__)
 
 VIEW, TABLE = "view", "table"
 
+_DEFINITION = "_project.json"
+
 
 @dataclass(frozen=True)
 class Model:
-    """A named relation, defined as a function of sources or earlier models."""
+    """A named relation, defined as a function of a source or an earlier model.
+
+    The attribution mart has no such function, since it is written along with its history.
+    """
 
     name: str
     stored_as: str
-    inputs: tuple[str, ...]
-    define: Callable[..., DataFrame]
+    input: str
+    define: Callable[[DataFrame], DataFrame] | None
     revenue_column: str | None = None
 
 
-def standard_models(lookback_days: int = LOOKBACK_DAYS) -> list[Model]:
-    """The models of a full build, each after its inputs."""
+# The two views that need no more than journey events, as functions of those.
+_JOURNEY_VIEWS = {
+    "purchase_events": lambda events: number_purchases(extract_purchases(events)),
+    "touchpoints": extract_touchpoints,
+}
+
 
-    def purchase_events(staged: DataFrame) -> DataFrame:
-        return number_purchases(extract_purchases(unpack_params(staged)))
+def _journey_view(name: str, revenue_column: str | None = None) -> Model:
+    def define(staged: DataFrame) -> DataFrame:
+        return _JOURNEY_VIEWS[name](unpack_params(staged))
 
-    def touchpoints(staged: DataFrame) -> DataFrame:
-        return extract_touchpoints(unpack_params(staged))
+    return Model(name, VIEW, "staged_events", define, revenue_column)
 
-    def attribute(staged: DataFrame, touches: DataFrame) -> DataFrame:
-        # The mart shows no purchase numbers, so it skips the shuffles that assign them.
-        return attribute_purchases(extract_purchases(unpack_params(staged)), touches, lookback_days)
 
-    return [
-        Model("staged_events", VIEW, ("export",), stage_events, "purchase_revenue"),
-        Model("purchase_events", VIEW, ("staged_events",), purchase_events, "purchase_revenue"),
-        Model("touchpoints", VIEW, ("staged_events",), touchpoints),
-        Model("latest_streamed_events", VIEW, ("event_log",), latest_copies, "event_value"),
-        Model(ATTRIBUTION, TABLE, ("staged_events", "touchpoints"), attribute, "purchase_revenue"),
-        Model(DAILY, TABLE, (ATTRIBUTION,), summarize_days, "total_revenue"),
-        Model(SUMMARY, TABLE, (ATTRIBUTION,), summarize_channels, "last_click_revenue"),
-    ]
+# Each model comes after its input.
+MODELS = {
+    model.name: model
+    for model in (
+        Model("staged_events", VIEW, "export", stage_events, "purchase_revenue"),
+        _journey_view("purchase_events", "purchase_revenue"),
+        _journey_view("touchpoints"),
+        Model("latest_streamed_events", VIEW, "event_log", latest_copies, "event_value"),
+        Model(ATTRIBUTION, TABLE, "staged_events", None, "purchase_revenue"),
+        Model(DAILY, TABLE, ATTRIBUTION, summarize_days, "total_revenue"),
+        Model(SUMMARY, TABLE, ATTRIBUTION, summarize_channels, "last_click_revenue"),
+    )
+}
 
 
 @dataclass
@@ -75,81 +88,143 @@ class BuildResult:
 
 
 class Project:
-    """The standard models over one export and one event log, with their marts in a warehouse."""
+    """The standard models over one export and one event log, with their marts in a warehouse.
+
+    A build saves the project's definition in the warehouse, so any later session or process gets
+    all models by name from ``Project.open(warehouse).register()``, with or without a metastore.
+    """
 
     def __init__(
         self, export: str, event_log: str, warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS
     ):
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        self.models = {model.name: model for model in standard_models(lookback_days)}
+        self.lookback_days = lookback_days
+        self._export, self._log = (Folder(self.spark, path).uri() for path in (export, event_log))
         self._sources = {
             "export": cache(lambda: read_export(self.spark, export)),
             "event_log": cache(EventLog(self.spark, event_log).read),
         }
 
+    @classmethod
+    def open(cls, warehouse: Warehouse) -> "Project":
+        """The project whose views were last published in ``warehouse``."""
+        return cls(warehouse=warehouse, **(warehouse.folder / _DEFINITION).read_json())
+
+    def building_in(self, warehouse: Warehouse) -> "Project":
+        """The same project with its marts in another warehouse."""
+        return Project(self._export, self._log, warehouse, self.lookback_days)
+
+    def save(self, draft: Draft) -> None:
+        """Make this the definition of the warehouse's views."""
+        sources = {"export": self._export, "event_log": self._log}
+        draft.place(_DEFINITION).write_json(sources | {"lookback_days": self.lookback_days})
+
+    def register(self) -> None:
+        """Name the stored marts, and the views over all files landed so far, in this session."""
+        self._list_sources_afresh()
+        for model in MODELS.values():
+            if model.stored_as == VIEW or self.warehouse.has(model.name):
+                self.relation(model.name).createOrReplaceTempView(model.name)
+
     def relation(self, name: str) -> DataFrame:
-        """A source, a table as it is stored, or a view over its inputs."""
+        """A source, a table as it is stored, or a view over its input."""
         if name in self._sources:
             return self._sources[name]()
-        model = self.models[name]
-        return self.warehouse.read(name) if model.stored_as == TABLE else self._define(model)
+        model = MODELS[name]
+        if model.stored_as == TABLE:
+            return self.warehouse.read(name)
+        return model.define(self.relation(model.input))
+
+    def as_built(self, name: str) -> DataFrame:
+        """A model right after a build, read from the stored journey events where those suffice."""
+        if name in _JOURNEY_VIEWS:
+            return _JOURNEY_VIEWS[name](History(self.warehouse).events())
+        return self.relation(name)
 
     def build(self, only: Collection[str] | None = None) -> BuildResult:
         """Publish the views and replace the tables, either all of them or ``only`` some.
 
         A model that fails is reported and its dependants are skipped, while the rest still build.
-        Tables are replaced in full, so after any failure or stop the build can simply run again.
+        The marts must agree, so they are swapped in together, and all are skipped if one fails.
+        After any failure or stop the former marts are intact and the build can simply run again.
         """
-        if unknown := set(only or ()) - set(self.models):
+        if unknown := set(only or ()) - set(MODELS):
             raise ValueError(f"unknown models: {sorted(unknown)}")
-        # Each source is listed once per build, so all models see the same files.
-        for source in self._sources.values():
-            source.cache_clear()
+        self._list_sources_afresh()
         result = BuildResult()
-        for model in self.models.values():
-            if only and model.name not in only:
-                continue
-            if any(name in result.failed or name in result.skipped for name in model.inputs):
-                logger.warning("skipped %s, because one of its inputs wasn't built", model.name)
-                result.skipped.append(model.name)
-                continue
-            try:
-                self._publish(model)
-            except Exception as error:
-                logger.error("could not build %s: %s", model.name, error)
-                result.failed[model.name] = error
-            else:
-                logger.info("built %s %s", model.stored_as, model.name)
-                result.built.append(model.name)
+        with self.warehouse.change() as draft:
+            for model in MODELS.values():
+                if not only or model.name in only:
+                    self._attempt(model, draft, result)
+            if any(MODELS[name].stored_as == TABLE for name in result.failed):
+                result.skipped += [name for name in result.built if name in draft.parts]
+                result.built = [name for name in result.built if name not in draft.parts]
+                draft.parts.clear()
+            if "staged_events" in result.built:
+                self.save(draft)
         return result
 
-    def measure(self, names: Collection[str]) -> DataFrame:
-        """The row count and revenue of built models, read from what was published."""
-        return reduce(DataFrame.union, (self._measure(self.models[name]) for name in names))
+    def measure(self) -> DataFrame:
+        """The row count and revenue of every model after a full build."""
+        return reduce(DataFrame.union, map(self._measure, MODELS.values()))
 
-    def _define(self, model: Model) -> DataFrame:
-        return model.define(*(self.relation(name) for name in model.inputs))
+    def measure_days(self) -> DataFrame:
+        """Each landed date's events and touchpoints, beside what the daily mart says of it."""
+        views = {"staged_events": "events", "touchpoints": "touchpoints"}
+        events, touchpoints = (
+            self.relation(view).groupBy("event_date").agg(F.count("*").alias(name))
+            for view, name in views.items()
+        )
+        daily = self.relation(DAILY).selectExpr(
+            "purchase_date AS event_date",
+            "total_purchases",
+            "total_revenue",
+            "channel_shift_purchases",
+            "unattributed_purchases",
+            "unattributed_revenue",
+        )
+        landed = events.join(touchpoints, "event_date", "left")
+        return landed.join(daily, "event_date", "left").fillna(0)
 
-    def _publish(self, model: Model) -> None:
-        if model.stored_as == TABLE:
-            self.warehouse.replace(model.name, self._define(model))
+    def _list_sources_afresh(self) -> None:
+        """Have each source listed once more, so that all models see the same files."""
+        for source in self._sources.values():
+            source.cache_clear()
+
+    def _attempt(self, model: Model, draft: Draft, result: BuildResult) -> None:
+        if model.input in result.failed or model.input in result.skipped:
+            logger.warning("skipped %s, because %s wasn't built", model.name, model.input)
+            result.skipped.append(model.name)
+            return
+        try:
+            self._publish(model, draft)
+        except Exception as error:
+            logger.error("could not build %s: %s", model.name, error)
+            result.failed[model.name] = error
+        else:
+            logger.info("built %s %s", model.stored_as, model.name)
+            result.built.append(model.name)
+
+    def _publish(self, model: Model, draft: Draft) -> None:
+        if model.stored_as == VIEW:
+            self.relation(model.name).createOrReplaceTempView(model.name)
+        elif model.name == ATTRIBUTION:
+            draft_attribution(draft, self.relation("export"), self.lookback_days, "build")
         else:
-            self._define(model).createOrReplaceTempView(model.name)
+            newest = draft if draft.has(model.input) else self.warehouse
+            draft.write(model.name, model.define(newest.read(model.input)))
 
     def _measure(self, model: Model) -> DataFrame:
-        read = self.warehouse.read if model.stored_as == TABLE else self.spark.table
+        if model.name == "purchase_events":
+            # Numbering them would change neither measure.
+            rows = extract_purchases(History(self.warehouse).events())
+        else:
+            rows = self.as_built(model.name)
         revenue = total(model.revenue_column) if model.revenue_column else F.lit(None)
-        return read(model.name).agg(
+        return rows.agg(
             F.lit(model.name).alias("model"),
             F.lit(model.stored_as).alias("stored_as"),
             F.count("*").alias("row_count"),
             revenue.cast("double").alias("revenue"),
         )
-
-
-def refresh_reports(warehouse: Warehouse) -> None:
-    """Rebuild the daily and summary marts from the stored attribution mart."""
-    attribution = warehouse.read(ATTRIBUTION)
-    warehouse.replace(DAILY, summarize_days(attribution))
-    warehouse.replace(SUMMARY, summarize_channels(attribution))

@@ -1,16 +1,20 @@
 """Rebuilding a range of dates without reading the rest of the export."""
 
+import uuid
 from datetime import datetime, timedelta
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.models.attribution import LOOKBACK_DAYS, attribute_purchases
-from clickledger.models.purchases import extract_purchases
-from clickledger.models.staging import stage_events, unpack_params
-from clickledger.models.touchpoints import extract_touchpoints
-from clickledger.sources.export import read_export
+from clickledger.models.attribution import LOOKBACK_DAYS, attribute_events
+from clickledger.models.purchases import IS_PURCHASE
+from clickledger.plans import history
+from clickledger.plans.history import History, history_events
+from clickledger.plans.incremental import differing_rows
+from clickledger.plans.reports import draft_dates
+from clickledger.sources.export import read_export, read_export_files
 from clickledger.storage.scratch import materialize, scratch_scope
-from clickledger.storage.warehouse import Warehouse
+from clickledger.storage.warehouse import Draft, Warehouse
 
 _SHARD_FORMAT = "%Y%m%d"
 
@@ -26,7 +30,8 @@ def rebuild_dates(
 
     Only the shards of those dates and of the lookback before them are read, plus one more day,
     because a shard follows the shop's local day and sessions cross midnight. Events that were
-    filed in any other shard play no role, whatever their time.
+    filed in any other shard play no role, whatever their time. Both reports change along with the
+    mart, and the next merge settles what these dates and all others owe each other.
     """
     first, last = (_parse(date) for date in (first_date, last_date))
     if last < first:
@@ -37,13 +42,31 @@ def rebuild_dates(
     }
 
     shards = read_export(warehouse.spark, export, (earliest_shard, last_date))
-    events = unpack_params(stage_events(shards))
-    purchases = extract_purchases(events.where(F.col("event_date") >= first_date))
-    touchpoints = extract_touchpoints(events)
-    with scratch_scope(warehouse.spark):
-        rows = materialize(attribute_purchases(purchases, touchpoints, lookback_days))
-        filled = {date for (date,) in rows.select("purchase_date").distinct().collect()}
-        warehouse.replace_dates(rows, emptied=dates - filled)
+    in_range = F.col("event_date").between(first_date, last_date)
+    stored = History(warehouse)
+    with warehouse.change() as draft, scratch_scope(warehouse.spark):
+        stored.require_lookback(lookback_days)
+        events = materialize(history_events(shards).where(in_range | ~F.expr(IS_PURCHASE)))
+        draft_dates(draft, warehouse, attribute_events(events, lookback_days), dates)
+        if stored.lookback_days():
+            files = stored.unseen_files(shards.inputFiles())
+            _correct_history(draft, stored, events.where(in_range), in_range, files)
+
+
+def _correct_history(
+    draft: Draft, stored: History, events: DataFrame, in_range: Column, files: list[str]
+) -> None:
+    """Make ``events`` the history of their dates, and take in the rest of the new ``files``."""
+    name = f"rebuild-{uuid.uuid4().hex}"
+    history.note_delivery(draft, name, files)
+    landed = history_events(read_export_files(draft.spark, files)).where(~in_range)
+    new = events.unionByName(landed)
+    changed = materialize(differing_rows(stored.events().where(in_range), new))
+    if weeks := changed.agg(F.collect_set("week")).first()[0]:
+        rows = stored.events().where(~in_range).unionByName(new)
+        history.add_events(draft, rows.where(F.col("week").isin(weeks)), name, weeks)
+    provisional = changed.unionByName(events.where(IS_PURCHASE)).unionByName(stored.unsettled())
+    history.set_unsettled(draft, provisional.distinct())
 
 
 def _parse(date: str) -> datetime:

@@ -1,5 +1,6 @@
 """Promoting the attribution mart only after every row has been tested."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,22 +8,20 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.totals import purchase_totals
 from clickledger.operators.lookup import Lookup
-from clickledger.quality.checks import repeated_values
+from clickledger.plans.reports import draft_reports
+from clickledger.quality.checks import NOT_NULL, STANDARD_SUITE, UNIQUE, Check, repeated_values
 from clickledger.storage.scratch import materialize, scratch_scope
 from clickledger.storage.warehouse import ATTRIBUTION, Warehouse
 
 PUBLISHED = "published"
 QUARANTINE = "attribution_quarantine"
 
-# A purchase's id is null exactly when its user is, and its other tested columns never are.
-_OUTCOME = f"""
-    CASE
-        WHEN user_pseudo_id IS NULL THEN 'no_user'
-        WHEN purchase_session_id IS NULL THEN 'no_session'
-        WHEN occurrences > 1 THEN 'repeated_id'
-        ELSE '{PUBLISHED}'
-    END
-"""
+# The commonest failures have plain names, and in this order come before all others.
+_NAMED_OUTCOMES = {
+    Check("user_pseudo_id", NOT_NULL): "no_user",
+    Check("purchase_session_id", NOT_NULL): "no_session",
+    Check("purchase_event_id", UNIQUE): "repeated_id",
+}
 
 
 @dataclass(frozen=True)
@@ -43,21 +42,37 @@ class Promotion:
         return rows.groupBy("purchase_date", "outcome").agg(*purchase_totals())
 
 
-def publish_if_valid(attribution: DataFrame, warehouse: Warehouse) -> Promotion:
-    """Replace the attribution mart with the rows that pass its tests, and quarantine the rest.
+def publish_if_valid(
+    attribution: DataFrame,
+    warehouse: Warehouse,
+    checks: Sequence[Check] = STANDARD_SUITE[ATTRIBUTION],
+) -> Promotion:
+    """Replace the marts with the rows that pass all declared ``checks``, and quarantine the rest.
 
-    No copy of a repeated id passes, since nothing says which one is right. The quarantine is
-    written first, so a row is never missing from the mart without an explanation.
+    A row's ``outcome`` names the first test that it fails. No copy of a repeated value passes,
+    since nothing says which one is right. Marts and quarantine appear together, so a row is never
+    missing without an explanation.
     """
-    quarantine = (warehouse.folder / QUARANTINE).path
-    with scratch_scope(warehouse.spark):
-        candidate = materialize(attribution)
-        repeats = Lookup(repeated_values(candidate, "purchase_event_id"), ["purchase_event_id"])
-        judged = repeats.join(candidate, "left").selectExpr(
-            *candidate.columns, f"{_OUTCOME} AS outcome"
-        )
+    with warehouse.change() as draft, scratch_scope(warehouse.spark):
+        judged = _with_outcome(materialize(attribution), checks)
         passes = F.col("outcome") == PUBLISHED
-        judged.where(~passes).write.parquet(quarantine, mode="overwrite")
-        warehouse.replace(ATTRIBUTION, judged.where(passes).drop("outcome"))
+        judged.where(~passes).write.parquet(draft.place(QUARANTINE).path)
+        draft.write(ATTRIBUTION, judged.where(passes).drop("outcome"))
+        draft_reports(draft, draft.read(ATTRIBUTION))
+    quarantine = (warehouse.folder / QUARANTINE).path
     quarantined = warehouse.spark.read.schema(judged.schema).parquet(quarantine)
     return Promotion(warehouse.read(ATTRIBUTION), quarantined)
+
+
+def _with_outcome(candidate: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    named = [check for check in _NAMED_OUTCOMES if check in checks]
+    judged = candidate.withColumn("outcome", F.lit(None).cast("string"))
+    for check in dict.fromkeys([*named, *checks]):
+        fails = check.evidence().isNotNull()
+        if check.test == UNIQUE:
+            repeats = Lookup(repeated_values(candidate, check.column), [check.column])
+            judged, fails = repeats.join(judged, "left"), F.isnotnull("occurrences")
+        name = _NAMED_OUTCOMES.get(check, f"{check.test}_{check.column}")
+        outcome = F.coalesce("outcome", F.when(fails, name))
+        judged = judged.withColumn("outcome", outcome).drop("occurrences")
+    return judged.fillna({"outcome": PUBLISHED})

@@ -1,133 +1,173 @@
 """Merging new days and late rows of the export into the stored marts."""
 
 import logging
+import math
 import re
+import uuid
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions.identifiers import SESSION, USER
-from clickledger.models.attribution import LOOKBACK_DAYS, attribute_purchases, lookback_micros
-from clickledger.models.purchases import extract_purchases
-from clickledger.models.staging import stage_events, unpack_params
-from clickledger.models.touchpoints import (
-    IS_PAGE_VIEW,
-    extract_touchpoints,
-    journey_events,
-    last_views,
+from clickledger.functions.instants import WEEK, period_of
+from clickledger.models.attribution import (
+    LOOKBACK_DAYS,
+    attribute_events,
+    attribute_purchases,
+    lookback_micros,
 )
-from clickledger.operators.change_front import ChangeFront
+from clickledger.models.purchases import IS_PURCHASE, extract_purchases
+from clickledger.models.touchpoints import IS_PAGE_VIEW, extract_touchpoints
 from clickledger.operators.lookup import Lookup
-from clickledger.plans.build import refresh_reports
-from clickledger.storage.files import Folder
+from clickledger.plans import history
+from clickledger.plans.history import History
+from clickledger.plans.reports import draft_dates, draft_reports
+from clickledger.sources.export import file_identity, read_export, read_export_files
 from clickledger.storage.scratch import materialize, scratch_scope
-from clickledger.storage.warehouse import ATTRIBUTION, Warehouse
+from clickledger.storage.warehouse import ATTRIBUTION, Draft, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_DELIVERY_NAME = re.compile(r"[\w.-]+")
+_DELIVERY_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
+
+
+def draft_attribution(draft: Draft, export: DataFrame, lookback_days: int, name: str) -> None:
+    """Write the whole attribution mart and its history, reading the export once."""
+    draft.place(ATTRIBUTION)
+    history.start_history(draft, lookback_days)
+    _take_in(draft, export, name)
+    draft.write(ATTRIBUTION, attribute_events(History(draft).events(), lookback_days))
 
 
 class IncrementalMarts:
-    """Keeps a warehouse's marts equal to a full build over all deliveries so far.
+    """Keeps a warehouse's marts equal to a full build over all that it has taken in.
 
-    The few events that attribution depends on, purchases and tagged page views, are kept flat
-    beside the marts, one folder per delivery. A merge reads those rather than the raw export,
-    recomputes only the purchases that the delivery can reach, and rewrites only the dates on which
-    something changed. Merges must run one at a time; their order doesn't matter.
+    A merge continues from whatever build, merge or rebuild came before. It reads the warehouse's
+    history rather than the export, and of that only the weeks around the delivered events. It
+    recomputes the purchases that those events can reach, and rewrites only the dates on which
+    something changed. Marts and history change together or not at all. Merges must run one at a
+    time; their order doesn't matter.
     """
 
     def __init__(self, warehouse: Warehouse, lookback_days: int = LOOKBACK_DAYS):
         self.warehouse = warehouse
         self.lookback_days = lookback_days
-        self._spark = warehouse.spark
-        self._events = warehouse.folder / "journey_events"
-        self._started = self._events / "_written_with_lookback"
-        self._patches = warehouse.folder / "patches"
+        self._history = History(warehouse)
 
     def merge(self, delivery: DataFrame, name: str) -> None:
-        """Add a delivery's export rows and bring all three marts up to date.
+        """Add a delivery's export rows; in an empty warehouse, they start the marts.
 
-        The first delivery is the export so far, from which the marts are written in full. ``name``
-        identifies a delivery: its rows count once however often it is merged, so a merge that was
-        stopped is resumed by running it again.
+        ``name`` identifies a delivery: its rows count once however often it is merged, so a merge
+        that was stopped is resumed by running it again.
         """
         if not _DELIVERY_NAME.fullmatch(name):
             raise ValueError(f"name deliveries with letters, digits, '.', '_' or '-', not {name!r}")
-        self._check_history()
-        folder = self._events / f"delivery-{name}"
-        self._keep(delivery, folder)
-        if self._started.exists():
-            self._finish_stopped_patches()
-            with scratch_scope(self._spark):
-                self._patch_attribution(self._read(folder))
+        with self.warehouse.change() as draft, scratch_scope(self.warehouse.spark):
+            self._history.require_lookback(self.lookback_days)
+            if self._history.has_delivery(name):
+                logger.info("the delivery %s is merged already", name)
+            elif self._history.lookback_days():
+                self._patch(draft, delivery, name)
+            elif self.warehouse.has(ATTRIBUTION):
+                raise RuntimeError("these marts have no history; build them from a whole export")
+            else:
+                self._start(draft, delivery, name)
+
+    def merge_landed(self, export: str) -> None:
+        """Take in the files of the ``export`` folder that no earlier run has seen.
+
+        Marts without a history are replaced by those of the whole export.
+        """
+        self.warehouse.finish_change()
+        spark = self.warehouse.spark
+        if self._history.lookback_days():
+            self.merge_files(read_export(spark, export, verify=False).inputFiles())
         else:
-            events = self._read(self._events)
-            self.warehouse.replace(ATTRIBUTION, self._attribute(events, events))
-            (self._started / str(self.lookback_days)).create()
-        refresh_reports(self.warehouse)
-
-    def _check_history(self) -> None:
-        if self._started.exists():
-            if not (self._started / str(self.lookback_days)).exists():
-                raise RuntimeError("these marts were started with a different lookback")
-        elif not self._events.children() and (self.warehouse.folder / ATTRIBUTION).exists():
-            raise RuntimeError("these marts weren't built by merges, so their history is unknown")
-
-    def _patch_attribution(self, delivered: DataFrame) -> None:
-        users = ChangeFront(delivered, [USER])
-        fresh = materialize(self._attribute_ahead(users))
-        stored = self.warehouse.read(ATTRIBUTION)
-        dates = _dates_that_differ(users.ahead(stored, "purchase_timestamp"), fresh)
+            with self.warehouse.change() as draft:
+                self._start(draft, read_export(spark, export), "export")
+
+    def merge_files(self, uris: Collection[str]) -> None:
+        """Take in those of some export files that are new. A file is known by its path."""
+        self.warehouse.finish_change()
+        files = self._history.unseen_files(uris)
+        if files or not (self._history.lookback_days() and self._history.is_settled()):
+            self.merge(read_export_files(self.warehouse.spark, files), f"files-{uuid.uuid4().hex}")
+
+    def _start(self, draft: Draft, export: DataFrame, name: str) -> None:
+        draft_attribution(draft, export, self.lookback_days, name)
+        draft_reports(draft, draft.read(ATTRIBUTION))
+
+    def _patch(self, draft: Draft, delivery: DataFrame, name: str) -> None:
+        _take_in(draft, delivery, name)
+        history.set_unsettled(draft, None)
+        reach, fresh = self._attribute_reach(History(draft))
+        stored = self.warehouse.read(ATTRIBUTION).where(F.col("purchase_date").isin(_dates(fresh)))
+        week = period_of("purchase_timestamp", WEEK)
+        marked = reach.join(stored.withColumn("week", week), "left")
+        dates = _dates(differing_rows(marked.where("affected").select(*stored.columns), fresh))
         logger.info("rewriting %d dates of the attribution mart: %s", len(dates), dates)
         if dates:
-            on_dates = F.col("purchase_date").isin(dates)
-            kept = users.all_but_ahead(stored.where(on_dates), "purchase_timestamp")
-            self._apply_patch(kept.unionByName(fresh.where(on_dates)))
-
-    def _attribute_ahead(self, users: ChangeFront) -> DataFrame:
-        """Fresh mart rows for each user's purchases from their earliest delivered event on."""
-        events, span = self._read(self._events), lookback_micros(self.lookback_days)
-        recent = materialize(users.ahead(events, lead=span))
-        # A session that began earlier may be in the middle of a run, however long ago that was.
-        sessions = Lookup(recent.where(IS_PAGE_VIEW).select(*SESSION).distinct(), SESSION)
-        earlier = sessions.matching(users.behind(events.where(IS_PAGE_VIEW), lead=span))
-        views = recent.unionByName(last_views(earlier), allowMissingColumns=True)
-        return self._attribute(users.ahead(recent), views)
-
-    def _attribute(self, with_purchases: DataFrame, with_views: DataFrame) -> DataFrame:
-        purchases, touchpoints = extract_purchases(with_purchases), extract_touchpoints(with_views)
-        return attribute_purchases(purchases, touchpoints, self.lookback_days)
-
-    def _apply_patch(self, rows: DataFrame) -> None:
-        """Save the new dates before swapping them in, since a swap that stops can lose a date."""
-        with self._patches.temporary_child("patch", keep_on_error=True) as patch:
-            rows.write.parquet((patch / "rows").path)
-            # The marker exists only while the saved rows are complete and may still be needed.
-            with patch.temporary_child("pending", keep_on_error=True) as marker:
-                marker.create()
-                self.warehouse.replace_dates(self._read(patch / "rows"))
-
-    def _finish_stopped_patches(self) -> None:
-        for name in self._patches.children():
-            patch = self._patches / name
-            if patch.children("pending-*") and not (patch / "finished").exists():
-                logger.info("finishing the stopped %s", name)
-                self.warehouse.replace_dates(self._read(patch / "rows"))
-                (patch / "finished").create()
-
-    def _keep(self, export: DataFrame, folder: Folder) -> None:
-        if folder.exists():
-            logger.info("%s is already stored, so its rows aren't read again", folder.name)
-        else:
-            folder.publish(journey_events(unpack_params(stage_events(export))).write.parquet)
-
-    def _read(self, folder: Folder) -> DataFrame:
-        return self._spark.read.parquet(folder.path, recursiveFileLookup=True)
+            rows = marked.where("affected IS NOT TRUE").select(*stored.columns).unionByName(fresh)
+            draft_dates(draft, self.warehouse, rows.where(rows.purchase_date.isin(dates)), dates)
+
+    def _attribute_reach(self, added: History) -> tuple[Lookup, DataFrame]:
+        """The users' weeks that the added events reach, and fresh mart rows for those affected."""
+        matters = f"{IS_PURCHASE} OR {USER} IS NOT NULL"
+        changed = added.events().unionByName(self._history.unsettled()).where(matters)
+        users = Lookup(changed.select(USER).distinct(), [USER])
+        ends = materialize(
+            users.matching(self._history.session_ends()).unionByName(added.session_ends())
+        )
+        needed = Observation()
+        weeks = _weeks_reached(changed, ends, lookback_micros(self.lookback_days))
+        reach = Lookup(weeks.observe(needed, F.collect_set("week").alias("weeks")), [USER, "week"])
+        stored = self._history.events().where(F.col("week").isin(*needed.get["weeks"]))
+        events = materialize(reach.join(stored.unionByName(added.events())))
+        # A session may enter these weeks in the middle of a run, however long ago that began.
+        sessions = events.select(*SESSION).distinct()
+        stand_ins = reach.join(ends, "left_anti").join(sessions, list(SESSION), "left_semi")
+        touchpoints = extract_touchpoints(events.unionByName(stand_ins, allowMissingColumns=True))
+        purchases = extract_purchases(events.where("affected"))
+        return reach, materialize(attribute_purchases(purchases, touchpoints, self.lookback_days))
+
+
+def _take_in(draft: Draft, export: DataFrame, name: str) -> None:
+    history.note_delivery(draft, name, [file_identity(uri) for uri in export.inputFiles()])
+    history.add_events(draft, history.history_events(export), name)
+
+
+def _weeks_reached(changed: DataFrame, session_ends: DataFrame, span: int) -> DataFrame:
+    """Each user's weeks whose purchases may be ``affected``, and the weeks of their lookbacks.
+
+    A changed view decides whether it starts a run, and whether its session's next view does, which
+    may come much later. Purchases are affected for one lookback after either.
+    """
+    views = changed.where(IS_PAGE_VIEW).select(*SESSION, "week", F.lit(True).alias("changed"))
+    follows_change = F.lag("changed").over(Window.partitionBy(*SESSION).orderBy("week"))
+    touched = (
+        views.union(session_ends.select(*SESSION, "week", F.lit(False)))
+        .groupBy(*SESSION, "week")
+        .agg(F.max("changed").alias("changed"))
+        .withColumn("follows_change", follows_change)
+        .where("changed OR follows_change")
+    )
+    lookback = math.ceil(span / WEEK)
+    return (
+        touched.selectExpr(USER, "week AS first", f"week + {lookback} AS last")
+        .union(changed.where(IS_PURCHASE).select(USER, "week", "week"))
+        .withColumn("week", F.expr(f"explode(sequence(first - {lookback}, last))"))
+        .groupBy(USER, "week")
+        .agg(F.expr("any(week >= first) AS affected"))
+    )
+
+
+def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that don't occur equally often in both tables."""
+    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    counted = signed.groupBy(*old.columns).agg(F.expr("sum(sign) AS surplus"))
+    return counted.where("surplus != 0").drop("surplus")
 
 
-def _dates_that_differ(old: DataFrame, new: DataFrame) -> list[str]:
-    """The purchase dates on which two sets of mart rows differ, counting repeats."""
-    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-    unequal = signed.groupBy(*old.columns).agg(F.expr("sum(sign) AS surplus")).where("surplus != 0")
-    return sorted(date for (date,) in unequal.select("purchase_date").distinct().collect())
+def _dates(attribution: DataFrame) -> list[str]:
+    return sorted(attribution.agg(F.collect_set("purchase_date")).first()[0])

@@ -3,26 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.dataset import EXPORT_TABLE, LATE_EXPORT_TABLE, LOG_TABLE, Dataset
+from clickledger.dataset import EXPORT_TABLE, LATE_EXPORT_TABLE, LOG_TABLE, WHOLE_EXPORT, Dataset
 from clickledger.functions.identifiers import USER
+from clickledger.functions.totals import total
 from clickledger.models.purchases import IS_PURCHASE
-from clickledger.plans.build import Project, refresh_reports
+from clickledger.plans.build import Project
 from clickledger.plans.dashboard import Dashboard
 from clickledger.plans.date_range import rebuild_dates
 from clickledger.plans.gate import publish_if_valid
 from clickledger.plans.incremental import IncrementalMarts
+from clickledger.plans.release import offer_release, release_status
+from clickledger.plans.reports import refresh_reports
 from clickledger.plans.sampling import write_user_sample
+from clickledger.quality.checks import STANDARD_SUITE, STRUCTURAL_SUITE
 from clickledger.sources.event_log import EventLog
-from clickledger.storage.warehouse import ATTRIBUTION
+from clickledger.sources.literal import literal_frame
+from clickledger.storage.warehouse import ATTRIBUTION, DAILY
+
+_RELEASES = """
+    release_number INT, tests LONG, failed_tests LONG, failures LONG, promoted BOOLEAN,
+    served_release INT, stale BOOLEAN,
+    served_purchases LONG, served_revenue DOUBLE, served_unattributed LONG
+"""
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four views and three marts, and report the rows and revenue of each."""
     data = Dataset(spark, data_dir)
     project = Project(data.path(EXPORT_TABLE), data.path(LOG_TABLE), data.new_warehouse())
-    result = project.build()
-    result.raise_for_failures()
-    return project.measure(result.built)
+    project.build().raise_for_failures()
+    return project.measure()
 
 
 def incremental_attribution_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +60,26 @@ def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_if_valid(data.attribution, data.new_warehouse()).outcomes()
 
 
+def release_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the export, then it and its late rows under two suites, and show what readers get."""
+    data = Dataset(spark, data_dir)
+    warehouse, report = data.new_warehouse(), []
+    sums = [total(name) for name in ("total_purchases", "total_revenue", "unattributed_purchases")]
+    for export, suite in (
+        (EXPORT_TABLE, STRUCTURAL_SUITE),
+        (WHOLE_EXPORT, STANDARD_SUITE),
+        (WHOLE_EXPORT, STRUCTURAL_SUITE),
+    ):
+        release = offer_release(Project(data.path(export), data.path(LOG_TABLE), warehouse), suite)
+        status, failed = release_status(warehouse), release.failed_tests
+        counts = len(release.tests), len(failed), sum(test.failures or 0 for test in failed)
+        served = warehouse.read(DAILY).agg(*sums).first() if status.served else (0, 0.0, 0)
+        report.append(
+            (release.number, *counts, release.promoted, status.served, status.stale, *served)
+        )
+    return literal_frame(spark, report, _RELEASES)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's data from the stored marts and the log, and return its headline."""
     data = Dataset(spark, data_dir)

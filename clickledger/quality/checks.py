@@ -80,6 +80,13 @@ STANDARD_SUITE: Suite = {
     ],
 }
 
+# The tests of dates, times and channels, which fail only if the pipeline itself is broken. The
+# others also fail on visitors whose browsers withhold or repeat an id.
+STRUCTURAL_SUITE: Suite = {
+    model: [check for check in checks if check.column.endswith(("_date", "_timestamp", "channel"))]
+    for model, checks in STANDARD_SUITE.items()
+}
+
 
 def run_checks(models: Mapping[str, DataFrame], suite: Suite = STANDARD_SUITE) -> DataFrame:
     """One row per declared test with its number of ``failures`` and whether it ``passed``.

@@ -36,3 +36,6 @@ LOG = ", ".join(f"{name} {kind}" for name, kind in LOG_FIELDS.items())
 INCOMING = ", ".join(f"{name} {kind}" for name, kind in INCOMING_FIELDS.items())
 
 NUMBERED_LINES = "line_id BIGINT, file_name STRING, payload STRING"
+
+COSTS = "cost_date STRING, source STRING, medium STRING, campaign STRING, cost DOUBLE"
+REFUNDS = "refund_id BIGINT, refunded_at TIMESTAMP, transaction_id STRING, refund_value DOUBLE"

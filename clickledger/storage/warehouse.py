@@ -1,6 +1,7 @@
 """The three stored marts, as plain Parquet tables that any tool can read."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,44 +56,113 @@ MART_COLUMNS = {
 }
 
 _DATE = "purchase_date"
+_COMPLETE = "_SUCCESS"
+
+
+class UnfinishedMartError(RuntimeError):
+    """A mart was never written, or not to its end."""
 
 
 class Warehouse:
-    """A folder with one table per mart. The attribution mart is partitioned by purchase date."""
+    """A folder with one table per mart. The attribution mart is partitioned by purchase date.
+
+    Nothing is overwritten in place. A change is written as a hidden draft, committed by renaming
+    that draft, and then swapped in part by part. So a job that fails while writing leaves all
+    marts as they were, and one that stops while swapping is read, and later finished, as complete.
+    What was replaced is kept under ``_former``. A warehouse has one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._committed = self.folder / "_committed"
+
+    def has(self, mart: str) -> bool:
+        """Whether a complete version of the mart is in place."""
+        return (self.folder / mart / _COMPLETE).exists()
 
     def read(self, mart: str) -> DataFrame:
-        """A stored mart; fails if it was never written."""
-        columns = MART_COLUMNS[mart]
-        schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-        rows = self.spark.read.schema(schema).parquet((self.folder / mart).path)
-        return rows.selectExpr(*columns)
+        """A stored mart as of the last committed change; fails rather than give part of one."""
+        waiting = self._committed / "new" / mart
+        if (waiting / _COMPLETE).exists():
+            return _scan(waiting, mart)
+        if not self.has(mart):
+            raise UnfinishedMartError(f"{self.folder.path} has no complete mart {mart}")
+        rows = _scan(self.folder / mart, mart)
+        if dates := [name.partition("=")[2] for name in waiting.children()]:
+            rows = rows.where(~rows[_DATE].isin(dates)).union(_scan(waiting, mart))
+        return rows
 
     def replace(self, mart: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a mart."""
-        self._overwrite(mart, rows, "static")
-
-    def replace_dates(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
-        """Replace the attribution mart's dates that occur in ``rows``, leaving the others alone.
-
-        The dates in ``emptied`` no longer have any purchase and are replaced with no rows.
-        """
-        self._overwrite(ATTRIBUTION, rows, "dynamic")
-        for date in emptied:
-            partition = self.folder / ATTRIBUTION / f"{_DATE}={date}"
-            if partition.exists():
-                rows.drop(_DATE).limit(0).write.parquet(partition.path, mode="overwrite")
-
-    def _overwrite(self, mart: str, rows: DataFrame, partition_mode: str) -> None:
-        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-        writer = (
-            rows.hint("rebalance", _DATE).write.partitionBy(_DATE)
-            if mart == ATTRIBUTION
-            else rows.write
-        )
-        writer.option("partitionOverwriteMode", partition_mode).parquet(
-            (self.folder / mart).path, mode="overwrite"
-        )
+        with self.change() as draft:
+            draft.write(mart, rows)
+
+    @contextmanager
+    def change(self) -> Iterator["Draft"]:
+        """A draft whose parts all take effect when the block ends, or none if it fails."""
+        self.finish_change()
+        with self.folder.temporary_child("_draft") as folder:
+            draft = Draft(self.spark, (folder / "new").path)
+            yield draft
+            if draft.parts:
+                (folder / "parts.json").write_json(draft.parts)
+                folder.move_to(self._committed)
+        self.finish_change()
+
+    def finish_change(self) -> None:
+        """Swap in whatever a committed change hasn't yet. Only the writer may call this."""
+        if not self._committed.exists():
+            return
+        for part in (self._committed / "parts.json").read_json():
+            new, current = self._committed / "new" / part, self.folder / part
+            if new.exists():
+                if current.exists():
+                    current.move_to(self._committed / "old" / part)
+                new.move_to(current)
+        self._committed.move_to((self.folder / "_former").unique_child("change"))
+
+
+class Draft(Warehouse):
+    """The new ``parts`` of a warehouse, laid out like it: marts, dates or other paths."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.parts: list[str] = []
+
+    def place(self, path: str) -> Folder:
+        """Where to write what is to replace ``path`` in the warehouse."""
+        if not any(f"{path}/".startswith(f"{part}/") for part in self.parts):
+            self.parts.append(path)
+        return self.folder / path
+
+    def write(self, mart: str, rows: DataFrame) -> None:
+        """Replace a whole mart."""
+        folder = self.place(mart)
+        _write(rows, folder, mart)
+        if not self.has(mart):
+            (folder / _COMPLETE).write_bytes(b"")
+
+    def write_dates(self, rows: DataFrame, dates: Collection[str]) -> DataFrame:
+        """Replace ``dates`` of the attribution mart, emptying those without ``rows``; read them."""
+        with self.folder.temporary_child("dates") as written:
+            _write(rows, written, ATTRIBUTION)
+            filled = written.children()
+            for name in (f"{_DATE}={date}" for date in dates):
+                if name not in filled:
+                    (written / name).create()
+                (written / name).move_to(self.place(f"{ATTRIBUTION}/{name}"))
+        return _scan(self.folder / ATTRIBUTION, ATTRIBUTION)
+
+
+def _scan(folder: Folder, mart: str) -> DataFrame:
+    columns = MART_COLUMNS[mart]
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    return folder.spark.read.schema(schema).parquet(folder.path).selectExpr(*columns)
+
+
+def _write(rows: DataFrame, folder: Folder, mart: str) -> None:
+    # Rebalancing gives each date few files, yet splits a date that is too large for one task.
+    by_date = mart == ATTRIBUTION
+    writer = rows.hint("rebalance", _DATE).write.partitionBy(_DATE) if by_date else rows.write
+    writer.parquet(folder.path, mode="append")

@@ -1,7 +1,6 @@
 """Keeping the marts current as export shards and late deliveries land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickledger.plans.incremental import IncrementalMarts
@@ -17,15 +16,13 @@ def follow_export(
 ) -> StreamingQuery:
     """Start or resume merging the shard files at ``source`` into all three marts.
 
-    Each micro-batch is a delivery named by its number, so a file counts once even if its batch is
-    repeated after a stop. If the marts were started before, the files add to that history.
+    The stream only discovers files. They are verified and merged as in a batch job, so one counts
+    once even if its micro-batch is repeated after a stop, or a build has taken it in already.
     """
 
-    def merge(shards: DataFrame, number: int) -> None:
-        marts.merge(shards, f"stream-{number}")
+    def merge(files: DataFrame, _: int) -> None:
+        marts.merge_files([path for (path,) in files.distinct().collect()])
 
     stream = stream_files(marts.warehouse.spark, source, schemas.EXPORT, batch_bytes)
-    # In a partitioned table, a shard's date is only in the name of its folder.
-    folder_date = F.regexp_extract("_metadata.file_path", r"/event_date=(\d{8})/", 1)
-    stream = stream.withColumn("event_date", F.coalesce("event_date", folder_date))
-    return run_batches(stream, merge, (marts.warehouse.folder / "progress").path, interval)
+    progress = (marts.warehouse.folder / "progress").path
+    return run_batches(stream.select("_metadata.file_path"), merge, progress, interval)

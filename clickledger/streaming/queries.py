@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickledger.dataset import EXPORT_TABLE, INCOMING_TABLE, LATE_EXPORT_TABLE, LOG_TABLE, Dataset
+from clickledger.dataset import EXPORT_TABLE, INCOMING_TABLE, LOG_TABLE, WHOLE_EXPORT, Dataset
 from clickledger.plans.incremental import IncrementalMarts
+from clickledger.storage.files import Folder
 from clickledger.storage.warehouse import DAILY
 from clickledger.streaming.ingest import follow_batches
 from clickledger.streaming.live_table import LiveTable
@@ -24,7 +25,9 @@ def stream_export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export and its late delivery into the marts, and return the daily mart."""
     data = Dataset(spark, data_dir)
     marts = IncrementalMarts(data.new_warehouse())
-    follow_export(data.path(f"{{{EXPORT_TABLE},{LATE_EXPORT_TABLE}}}"), marts).awaitTermination()
+    # A micro-batch is as large as the export, so what arrived after it is merged and not rebuilt.
+    batch_bytes = Folder(spark, data.path(EXPORT_TABLE)).size()
+    follow_export(data.path(WHOLE_EXPORT), marts, batch_bytes=batch_bytes).awaitTermination()
     return marts.warehouse.read(DAILY)
 
 

@@ -1,5 +1,6 @@
 """What the batch jobs do to stored tables, also when they are repeated or stopped."""
 
+import random
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,15 +11,35 @@ from clickledger import definitions
 from clickledger.catalog import MART_REPORTS
 from clickledger.dataset import Dataset
 from clickledger.functions.instants import DAY, HOUR
-from clickledger.plans.build import Project
+from clickledger.plans.build import MODELS, Project
 from clickledger.plans.dashboard import Dashboard
 from clickledger.plans.date_range import rebuild_dates
 from clickledger.plans.gate import publish_if_valid
 from clickledger.plans.incremental import IncrementalMarts
+from clickledger.plans.release import offer_release, release_status
 from clickledger.quality import checks
 from clickledger.sources.event_log import EventLog
-from clickledger.storage.warehouse import ATTRIBUTION, DAILY, SUMMARY, Warehouse
-from tests.builders import EMAIL, EXPORT, NOON, PAID, frame, purchase, view, write_rows
+from clickledger.storage.files import Folder
+from clickledger.storage.warehouse import (
+    ATTRIBUTION,
+    DAILY,
+    SUMMARY,
+    UnfinishedMartError,
+    Warehouse,
+)
+from clickledger.streaming.marts import follow_export
+from tests.builders import (
+    EMAIL,
+    EXPORT,
+    NOON,
+    PAID,
+    frame,
+    odd_tables,
+    purchase,
+    view,
+    write_dataset,
+    write_rows,
+)
 from tests.compare import assert_same_rows, defined
 
 
@@ -47,7 +68,7 @@ def built(spark, odd_data, tmp_path_factory) -> Project:
 
 
 def test_a_second_build_replaces_the_marts(built, odd_data):
-    assert built.build().built == list(built.models)
+    assert built.build().built == list(MODELS)
     for mart in (ATTRIBUTION, DAILY, SUMMARY):
         assert_same_rows(built.warehouse.read(mart), defined(mart, odd_data))
     assert "event_params" in built.spark.table("staged_events").columns
@@ -100,6 +121,94 @@ def test_only_rows_that_pass_the_tests_are_promoted(spark, built, tmp_path):
     assert publish_if_valid(promotion.published, Warehouse(spark, tmp_path / "b")).passed
 
 
+def test_an_added_test_blocks_rows(spark, marts, tmp_path):
+    added = [checks.Check("last_click_channel", checks.ACCEPTED_VALUES, ("unattributed",))]
+    declared = [*checks.STANDARD_SUITE[ATTRIBUTION], *added]
+    target = Warehouse(spark, tmp_path / "public")
+    promotion = publish_if_valid(marts.warehouse.read(ATTRIBUTION), target, declared)
+    outcomes = sorted(row.outcome for row in promotion.quarantined.collect())
+    assert outcomes == ["accepted_values_last_click_channel", "no_user"]
+
+
+def test_a_failed_write_leaves_the_former_mart_and_half_a_mart_is_refused(spark, marts, tmp_path):
+    warehouse, before = marts.warehouse, sorted(marts.warehouse.read(DAILY).collect())
+    failing = warehouse.read(DAILY).where("raise_error(purchase_date) IS NULL")
+    with pytest.raises(Exception, match="USER_RAISED"):
+        warehouse.replace(DAILY, failing)
+    assert sorted(warehouse.read(DAILY).collect()) == before != []
+
+    unfinished = Warehouse(spark, tmp_path / "unfinished")
+    (unfinished.folder / DAILY).create()
+    dashboard = Dashboard(spark, tmp_path / "dashboard")
+    with pytest.raises(UnfinishedMartError):
+        dashboard.refresh(unfinished, EventLog(spark, tmp_path))
+    assert dashboard.folder.children() == []
+
+
+def test_a_new_session_reads_all_models_by_name(spark, built, odd_data):
+    session = spark.newSession()
+    Project.open(Warehouse(session, built.warehouse.folder.path)).register()
+    assert {table.name for table in session.catalog.listTables()} == set(MODELS)
+    for name in ("touchpoints", DAILY):
+        assert_same_rows(session.table(name), defined(name, odd_data))
+
+
+def test_the_last_good_release_is_served_as_stale_after_a_failed_build(spark, tmp_path):
+    data = write_dataset(tmp_path, export_events=HISTORY[:2])
+    project = project_over(spark, data, tmp_path / "marts")
+    assert offer_release(project).promoted and not release_status(project.warehouse).stale
+    with pytest.raises(RuntimeError, match="failed models"):
+        offer_release(project_over(spark, data, tmp_path / "marts", export="missing"))
+    status = release_status(project.warehouse)
+    assert (status.served, status.stale) == (1, True)
+    assert last_clicks(project.warehouse) == [("20240315", "ann", "paid_search")]
+
+
+def test_build_merge_rebuild_and_merge_end_at_a_full_build(spark, tmp_path):
+    rows = odd_tables(seed=11)["export_events"]
+    random.Random(1).shuffle(rows)
+    wrong = [row for row in rows[:600] if row["event_date"] == "20240315"]
+    others = [row for row in rows[:600] if row not in wrong]
+    export, data = tmp_path / "export", write_dataset(tmp_path / "data")
+    marts = IncrementalMarts(Warehouse(spark, tmp_path / "marts"))
+
+    write_rows(export / "events_history", others, EXPORT)
+    write_rows(export / "events_20240315", wrong, EXPORT)
+    Project(export, data / "streamed_events.parquet", marts.warehouse).build().raise_for_failures()
+    write_rows(export / "events_late", rows[600:620], EXPORT)
+    marts.merge_landed(export)
+    write_rows(export / "events_20240315", wrong[::2], EXPORT)
+    write_rows(export / "events_later", rows[620:660], EXPORT)
+    rebuild_dates(export, marts.warehouse, "20240314", "20240315")
+    write_rows(export / "events_latest", rows[660:663], EXPORT)
+    follow_export(export, marts).awaitTermination()
+    marts.merge_landed(export)
+
+    write_dataset(data, export_events=others + wrong[::2] + rows[600:663])
+    for mart in (ATTRIBUTION, DAILY, SUMMARY):
+        assert_same_rows(marts.warehouse.read(mart), defined(mart, data))
+
+
+def test_a_merge_opens_only_the_weeks_around_its_events(spark, tmp_path):
+    # Ann's one session is paid from a year ago on, so no later paid view starts a run.
+    old = [view(NOON - weeks * 7 * DAY, PAID) for weeks in (52, 30, 20)]
+    old += [purchase(NOON - 25 * 7 * DAY), purchase(NOON - 40 * 7 * DAY, user="bob")]
+    marts = IncrementalMarts(Warehouse(spark, tmp_path))
+    marts.merge(frame(spark, old, EXPORT), "history")
+    weeks = sorted((tmp_path / ATTRIBUTION / "_upkeep" / "events").glob("week=*"))
+    for file in (file for week in [weeks[0], *weeks[2:]] for file in week.rglob("*.parquet")):
+        # Deliberately corrupted for the test: opening any week but Bob's would fail.
+        file.write_text("not parquet")
+
+    late_view = view(NOON - 40 * 7 * DAY - 1, EMAIL, user="bob")
+    marts.merge(frame(spark, [view(NOON - 1, PAID), purchase(NOON), late_view]), "today")
+    assert [row[1:] for row in last_clicks(marts.warehouse)] == [
+        ("bob", "other"),
+        ("ann", "unattributed"),
+        ("ann", "unattributed"),
+    ]
+
+
 def test_a_rebuild_replaces_exactly_its_dates(spark, tmp_path):
     warehouse, export = Warehouse(spark, tmp_path), tmp_path / "export.parquet"
     rows = [purchase(NOON + days * DAY) for days in range(4)]
@@ -176,21 +285,30 @@ def test_a_merge_must_keep_the_lookback(spark, marts):
         IncrementalMarts(marts.warehouse, lookback_days=7).merge(frame(spark, DELIVERY), "late")
 
 
-def test_a_merge_that_stops_between_dropping_and_adding_a_date_loses_nothing(spark, marts):
-    replace_dates = marts.warehouse.replace_dates
+@pytest.mark.parametrize(
+    ("stop_at", "took_effect"),
+    [("_committed", False), (f"{ATTRIBUTION}/purchase_date=20240317", True)],
+)
+def test_a_stopped_merge_is_read_as_all_or_nothing(spark, marts, tmp_path, stop_at, took_effect):
+    before, move = last_clicks(marts.warehouse), Folder.move_to
 
-    def lose_a_date(rows):
-        replace_dates(rows.limit(0), emptied=["20240315"])
-        raise OSError("lost the connection")
+    def move_or_stop(source, target):
+        if target.path == str(tmp_path / stop_at):
+            raise OSError("lost the connection")
+        move(source, target)
 
-    with patch.object(marts.warehouse, "replace_dates", lose_a_date), pytest.raises(OSError):
+    with patch.object(Folder, "move_to", move_or_stop), pytest.raises(OSError):
         marts.merge(frame(spark, DELIVERY), "late")
+    expected = MERGED if took_effect else before
+    assert last_clicks(marts.warehouse) == expected
+    assert marts.warehouse.read(DAILY).agg({"total_purchases": "sum"}).first()[0] == len(expected)
     marts.merge(frame(spark, DELIVERY), "late")
     assert last_clicks(marts.warehouse) == MERGED
 
 
-def test_a_merge_refuses_marts_whose_history_it_lacks(spark, built):
+def test_a_merge_refuses_marts_whose_history_it_lacks(spark, marts):
+    marts.warehouse.replace(ATTRIBUTION, marts.warehouse.read(ATTRIBUTION).limit(1))
     with pytest.raises(RuntimeError, match="history"):
-        IncrementalMarts(built.warehouse).merge(frame(spark, DELIVERY), "late")
+        marts.merge(frame(spark, DELIVERY), "late")
     with pytest.raises(ValueError):
-        IncrementalMarts(built.warehouse).merge(frame(spark, DELIVERY), "../late")
+        marts.merge(frame(spark, DELIVERY), "../late")

@@ -1,9 +1,10 @@
 """Properties of the plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickledger.dataset import Dataset
@@ -11,7 +12,8 @@ from clickledger.functions.instants import HOUR, SECOND
 from clickledger.models.purchases import number_purchases
 from clickledger.models.trails import trail_mixes
 from clickledger.operators.lookup import BROADCAST_SETTING, Lookup
-from clickledger.operators.ordered import SLICE_SETTING
+from clickledger.operators.ordered import DEFAULT_MIN_RANGES, RANGES_SETTING
+from clickledger.plans.queries import full_build
 from tests.builders import EMAIL, NOON, PAID, purchase, view, write_dataset
 
 
@@ -26,6 +28,7 @@ def cluster(spark):
     """A session that plans as it would for inputs too large to broadcast or to coalesce."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set(RANGES_SETTING, DEFAULT_MIN_RANGES)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
@@ -38,12 +41,28 @@ def test_attribution_reads_traffic_values_once_and_never_pairs_rows(cluster, odd
     assert all(re.search(r"PushedFilters: \[.*EqualTo\(event_name,", scan) for scan in scans)
     assert sum("string_value" in scan.partition("ReadSchema")[2] for scan in scans) == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
-    (join,) = (line for line in plan.splitlines() if "Join" in line)
-    assert join.rstrip().endswith("LeftOuter")
+    joins = [line.split()[-1] for line in plan.splitlines() if "Join" in line]
+    assert joins == ["LeftOuter", "LeftSemi"]
 
 
-def test_a_lookup_is_broadcast_only_within_its_measured_size(cluster):
-    rows = cluster.range(40_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id) AS k")
+def test_a_build_reads_the_exports_parameters_once(cluster, odd_data):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        if writer._spark is cluster:
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        plans.append(final_plan(full_build(cluster, odd_data)))
+    scans = re.findall(r"FileScan.*export_events.*ReadSchema: (.*)", "\n".join(plans))
+    assert ["event_params" in columns for columns in scans] == [True, False]
+
+
+@pytest.mark.parametrize("splits", [1, 32])
+def test_a_lookup_is_broadcast_only_within_its_measured_size(cluster, splits):
+    rows = cluster.range(0, 40_000, 1, splits).selectExpr("if(id % 2 = 0, 0, id) AS k", "id")
+    rows = rows if splits == 1 else rows.drop("id")
     lookup = Lookup(cluster.range(40_000).selectExpr("id AS k", "repeat('x', 100) AS label"), ["k"])
 
     cluster.conf.set(BROADCAST_SETTING, "1000000")
@@ -79,15 +98,29 @@ def busy_session(start: int, length: int) -> list[dict]:
     return rows + [purchase(at + 1) for at in times] + [view(start, PAID), purchase(start)] * 2000
 
 
-def test_no_window_gathers_a_busy_session_or_a_flood_of_copies(spark, tmp_path):
+def test_no_window_gathers_a_busy_session_or_a_flood_of_copies(cluster, tmp_path):
     rows = busy_session(NOON, 10 * HOUR)
-    data = Dataset(spark, write_dataset(tmp_path, export_events=rows))
+    data = Dataset(cluster, write_dataset(tmp_path, export_events=rows))
     for model in (data.attribution, number_purchases(data.purchases), trail_mixes(data.timeline)):
         assert 0 < largest_window_group(model) < len(rows) / 50
 
 
-def test_shorter_slices_split_a_burst_and_give_the_same_credit(cluster, tmp_path):
-    cluster.conf.set(SLICE_SETTING, "0.5")
+def test_distinct_events_of_one_instant_are_spread_and_keep_their_order(cluster, tmp_path):
+    media = ["cpc", "cpc", "email", "email", "email"] * 1000
+    rows = [view(NOON, (f"site {n:04}", medium, None)) for n, medium in enumerate(media)]
+    rows += [purchase(NOON + 1, transaction=f"order {n:04}") for n in range(1, 5001)]
+    data = Dataset(cluster, write_dataset(tmp_path, export_events=rows))
+    numbered = number_purchases(data.purchases)
+    for model in (data.attribution, numbered, trail_mixes(data.timeline)):
+        assert largest_window_group(model) < 5000 / 20
+    starts = [f"site {n:04}" for n in range(5000) if n % 5 in (0, 2)]
+    assert sorted(row.source for row in data.touchpoints.collect()) == starts
+    assert {int(r.transaction_id[-4:]) - r.user_purchase_number for r in numbered.collect()} == {0}
+    clicks = data.attribution.groupBy("first_click_source", "last_click_source").count()
+    assert clicks.collect() == [(starts[0], starts[-1], 5000)]
+
+
+def test_a_burst_of_seconds_is_split_and_gives_the_same_credit(cluster, tmp_path):
     rows = busy_session(NOON, 36 * SECOND)
     attribution = Dataset(cluster, write_dataset(tmp_path, export_events=rows)).attribution
     assert largest_window_group(attribution) < len(rows) / 50

@@ -12,14 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from clickledger.dataset import Dataset
 from clickledger.functions.instants import HOUR
-from clickledger.ingest.append import load_history
 from clickledger.plans.incremental import IncrementalMarts
+from clickledger.storage.buckets import BUCKET_SETTING
 from clickledger.storage.warehouse import ATTRIBUTION, DAILY, SUMMARY, Warehouse
 from clickledger.streaming.ingest import follow_batches
 from clickledger.streaming.marts import follow_export
 from clickledger.streaming.revisions import LiveAttribution, LiveChannelHours, LiveTouchpoints
 from clickledger.streaming.summaries import LiveEvents, LiveIngestHealth, LiveSessions
-from tests.builders import EXPORT, INCOMING, LOG, NOON, PAID, live, purchase, write_rows
+from tests.builders import EMAIL, EXPORT, INCOMING, LOG, NOON, PAID, live, purchase, write_rows
 from tests.compare import assert_same_rows, defined
 
 LIVE_TABLES = {
@@ -58,7 +58,9 @@ def live_results(spark, odd_data, tmp_path_factory):
     parts = rows[:300], rows[300:-30], rows[-30:-8], rows[-8:]
 
     def run(job, folder):
-        table, log = job(spark, folder / "result"), folder / "log"
+        session = spark.newSession()
+        session.conf.set(BUCKET_SETTING, "3000")
+        table, log = job(session, folder / "result"), folder / "log"
         write_rows(log / "load-0" / "part.parquet", parts[0], LOG)
         table.follow(log).awaitTermination()
 
@@ -115,6 +117,29 @@ def test_a_late_view_takes_over_a_purchase_and_a_redelivery_gives_it_back(spark,
         assert [row.last_click_campaign for row in credit.read().collect()] == [campaign]
 
 
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, tmp_path, files_offered):
+    session = spark.newSession()
+    session.conf.set(BUCKET_SETTING, "4000")
+    users = [f"user {number}" for number in range(8000)]
+    deliveries = [
+        [live(f"ad {user}", NOON - 9, NOON, user=user, traffic=PAID) for user in users]
+        + [live(f"sale {user}", NOON, NOON, "purchase", user=user) for user in users],
+        [live("noise", NOON, NOON + 1, "scroll")],
+        [live("letter", NOON - 1, NOON + 2, user="user 7", traffic=EMAIL)],
+    ]
+    credit = LiveAttribution(session, tmp_path / "result")
+    for number, rows in enumerate(deliveries):
+        files_offered.clear()
+        write_rows(tmp_path / "log" / f"{number}.parquet", rows, LOG)
+        credit.follow(tmp_path / "log").awaitTermination()
+    sizes = {file: file.stat().st_size for file in (tmp_path / "result").rglob("*.parquet")}
+    assert 0 < sum(sizes.get(file, 0) for file in files_offered) < sum(sizes.values()) / 10
+    assert dict(credit.read().groupBy("last_click_channel").count().collect()) == {
+        "paid_search": 7999,
+        "other": 1,
+    }
+
+
 def test_ingest_survives_a_stop_and_ignores_resent_batches(spark, odd_data, tmp_path):
     incoming = rows_of(odd_data, "incoming_events")
     times = sorted({row["batch_at"] for row in incoming})
@@ -126,16 +151,18 @@ def test_ingest_survives_a_stop_and_ignores_resent_batches(spark, odd_data, tmp_
     follow_batches(source, log, progress).awaitTermination()
     write_rows(source / "2.parquet", batches[2], INCOMING)
     write_rows(source / "1.parquet", batches[1], INCOMING)
-    with stream_stops_after(log, "append"):
+    with stream_stops_after(log, "append_batch"):
         follow_batches(source, log, progress).awaitTermination()
     write_rows(source / "resent.parquet", batches[0], INCOMING)
     follow_batches(source, log, progress).awaitTermination()
 
     assert_same_rows(log.read(), defined("stream_ingest", odd_data))
-    loads = load_history(log).collect()
+    loads = log.history().collect()
     assert sorted(load.inserted + load.skipped for load in loads) == sorted(
-        map(len, [*batches, batches[0]])
+        map(len, [*batches, batches[1], batches[0]])
     )
+    appended = log.read().count() - Dataset(spark, odd_data).log.count()
+    assert sum(load.inserted for load in loads) == appended
     assert all((load.write_ms > 0) == (load.inserted > 0) for load in loads)
 
 
