@@ -17,7 +17,6 @@ MART_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "campaign_rollup": overview.roll_up_campaigns,
     "channel_shift_matrix": what_if.shift_matrix,
     "first_last_difference": diagnostics.compare_clicks,
-    "last_minute_referrers": diagnostics.find_last_minute_referrers,
     "model_gap_intervals": gap_intervals,
     "model_totals": diagnostics.totals_per_model,
     "purchase_dedup": distinct_orders,

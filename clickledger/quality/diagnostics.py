@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.functions.channels import TRAFFIC, has_acquisition_source, is_tagged
+from clickledger.functions.channels import TRAFFIC, has_acquisition_source, is_tagged, or_missing
 from clickledger.functions.identifiers import SESSION, USER
-from clickledger.functions.instants import MINUTE, micros_between, shard_date, utc_date
+from clickledger.functions.instants import MINUTE, shard_date, utc_date
 from clickledger.functions.totals import purchase_totals
+from clickledger.models.attribution import (
+    EVENT_MICROS,
+    LOOKBACK_DAYS,
+    click_measures,
+    lookback_micros,
+    measure_journeys,
+)
 from clickledger.models.purchases import IS_PURCHASE
 from clickledger.models.sessions import by_session
 from clickledger.models.staging import unpack_params
 from clickledger.models.touchpoints import mark_run_starts, merge_copies, tagged_views
+from clickledger.operators.trailing import Measure, with_trailing
 from clickledger.sources.schemas import EVENT_FIELDS
 from clickledger.storage.scratch import materialize
 
@@ -115,29 +123,50 @@ def weigh_heavy_users(attribution: DataFrame, events: DataFrame, one_in: int = 5
     )
 
 
-def find_last_minute_referrers(attribution: DataFrame, minutes: int = 2) -> DataFrame:
+def find_last_minute_referrers(
+    purchases: DataFrame,
+    touchpoints: DataFrame,
+    minutes: int = 2,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     """Each referring source's last clicks, and those it took from another channel just in time.
 
     A payment or sign-in page refers buyers back moments before they finish, and so takes credit
-    for visitors it never brought. A source with a high share here wants a channel rule.
+    for visitors it never brought. A purchase counts if another channel would have had the last
+    click without the referrals of its last ``minutes``. A source with a high share here wants a
+    channel rule.
     """
-    is_recent = micros_between("last_click_timestamp", "purchase_timestamp") <= minutes * MINUTE
-    took_over = is_recent & F.expr("first_click_channel != last_click_channel")
+    touches, best = materialize(touchpoints), click_measures()["last_click"]
+    measures = {
+        "winner": best,
+        "rival": Measure("max", f"if(channel = 'referral', NULL, {best.value})"),
+    }
+    journeys = measure_journeys(purchases, touches, measures, lookback_days)
+    referred = materialize(journeys.where("winner.channel = 'referral'"))
+    compared = with_trailing(
+        referred.withColumn("at", F.expr(f"{EVENT_MICROS} - {minutes * MINUTE}")),
+        touches.where("channel = 'referral'").withColumn("at", F.expr(EVENT_MICROS)),
+        {"earlier_referral": best},
+        [USER],
+        time="at",
+        span=lookback_micros(lookback_days) - minutes * MINUTE,
+    )
+    took_over = F.expr("greatest(rival, earlier_referral).channel != 'referral'")
     return (
-        attribution.where("last_click_channel = 'referral'")
-        .groupBy(F.col("last_click_source").alias("source"))
+        compared.groupBy(or_missing("winner.source").alias("source"))
         .agg(*purchase_totals(), *purchase_totals("last_minute_", took_over))
         .withColumn("last_minute_share", F.expr("last_minute_purchases / purchases"))
     )
 
 
-def measure_shard_lateness(staged: DataFrame) -> DataFrame:
-    """Events and purchases by how many days after their UTC date their shard is dated.
+def measure_shard_lateness(staged: DataFrame, time_zone: str) -> DataFrame:
+    """Events and purchases by how many days after their date their shard is dated.
 
     A date-range rebuild misses events filed after its last date; this shows how far to extend it.
-    Shards follow the shop's local day, so -1 or 1 can be on time.
+    Shards follow the shop's day, so ``time_zone`` is the shop's: a region or an offset.
     """
-    days_late = F.datediff(shard_date("event_date"), utc_date("event_timestamp"))
+    local_date = utc_date(F.from_utc_timestamp("event_timestamp", time_zone))
+    days_late = F.datediff(shard_date("event_date"), local_date)
     return staged.groupBy(days_late.alias("days_late")).agg(
         F.count("*").alias("events"), *purchase_totals(where=F.expr(IS_PURCHASE))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.dataset import Dataset
 from clickledger.models.attribution import attribute_purchases
-from clickledger.plans.build import refresh_reports
+from clickledger.plans.reports import refresh_reports
 from clickledger.quality import checks, diagnostics, monitors
 from clickledger.quality.tagging import detect_tagging_breaks
 from clickledger.storage.scratch import materialize
@@ -71,12 +71,13 @@ def heavy_user_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_minute_referrers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find referrers, such as payment pages, that take the last click just before a purchase."""
-    return diagnostics.find_last_minute_referrers(Dataset(spark, data_dir).attribution)
+    data = Dataset(spark, data_dir)
+    return diagnostics.find_last_minute_referrers(data.purchases, data.touchpoints)
 
 
-def shard_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_lateness(spark: SparkSession, data_dir: str, time_zone: str = "-05:00") -> DataFrame:
     """Count events by how many days late they were filed, to size a date-range rebuild."""
-    return diagnostics.measure_shard_lateness(Dataset(spark, data_dir).staged)
+    return diagnostics.measure_shard_lateness(Dataset(spark, data_dir).staged, time_zone)
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

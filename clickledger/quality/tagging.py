@@ -5,18 +5,28 @@ channels and leaves the shape of events alone. Broken tagging makes a parameter
 its type, or it drains one named channel into ``other``.
 
 Every *signal* is a daily share: of events that fill a parameter slot, or of touchpoints that
-belong to a channel. Its normal level and spread are learned from the preceding days with the
-median and the interquartile range, so one bad day doesn't blunt the next day's test.
+belong to a channel. Its normal level and spread are the median and the interquartile range of the
+preceding days. Days on which it looked broken are left out of those, so a break stays flagged until
+it is mended. A key too rare for a daily test still counts as broken if it disappears for good just
+as a new one appears.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.channels import CHANNELS, OTHER
+from clickledger.functions.instants import shard_date
 from clickledger.quality.diagnostics import profile_params
+from clickledger.storage.scratch import materialize
 
 BASELINE_DAYS = 14
 MIN_BASELINE_DAYS = 7
+# A change in the channel mix that lasts this long is the new normal. A lost parameter never is.
+NEW_NORMAL_DAYS = 28
+# A renamed key's last day and its successor's first are at most this far apart.
+RENAME_DAYS = 3
 
 # A signal deviates if it moves by this many spreads and by this fraction of its normal level.
 MIN_SPREADS = 4.0
@@ -26,14 +36,18 @@ MIN_RELATIVE_CHANGE = 0.4
 _NORMAL_IQR = 1.349
 
 
-def detect_tagging_breaks(staged: DataFrame, touchpoints: DataFrame) -> DataFrame:
+def detect_tagging_breaks(
+    staged: DataFrame, touchpoints: DataFrame, retired_keys: Collection[str] = ()
+) -> DataFrame:
     """One row per date with a ``verdict`` and the signal that best explains it.
 
     The verdict is ``tagging_break``, ``traffic_shift``, ``normal``, or ``learning`` while there is
-    too little history. ``deviation`` is the signal's distance from normal, in spreads.
+    too little history. ``deviation`` is the signal's distance from normal, in spreads. Parameters
+    that were given up on purpose belong in ``retired_keys``.
     """
-    signals = _score(_coverage_signals(staged).unionByName(_mix_signals(touchpoints)))
-    lost_parameter = "kind = 'parameter' AND deviates AND deviation < 0"
+    daily = _coverage_signals(staged, retired_keys).unionByName(_mix_signals(touchpoints))
+    signals = _mark_renamed(materialize(_score(daily)))
+    lost_parameter = "kind = 'parameter' AND (renamed OR deviates AND deviation < 0)"
     drained = "any(kind = 'channel' AND deviates AND deviation < 0)"
     swollen = f"any(kind = '{OTHER}' AND deviates AND deviation > 0)"
     verdict = f"""
@@ -54,16 +68,15 @@ def detect_tagging_breaks(staged: DataFrame, touchpoints: DataFrame) -> DataFram
     )
 
 
-def _coverage_signals(staged: DataFrame) -> DataFrame:
+def _coverage_signals(staged: DataFrame, retired_keys: Collection[str]) -> DataFrame:
     slots = """
         stack(2,
             concat('text parameter ', param_key), text_values,
             concat('integer parameter ', param_key), int_values
         ) AS (signal, hits)
     """
-    return profile_params(staged).selectExpr(
-        "event_date", "'parameter' AS kind", "day_events AS trials", slots
-    )
+    watched = profile_params(staged).where(~F.col("param_key").isin(*retired_keys))
+    return watched.selectExpr("event_date", "'parameter' AS kind", "day_events AS trials", slots)
 
 
 def _mix_signals(touchpoints: DataFrame) -> DataFrame:
@@ -84,23 +97,81 @@ def _mix_signals(touchpoints: DataFrame) -> DataFrame:
 
 
 def _score(signals: DataFrame) -> DataFrame:
-    """Add each signal's ``expected_share``, its ``deviation`` and whether it ``deviates``."""
-    baseline = Window.partitionBy("signal").orderBy("event_date").rowsBetween(-BASELINE_DAYS, -1)
-    quartiles = F.percentile("observed_share", [0.25, 0.5, 0.75]).over(baseline)
-    has_history = F.count("*").over(baseline) >= MIN_BASELINE_DAYS
-    # Day-to-day variation, plus the sampling noise of a day this small.
-    spread = f"""
-        hypot(
-            (quartiles[2] - quartiles[0]) / {_NORMAL_IQR},
-            sqrt((expected_share * (1 - expected_share) + 1 / trials) / trials)
-        )
+    """Each signal's days with their ``expected_share``, ``deviation`` and whether it ``deviates``.
+
+    A day's baseline depends on the verdicts before it, so a signal's days are folded in order. The
+    calendar bounds their number.
     """
-    change = "(observed_share - expected_share)"
-    is_large = f"abs({change}) >= {MIN_RELATIVE_CHANGE} * expected_share"
+    day = "struct(event_date, least(hits / trials, 1) AS observed_share, trials)"
+    start = F.expr("""named_struct(
+        'baseline', CAST(array() AS ARRAY<DOUBLE>),
+        'suspect_days', 0,
+        'scored', CAST(array() AS ARRAY<STRUCT<event_date: STRING, observed_share: DOUBLE,
+            expected_share: DOUBLE, deviation: DOUBLE, deviates: BOOLEAN>>)
+    )""")
+
+    def learn(state: Column, scored: Column) -> Column:
+        towards_break = (scored.deviation > 0) == (F.col("kind") == OTHER)
+        suspect_days = F.when(scored.deviates & towards_break, state.suspect_days + 1).otherwise(0)
+        is_normal = (suspect_days == 0) | (
+            (F.col("kind") != "parameter") & (suspect_days > NEW_NORMAL_DAYS)
+        )
+        latest = F.slice(F.array_prepend(state.baseline, scored.observed_share), 1, BASELINE_DAYS)
+        return F.struct(
+            F.when(is_normal, latest).otherwise(state.baseline).alias("baseline"),
+            suspect_days.alias("suspect_days"),
+            F.array_append(state.scored, scored).alias("scored"),
+        )
+
+    def step(state: Column, today: Column) -> Column:
+        return F.aggregate(F.array(_against(F.sort_array(state.baseline), today)), state, learn)
+
     return (
-        signals.withColumn("observed_share", F.expr("least(hits / trials, 1)"))
-        .withColumn("quartiles", F.when(has_history, quartiles))
-        .withColumn("expected_share", F.expr("quartiles[1]"))
-        .withColumn("deviation", F.expr(f"{change} / {spread}"))
-        .withColumn("deviates", F.expr(f"abs(deviation) >= {MIN_SPREADS} AND {is_large}"))
+        signals.groupBy("kind", "signal")
+        .agg(F.expr(f"sort_array(collect_list({day})) AS days"))
+        .select("kind", "signal", F.inline(F.aggregate("days", start, step).scored))
+    )
+
+
+def _against(baseline: Column, day: Column) -> Column:
+    """One day of a signal, scored against the sorted shares of its baseline."""
+
+    def quantile(fraction: float) -> Column:
+        place = fraction * (F.size(baseline) - 1)
+        below, above = (F.get(baseline, at(place).cast("int")) for at in (F.floor, F.ceil))
+        return below + place % 1 * (above - below)
+
+    expected = F.when(F.size(baseline) >= MIN_BASELINE_DAYS, quantile(0.5))
+    # Day-to-day variation, plus the sampling noise of a day this small.
+    spread = F.hypot(
+        (quantile(0.75) - quantile(0.25)) / _NORMAL_IQR,
+        F.sqrt((expected * (1 - expected) + 1 / day.trials) / day.trials),
+    )
+    change = day.observed_share - expected
+    least_change = F.greatest(MIN_SPREADS * spread, MIN_RELATIVE_CHANGE * expected)
+    return F.struct(
+        day.event_date.alias("event_date"),
+        day.observed_share.alias("observed_share"),
+        expected.alias("expected_share"),
+        (change / spread).alias("deviation"),
+        (F.abs(change) >= least_change).alias("deviates"),
+    )
+
+
+def _mark_renamed(signals: DataFrame) -> DataFrame:
+    """Add ``renamed``: an established parameter is gone since about when a new one first came."""
+    seen = signals.where("kind = 'parameter' AND observed_share > 0")
+    lives = seen.groupBy("signal").agg(
+        F.min(shard_date("event_date")).alias("born"),
+        F.max(shard_date("event_date")).alias("last_seen"),
+        F.count("*").alias("days_seen"),
+        F.expr("min_by(deviation IS NOT NULL, event_date) AS is_new"),
+    )
+    around_births = lives.where("is_new").selectExpr(
+        f"explode(sequence(born - {RENAME_DAYS}, born + {RENAME_DAYS})) AS last_seen"
+    )
+    replaced = lives.where(f"days_seen >= {MIN_BASELINE_DAYS}").join(
+        around_births.distinct(), "last_seen", "left_semi"
     )
+    renamed = (shard_date("event_date") > F.col("last_seen")).eqNullSafe(True)
+    return signals.join(replaced, "signal", "left").withColumn("renamed", renamed)

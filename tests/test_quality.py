@@ -11,7 +11,19 @@ from clickledger.quality import checks, monitors
 from clickledger.quality.queries import tagging_break_detection
 from clickledger.quality.tagging import detect_tagging_breaks
 from clickledger.sources.literal import literal_frame
-from tests.builders import DIRECT, EMAIL, LOG, NOON, ORGANIC, PAID, REFERRAL, frame, live, view
+from tests.builders import (
+    DIRECT,
+    EMAIL,
+    LOG,
+    NOON,
+    ORGANIC,
+    PAID,
+    REFERRAL,
+    frame,
+    live,
+    param,
+    view,
+)
 from tests.compare import defined
 
 
@@ -101,11 +113,39 @@ def test_tagging_breaks_are_told_from_traffic_shifts(spark):
     assert verdicts[15].signal == "text parameter campaign"
 
 
-def test_the_day_when_session_ids_came_as_text_is_found(spark, shop_data):
+def test_a_break_stays_flagged_and_a_rare_key_is_followed_through_its_renaming(spark):
+    def verdicts(change, **settings) -> list[str]:
+        rows = [
+            change(view(NOON + day * DAY, PAID, user=str(visit), session=day), day >= 10, visit)
+            for day in range(30)
+            for visit in range(60)
+        ]
+        staged = stage_events(frame(spark, rows))
+        touchpoints = extract_touchpoints(unpack_params(staged))
+        found = detect_tagging_breaks(staged, touchpoints, **settings)
+        return [row.verdict for row in found.orderBy("event_date").collect()][7:]
+
+    def lose_campaign(row, is_broken, visit):
+        kept = [entry for entry in row["event_params"] if entry["key"] != "campaign"]
+        return row | {"event_params": kept} if is_broken else row
+
+    def rename_coupon(row, is_broken, visit):
+        coupon = [param("couponCode" if is_broken else "coupon", "x")] * (visit == 0)
+        return row | {"event_params": row["event_params"] + coupon}
+
+    broken = ["normal"] * 3 + ["tagging_break"] * 20
+    assert verdicts(lose_campaign) == verdicts(rename_coupon) == broken
+    assert verdicts(rename_coupon, retired_keys=["coupon"]) == ["normal"] * 23
+
+
+def test_the_renamed_key_and_the_day_of_textual_session_ids_are_found(spark, shop_data):
     verdicts = tagging_break_detection(spark, shop_data).collect()
-    (found,) = (row for row in verdicts if row.verdict == "tagging_break")
+    found, *renamed = sorted(row for row in verdicts if row.verdict == "tagging_break")
     assert found.signal == "integer parameter ga_session_id"
-    assert sum(row.verdict == "normal" for row in verdicts) >= 45
+    assert [(row.event_date, row.signal) for row in renamed] == [
+        (f"202403{day}", "text parameter search_term") for day in range(17, 32)
+    ]
+    assert sum(row.verdict == "normal" for row in verdicts) >= 45 - len(renamed)
 
     staged = defined("staged_events", shop_data).to_pandas()
     coverage = staged["ga_session_id"].notna().groupby(staged["event_date"]).mean()
