@@ -1,6 +1,6 @@
 """Orders: purchases counted once, however often their receipt page was loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Transaction ids that tags send when they have none.
@@ -25,13 +25,18 @@ _COLUMNS = (
 )
 
 
+def order_number() -> Column:
+    """The row's ``transaction_id``, or null if that names no order."""
+    return F.when(~F.col("transaction_id").isin(*_NO_TRANSACTION), F.col("transaction_id"))
+
+
 def distinct_orders(attribution: DataFrame) -> DataFrame:
     """The first attributed purchase of every order, with the order's number of ``copies``.
 
     Purchases belong together if they share a transaction id, or else a purchase event id. One that
     has neither is an order of its own.
     """
-    transaction = F.when(~F.col("transaction_id").isin(*_NO_TRANSACTION), F.col("transaction_id"))
+    transaction = order_number()
     event = F.when(transaction.isNull(), F.col("purchase_event_id"))
     keyed = attribution.withColumns({"_transaction": transaction, "_event": event})
     is_loner = F.expr("_transaction IS NULL AND _event IS NULL")

@@ -22,6 +22,9 @@ from clickledger.models.attribution import (
 from clickledger.operators.trailing import Measure, with_trailing
 from clickledger.storage.scratch import materialize
 
+HALF_LIFE_DAYS = 7
+END_SHARE = 0.4
+
 # Beyond this many half-lives in one lookback, the weights would overflow a double.
 _MAX_HALF_LIVES = 900
 
@@ -54,7 +57,7 @@ def linear_credit(
 def time_decay_credit(
     purchases: DataFrame,
     touchpoints: DataFrame,
-    half_life_days: float = 7,
+    half_life_days: float = HALF_LIFE_DAYS,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Credit per date and channel when a touchpoint's share halves with every half-life of age."""
@@ -69,7 +72,7 @@ def time_decay_credit(
 def position_credit(
     purchases: DataFrame,
     touchpoints: DataFrame,
-    end_share: float = 0.4,
+    end_share: float = END_SHARE,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Credit per channel when both ends of a journey get ``end_share`` and its middle the rest.

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickledger.dataset import Dataset
 from clickledger.functions.channels import DIRECT, ChannelRule
 from clickledger.models.marts import summarize_channels
+from clickledger.models.orders import distinct_orders
 from clickledger.models.staging import stage_events, unpack_params
 from clickledger.reports import audience, journeys, multi_touch, overview, reach, trends, what_if
+from clickledger.reports.returns import net_revenue, return_on_spend
+from clickledger.storage.scratch import materialize
 
 # The shop's own rules: a return from its payment page is no referral, and four mediums that would
 # count as "other" get channels of their own.
@@ -162,3 +165,15 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     sketches = reach.store_daily_sketches(data.touchpoints, data.scratch_path("reach"))
     return reach.rolling_reach(sketches)
+
+
+def campaign_return_on_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each campaign's credited revenue against its cost per day, under six models."""
+    data = Dataset(spark, data_dir)
+    return return_on_spend(data.purchases, data.touchpoints, data.costs)
+
+
+def net_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge each refund to the channel that was credited with its order."""
+    data = Dataset(spark, data_dir)
+    return net_revenue(distinct_orders(materialize(data.attribution)), data.refunds)

@@ -62,6 +62,17 @@ SCHEMAS = {
     "streamed_events": LOG,
     "incoming_events": INCOMING,
     "event_lines": pa.schema({"line_id": _LONG, "file_name": _TEXT, "payload": _TEXT}),
+    "campaign_costs": pa.schema(
+        dict.fromkeys(["cost_date", "source", "medium", "campaign"], _TEXT) | {"cost": pa.float64()}
+    ),
+    "refund_events": pa.schema(
+        {
+            "refund_id": _LONG,
+            "refunded_at": _TIME,
+            "transaction_id": _TEXT,
+            "refund_value": pa.float64(),
+        }
+    ),
 }
 
 
@@ -108,6 +119,14 @@ def live(
     return dict(zip(_EVENT, fields), ingested_at=instant(loaded), batch_at=instant(loaded))
 
 
+def charge(date, traffic, cost) -> dict:
+    return dict(zip(SCHEMAS["campaign_costs"].names, (date, *traffic, cost)))
+
+
+def refund(refund_id, at, transaction, value) -> dict:
+    return dict(zip(SCHEMAS["refund_events"].names, (refund_id, instant(at), transaction, value)))
+
+
 def write_rows(path: Path, rows, schema: pa.Schema) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
@@ -218,4 +237,16 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "streamed_events": with_copies([live_row(500, moment()) for _ in range(600)]),
         "incoming_events": with_copies([live_row(700, pick(batch_times)) for _ in range(200)]),
         "event_lines": [line(number) for number in range(80)],
+        "campaign_costs": with_copies(
+            [
+                charge(row["event_date"], pick(_ODD_TRAFFIC), pick(_ODD_AMOUNTS))
+                for row in export[:150]
+            ]
+        ),
+        "refund_events": with_copies(
+            [
+                refund(rng.randrange(30), NOON + pick([0, 1]), transaction, pick(_ODD_AMOUNTS))
+                for transaction in [None, "", "(not set)", "t1 ", *(f"t{n}" for n in range(20))] * 3
+            ]
+        ),
     }

@@ -23,7 +23,7 @@ def test_query_matches_its_definition(request, query_results, name, dataset):
 @pytest.mark.parametrize("dataset", ["empty_data"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
 def test_estimates_and_models_cope_with_empty_tables(query_results, name, dataset):
-    fixed_rows = {"regression_attribution": 6}
+    fixed_rows = {"regression_attribution": 6, "release_promotion": 3}
     assert query_results[name, dataset].result().num_rows == fixed_rows.get(name, 0)
 
 
