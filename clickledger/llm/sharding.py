@@ -63,7 +63,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
     )
     first_slots = [rows - rows_before[at - at % per_shard] for at, rows in enumerate(rows_before)]
     place = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
-    return keyed.withColumn("range", _rank_among(splitters, F.col("key"))).select(
+    ranged = keyed.withColumn("range", _rank_among(splitters, F.col("key")))
+    # A range is its own partition; hashing the numbers would put several into some tasks.
+    return ranged.repartitionById(shards * per_shard, "range").select(
         "row.*",
         "size",
         F.expr(f"int(range DIV {per_shard}) AS shard"),
