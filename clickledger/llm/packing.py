@@ -7,6 +7,7 @@ integers in a binary column.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,24 +64,35 @@ def pack_pieces(
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. They are dealt by
     hash into groups of about ``group_pieces``, each a fair sample of all lengths, and every group
-    is packed by bin completion. That loses about half a sequence per group to rounding. Pieces of
-    equal length are placed in the order of their ids, and no pieces give no sequences.
+    is packed by bin completion. Each group's emptiest sequence is then packed again with those of
+    the others, so hardly anything is lost to the division. Pieces of equal length are placed in the
+    order of their ids, and no pieces give no sequences.
     """
     ship_package(pieces.sparkSession)
+    pack = partial(_pack_in_groups, capacity=capacity, size=group_pieces, steps=steps_per_item)
+    placed = materialize(pack(pieces))
+    is_leftover = F.col("sequence_id") < 0
+    settled = placed.where(~is_leftover).withColumn("sequence_id", F.expr("2 * sequence_id"))
+    odd_id = F.expr("2 * abs(sequence_id) - 1")
+    return settled.unionByName(pack(placed.where(is_leftover)).withColumn("sequence_id", odd_id))
+
+
+def _pack_in_groups(pieces: DataFrame, capacity: int, size: int, steps: int) -> DataFrame:
+    """Place the pieces in sequences numbered from 1, negating that of each group's emptiest."""
     stored = materialize(pieces.drop("sequence_id", "offset"))
-    groups = max(1, round(stored.count() / group_pieces))
+    groups = max(1, round(stored.count() / size))
 
     def place(group: pa.Table) -> pa.Table:
         group = group.sort_by([("doc_id", "descending"), ("piece", "descending")])
         lengths = group["length"].to_pylist()
         if not all(length and 0 < length <= capacity for length in lengths):
             raise ValueError(f"every piece must have a length from 1 to {capacity}")
-        sequence, offset = _places(lengths, pack_sizes(lengths, capacity, steps_per_item))
+        number, offset = _places(lengths, sorted(pack_sizes(lengths, capacity, steps), key=sum))
         # Until now the column holds the group's number, which keeps the groups' ids apart.
-        sequence = sequence * groups + group["sequence_id"].to_numpy()
+        sequence = number * groups + group["sequence_id"].to_numpy() + 1
         return (
             group.drop_columns("sequence_id")
-            .append_column("sequence_id", pa.array(sequence))
+            .append_column("sequence_id", pa.array(np.where(number == 0, -sequence, sequence)))
             .append_column("offset", pa.array(offset))
         )
 

@@ -98,6 +98,11 @@ def test_groups_lose_little_and_placement_ignores_row_order(spark):
     assert len(sequence_lengths(first, 100)) < 1.02 * len(best_fit((row[2] for row in rows), 100))
 
 
+def test_the_groups_leftovers_share_sequences(spark):
+    pieces = spark.range(400).selectExpr("id AS doc_id", "0 AS piece", "10L AS length")
+    assert sequence_lengths(pack_pieces(pieces, 100, group_pieces=50).collect(), 100) == [100] * 40
+
+
 def test_no_documents_give_no_sequences_and_oversized_pieces_are_refused(spark):
     pieces = cut_documents(documents(spark, []), Vocabulary.load(spark, FILE, end_id=1), 16)
     assert assemble_sequences(pack_pieces(pieces, 16)).collect() == []
