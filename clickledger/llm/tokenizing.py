@@ -5,7 +5,7 @@ only new ones to the library.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -23,8 +23,10 @@ MEMORY_BYTES = 40 * 1024 * 1024
 
 _WORDS_PER_CALL = 256
 _SPACE = 0x20
+# Put between new words, so that one call encodes many and their ids can be told apart.
+_DIVIDER = " ~"
 # A tokenizer must encode this word by word just as it does whole, or texts go to it whole.
-_PROBE = "It's one  of the\n\n 12 345 things, in New York: ΟΔΟΣ été  x ́y   日本 語 \t. "
+_PROBE = "It's one  of the\n\n 12 345 things, e.g. New York: ΟΔΟΣ été \xa0x \u0301y   日本 end.\n "
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,7 @@ class WordEncoder:
         probe = pa.array([_PROBE.encode()])
         by_word, whole = (self._encode_each(parts) for parts in (_cut(probe, True)[0], probe))
         self._by_word = by_word.flatten().equals(whole.flatten())
+        self._divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts' borders."""
@@ -93,7 +96,7 @@ class WordEncoder:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
         self._uses = np.append(self._uses + (found >= 0), np.zeros(len(new), np.float32))
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > self._memory_bytes:
@@ -106,41 +109,74 @@ class WordEncoder:
         # Old uses fade, so that the memory follows a change of language.
         self._uses = self._uses[kept] / 2
 
-    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Encode as running text the words that would be cut out of it again, and others alone."""
+        if not self._by_word or len(self._divider) != 1:
+            return self._encode_each(words)
+        data, offsets = utf8_buffers(words)
+        joins = (data[offsets[:-1]] == _SPACE) & _ends_solid_character(data)[offsets[1:] - 1]
+        parts = [
+            self._encode_each(words.filter(joins), self._encode_joined),
+            self._encode_each(words.filter(~joins)),
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~joins, kind="stable")))
+
+    def _encode_each(self, words: pa.Array, encode: Callable | None = None) -> pa.ListArray:
         ids, counts = [np.empty(0, self._id_type)], [np.empty(0, np.int64)]
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-            encoded = self._tokenizer.encode(
-                [word.decode(errors="replace") for word in some],
-                is_pretokenized=True,
-                add_special_tokens=False,
-            )
-            ids.append(np.array(encoded.ids, self._id_type))
-            counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+            encoded, word_numbers = (encode or self._encode_apart)(some)
+            ids.append(np.array(encoded, self._id_type))
+            counts.append(np.bincount(np.array(word_numbers, np.int64), minlength=len(some)))
         offsets = offsets_of(np.concatenate(counts)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
+    def _encode_apart(self, words: list[bytes]) -> tuple[Sequence[int], Sequence[int]]:
+        """The ids of the words, and for each id the number of its word."""
+        texts = [word.decode(errors="replace") for word in words]
+        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        return encoded.ids, encoded.word_ids
+
+    def _encode_joined(self, words: list[bytes]) -> tuple[Sequence[int], Sequence[int]]:
+        """The same in about half the time, unless a word contains the divider itself."""
+        text = _DIVIDER.encode().join(words).decode(errors="replace")
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        divides = ids == self._divider[0]
+        if divides.sum() != len(words) - 1:
+            return self._encode_apart(words)
+        return ids[~divides], divides.cumsum()[~divides]
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     """The worker's encoder, whose memory serves one task after another."""
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(Tokenizer.from_str(definition))
 
 
 def _cut(texts: pa.Array, at_words: bool) -> tuple[pa.Array, np.ndarray]:
     """The texts as consecutive parts, and the number of parts before each text and in all.
 
-    A word ends before a space if its last character is certain not to be white space: printable
-    ASCII, or a two-byte character from U+00C0 on.
+    A word ends before a space that follows no white space, and between an ASCII letter and a comma
+    or full stop.
     """
     data, offsets = utf8_buffers(texts)
     is_border = np.zeros(len(data) + 1, bool)
     if at_words:
-        two_back, last = data[:-2], data[1:-1]
-        solid = ((last > _SPACE) & (last < 0x7F)) | ((two_back >= 0xC3) & (two_back < 0xE0))
-        is_border[2:-1] = solid & (data[2:] == _SPACE)
+        lowered, following = data[:-1] | 0x20, data[1:]
+        is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+        is_border[1:-1] = _ends_solid_character(data)[:-1] & (following == _SPACE)
+        is_border[1:-1] |= is_letter & ((following == ord(",")) | (following == ord(".")))
     is_border[offsets] = True
     borders = np.flatnonzero(is_border)
     buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)]
     parts = pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
     return parts, np.searchsorted(borders, offsets)
+
+
+def _ends_solid_character(data: np.ndarray) -> np.ndarray:
+    """Which bytes end a character that is surely no white space: printable ASCII, U+00C0-07FF."""
+    solid = (data > _SPACE) & (data < 0x7F)
+    solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+    return solid

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from clickledger.llm.workers import text_slices
 
 FRAGMENTS = [
     *[" ", " ", "  ", "\n", "\t", "\u00a0", "\u0085", "\u2003", "\u3000", "\0", "\u0301"],
-    *["a", "The", "'s", "'", "12", ".", "é", "ß", "Σ", "İ", "語", "🙂", "<|endoftext|>"],
+    *["a", "The", "'s", "'", "12", ".", ",", "~", "é", "ß", "Σ", "İ", "語", "🙂", "<|endoftext|>"],
 ]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 
@@ -28,7 +30,7 @@ def test_remembering_words_changes_no_id(tokenizer_of, file, memory_bytes):
     tokenizer = tokenizer_of(file)
     encoder = WordEncoder(tokenizer, memory_bytes)
 
-    @settings(deadline=None, database=None, max_examples=200)
+    @settings(deadline=None, database=None, max_examples=400)
     @given(TEXTS)
     def check(texts):
         assert_like_the_library(encoder, tokenizer, texts)
@@ -36,6 +38,16 @@ def test_remembering_words_changes_no_id(tokenizer_of, file, memory_bytes):
     check()
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_known_words_never_reach_the_library_again(tokenizer_of, file):
+    watched = Mock(wraps=tokenizer_of(file))
+    encoder = WordEncoder(watched)
+    encoder.encode(pa.array(["So one, two and three."]))
+    watched.reset_mock()
+    assert_like_the_library(encoder, tokenizer_of(file), ["So three and two, one."])
+    assert watched.mock_calls == []
+
+
 def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(tokenizer_of):
     tokenizer = tokenizer_of("word_bpe_49k.json")
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
