@@ -22,6 +22,7 @@ from clickledger.llm.suffix_automaton import (
 )
 from clickledger.llm.workers import cut_runs, ship_package, text_slices, utf8_buffers
 from clickledger.operators.lookup import Lookup
+from clickledger.storage.scratch import materialize
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = 256
@@ -88,20 +89,18 @@ def train_languages(labelled: DataFrame, sample_size: int = 800) -> LanguageMode
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw")
     ).where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     drawn = Lookup(_draw(rows.select("lang", "draw"), sample_size), ["lang", "draw"])
-    if drawn.count * PASSAGE_CHARS > MAX_REFERENCE_CHARS:
-        raise ValueError("too many languages for this sample_size: the model wouldn't fit a task")
     cut = F.regexp_extract_all(_letters(F.col("text")), F.lit(f".{{1,{PASSAGE_CHARS}}}"), 0)
     passages = (
         drawn.matching(rows)
         .select("lang", F.explode(cut).alias("passage"))
         .withColumn("draw", F.xxhash64("passage"))
     )
+    sample = materialize(_draw(passages, sample_size))
+    if sample.count() * PASSAGE_CHARS > MAX_REFERENCE_CHARS:
+        raise ValueError("too many languages for this sample_size: the model wouldn't fit a task")
     ship_package(spark)
-    learned = (
-        _draw(passages, sample_size)
-        .groupBy("lang")
-        .applyInArrow(_learn, "lang STRING, automaton BINARY, phrase_bits DOUBLE")
-    )
+    schema = "lang STRING, automaton BINARY, phrase_bits DOUBLE"
+    learned = sample.groupBy("lang").applyInArrow(_learn, schema)
     return LanguageModel(
         tuple(
             Language(row.lang, np.frombuffer(row.automaton, np.uint32), row.phrase_bits)
