@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.workers import ship_package
+from clickledger.llm.workers import prepare_workers
 from clickledger.operators.lookup import Lookup
 
 BITS = 64
@@ -45,7 +45,7 @@ def link_fingerprints(
     """
     if not 0 <= radius <= BITS:
         raise ValueError(f"the radius must lie between 0 and {BITS}")
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     buckets = _buckets(fingerprints, (radius + 1) // 2, bucket_variants)
     return reduce(DataFrame.union, (_collide(rows, bits, radius) for bits, rows in buckets))
 

@@ -20,7 +20,7 @@ from clickledger.llm.suffix_automaton import (
     count_phrases,
     starts_character,
 )
-from clickledger.llm.workers import cut_runs, ship_package, text_slices, utf8_buffers
+from clickledger.llm.workers import cut_runs, prepare_workers, text_slices, utf8_buffers
 from clickledger.operators.lookup import Lookup
 from clickledger.storage.scratch import materialize
 
@@ -63,7 +63,7 @@ class LanguageModel:
         undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(_GUESS)
         if not self.languages:
             return undetermined
-        ship_package(spark)
+        prepare_workers(spark)
         languages = spark.sparkContext.broadcast(self.languages)
 
         @F.arrow_udf(_GUESS)
@@ -98,7 +98,7 @@ def train_languages(labelled: DataFrame, sample_size: int = 800) -> LanguageMode
     sample = materialize(_draw(passages, sample_size))
     if sample.count() * PASSAGE_CHARS > MAX_REFERENCE_CHARS:
         raise ValueError("too many languages for this sample_size: the model wouldn't fit a task")
-    ship_package(spark)
+    prepare_workers(spark)
     schema = "lang STRING, automaton BINARY, phrase_bits DOUBLE"
     learned = sample.groupBy("lang").applyInArrow(_learn, schema)
     return LanguageModel(

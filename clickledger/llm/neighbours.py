@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.kd_tree import Browser, KdTree
-from clickledger.llm.workers import ship_package
+from clickledger.llm.workers import prepare_workers
 
 # Lets copies of the k-th neighbour pass the stopping test despite rounding, so ties are all seen.
 _ROUNDING = 1e-9
@@ -51,7 +51,7 @@ class ProjectedSearch:
         Rows with a null id take no part, nor do vectors that are null, empty or zero or have a null
         or non-finite component. Of rows that share an id, the smallest vector stands for all.
         """
-        ship_package(vectors.sparkSession)
+        prepare_workers(vectors.sparkSession)
         vectors, queries = _usable(vectors), _usable(queries)
         vector_blocks = max(1, math.ceil(vectors.count() / self.block_vectors))
         query_blocks = max(1, math.ceil(queries.count() / self.block_queries))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from clickledger.llm.bin_completion import STEPS_PER_ITEM, pack_sizes
 from clickledger.llm.documents import ids_and_texts
 from clickledger.llm.tokenizing import Vocabulary
-from clickledger.llm.workers import cut_runs, ship_package
+from clickledger.llm.workers import cut_runs, prepare_workers
 from clickledger.storage.scratch import materialize
 
 GROUP_PIECES = 8192
@@ -68,7 +68,7 @@ def pack_pieces(
     the others, so hardly anything is lost to the division. Pieces of equal length are placed in the
     order of their ids, and no pieces give no sequences.
     """
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pack = partial(_pack_in_groups, capacity=capacity, size=group_pieces, steps=steps_per_item)
     placed = materialize(pack(pieces))
     is_leftover = F.col("sequence_id") < 0

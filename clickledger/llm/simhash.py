@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from clickledger.llm.documents import ROW_KEY, enclosed, with_row_key
 from clickledger.llm.hamming_balls import BITS, BUCKET_VARIANTS, link_fingerprints
-from clickledger.llm.workers import ship_package
+from clickledger.llm.workers import prepare_workers
 from clickledger.operators.components import connected_components
 from clickledger.operators.lookup import Lookup
 from clickledger.storage.scratch import materialize
@@ -111,7 +111,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             signed = pa.array(np.fromiter(values, np.uint64).view(np.int64))
             yield batch.select(ROW_KEY).append_column("fingerprint", signed)
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = with_row_key(docs, F.col("text").cast("binary"))
     return materialize(
         texts.mapInArrow(fingerprint, "doc_id LONG, text_hash LONG, fingerprint LONG")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickledger.llm.bit_packing import BLOCK_TOKENS, TokenReader, TokenWriter, bits_for
 from clickledger.llm.documents import ids_and_texts
 from clickledger.llm.tokenizing import Vocabulary
-from clickledger.llm.workers import ship_package
+from clickledger.llm.workers import prepare_workers
 from clickledger.storage.files import Folder
 
 FILE_TOKENS = 1 << 27
@@ -99,7 +99,7 @@ class TokenStore:
         ``start`` counts the tokens of the corpus before the document, and ``ids`` holds
         little-endian unsigned 32-bit integers. For named documents, only their blocks are read.
         """
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         files, folder = self.manifest(), self._files.uri()
         if doc_ids is not None:
             holds = (F.lit(one).between(files.first_doc_id, files.last_doc_id) for one in doc_ids)

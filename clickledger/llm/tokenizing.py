@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clickledger.llm.workers import offsets_of, ship_package, text_slices, utf8_buffers
+from clickledger.llm.workers import offsets_of, prepare_workers, text_slices, utf8_buffers
 
 MEMORY_BYTES = 40 * 1024 * 1024
 
@@ -48,7 +48,7 @@ class Vocabulary:
         path = Path(folder or os.environ["TOKENIZER_DIR"], file)
         definition = path.read_text(encoding="utf-8")
         largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        ship_package(spark)
+        prepare_workers(spark)
         return cls(spark.sparkContext.broadcast(definition), largest_id + 1, end_id)
 
     def encode(

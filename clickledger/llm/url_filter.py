@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.llm.workers import ship_package
+from clickledger.llm.workers import prepare_workers
 from clickledger.operators.lookup import Lookup
 from clickledger.sources.literal import literal_frame
 
@@ -93,7 +93,7 @@ def judge_urls(
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     parsed = pages.select(

@@ -15,11 +15,20 @@ from pyspark.sql import SparkSession
 import clickledger
 from clickledger.storage.scratch import shared_folder
 
-SLICE_BYTES = 4 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+# Spark ends a batch only after the row that overfills it, which needn't become a slice of its own.
+SLICE_BYTES = 5 * 1024 * 1024
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on executors, including any that join later."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on executors, including any that join later.
+
+    Unless the session says otherwise, it also gets small Arrow batches. Several copies of a batch
+    live outside the JVM's heap, where Spark neither counts nor spills them.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     _ship_once(spark.sparkContext)
 
 
