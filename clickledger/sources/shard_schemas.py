@@ -30,11 +30,14 @@ class Shard:
     date: str | None
     paths: tuple[str, ...]
 
+    def __str__(self) -> str:
+        return self.paths[0] if len(self.paths) == 1 else self.name
+
 
 def require_schema(spark: SparkSession, shards: Sequence[Shard], declared: str) -> None:
     """Raise an error that names every shard and field with a breaking change."""
     broken = [
-        f"{shard.name}: {field or 'its files'} ({finding})"
+        f"{shard}: {field or 'its files'} ({finding})"
         for shard, findings, _ in _inspect(spark, shards, declared, count=False)
         for field, finding in findings.items()
         if finding != ADDED
