@@ -19,6 +19,7 @@ from clickledger.llm.bin_completion import STEPS_PER_ITEM, pack_sizes
 from clickledger.llm.documents import ids_and_texts
 from clickledger.llm.tokenizing import Vocabulary
 from clickledger.llm.workers import cut_runs, prepare_workers
+from clickledger.operators.lookup import Lookup
 from clickledger.storage.scratch import materialize
 
 GROUP_PIECES = 8192
@@ -66,7 +67,8 @@ def pack_pieces(
     hash into groups of about ``group_pieces``, each a fair sample of all lengths, and every group
     is packed by bin completion. Each group's emptiest sequence is then packed again with those of
     the others, so hardly anything is lost to the division. Pieces of equal length are placed in the
-    order of their ids, and no pieces give no sequences.
+    order of their ids, and no pieces give no sequences. However often an id repeats, no group grows
+    much beyond its size.
     """
     prepare_workers(pieces.sparkSession)
     pack = partial(_pack_in_groups, capacity=capacity, size=group_pieces, steps=steps_per_item)
@@ -96,18 +98,33 @@ def _pack_in_groups(pieces: DataFrame, capacity: int, size: int, steps: int) ->
             .append_column("offset", pa.array(offset))
         )
 
-    # Where an id is null, the row's place in the stored table deals it out instead.
-    dealer = F.xxhash64(F.coalesce("doc_id", "_metadata.row_index"), "piece", "length")
     placed = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
     tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        stored.withColumn("sequence_id", F.pmod(dealer, F.lit(groups)))
+        _dealt(stored, groups, size)
         .repartition(tasks, "sequence_id")
         .groupBy("sequence_id")
         .applyInArrow(place, placed)
     )
 
 
+def _dealt(stored: DataFrame, groups: int, size: int) -> DataFrame:
+    """Put the number of each piece's group into ``sequence_id``.
+
+    Pieces are dealt by their keys, so row order plays no part. Only null or repeated ids can crowd
+    a group, and its pieces are then dealt over all groups by their places in the stored table.
+    """
+    rows = stored.selectExpr(
+        "struct(*) AS row",
+        f"pmod(xxhash64(doc_id, piece, length), {groups}) AS by_key",
+        f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {groups}) AS by_place",
+    )
+    members = rows.groupBy("by_key").agg(F.count("*").alias("crowd"))
+    crowded = Lookup(members.where(F.col("crowd") > 2 * size), ["by_key"])
+    group = "if(crowd IS NULL, by_key, by_place) AS sequence_id"
+    return crowded.join(rows, "left").selectExpr("row.*", group)
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
 

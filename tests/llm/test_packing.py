@@ -10,10 +10,11 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from clickledger.llm.bin_completion import best_fit, lower_bound, pack_sizes
-from clickledger.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from clickledger.llm.packing import _dealt, assemble_sequences, cut_documents, pack_pieces
 from clickledger.llm.queries import packed_documents, read_table
 from clickledger.llm.tokenizing import Vocabulary
 from clickledger.sources.literal import literal_frame
+from clickledger.storage.scratch import materialize
 from tests.llm.corpus import documents, prose
 
 FILE = "word_bpe_49k.json"
@@ -98,6 +99,18 @@ def test_groups_lose_little_and_placement_ignores_row_order(spark):
     assert len(sequence_lengths(first, 100)) < 1.02 * len(best_fit((row[2] for row in rows), 100))
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_repeated_and_null_ids_crowd_no_group(request, session):
+    ids = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS doc_id"
+    rows = request.getfixturevalue(session).range(6000)
+    pieces = rows.selectExpr(ids, "0 AS piece", "10L AS length", "'extra' AS row", "1 AS by_key")
+    groups = _dealt(materialize(pieces), groups=30, size=200).groupBy("sequence_id").count()
+    assert groups.count() == 30 and groups.where("count > 400").isEmpty()
+    placed = pack_pieces(pieces, 100, group_pieces=200).collect()
+    assert sequence_lengths(placed, 100) == [100] * 600
+    assert {(piece["row"], piece.by_key) for piece in placed} == {("extra", 1)}
+
+
 def test_the_groups_leftovers_share_sequences(spark):
     pieces = spark.range(400).selectExpr("id AS doc_id", "0 AS piece", "10L AS length")
     assert sequence_lengths(pack_pieces(pieces, 100, group_pieces=50).collect(), 100) == [100] * 40
