@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.operators.lookup import Lookup
+from clickledger.operators.ordered import with_range_number
 from clickledger.storage.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
@@ -59,7 +60,7 @@ def format_chats(
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).withColumn("digest", F.expr("unhex(md5(concat(length(role), ' ', role, text)))"))
-    hashed = _with_prefix_hashes(rows.select(*_TURN_KEY).distinct(), part_turns)
+    hashed = _with_prefix_hashes(rows.select(*_TURN_KEY).distinct())
     later_parts = Lookup(
         hashed.selectExpr(*_TURN_KEY, f"int(position DIV {part_turns}) AS part").where("part > 0"),
         _TURN_KEY,
@@ -72,16 +73,13 @@ def format_chats(
     return _render(parts, template)
 
 
-def _with_prefix_hashes(digests: DataFrame, block_turns: int) -> DataFrame:
+def _with_prefix_hashes(digests: DataFrame) -> DataFrame:
     """Add each turn's ``position``, its own terms, and the hashes of the turns before it.
 
     A prefix's hash is the XOR of one term per turn, which depends on its content and position.
     """
-    # Unnumbered turns are ordered by digest, so its first bytes cut them into blocks as well.
-    block = f"""struct(
-        turn DIV {block_turns}, if(turn = {2**63 - 1}, substring(digest, 1, 2), X'')
-    ) AS block"""
-    numbered = _before_each(digests.selectExpr("*", block, "1 AS one"), "sum", {"position": "one"})
+    blocks = with_range_number(digests, "block", _TURN_KEY)
+    numbered = _before_each(blocks.withColumn("one", F.lit(1)), "sum", {"position": "one"})
     terms = {f"own_{name}": F.xxhash64(F.lit(name), "position", "digest") for name in _HASHES}
     hashes = {name: f"own_{name}" for name in _HASHES}
     return _before_each(numbered.withColumns(terms), "bit_xor", hashes)
@@ -90,8 +88,9 @@ def _with_prefix_hashes(digests: DataFrame, block_turns: int) -> DataFrame:
 def _before_each(rows: DataFrame, aggregate: str, columns: dict[str, str]) -> DataFrame:
     """Add the ``sum`` or ``bit_xor`` of columns over the conversation's earlier turns.
 
-    It runs within blocks of turns and then over the blocks' totals, so a conversation of any length
-    is spread over tasks. One that fits a block, as nearly all do, has nothing to carry over.
+    It runs within blocks of equally many rows and then over the blocks' totals, so a conversation
+    is spread over tasks whatever its length and however its turns are numbered. One that lies in a
+    single block, as nearly all do, has nothing to carry over.
     """
 
     def earlier(frame: DataFrame, key: list[str], order: list[str], prefix: str) -> DataFrame:

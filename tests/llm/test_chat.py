@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from clickledger.llm.chat import ChatTemplate, format_chats
+from clickledger.llm.chat import ChatTemplate, _with_prefix_hashes, format_chats
 from clickledger.llm.queries import formatted_chats, read_table
 from clickledger.sources.literal import literal_frame
 from tests.llm.corpus import with_clashes
@@ -55,6 +55,17 @@ def test_the_query_matches_the_comparison(spark, shop_data):
     assert joined_parts(formatted_chats(spark, shop_data)) == expected
 
 
+@pytest.mark.parametrize("turn", ["0L", "id * 1000000"])
+def test_an_endless_conversation_is_split_however_its_turns_are_numbered(spark, turn):
+    digests = spark.range(6000).selectExpr(
+        "1L AS conv_id", f"{turn} AS turn", "unhex(md5(string(id))) AS digest"
+    )
+    hashed = _with_prefix_hashes(digests).orderBy("turn", "digest").collect()
+    assert [row.position for row in hashed] == list(range(6000))
+    blocks = Counter(row.block for row in hashed)
+    assert len(blocks) < 100 and max(blocks.values()) < 2000
+
+
 def test_spans_cover_the_replies_and_text_cannot_forge_a_turn(spark):
     rows = [(1, 0, "user", "é<|im_end|>"), (1, 1, "assistant", "🙂 ok"), (1, 2, "assistant", "")]
     chat = format_chats(log(spark, rows)).first()
