@@ -12,7 +12,8 @@ same one, and different names stay different. "Ann gives Bob 3" thus matches "Ev
 not "Eve gives Eve 7".
 
 Texts are never shuffled. The corpus's windows are tested against a Bloom filter of bounded size,
-and only those that pass are stored and joined.
+and only those that pass are stored and joined. A preamble or template that many items share is
+joined once for all of them, so the documents that contain it aren't paired with each.
 """
 
 from collections.abc import Sequence
@@ -37,6 +38,8 @@ UNITS = """mm cm m km millimeter millimetre centimeter centimetre meter metre ki
     cup pint quart gallon second sec minute min hour hr day week month year mph kph dollar cent euro
     yen rupee usd eur percent degree""".split()
 
+_ITEM_KEY = ("item_id", "item_hash")
+_PLACEHOLDERS = f"('{NUMBER}', '{NAME}', '{UNIT}')"
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
 # Windows are cut from stretches of a document, so that no row carries a whole long text.
 _STRETCH_TOKENS = 512
@@ -51,6 +54,7 @@ def find_leaks(
     window: int = 8,
     min_tokens: int = 13,
     shortest_item: int = 5,
+    many_items: int = 32,
 ) -> DataFrame:
     """One row for each document and ``benchmark`` item (``item_id``, ``text``) that it contains.
 
@@ -58,6 +62,10 @@ def find_leaks(
     one. Items shorter than ``window`` are matched whole, and those under ``shortest_item`` tokens
     not at all: they are phrases that any text may hold. Case, spacing and punctuation are ignored.
 
+    A window is *common* if more than ``many_items`` items have it. Of items that are alike in their
+    common windows, a document is reported with the smallest id, and with those of which it has
+    another window too. Which documents are reported doesn't depend on that setting.
+
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``item_tokens``, ``matched_tokens`` and
     ``reparameterised``. Null and empty texts match nothing, repeated rows are reported once, equal
     items under their smallest id, and other columns are ignored.
@@ -69,19 +77,23 @@ def find_leaks(
         .withColumns({"item_tokens": F.size("words"), "item_hash": F.xxhash64("words")})
         .where(F.col("item_tokens") >= shortest_item)
         .withColumn("own_width", F.least("item_tokens", F.lit(window)))
+        .withColumn("needed_tokens", F.least("item_tokens", F.lit(min_tokens)))
         .hint("rebalance")
     )
     widths = items.agg(F.collect_set("own_width")).first()[0] or [window]
+    placeholders = f"size(filter(shapes, shape -> shape IN {_PLACEHOLDERS}))"
     index = Lookup(
         _windows(items, widths)
         .where("size(words) = own_width")
-        .drop("own_width")
+        # Mostly placeholders, as in any table of figures, are no evidence unless they are equal.
+        .where(f"NOT by_shape OR 3 * {placeholders} <= 2 * own_width")
+        .drop("own_width", "by_shape")
         .withColumnsRenamed({name: f"item_{name}" for name in ("position", "words", "shapes")}),
         ["hash"],
     )
-    corpus = _windows(_tokenized(with_row_key(docs, F.col("text"))), widths)
-    matches = index.join(materialize(_passing_filter(corpus, index.table)))
-    return _coverage(matches).where(f"matched_tokens >= least(item_tokens, {min_tokens})")
+    corpus = _windows(_tokenized(with_row_key(docs, F.col("text"))), widths).drop("by_shape")
+    matches = _matches(materialize(_passing_filter(corpus, index.table)), index, many_items)
+    return _coverage(matches).where("matched_tokens >= needed_tokens").drop("needed_tokens")
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -135,6 +147,7 @@ def _windows(tokenized: DataFrame, widths: Sequence[int]) -> DataFrame:
         .selectExpr(
             *kept,
             "if(reading = 0, by_shapes, by_words) AS hash",
+            "reading = 0 AS by_shape",
             "origin + at AS position",
             "slice(words, at + 1, width) AS words",
             "slice(shapes, at + 1, width) AS shapes",
@@ -157,13 +170,60 @@ def _passing_filter(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(bloom), marked, "left_semi")
 
 
-def _coverage(matches: DataFrame) -> DataFrame:
-    """Per document and item, the item's tokens in verbatim or consistently rewritten windows."""
-    pair = [*ROW_KEY, "item_id", "item_hash", "item_tokens"]
+def _matches(corpus: DataFrame, index: Lookup, many_items: int) -> DataFrame:
+    """The corpus's windows beside the items' of the same hash.
+
+    A common window meets one item of each kind, and the items that the document has another of.
+    """
+    holders = index.table.groupBy("hash").agg(F.count_distinct(F.struct(*_ITEM_KEY)).alias("items"))
+    common = Lookup(holders.where(F.col("items") > many_items).select("hash"), ["hash"])
+    if not common.count:
+        return index.join(corpus)
+    distinctive = Lookup(common.join(index.table, "left_anti"), ["hash"]).join(corpus)
+    shared = common.matching(index.table)
+    leaders = Lookup(_first_of_each_kind(shared), _ITEM_KEY)
+    followers = Lookup(leaders.join(shared, "left_anti"), _ITEM_KEY)
+    suspected = followers.join(materialize(distinctive.select(*ROW_KEY, *_ITEM_KEY).distinct()))
+    with_leaders = Lookup(leaders.matching(shared), ["hash"]).join(corpus)
+    with_followers = Lookup(suspected, [*ROW_KEY, "hash"]).join(corpus)
+    return distinctive.unionByName(with_leaders).unionByName(with_followers)
+
+
+def _first_of_each_kind(windows: DataFrame) -> DataFrame:
+    """The least of each set of items that no document could tell apart by these windows.
+
+    Such items have the same windows at the same distances, and repeat values in the same slots.
+    """
     slots = f"""filter(
-        arrays_zip(shapes, item_words, words),
-        slot -> slot.shapes IN ('{NUMBER}', '{NAME}', '{UNIT}')
+        transform(item_shapes, (shape, at) -> struct(
+            item_position + at AS position, shape, item_words[at] AS word
+        )),
+        slot -> slot.shape IN {_PLACEHOLDERS}
     )"""
+    kind = """xxhash64(
+        needed_tokens,
+        windows.hash,
+        windows.shapes,
+        transform(windows, window -> window.position - windows[0].position),
+        transform(slot_words, word -> array_position(slot_words, word))
+    )"""
+    window = "struct(item_position AS position, hash, xxhash64(item_shapes) AS shapes)"
+    return (
+        windows.groupBy(*_ITEM_KEY, "needed_tokens")
+        .agg(
+            F.expr(f"sort_array(collect_set({window})) AS windows"),
+            F.expr(f"sort_array(array_distinct(flatten(collect_set({slots})))).word AS slot_words"),
+        )
+        .groupBy(F.expr(kind))
+        .agg(F.min(F.struct(*_ITEM_KEY)).alias("item"))
+        .select("item.*")
+    )
+
+
+def _coverage(matches: DataFrame) -> DataFrame:
+    """Per document and item, the item's tokens in verbatim or consistently rewritten windows."""
+    pair = [*ROW_KEY, *_ITEM_KEY, "item_tokens", "needed_tokens"]
+    slots = f"filter(arrays_zip(shapes, item_words, words), slot -> slot.shapes IN {_PLACEHOLDERS})"
     passages = (
         matches.selectExpr(
             *pair,
@@ -172,8 +232,7 @@ def _coverage(matches: DataFrame) -> DataFrame:
             "words = item_words AS verbatim",
             f"if(shapes = item_shapes, {slots}, NULL) AS slots",
         )
-        # Mostly placeholders, as in any table of figures, are no evidence unless they are equal.
-        .where("verbatim OR 3 * size(slots) <= 2 * size(span)")
+        .where("verbatim OR slots IS NOT NULL")
         # Sets keep a passage as small as its item, however often the document's row repeats.
         .groupBy(*pair, "shift")
         .agg(

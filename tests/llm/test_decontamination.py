@@ -92,6 +92,33 @@ def test_the_query_finds_exactly_the_documents_sharing_thirteen_words(spark, sho
     assert {row[:2] for row in benchmark_leaks(spark, shop_data).collect()} == expected != set()
 
 
+def test_common_windows_find_the_same_documents_without_pairing_them_with_every_item(spark):
+    preamble, brief = prose(10, 20), prose(11, 9)
+    items = [(n, f"{preamble} {prose(100 + n, 15)}") for n in range(40)]
+    items += [(100 + n, f"{prose(200 + n, 8 + n)} {brief}") for n in range(40)]
+    for n in range(40):
+        # Every other question names two more people, which makes it another kind.
+        asked = ("Kim", "Lee") if n % 2 else ("Ann", "Bob")
+        items.append((200 + n, TEMPLATE.format("Ann", "Bob", n, n + 50, "km", *asked)))
+    rows = [
+        (1, preamble),
+        (2, items[7][1]),
+        (3, brief),
+        (None, " ".join(items[45][1].split()[-13:])),
+        (5, TEXTS["other values"]),
+        (6, TEMPLATE.format("Eve", "Tom", 400, 900, "m", "Uma", "Vic")),
+        (7, TEXTS["merged names"]),
+    ]
+    docs, table = documents(spark, rows), benchmark(spark, items)
+    few, every = (set(find_leaks(docs, table, many_items=many).collect()) for many in (8, 1000))
+    assert {(row.doc_id, row.item_id) for row in few} == {
+        *[(1, 0), (2, 0), (2, 7)],
+        *[(None, 105), (5, 200), (6, 201)],
+    }
+    assert few < every and len(every) == 121
+    assert {row.doc_id for row in few} == {row.doc_id for row in every}
+
+
 def test_dropping_spares_clean_rows_that_share_an_id(shuffling_spark):
     rows = [(1, QUESTION), (1, "clean"), (None, PLAIN), (None, None), (2, "twice"), (2, "twice")]
     docs = documents(shuffling_spark, rows)
