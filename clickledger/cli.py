@@ -15,6 +15,7 @@ from clickledger.models.attribution import LOOKBACK_DAYS
 from clickledger.plans.build import MODELS, Project
 from clickledger.plans.dashboard import Dashboard
 from clickledger.plans.date_range import rebuild_dates
+from clickledger.plans.erasure import erase_users, erasure_report
 from clickledger.plans.gate import publish_if_valid
 from clickledger.plans.incremental import IncrementalMarts
 from clickledger.plans.release import offer_release
@@ -110,6 +111,14 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Write export, log and warehouse anew without some users. Delete the former ones after it."""
+    project = Project.open(Warehouse(spark, args.warehouse))
+    successor = erase_users(project, spark.read.parquet(args.requests), args.target)
+    _shown(erasure_report(project, successor))
+    return True
+
+
 def promote(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Copy the attribution rows that pass their tests to another warehouse; quarantine the rest."""
     target = Warehouse(spark, args.target)
@@ -192,6 +201,7 @@ _ARGUMENTS = {
     "--target": {"required": True, "help": "folder to keep the result in"},
     "--progress": {"required": True, "help": "folder in which the stream saves its progress"},
     "--quarantine": {"required": True, "help": "folder for refused lines"},
+    "--requests": {"required": True, "help": "Parquet table with the column user_pseudo_id"},
     "--delivery": {"help": "a name under which these rows count only once"},
     "--first-date": {"required": True, "metavar": "YYYYMMDD"},
     "--last-date": {"required": True, "metavar": "YYYYMMDD"},
@@ -221,6 +231,7 @@ _COMMANDS = {
     "monitor": (monitor, "--export --log --warehouse --today"),
     "merge": (merge, "--export --delivery --warehouse --lookback-days"),
     "rebuild": (rebuild, "--export --warehouse --first-date --last-date --lookback-days"),
+    "erase": (erase, "--warehouse --requests --target"),
     "promote": (promote, "--warehouse --target"),
     "dashboard": (refresh_dashboard, "--warehouse --log --target"),
     "sample": (sample, "--export --target --fraction"),

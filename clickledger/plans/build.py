@@ -100,7 +100,8 @@ class Project:
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.lookback_days = lookback_days
-        self._export, self._log = (Folder(self.spark, path).uri() for path in (export, event_log))
+        self.export = Folder(self.spark, export).uri()
+        self.event_log = Folder(self.spark, event_log).uri()
         self._sources = {
             "export": cache(lambda: read_export(self.spark, export)),
             "event_log": cache(EventLog(self.spark, event_log).read),
@@ -113,11 +114,11 @@ class Project:
 
     def building_in(self, warehouse: Warehouse) -> "Project":
         """The same project with its marts in another warehouse."""
-        return Project(self._export, self._log, warehouse, self.lookback_days)
+        return Project(self.export, self.event_log, warehouse, self.lookback_days)
 
     def save(self, draft: Draft) -> None:
         """Make this the definition of the warehouse's views."""
-        sources = {"export": self._export, "event_log": self._log}
+        sources = {"export": self.export, "event_log": self.event_log}
         draft.place(_DEFINITION).write_json(sources | {"lookback_days": self.lookback_days})
 
     def register(self) -> None:

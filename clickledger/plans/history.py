@@ -59,6 +59,10 @@ class History:
         """Whether a delivery of this name was taken in."""
         return (self._folder / "deliveries" / f"{name}.json").exists()
 
+    def deliveries(self) -> list[str]:
+        """The names of all deliveries taken in."""
+        return [name.removesuffix(".json") for name in (self._folder / "deliveries").children()]
+
     def unseen_files(self, uris: Collection[str]) -> list[str]:
         """Those of the export's files that no delivery has brought yet."""
         notes = self._folder / "deliveries"

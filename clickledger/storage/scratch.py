@@ -1,8 +1,8 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +39,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def in_current_scope(work: Callable) -> Callable:
+    """``work`` for other threads to call, with its scratch tables in this thread's scope."""
+    context = copy_context()
+    return lambda *arguments: context.copy().run(work, *arguments)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``, which all executors can reach.
 
