@@ -13,8 +13,7 @@ import hashlib
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +25,16 @@ from clickledger.plans import history
 from clickledger.plans.build import MODELS, Project
 from clickledger.plans.history import History
 from clickledger.plans.reports import draft_reports
+from clickledger.session import run_together
 from clickledger.sources.event_log import EventLog
 from clickledger.sources.export import file_identity, list_shards, read_export
 from clickledger.storage.files import Folder
-from clickledger.storage.scratch import in_current_scope, scratch_scope
+from clickledger.storage.scratch import scratch_scope
 from clickledger.storage.warehouse import ATTRIBUTION, MART_COLUMNS, Warehouse
 
 logger = logging.getLogger(__name__)
 
 _INPUTS = "_erasure"
-_CONCURRENT_SHARDS = 8
 _REVENUE = {
     "export": "ecommerce.purchase_revenue",
     "event_log": "event_value",
@@ -138,8 +137,8 @@ def _rewrite_shards(export: str, users: Lookup, target: Folder) -> None:
         rows = spark.read.parquet(*shards[name], mergeSchema=True, recursiveFileLookup=True)
         (target / name).publish(users.join(rows, "left_anti").write.parquet)
 
-    with ThreadPoolExecutor(_CONCURRENT_SHARDS) as pool:
-        list(pool.map(in_current_scope(rewrite), sorted(shards.keys() - target.children())))
+    unwritten = sorted(shards.keys() - target.children())
+    run_together(spark, *(partial(rewrite, name) for name in unwritten))
 
 
 def _rewrite_marts(former: Warehouse, users: Lookup, successor: Project) -> None:

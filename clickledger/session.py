@@ -1,9 +1,14 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_JOBS = 8
+
 SETTINGS = {
     # Keeps the per-event state of streams off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,3 +31,15 @@ def create_session(
     """Start a session, or join the running one; ``settings`` override the defaults above."""
     config = SETTINGS | dict(settings or {})
     return SparkSession.builder.appName(name).config(map=config).getOrCreate()
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run independent Spark actions side by side, so that one uses the cores another leaves idle.
+
+    They keep the caller's job group and scratch scope. A failure is raised only once no job is
+    running any more, so the caller may then discard what they wrote.
+    """
+    context = copy_context()
+    run = inheritable_thread_target(spark)(lambda job: context.copy().run(job))
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        list(pool.map(run, jobs))
