@@ -6,6 +6,7 @@ snapshot. An anti-join on those hashes leaves the maximal conversations. All of
 digests; only the texts of the remaining conversations are shuffled, to be rendered.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,7 +61,7 @@ def format_chats(
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).withColumn("digest", F.expr("unhex(md5(concat(length(role), ' ', role, text)))"))
-    hashed = _with_prefix_hashes(rows.select(*_TURN_KEY).distinct())
+    hashed = _with_prefix_hashes(rows.select(*_TURN_KEY), part_turns)
     later_parts = Lookup(
         hashed.selectExpr(*_TURN_KEY, f"int(position DIV {part_turns}) AS part").where("part > 0"),
         _TURN_KEY,
@@ -73,48 +74,60 @@ def format_chats(
     return _render(parts, template)
 
 
-def _with_prefix_hashes(digests: DataFrame) -> DataFrame:
-    """Add each turn's ``position``, its own terms, and the hashes of the turns before it.
+def _with_prefix_hashes(digests: DataFrame, short_turns: int) -> DataFrame:
+    """The distinct turns with their ``position``, own terms, and hashes of the turns before.
 
-    A prefix's hash is the XOR of one term per turn, which depends on its content and position.
+    A conversation of at most ``short_turns`` rows takes a single shuffle. Longer ones are cut into
+    blocks of equally many rows, which spreads them over tasks however their turns are numbered.
     """
-    blocks = with_range_number(digests, "block", _TURN_KEY)
-    numbered = _before_each(blocks.withColumn("one", F.lit(1)), "sum", {"position": "one"})
+    sizes = digests.groupBy("conv_id").count()
+    long = Lookup(sizes.where(F.col("count") > short_turns).select("conv_id"), ["conv_id"])
+    hashed = _roll(long.join(digests, "left_anti").repartition("conv_id").distinct(), _earlier)
+    if long.count:
+        blocks = with_range_number(long.matching(digests).distinct(), "block", _TURN_KEY)
+        hashed = hashed.unionByName(_roll(blocks, _earlier_by_blocks), allowMissingColumns=True)
+    return materialize(hashed)
+
+
+def _roll(turns: DataFrame, earlier: Callable[..., DataFrame]) -> DataFrame:
+    """A prefix's hash is the XOR of one term per turn, which depends on content and position."""
+    numbered = earlier(turns.withColumn("one", F.lit(1)), "sum", {"position": "one"})
     terms = {f"own_{name}": F.xxhash64(F.lit(name), "position", "digest") for name in _HASHES}
     hashes = {name: f"own_{name}" for name in _HASHES}
-    return _before_each(numbered.withColumns(terms), "bit_xor", hashes)
+    return earlier(numbered.withColumns(terms), "bit_xor", hashes)
 
 
-def _before_each(rows: DataFrame, aggregate: str, columns: dict[str, str]) -> DataFrame:
-    """Add the ``sum`` or ``bit_xor`` of columns over the conversation's earlier turns.
-
-    It runs within blocks of equally many rows and then over the blocks' totals, so a conversation
-    is spread over tasks whatever its length and however its turns are numbered. One that lies in a
-    single block, as nearly all do, has nothing to carry over.
-    """
+def _earlier(
+    rows: DataFrame,
+    aggregate: str,
+    columns: dict[str, str],
+    key: Sequence[str] = ("conv_id",),
+    order: Sequence[str] = ("turn", "digest"),
+) -> DataFrame:
+    """Add the ``sum`` or ``bit_xor`` of columns over the key's earlier rows, or 0 without any."""
+    window = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            name: F.coalesce(F.expr(f"{aggregate}({term})").over(window), F.lit(0))
+            for name, term in columns.items()
+        }
+    )
 
-    def earlier(frame: DataFrame, key: list[str], order: list[str], prefix: str) -> DataFrame:
-        window = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns(
-            {
-                prefix + name: F.expr(f"{aggregate}({term})").over(window)
-                for name, term in columns.items()
-            }
-        )
 
+def _earlier_by_blocks(rows: DataFrame, aggregate: str, columns: dict[str, str]) -> DataFrame:
+    """The same per conversation, first within each ``block`` and then over the blocks' totals."""
     key = ["conv_id", "block"]
-    within = materialize(earlier(rows, key, ["turn", "digest"], ""))
+    within = materialize(_earlier(rows, aggregate, columns, key))
     totals = within.groupBy(*key).agg(
         *(F.expr(f"{aggregate}({term}) AS {term}") for term in columns.values())
     )
-    carried = [f"carried_{name}" for name in columns]
-    carries = earlier(totals, ["conv_id"], ["block"], "carried_").select(*key, *carried)
+    carried = {f"carried_{name}": term for name, term in columns.items()}
+    carries = _earlier(totals, aggregate, carried, order=["block"]).select(*key, *carried)
     operator = {"sum": "+", "bit_xor": "^"}[aggregate]
-    combined = "coalesce({0}, 0) " + operator + " coalesce(carried_{0}, 0)"
     return (
-        Lookup(carries.dropna(subset=carried), key)
-        .join(within, "left")
-        .withColumns({name: F.expr(combined.format(name)) for name in columns})
+        Lookup(carries, key)
+        .join(within)
+        .withColumns({name: F.expr(f"{name} {operator} carried_{name}") for name in columns})
         .drop(*carried)
     )
 

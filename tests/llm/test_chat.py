@@ -60,7 +60,7 @@ def test_an_endless_conversation_is_split_however_its_turns_are_numbered(spark,
     digests = spark.range(6000).selectExpr(
         "1L AS conv_id", f"{turn} AS turn", "unhex(md5(string(id))) AS digest"
     )
-    hashed = _with_prefix_hashes(digests).orderBy("turn", "digest").collect()
+    hashed = _with_prefix_hashes(digests, short_turns=1024).orderBy("turn", "digest").collect()
     assert [row.position for row in hashed] == list(range(6000))
     blocks = Counter(row.block for row in hashed)
     assert len(blocks) < 100 and max(blocks.values()) < 2000
