@@ -1,5 +1,8 @@
 """A suffix automaton over UTF-8, laid out so that NumPy can run it on many texts at once."""
 
+from array import array
+from collections.abc import Iterator
+
 import numpy as np
 
 PADDING = 0
@@ -13,19 +16,23 @@ def build_automaton(reference: bytes) -> np.ndarray:
     are then the next state.
     """
     moves = _moves(reference)
-    moves[0] = {symbol: state for symbol, state in moves[0].items() if starts_character(symbol)}
-    bases, taken, base = [], set(), 0
-    for symbols in moves:
-        while not taken.isdisjoint(slots := [base + symbol for symbol in symbols]):
-            base += 1
-        taken.update(slots)
+
+    def row(state: int) -> list[tuple[int, int]]:
+        return [move for move in moves.of(state) if state or starts_character(move[0])]
+
+    # `taken` has a bit for each slot from `base` on.
+    bases, taken, base = array("i"), 0, 0
+    for state in range(len(moves.newest)):
+        slots = sum(1 << symbol for symbol, _ in row(state))
+        while taken & slots:
+            base, taken = base + 1, taken >> 1
         bases.append(base)
-        base += 1
+        base, taken = base + 1, (taken | slots) >> 1
     if base >= 1 << 24:
         raise ValueError("the reference text is too long for one automaton; use a smaller sample")
     table = np.zeros(base + 256, np.uint32)
-    for base, symbols in zip(bases, moves):
-        for symbol, target in symbols.items():
+    for state, base in enumerate(bases):
+        for symbol, target in row(state):
             table[base + symbol] = bases[target] << 8 | symbol
     return table
 
@@ -49,29 +56,60 @@ def starts_character(symbols: int | np.ndarray) -> bool | np.ndarray:
     return (symbols != PADDING) & (symbols & 0xC0 != 0x80)
 
 
-def _moves(reference: bytes) -> list[dict[int, int]]:
+class _Moves:
+    """Each state's transitions as a linked list in flat arrays, far smaller than dictionaries."""
+
+    def __init__(self):
+        self.newest, self.targets = array("i", [-1]), array("i")
+        self._symbols, self._older = bytearray(), array("i")
+
+    def add_state(self) -> int:
+        self.newest.append(-1)
+        return len(self.newest) - 1
+
+    def add(self, state: int, symbol: int, target: int) -> None:
+        self._older.append(self.newest[state])
+        self.newest[state] = len(self.targets)
+        self._symbols.append(symbol)
+        self.targets.append(target)
+
+    def find(self, state: int, symbol: int) -> int:
+        """The place in ``targets`` of the state's move on ``symbol``, or -1."""
+        move = self.newest[state]
+        while move >= 0 and self._symbols[move] != symbol:
+            move = self._older[move]
+        return move
+
+    def of(self, state: int) -> Iterator[tuple[int, int]]:
+        move = self.newest[state]
+        while move >= 0:
+            yield self._symbols[move], self.targets[move]
+            move = self._older[move]
+
+
+def _moves(reference: bytes) -> _Moves:
     """Every state's transitions, by the online construction of Blumer et al. (1985)."""
-    moves, links, depths, last = [{}], [-1], [0], 0
+    moves, links, depths, last = _Moves(), array("i", [-1]), array("i", [0]), 0
     for symbol in reference:
-        state, last = last, len(moves)
-        moves.append({})
+        state, last = last, moves.add_state()
         links.append(0)
         depths.append(depths[state] + 1)
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = last
+        while state >= 0 and (move := moves.find(state, symbol)) < 0:
+            moves.add(state, symbol, last)
             state = links[state]
         if state < 0:
             continue
-        target = moves[state][symbol]
+        target = moves.targets[move]
         if depths[target] == depths[state] + 1:
             links[last] = target
             continue
-        clone = len(moves)
-        moves.append(dict(moves[target]))
+        clone = moves.add_state()
+        for copied in moves.of(target):
+            moves.add(clone, *copied)
         links.append(links[target])
         depths.append(depths[state] + 1)
-        while state >= 0 and moves[state].get(symbol) == target:
-            moves[state][symbol] = clone
+        while state >= 0 and moves.targets[move := moves.find(state, symbol)] == target:
+            moves.targets[move] = clone
             state = links[state]
         links[target] = links[last] = clone
     return moves
