@@ -36,6 +36,14 @@ class _Cell(NamedTuple):
     largest: int
 
 
+class _Borders(NamedTuple):
+    """Where ranges begin, and the keys with too many rows for a border to lie where it should."""
+
+    splitters: list[str]
+    rows_before: list[int]
+    crowded_keys: list[str]
+
+
 def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot`` to documents, replacing any columns of those names.
 
@@ -44,28 +52,33 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.005) -> Dat
     ideal place, or within half the largest row if that is more. Equal texts share a shard unless
     there are too many of them for that to hold.
 
-    Rows equal in id and text stay together and get slots of their own. Null ids are allowed. With
-    few rows, some shards stay empty.
+    Rows equal in id and text get slots of their own, in no set order, and are likewise split if
+    they are too many. Null ids are allowed. With few rows, some shards stay empty.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("shards must be positive and the tolerance not negative")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_shard = -(-tasks // shards)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD
-    hashes = F.xxhash64("text"), F.xxhash64("doc_id")
     keyed = docs.drop("size", "shard", "slot").select(
         F.struct("*").alias("row"),
         size.alias("size"),
-        F.concat(*(F.lpad(F.hex(part), _TEXT_DIGITS, "0") for part in hashes)).alias("key"),
-    )
-    splitters, rows_before = _find_splitters(
-        materialize(keyed.drop("row")), shards * per_shard, min(0.25, tolerance * per_shard)
+        F.concat(_hash_digits(F.col("text")), _hash_digits(F.col("doc_id"))).alias("key"),
     )
+    keys = materialize(keyed.drop("row"))
+    ranges, range_tolerance = shards * per_shard, min(0.25, tolerance * per_shard)
+    splitters, rows_before, crowded_keys = _find_borders(keys, ranges, range_tolerance)
+    if crowded_keys:
+        is_crowded = F.col("key").isin(crowded_keys)
+        repeats = _with_distinct_keys(keyed.where(is_crowded))
+        keyed = keyed.where(~is_crowded).unionByName(repeats)
+        keys = keys.where(~is_crowded).unionByName(repeats.drop("row"))
+        splitters, rows_before, _ = _find_borders(keys, ranges, range_tolerance)
     first_slots = [rows - rows_before[at - at % per_shard] for at, rows in enumerate(rows_before)]
     place = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     ranged = keyed.withColumn("range", _rank_among(splitters, F.col("key")))
     # A range is its own partition; hashing the numbers would put several into some tasks.
-    return ranged.repartitionById(shards * per_shard, "range").select(
+    return ranged.repartitionById(ranges, "range").select(
         "row.*",
         "size",
         F.expr(f"int(range DIV {per_shard}) AS shard"),
@@ -79,7 +92,17 @@ def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.0
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _find_splitters(keys: DataFrame, ranges: int, tolerance: float) -> tuple[list[str], list[int]]:
+def _hash_digits(value: Column) -> Column:
+    return F.lpad(F.hex(F.xxhash64(value)), _TEXT_DIGITS, "0")
+
+
+def _with_distinct_keys(repeats: DataFrame) -> DataFrame:
+    """Lengthen each key by the row's number. Stored, so that counts and exchange see the same."""
+    number = _hash_digits(F.monotonically_increasing_id())
+    return materialize(repeats.withColumn("key", F.concat("key", number)))
+
+
+def _find_borders(keys: DataFrame, ranges: int, tolerance: float) -> _Borders:
     """The first key of every range but the first, and the rows before every range.
 
     A round probes at most one cell per splitter and cuts it in 16, so what is collected depends on
@@ -90,21 +113,26 @@ def _find_splitters(keys: DataFrame, ranges: int, tolerance: float) -> tuple[lis
         below = [0, *accumulate(cell.size for cell in cells)]
         slack = tolerance * below[-1] / ranges
         largest = max((cell.largest for cell in cells), default=0)
-        cuts, unsettled = [], set()
+        cuts, too_coarse = [], set()
         for target in (below[-1] * number / ranges for number in range(1, ranges) if cells):
             at = bisect_right(below, target) - 1
             miss, cut = min((target - below[at], at), (below[at + 1] - target, at + 1))
             cuts.append(cut)
             cell = cells[at]
             one_text = cell.low[:_TEXT_DIGITS] == cell.high[:_TEXT_DIGITS]
-            if cell.low != cell.high and miss > max(slack, largest / 2 if one_text else 0):
-                unsettled.add(cell)
+            if cell.rows > 1 and miss > max(slack, largest / 2 if one_text else 0):
+                too_coarse.add(cell)
+        unsettled = {cell for cell in too_coarse if cell.low != cell.high}
         if not unsettled:
             break
         cells = sorted({*cells, *_probe(keys, sorted(unsettled))} - unsettled)
     starts = [*(cell.low for cell in cells), "G"]
     rows_below = [0, *accumulate(cell.rows for cell in cells)]
-    return [starts[cut] for cut in cuts], [0, *(rows_below[cut] for cut in cuts)]
+    return _Borders(
+        splitters=[starts[cut] for cut in cuts],
+        rows_before=[0, *(rows_below[cut] for cut in cuts)],
+        crowded_keys=sorted(cell.low for cell in too_coarse),
+    )
 
 
 def _probe(keys: DataFrame, cells: Sequence[_Cell]) -> list[_Cell]:

@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 from clickledger.llm.queries import document_shards, read_table
@@ -47,6 +47,15 @@ def test_a_text_with_a_third_of_the_rows_is_split_and_no_task_holds_a_shard(spar
     assert len({(row.shard, row.task) for row in first}) > 5 * 5
 
 
+def test_floods_of_rows_equal_in_id_and_text_are_split(spark):
+    floods = [(7, "the same row again and again")] * 500 + [(None, None)] * 1000
+    rows = [(n, prose(n, 4)) for n in range(500)] + floods
+    placed = assign_shards(documents(spark, rows), 12).collect()
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
+    assert {row.key for row in placed} == {"extra"}
+    assert_balanced(placed, 12, 0.005)
+
+
 def test_odd_rows_get_sizes_and_slots(spark):
     rows = [(1, None), (2, ""), (3, "é"), (3, "é"), (None, "abc"), (4, "x" * 2_000_000)]
     docs = documents(spark, rows)
