@@ -84,7 +84,12 @@ class TokenStore:
 
         # The hash splits a very frequent id, without making the range sampler collect texts.
         order = "doc_id", F.xxhash64("text")
-        ranges = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+        # Rows equal in both are interchangeable, and are split by the partition they come from.
+        ranges = (
+            ids_and_texts(docs)
+            .repartitionByRange(*order, F.spark_partition_id())
+            .sortWithinPartitions(*order)
+        )
         ranges.mapInArrow(write_range, _MANIFEST).write.parquet(self._manifest.path)
 
     def manifest(self) -> DataFrame:

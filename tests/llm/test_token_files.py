@@ -93,6 +93,19 @@ def test_odd_rows_round_trip_through_many_files(spark, tmp_path, vocabulary, enc
     assert 2 * start < stored_bytes < 2.02 * start
 
 
+def test_a_flood_of_one_row_is_written_by_several_tasks(spark, tmp_path, vocabulary, encode):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(0, 800, numPartitions=8).selectExpr("7L AS doc_id", "'again' AS text")
+    store = TokenStore(session, tmp_path)
+    store.write(docs, vocabulary)
+    assert max(file.n_documents for file in store.manifest().collect()) <= 300
+    ids = encode("again")
+    assert sorted(store.read().collect()) == [
+        (7, number * len(ids), len(ids), ids.tobytes()) for number in range(800)
+    ]
+
+
 def test_an_empty_corpus_is_readable_and_never_overwritten(spark, tmp_path, vocabulary):
     store = TokenStore(spark, tmp_path)
     store.write(documents(spark, []), vocabulary)
