@@ -22,6 +22,9 @@ MAX_TEMPLATE_CHARS = 8 * 1024 * 1024
 
 # Keeps a size that lies exactly on a bound from being lost to rounding.
 _ROUNDING = 1e-9
+_SENTENCE_END = r"[.!?]\s++"
+# A line with only comment marks parts paragraphs too.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
 def scan_licenses(
@@ -87,10 +90,9 @@ def _normalised(text: Column) -> Column:
 
 
 def _segments(text: Column) -> Column:
-    """The distinct segments of a text. A line with only comment marks parts paragraphs too."""
-    paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
-    sentences = F.split(text, r"[.!?]\s|\n")
-    return F.array_distinct(F.concat(F.array(text), paragraphs, F.split(text, "\n"), sentences))
+    """The distinct segments of a text. A line break may end a sentence or merely wrap it."""
+    cuts = _PARAGRAPH_END, "\n", f"{_SENTENCE_END}|\n", f"{_SENTENCE_END}|{_PARAGRAPH_END}"
+    return F.array_distinct(F.concat(F.array(text), *(F.split(text, cut) for cut in cuts)))
 
 
 def _bigrams(segment: Column) -> Column:

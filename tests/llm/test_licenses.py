@@ -18,8 +18,9 @@ def bigrams(text: str) -> set:
 def compare_with_all(texts, templates, min_dice) -> list[tuple]:
     """Every segment against every template, without any pruning."""
     known, results = [(name, bigrams(text)) for name, text in templates], []
+    cuts = r"\n[^\w\n]*\n", "\n", r"[.!?]\s|\n", r"[.!?]\s|\n[^\w\n]*\n"
     for text in texts:
-        splits = (re.split(cut, text) for cut in (r"\n[^\w\n]*\n", "\n", r"[.!?]\s|\n"))
+        splits = (re.split(cut, text) for cut in cuts)
         segments = map(bigrams, {text}.union(*splits))
         best = (
             min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in known)
@@ -69,6 +70,12 @@ def test_similar_licences_are_told_apart_through_wrapping_and_comments(spark):
     assert [found[2] for found in scan(spark, files)] == [[name] for name in names]
 
 
+def test_a_notice_within_a_paragraph_is_found_however_it_is_wrapped(spark):
+    text = f"{prose(3, 40)}. Licensed under the Apache License, Version 2.0. {prose(4, 40)}."
+    wrapped = [textwrap.indent(textwrap.fill(text, width), "# ") for width in (15, 30, 72, 900)]
+    assert scan(spark, wrapped) == [("Apache-2.0", 1.0, ["Apache-2.0"])] * 4
+
+
 def test_dice_and_ties_are_as_worked_by_hand(spark):
     templates = [("B", "a b c d e f"), ("A", "a b c d e g")]
     assert scan(spark, ["A, b; c d e!", "a b c"], templates) == [
