@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm.suffix_automaton import (
@@ -100,7 +100,7 @@ def train_languages(labelled: DataFrame, sample_size: int = 800) -> LanguageMode
         raise ValueError("too many languages for this sample_size: the model wouldn't fit a task")
     prepare_workers(spark)
     schema = "lang STRING, automaton BINARY, phrase_bits DOUBLE"
-    learned = sample.groupBy("lang").applyInArrow(_learn, schema)
+    learned = _by_language(sample).applyInArrow(_learn, schema)
     return LanguageModel(
         tuple(
             Language(row.lang, np.frombuffer(row.automaton, np.uint32), row.phrase_bits)
@@ -151,6 +151,14 @@ def _draw(rows: DataFrame, count: int) -> DataFrame:
     return lots.agg(F.min_by(F.struct("*"), "draw").alias("drawn")).select("drawn.*")
 
 
+def _by_language(sample: DataFrame) -> GroupedData:
+    """A group and a task for each language. By size alone, Spark would learn all in one task."""
+    names = sorted(sample.agg(F.collect_set("lang")).first()[0])
+    task = F.array_position(F.lit(names).cast("array<string>"), F.col("lang")).cast("int") - 1
+    numbered = sample.withColumn("task", task)
+    return numbered.repartitionById(max(1, len(names)), "task").groupBy("task")
+
+
 def _learn(passages: pa.Table) -> pa.Table:
     reference = "\n".join(passages.sort_by("draw")["passage"].to_pylist()).encode()
     return pa.table(
