@@ -4,7 +4,8 @@ A licence may be a whole file, a header or a passing sentence, so a document is
 by paragraph, by line and by sentence. A segment with ``a`` distinct bigrams can reach the threshold
 ``t`` only against templates with between ``a * t / (2 - t)`` and ``a * (2 - t) / t`` of them, and
 only if it shares at least that lower number with the templates as a whole. Just the candidates
-left by those bounds are intersected.
+left by those bounds are intersected. A template with ``b`` bigrams also needs ``b * t / (2 - t)``
+of them in the document, so most documents are ruled out before they are cut into segments.
 
 The templates are constants of the plan, so the scan is one pass without a shuffle or join.
 """
@@ -48,6 +49,21 @@ def scan_licenses(
     vocabulary = sorted({bigram for _, bigrams in known for bigram in bigrams})
     ratio = min_dice / (2 - min_dice) - _ROUNDING
 
+    def in_templates(bigrams: Column) -> Column:
+        return F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
+
+    def covers_a_template(bigrams: Column) -> Column:
+        def is_covered(template: Column) -> Column:
+            needed = F.size(template.bigrams) * ratio
+            shared = F.size(F.array_intersect(bigrams, template.bigrams))
+            return (F.size(bigrams) >= needed) & (shared >= needed)
+
+        return F.exists(listed, is_covered)
+
+    def segments_to_compare(text: Column) -> Column:
+        may_match = _with_value(in_templates(_bigrams(text)), covers_a_template)
+        return F.when(may_match, _segments(text)).otherwise(F.array())
+
     def best_match(bigrams: Column) -> Column:
         size = F.size(bigrams)
 
@@ -59,11 +75,11 @@ def scan_licenses(
             dice = 2 * shared / (size + F.size(template.bigrams))
             return F.struct((-dice).alias("negated"), template.license.alias("license"))
 
-        familiar = F.size(F.filter(bigrams, lambda bigram: bigram.isin(vocabulary)))
+        familiar = F.size(in_templates(bigrams))
         compared = F.transform(F.filter(listed, within_bounds), compare)
         return F.when((familiar > 0) & (familiar >= size * ratio), F.array_min(compared))
 
-    segments = _with_value(_normalised(F.col("text")), _segments)
+    segments = _with_value(_normalised(F.col("text")), segments_to_compare)
     matches = F.transform(segments, lambda segment: _with_value(_bigrams(segment), best_match))
     found = F.sort_array(F.filter(matches, lambda match: -match.negated >= min_dice))
     return docs.select("doc_id", found.alias("found")).selectExpr(
