@@ -7,7 +7,8 @@ order and verified on the original vectors. The search stops once a point as nea
 so far would have turned up already with probability ``confidence``.
 
 Vectors and queries are dealt by hash into blocks. A task searches one block of vectors for one
-block of queries, so its memory is fixed, and only each block's best results are shuffled.
+block of queries, so its memory is fixed, and only each block's best results are shuffled. Every
+block of queries costs a copy of all vectors and their trees, so those blocks are kept few.
 """
 
 import math
@@ -23,6 +24,8 @@ from clickledger.llm.workers import prepare_workers
 
 # Lets copies of the k-th neighbour pass the stopping test despite rounding, so ties are all seen.
 _ROUNDING = 1e-9
+# Fewer queries than this don't repay the copying and indexing of a block of vectors.
+_WORTHWHILE_QUERIES = 1024
 _TILE = ("dimensions", "vector_block", "query_block")
 
 
@@ -34,7 +37,7 @@ class ProjectedSearch:
     projections: int = 10
     confidence: float = 0.98
     block_vectors: int = 32768
-    block_queries: int = 1024
+    block_queries: int = 32768
     seed: int = 0
 
     def __post_init__(self):
@@ -54,8 +57,8 @@ class ProjectedSearch:
         prepare_workers(vectors.sparkSession)
         vectors, queries = _usable(vectors), _usable(queries)
         vector_blocks = max(1, math.ceil(vectors.count() / self.block_vectors))
-        query_blocks = max(1, math.ceil(queries.count() / self.block_queries))
         tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        query_blocks = self.query_blocks(queries.count(), vector_blocks, tasks)
         vectors = vectors.withColumn("vector_block", _own_block(vector_blocks)).withColumn(
             "query_block", _every_block(query_blocks)
         )
@@ -77,6 +80,12 @@ class ProjectedSearch:
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= self.neighbours)
 
+    def query_blocks(self, queries: int, vector_blocks: int, tasks: int) -> int:
+        """The fewest blocks that fit a task and keep the tasks busy. No result depends on it."""
+        to_fit = math.ceil(queries / self.block_queries)
+        to_keep_busy = min(tasks / vector_blocks, queries / _WORTHWHILE_QUERIES)
+        return max(1, to_fit, math.ceil(to_keep_busy))
+
     def _search_tile(self, queries: pa.Table, vectors: pa.Table) -> pa.Table:
         results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if queries.num_rows and vectors.num_rows:

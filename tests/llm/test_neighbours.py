@@ -71,6 +71,24 @@ def test_recall_holds_for_uneven_norms_across_many_blocks(spark):
     assert recall_of(search.search(vectors, vectors.where("vec_id % 50 = 0")), rows, 50, 5) > 0.95
 
 
+def test_vectors_are_copied_only_as_often_as_memory_and_idle_tasks_demand():
+    blocks = ProjectedSearch(block_queries=30_000).query_blocks
+    assert blocks(queries=3_000_000, vector_blocks=2000, tasks=4000) == 100
+    assert blocks(queries=30_000, vector_blocks=20, tasks=200) == 10
+    assert blocks(queries=100, vector_blocks=1, tasks=200) == 1
+    assert blocks(queries=0, vector_blocks=1, tasks=200) == 1
+
+
+def test_the_blocks_of_queries_change_no_result(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(300, 16)).tolist()))
+    vectors = embeddings(spark, rows)
+    few, many = (
+        sorted(ProjectedSearch(block_queries=size).search(vectors, vectors).collect())
+        for size in (1000, 40)
+    )
+    assert few == many
+
+
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     vectors = embeddings(spark, [(n, [0.1, 0.7, -0.3]) for n in range(500, 0, -1)])
     found = ProjectedSearch(3, block_vectors=200).search(vectors, vectors.where("vec_id = 2"))
