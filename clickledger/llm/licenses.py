@@ -7,6 +7,9 @@ only if it shares at least that lower number with the templates as a whole. Just
 left by those bounds are intersected. A template with ``b`` bigrams also needs ``b * t / (2 - t)``
 of them in the document, so most documents are ruled out before they are cut into segments.
 
+A licence may also span several of those segments. So each template that a document has enough of is
+compared with the runs of consecutive sentences and lines whose length lies within its bounds.
+
 The templates are constants of the plan, so the scan is one pass without a shuffle or join.
 """
 
@@ -23,6 +26,7 @@ MAX_TEMPLATE_CHARS = 8 * 1024 * 1024
 
 # Keeps a size that lies exactly on a bound from being lost to rounding.
 _ROUNDING = 1e-9
+_WORD = r"[\p{L}\p{N}]++"
 _SENTENCE_END = r"[.!?]\s++"
 # A line with only comment marks parts paragraphs too.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -38,13 +42,21 @@ def scan_licenses(
     that were found, best first, and ``license`` and ``dice`` describe the best. They are empty and
     null where there is none, as for a null or empty text. Case, punctuation, line wrapping and the
     spelling "licence" make no difference. Columns besides ``doc_id`` and ``text`` are ignored.
+
+    A run of sentences or lines, also across paragraphs, counts for a template that it is as like
+    and at most ``(2 - min_dice) / min_dice`` times as long as. It yields to a better match that
+    holds most of its words, so that part of one licence isn't taken for a similar one.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     known = _template_bigrams(docs.sparkSession, templates)
+    described = [
+        {"license": name, "bigrams": sorted(set(bigrams)), "length": len(bigrams)}
+        for name, bigrams in known
+    ]
     listed = F.from_json(
-        F.lit(json.dumps([{"license": name, "bigrams": bigrams} for name, bigrams in known])),
-        "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>>>",
+        F.lit(json.dumps(described)),
+        "ARRAY<STRUCT<license: STRING, bigrams: ARRAY<STRING>, length: INT>>",
     )
     vocabulary = sorted({bigram for _, bigrams in known for bigram in bigrams})
     ratio = min_dice / (2 - min_dice) - _ROUNDING
@@ -52,17 +64,13 @@ def scan_licenses(
     def in_templates(bigrams: Column) -> Column:
         return F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
 
-    def covers_a_template(bigrams: Column) -> Column:
+    def covered_templates(bigrams: Column) -> Column:
         def is_covered(template: Column) -> Column:
             needed = F.size(template.bigrams) * ratio
             shared = F.size(F.array_intersect(bigrams, template.bigrams))
             return (F.size(bigrams) >= needed) & (shared >= needed)
 
-        return F.exists(listed, is_covered)
-
-    def segments_to_compare(text: Column) -> Column:
-        may_match = _with_value(in_templates(_bigrams(text)), covers_a_template)
-        return F.when(may_match, _segments(text)).otherwise(F.array())
+        return F.filter(listed, is_covered)
 
     def best_match(bigrams: Column) -> Column:
         size = F.size(bigrams)
@@ -79,8 +87,15 @@ def scan_licenses(
         compared = F.transform(F.filter(listed, within_bounds), compare)
         return F.when((familiar > 0) & (familiar >= size * ratio), F.array_min(compared))
 
-    segments = _with_value(_normalised(F.col("text")), segments_to_compare)
-    matches = F.transform(segments, lambda segment: _with_value(_bigrams(segment), best_match))
+    def matches_in(text: Column) -> Column:
+        def compare(covered: Column) -> Column:
+            alone = F.transform(_segments(text), lambda one: _with_value(_bigrams(one), best_match))
+            joined = _run_matches(text, covered, min_dice, ratio)
+            return F.when(F.size(covered) > 0, F.concat(alone, joined)).otherwise(F.array())
+
+        return _with_value(_with_value(in_templates(_bigrams(text)), covered_templates), compare)
+
+    matches = _with_value(_normalised(F.col("text")), matches_in)
     found = F.sort_array(F.filter(matches, lambda match: -match.negated >= min_dice))
     return docs.select("doc_id", found.alias("found")).selectExpr(
         "doc_id",
@@ -97,7 +112,7 @@ def _template_bigrams(
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError("the templates are too large to be sent with every task")
     texts = literal_frame(spark, templates, "license STRING, text STRING")
-    return texts.select("license", _bigrams(_normalised(F.col("text")))).collect()
+    return texts.select("license", _bigrams_in_order(_normalised(F.col("text")))).collect()
 
 
 def _normalised(text: Column) -> Column:
@@ -111,13 +126,78 @@ def _segments(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *(F.split(text, cut) for cut in cuts)))
 
 
+def _run_matches(text: Column, templates: Column, min_dice: float, ratio: float) -> Column:
+    """The matches of runs, of which each start offers its best and shortest for every template."""
+
+    def search(layout: Column) -> Column:
+        def from_border(start: Column, at: Column) -> Column:
+            def best_run(template: Column) -> Column:
+                needed = F.greatest(F.size(template.bigrams) * ratio, F.lit(1))
+                reach = F.least(template.length / ratio, F.size(layout.bigrams)).cast("int")
+
+                def compare(end: Column) -> Column:
+                    def dice(bigrams: Column) -> Column:
+                        shared = F.size(F.array_intersect(bigrams, template.bigrams))
+                        return 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
+
+                    run = F.array_distinct(F.slice(layout.bigrams, start + 1, end - start - 1))
+                    negated = -_with_value(run, dice)
+                    match = F.struct(negated.alias("negated"), template.license.alias("license"))
+                    return F.struct(match.alias("match"), start.alias("start"), end.alias("end"))
+
+                longest = F.slice(layout.bigrams, start + 1, reach)
+                may_match = F.size(F.array_intersect(longest, template.bigrams)) >= needed
+                later = F.slice(layout.borders, at + 2, reach + 1)
+                ends = F.filter(later, lambda end: (end - start - 1).between(needed, reach))
+                return F.when(may_match, F.array_min(F.transform(ends, compare)))
+
+            runs = F.transform(templates, best_run)
+            return F.filter(runs, lambda run: -run.match.negated >= min_dice)
+
+        return F.flatten(F.transform(layout.borders, from_border))
+
+    def unbeaten(runs: Column) -> Column:
+        # Runs are ordered by their start, so those that overlap lie at most this far apart.
+        apart = (F.array_max(templates.length) / ratio + 1) * F.size(templates)
+        apart = F.least(apart, F.size(runs)).cast("int")
+
+        def stands(run: Column, at: Column) -> Column:
+            def beats(rival: Column) -> Column:
+                overlap = F.least(run.end, rival.end) - F.greatest(run.start, rival.start)
+                return (2 * overlap > run.end - run.start) & (rival.match < run.match)
+
+            near = F.slice(runs, F.greatest(at - apart, F.lit(0)) + 1, 2 * apart + 1)
+            return ~F.exists(near, beats)
+
+        return F.filter(runs, stands).match
+
+    layout = F.struct(_bigrams_in_order(text).alias("bigrams"), _borders(text).alias("borders"))
+    return _with_value(_with_value(layout, search), unbeaten)
+
+
+def _borders(text: Column) -> Column:
+    """How many words precede each sentence or line, and lastly how many there are in all."""
+
+    def among(gaps: Column) -> Column:
+        def border(gap: Column, at: Column) -> Column:
+            is_outermost = (at == 0) | (at == F.size(gaps) - 1)
+            return F.when(is_outermost | gap.rlike(f"{_SENTENCE_END}|\n"), at)
+
+        return F.filter(F.transform(gaps, border), lambda at: at.isNotNull())
+
+    return _with_value(F.split(text, _WORD), among)
+
+
 def _bigrams(segment: Column) -> Column:
+    return F.array_distinct(_bigrams_in_order(segment))
+
+
+def _bigrams_in_order(segment: Column) -> Column:
     def pairs(words: Column) -> Column:
         seconds = F.slice(words, 2, F.size(words))
         return F.transform(seconds, lambda word, at: F.concat(words[at], F.lit(" "), word))
 
-    words = F.regexp_extract_all(segment, F.lit(r"[\p{L}\p{N}]++"), 0)
-    return F.array_distinct(_with_value(words, pairs))
+    return _with_value(F.regexp_extract_all(segment, F.lit(_WORD), 0), pairs)
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:

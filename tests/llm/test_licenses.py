@@ -1,6 +1,7 @@
 import random
 import re
 import textwrap
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -10,13 +11,39 @@ from clickledger.llm.queries import document_licenses, read_table
 from tests.llm.corpus import documents, plan_of, prose, runs_python
 
 
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+
+
 def bigrams(text: str) -> set:
-    words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+    words = words_of(text)
     return set(zip(words, words[1:]))
 
 
+def compare_runs(text, templates, min_dice) -> list[tuple]:
+    """The matches of runs of sentences and lines that no better one mostly covers."""
+    words = words_of(text)
+    sizes = (len(words_of(piece)) for piece in re.split(r"[.!?]\s|\n", text))
+    borders, runs = sorted({0, *accumulate(sizes)}), []
+    for name, template in templates:
+        other = bigrams(template)
+        longest = (len(words_of(template)) - 1) * (2 - min_dice) / min_dice + 1e-6
+        for start in borders:
+            ends = (end for end in borders if 1 <= end - start - 1 <= longest)
+            owns = ((end, set(pairwise(words[start:end]))) for end in ends)
+            scores = [(-2 * len(own & other) / (len(own) + len(other)), end) for end, own in owns]
+            negated, end = min(scores, default=(0, start))
+            if -negated >= min_dice:
+                runs.append(((negated, name), set(range(start, end))))
+    return [
+        match
+        for match, span in runs
+        if not any(rival < match and 2 * len(span & held) > len(span) for rival, held in runs)
+    ]
+
+
 def compare_with_all(texts, templates, min_dice) -> list[tuple]:
-    """Every segment against every template, without any pruning."""
+    """Every segment and run against every template, without any pruning."""
     known, results = [(name, bigrams(text)) for name, text in templates], []
     cuts = r"\n[^\w\n]*\n", "\n", r"[.!?]\s|\n", r"[.!?]\s|\n[^\w\n]*\n"
     for text in texts:
@@ -26,7 +53,8 @@ def compare_with_all(texts, templates, min_dice) -> list[tuple]:
             min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in known)
             for own in segments
         )
-        found = sorted(match for match in best if -match[0] >= min_dice)
+        found = [match for match in best if -match[0] >= min_dice]
+        found = sorted(found + compare_runs(text, templates, min_dice))
         names = list(dict.fromkeys(name for _, name in found))
         results.append((names[0], -found[0][0], names) if found else (None, None, []))
     return results
@@ -70,6 +98,33 @@ def test_similar_licences_are_told_apart_through_wrapping_and_comments(spark):
     assert [found[2] for found in scan(spark, files)] == [[name] for name in names]
 
 
+def test_a_licence_over_several_segments_is_found_within_a_long_file(spark):
+    whole = dict(reversed(TEMPLATES))
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "MIT", "ISC", "Apache-2.0", "LGPL-3.0"]
+    before, after = prose(5, 400), prose(6, 400)
+    files, expected = [], []
+    for name in names:
+        flat = " ".join(whole[name].split())
+        paragraphs = re.split(r" (?=\d\. [RN]|TH\w+ SOFTWARE IS|The above|http:|Unless)", flat)
+        published = "\n\n".join(textwrap.fill(paragraph, 72) for paragraph in paragraphs)
+        comment = textwrap.indent(textwrap.fill(flat, 50), "# ")
+        files += [
+            f"{published}\n\n{after}",
+            f"{before}\n\n{published}",
+            f"{before}. {flat} {after}.",
+            f"{before}\n{comment}\n{after}",
+        ]
+        expected += [(name, 1.0, [name])] * 4
+    assert scan(spark, files) == expected
+
+
+def test_similar_licences_side_by_side_are_all_found(spark):
+    whole = dict(reversed(TEMPLATES))
+    names = ["BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"]
+    notices = " ".join(whole[name] for name in names * 20)
+    assert scan(spark, [f"{notices} {prose(7, 400)}"]) == [(names[0], 1.0, names)]
+
+
 def test_a_notice_within_a_paragraph_is_found_however_it_is_wrapped(spark):
     text = f"{prose(3, 40)}. Licensed under the Apache License, Version 2.0. {prose(4, 40)}."
     wrapped = [textwrap.indent(textwrap.fill(text, width), "# ") for width in (15, 30, 72, 900)]
