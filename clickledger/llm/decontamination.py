@@ -13,12 +13,12 @@ not "Eve gives Eve 7".
 
 Texts are never shuffled. The corpus's windows are tested against a Bloom filter of bounded size,
 and only those that pass are stored and joined. A preamble or template that many items share is
-joined once for all of them, so the documents that contain it aren't paired with each.
+joined once for all of them, so a document is paired with each only where they have leaked.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm.documents import ROW_KEY, enclosed, with_row_key
@@ -39,6 +39,7 @@ UNITS = """mm cm m km millimeter millimetre centimeter centimetre meter metre ki
     yen rupee usd eur percent degree""".split()
 
 _ITEM_KEY = ("item_id", "item_hash")
+_LEADER_KEY = ("leader_id", "leader_hash")
 _PLACEHOLDERS = f"('{NUMBER}', '{NAME}', '{UNIT}')"
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
 # Windows are cut from stretches of a document, so that no row carries a whole long text.
@@ -62,9 +63,8 @@ def find_leaks(
     one. Items shorter than ``window`` are matched whole, and those under ``shortest_item`` tokens
     not at all: they are phrases that any text may hold. Case, spacing and punctuation are ignored.
 
-    A window is *common* if more than ``many_items`` items have it. Of items that are alike in their
-    common windows, a document is reported with the smallest id, and with those of which it has
-    another window too. Which documents are reported doesn't depend on that setting.
+    A window is *common* if more than ``many_items`` items have it. Items that are alike in their
+    common windows share the work of matching those. The setting affects speed, never results.
 
     The columns are ``doc_id``, ``text_hash``, ``item_id``, ``item_tokens``, ``matched_tokens`` and
     ``reparameterised``. Null and empty texts match nothing, repeated rows are reported once, equal
@@ -87,13 +87,14 @@ def find_leaks(
         .where("size(words) = own_width")
         # Mostly placeholders, as in any table of figures, are no evidence unless they are equal.
         .where(f"NOT by_shape OR 3 * {placeholders} <= 2 * own_width")
+        .withColumn("by_word", F.expr("NOT by_shape OR words = shapes"))
         .drop("own_width", "by_shape")
         .withColumnsRenamed({name: f"item_{name}" for name in ("position", "words", "shapes")}),
         ["hash"],
     )
     corpus = _windows(_tokenized(with_row_key(docs, F.col("text"))), widths).drop("by_shape")
-    matches = _matches(materialize(_passing_filter(corpus, index.table)), index, many_items)
-    return _coverage(matches).where("matched_tokens >= needed_tokens").drop("needed_tokens")
+    candidates = materialize(_passing_filter(corpus, index.table))
+    return _leaks(candidates, index, many_items).drop("item_hash")
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -170,27 +171,33 @@ def _passing_filter(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(bloom), marked, "left_semi")
 
 
-def _matches(corpus: DataFrame, index: Lookup, many_items: int) -> DataFrame:
-    """The corpus's windows beside the items' of the same hash.
+def _leaks(corpus: DataFrame, index: Lookup, many_items: int) -> DataFrame:
+    """Every pair of a document and an item that enough of its windows match.
 
-    A common window meets one item of each kind, and the items that the document has another of.
+    A document is compared with an item itself if it has one of its distinctive windows. All other
+    items share the result that the common windows give for the leader of their kind.
     """
     holders = index.table.groupBy("hash").agg(F.count_distinct(F.struct(*_ITEM_KEY)).alias("items"))
     common = Lookup(holders.where(F.col("items") > many_items).select("hash"), ["hash"])
     if not common.count:
-        return index.join(corpus)
+        return _covered(index.join(corpus))
+    pair = [*ROW_KEY, *_ITEM_KEY]
     distinctive = Lookup(common.join(index.table, "left_anti"), ["hash"]).join(corpus)
-    shared = common.matching(index.table)
-    leaders = Lookup(_first_of_each_kind(shared), _ITEM_KEY)
-    followers = Lookup(leaders.join(shared, "left_anti"), _ITEM_KEY)
-    suspected = followers.join(materialize(distinctive.select(*ROW_KEY, *_ITEM_KEY).distinct()))
-    with_leaders = Lookup(leaders.matching(shared), ["hash"]).join(corpus)
-    with_followers = Lookup(suspected, [*ROW_KEY, "hash"]).join(corpus)
-    return distinctive.unionByName(with_leaders).unionByName(with_followers)
+    shared = Lookup(common.matching(index.table), _ITEM_KEY)
+    suspected = Lookup(distinctive.select(*pair).distinct(), pair)
+    with_suspects = Lookup(shared.join(suspected.table), [*ROW_KEY, "hash"]).join(corpus)
+    of_suspects = _covered(distinctive.unionByName(with_suspects))
 
+    kinds = Lookup(_with_leaders(shared.table), _LEADER_KEY)
+    leaders = Lookup(kinds.table.select(*_LEADER_KEY).distinct().toDF(*_ITEM_KEY), _ITEM_KEY)
+    of_leaders = _covered(Lookup(leaders.matching(shared.table), ["hash"]).join(corpus))
+    of_kinds = of_leaders.drop("item_tokens").withColumnsRenamed(dict(zip(_ITEM_KEY, _LEADER_KEY)))
+    of_members = kinds.join(materialize(of_kinds)).drop(*_LEADER_KEY)
+    return of_suspects.unionByName(suspected.join(of_members, "left_anti"))
 
-def _first_of_each_kind(windows: DataFrame) -> DataFrame:
-    """The least of each set of items that no document could tell apart by these windows.
+
+def _with_leaders(windows: DataFrame) -> DataFrame:
+    """Each item beside the least of those that no document could tell from it by these windows.
 
     Such items have the same windows at the same distances, and repeat values in the same slots.
     """
@@ -208,20 +215,22 @@ def _first_of_each_kind(windows: DataFrame) -> DataFrame:
         transform(slot_words, word -> array_position(slot_words, word))
     )"""
     window = "struct(item_position AS position, hash, xxhash64(item_shapes) AS shapes)"
+    leader = F.min(F.struct(*_ITEM_KEY)).over(Window.partitionBy("kind"))
     return (
-        windows.groupBy(*_ITEM_KEY, "needed_tokens")
+        windows.groupBy(*_ITEM_KEY, "item_tokens", "needed_tokens")
         .agg(
             F.expr(f"sort_array(collect_set({window})) AS windows"),
             F.expr(f"sort_array(array_distinct(flatten(collect_set({slots})))).word AS slot_words"),
         )
-        .groupBy(F.expr(kind))
-        .agg(F.min(F.struct(*_ITEM_KEY)).alias("item"))
-        .select("item.*")
+        .withColumn("kind", F.expr(kind))
+        .withColumn("leader", leader)
+        .select(*_ITEM_KEY, "item_tokens", "leader.*")
+        .toDF(*_ITEM_KEY, "item_tokens", *_LEADER_KEY)
     )
 
 
-def _coverage(matches: DataFrame) -> DataFrame:
-    """Per document and item, the item's tokens in verbatim or consistently rewritten windows."""
+def _covered(matches: DataFrame) -> DataFrame:
+    """The documents and items with enough tokens in verbatim or consistently rewritten windows."""
     pair = [*ROW_KEY, *_ITEM_KEY, "item_tokens", "needed_tokens"]
     slots = f"filter(arrays_zip(shapes, item_words, words), slot -> slot.shapes IN {_PLACEHOLDERS})"
     passages = (
@@ -229,7 +238,8 @@ def _coverage(matches: DataFrame) -> DataFrame:
             *pair,
             "position - item_position AS shift",
             "sequence(item_position, item_position + size(words) - 1) AS span",
-            "words = item_words AS verbatim",
+            # A copy always matches by word too, and a leader's own values say nothing of its kind.
+            "by_word AND words = item_words AS verbatim",
             f"if(shapes = item_shapes, {slots}, NULL) AS slots",
         )
         .where("verbatim OR slots IS NOT NULL")
@@ -252,5 +262,6 @@ def _coverage(matches: DataFrame) -> DataFrame:
             F.expr("size(collect_set(token)) AS matched_tokens"),
             F.expr("any(changed) AS reparameterised"),
         )
-        .drop("item_hash")
+        .where("matched_tokens >= needed_tokens")
+        .drop("needed_tokens")
     )

@@ -92,7 +92,7 @@ def test_the_query_finds_exactly_the_documents_sharing_thirteen_words(spark, sho
     assert {row[:2] for row in benchmark_leaks(spark, shop_data).collect()} == expected != set()
 
 
-def test_common_windows_find_the_same_documents_without_pairing_them_with_every_item(spark):
+def test_common_windows_give_the_same_leaks_as_matching_every_item(spark):
     preamble, brief = prose(10, 20), prose(11, 9)
     items = [(n, f"{preamble} {prose(100 + n, 15)}") for n in range(40)]
     items += [(100 + n, f"{prose(200 + n, 8 + n)} {brief}") for n in range(40)]
@@ -112,11 +112,22 @@ def test_common_windows_find_the_same_documents_without_pairing_them_with_every_
     docs, table = documents(spark, rows), benchmark(spark, items)
     few, every = (set(find_leaks(docs, table, many_items=many).collect()) for many in (8, 1000))
     assert {(row.doc_id, row.item_id) for row in few} == {
-        *[(1, 0), (2, 0), (2, 7)],
-        *[(None, 105), (5, 200), (6, 201)],
+        *((doc_id, n) for doc_id in (1, 2) for n in range(40)),
+        *((5 + n % 2, 200 + n) for n in range(40)),
+        (None, 105),
     }
-    assert few < every and len(every) == 121
-    assert {row.doc_id for row in few} == {row.doc_id for row in every}
+    assert few == every and len(every) == 121
+
+
+def test_a_copy_of_one_templated_item_is_a_rewriting_of_the_others(shuffling_spark):
+    texts = [f"{prose(12, 7)} {n} {prose(13, 7)} {prose(300 + n, n)}" for n in range(40)]
+    docs = documents(shuffling_spark, [(0, texts[0]), (3, texts[3])])
+    leaks = find_leaks(docs, benchmark(shuffling_spark, list(enumerate(texts)))).drop("text_hash")
+    assert sorted(map(tuple, leaks.collect())) == [
+        (doc_id, n, 15 + n, 15 + n if n == doc_id else 15, n != doc_id)
+        for doc_id in (0, 3)
+        for n in range(40)
+    ]
 
 
 def test_dropping_spares_clean_rows_that_share_an_id(shuffling_spark):
