@@ -9,7 +9,8 @@ may have lost those.
 Matches that keep the same distance between item and document form a passage. Its re-parameterised
 windows count only if its slots are consistent: each value of the item is always replaced by the
 same one, and different names stay different. "Ann gives Bob 3" thus matches "Eve gives Tom 7", but
-not "Eve gives Eve 7".
+not "Eve gives Eve 7". Over two thirds placeholders, as in any table of figures, are no evidence
+unless they are equal. A passage that fails as a whole is judged again without such windows.
 
 Texts are never shuffled. The corpus's windows are tested against a Bloom filter of bounded size,
 and only those that pass are stored and joined. A preamble or template that many items share is
@@ -81,12 +82,9 @@ def find_leaks(
         .hint("rebalance")
     )
     widths = items.agg(F.collect_set("own_width")).first()[0] or [window]
-    placeholders = f"size(filter(shapes, shape -> shape IN {_PLACEHOLDERS}))"
     index = Lookup(
         _windows(items, widths)
         .where("size(words) = own_width")
-        # Mostly placeholders, as in any table of figures, are no evidence unless they are equal.
-        .where(f"NOT by_shape OR 3 * {placeholders} <= 2 * own_width")
         .withColumn("by_word", F.expr("NOT by_shape OR words = shapes"))
         .drop("own_width", "by_shape")
         .withColumnsRenamed({name: f"item_{name}" for name in ("position", "words", "shapes")}),
@@ -233,29 +231,41 @@ def _covered(matches: DataFrame) -> DataFrame:
     """The documents and items with enough tokens in verbatim or consistently rewritten windows."""
     pair = [*ROW_KEY, *_ITEM_KEY, "item_tokens", "needed_tokens"]
     slots = f"filter(arrays_zip(shapes, item_words, words), slot -> slot.shapes IN {_PLACEHOLDERS})"
+    span = "sequence(item_position, item_position + size(words) - 1)"
+
+    def union(column: str, where: str = "true") -> Column:
+        return F.expr(f"array_distinct(flatten(collect_set(if({where}, {column}, NULL))))")
+
     passages = (
         matches.selectExpr(
             *pair,
             "position - item_position AS shift",
-            "sequence(item_position, item_position + size(words) - 1) AS span",
+            f"{span} AS span",
+            f"filter({span}, (token, at) -> item_shapes[at] IN {_PLACEHOLDERS}) AS placeholders",
             # A copy always matches by word too, and a leader's own values say nothing of its kind.
             "by_word AND words = item_words AS verbatim",
             f"if(shapes = item_shapes, {slots}, NULL) AS slots",
         )
         .where("verbatim OR slots IS NOT NULL")
+        .withColumn("wordy", F.expr("verbatim OR 3 * size(placeholders) <= 2 * size(span)"))
         # Sets keep a passage as small as its item, however often the document's row repeats.
         .groupBy(*pair, "shift")
         .agg(
-            F.expr("array_distinct(flatten(collect_set(slots))) AS slots"),
-            F.expr("array_distinct(flatten(collect_set(span))) AS matched"),
-            F.expr("array_distinct(flatten(collect_set(if(verbatim, span, NULL)))) AS copied"),
+            union("slots").alias("slots"),
+            union("span").alias("whole"),
+            union("placeholders").alias("placeholders"),
+            union("slots", where="wordy").alias("wordy_slots"),
+            union("span", where="wordy").alias("wordy_part"),
+            union("span", where="verbatim").alias("copied"),
         )
     )
-    names = f"filter(slots, slot -> slot.shapes = '{NAME}')"
-    consistent = f"""size(slots) = size(array_distinct(arrays_zip(slots.shapes, slots.item_words)))
-        AND size({names}) = size(array_distinct({names}.words))"""
+    matched = f"""CASE
+        WHEN 3 * size(placeholders) <= 2 * size(whole) AND {_consistent("slots")} THEN whole
+        WHEN {_consistent("wordy_slots")} THEN wordy_part
+        ELSE copied
+    END"""
     return (
-        passages.withColumn("matched", F.expr(f"if({consistent}, matched, copied)"))
+        passages.withColumn("matched", F.expr(matched))
         .selectExpr(*pair, "size(matched) > size(copied) AS changed", "explode(matched) AS token")
         .groupBy(*pair)
         .agg(
@@ -265,3 +275,10 @@ def _covered(matches: DataFrame) -> DataFrame:
         .where("matched_tokens >= needed_tokens")
         .drop("needed_tokens")
     )
+
+
+def _consistent(slots: str) -> str:
+    """SQL for whether each value always has the same replacement, and names stay different."""
+    names = f"filter({slots}, slot -> slot.shapes = '{NAME}')"
+    values = f"array_distinct(transform({slots}, slot -> (slot.shapes, slot.item_words)))"
+    return f"size({slots}) = size({values}) AND size({names}) = size(array_distinct({names}.words))"

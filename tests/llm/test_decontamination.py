@@ -81,6 +81,25 @@ def test_hand_worked_cases(found, case, expected):
     assert found[case] == expected
 
 
+def leaks_among(spark, texts, items) -> list[tuple]:
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, list(enumerate(items))))
+    return sorted(map(tuple, leaks.drop("text_hash", "item_tokens").collect()))
+
+
+def test_the_share_of_placeholders_is_judged_over_the_passage(spark):
+    # The questions are made up for the test.
+    drive = "{0} drove {1} {2} in {3} hours. How fast did {4} drive?"
+    mean = "work out the mean and the median of all the values in this list"
+    items = [drive.format("Tom", 60, "miles", 2, "Tom"), f"{mean} {list(range(60))}"]
+    texts = [
+        drive.format("Ann", 90, "km", 3, "Ann"),
+        drive.format("Ann", 90, "km", 3, "Eve"),
+        f"{mean} {list(range(100, 160))}",
+        f"this list {list(range(100, 160))}",
+    ]
+    assert leaks_among(spark, texts, items) == [(0, 0, 12, True), (2, 1, 19, True)]
+
+
 def test_the_query_finds_exactly_the_documents_sharing_thirteen_words(spark, shop_data):
     def runs(text):
         words = re.findall(r"[^\W\d_]+|\d+", text.lower())
