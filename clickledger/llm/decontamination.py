@@ -42,7 +42,17 @@ UNITS = """mm cm m km millimeter millimetre centimeter centimetre meter metre ki
 _ITEM_KEY = ("item_id", "item_hash")
 _LEADER_KEY = ("leader_id", "leader_hash")
 _PLACEHOLDERS = f"('{NUMBER}', '{NAME}', '{UNIT}')"
-_TOKEN = r"\p{L}[\p{L}\p{M}]*+|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
+# Scripts written without spaces, and the Kana length and voicing signs, which belong to no script.
+_UNSPACED = (
+    r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+    r"ーｰﾞﾟ"
+)
+# Naming the ASCII letters first spares them the search for their script.
+_WORD_LETTER = rf"a-zA-Z[\p{{L}}&&[^{_UNSPACED}]]"
+_TOKEN = (
+    rf"[{_WORD_LETTER}][{_WORD_LETTER}\p{{M}}]*+"
+    r"|\p{L}\p{M}*+|\p{Nd}++(?:[.,]\p{Nd}++)*+|[\p{Sc}%°]"
+)
 # Windows are cut from stretches of a document, so that no row carries a whole long text.
 _STRETCH_TOKENS = 512
 # The filter has at most 2 ** 20 words of 64 bits, whatever the size of the benchmark.
@@ -63,6 +73,7 @@ def find_leaks(
     An item has leaked if matching windows cover ``min_tokens`` of its tokens, or all of a shorter
     one. Items shorter than ``window`` are matched whole, and those under ``shortest_item`` tokens
     not at all: they are phrases that any text may hold. Case, spacing and punctuation are ignored.
+    In Chinese, Japanese, Thai, Lao, Khmer and Burmese, each character with its marks is a token.
 
     A window is *common* if more than ``many_items`` items have it. Items that are alike in their
     common windows share the work of matching those. The setting affects speed, never results.

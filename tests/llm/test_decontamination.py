@@ -100,6 +100,30 @@ def test_the_share_of_placeholders_is_judged_over_the_passage(spark):
     assert leaks_among(spark, texts, items) == [(0, 0, 12, True), (2, 1, 19, True)]
 
 
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The questions and the texts around them are made up for the test.
+    items = [
+        "小明每天早上走路去学校，请问他一共走了多远？",
+        "コーヒーはいくらですか",
+        "แมวกินปลากี่ตัว",
+        "Tom买了3个苹果，还剩多少钱？",
+        "请问",
+    ]
+    texts = [
+        f"今天的题目是{items[0]}答案见下页",
+        f"すみませんがこの{items[1]}と聞いた",
+        f"ครูถามว่า{items[2]}ในวันนี้",
+        "昨天Ann买了12个苹果，还剩多少钱呢",
+        "小明每天早上跑步，请问他累不累？",
+    ]
+    assert leaks_among(spark, texts, items) == [
+        (0, 0, 20, False),
+        (1, 1, 11, False),
+        (2, 2, 11, False),
+        (3, 3, 12, True),
+    ]
+
+
 def test_the_query_finds_exactly_the_documents_sharing_thirteen_words(spark, shop_data):
     def runs(text):
         words = re.findall(r"[^\W\d_]+|\d+", text.lower())
