@@ -12,7 +12,7 @@ from clickledger.functions.channels import DIRECT, MISSING_TRAFFIC, TRAFFIC, UNA
 from clickledger.functions.identifiers import USER
 from clickledger.functions.instants import DAY
 from clickledger.models.purchases import extract_purchases
-from clickledger.models.touchpoints import TOUCH_ORDER, extract_touchpoints
+from clickledger.models.touchpoints import TOUCH_ORDER, extract_touchpoints, has_no_burst
 from clickledger.operators.trailing import Measure, with_trailing
 
 LOOKBACK_DAYS = 14
@@ -95,7 +95,8 @@ def attribute_events(events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
     """
     purchases = extract_purchases(events)
     of_buyers = events.join(purchases.select(USER).distinct().hint("rebalance"), USER, "left_semi")
-    return attribute_purchases(purchases, extract_touchpoints(of_buyers), lookback_days)
+    touchpoints = extract_touchpoints(of_buyers, hourly=has_no_burst(events))
+    return attribute_purchases(purchases, touchpoints, lookback_days)
 
 
 def attribute_purchases(

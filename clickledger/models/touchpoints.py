@@ -13,12 +13,15 @@ from clickledger.functions.channels import (
     is_tagged,
 )
 from clickledger.functions.identifiers import SESSION, USER, event_key
+from clickledger.functions.instants import HOUR
 from clickledger.models.purchases import IS_PURCHASE
-from clickledger.operators.ordered import with_previous
+from clickledger.operators.ordered import groups_fit_ranges, with_previous
 
 PAGE_VIEW = "page_view"
 IS_PAGE_VIEW = f"event_name = '{PAGE_VIEW}'"
 _STARTS_RUN = "channel IS DISTINCT FROM _before"
+# Views without a time sort first, so they get an hour before all others.
+_HOUR = f"coalesce(unix_micros(event_timestamp) DIV {HOUR}, {-(2**62)})"
 
 # The order of a user's export touches. Events often share a timestamp, so every column that tells
 # two touches apart takes part, and results never depend on row order.
@@ -72,17 +75,37 @@ def mark_run_starts(views: DataFrame) -> DataFrame:
     return marked.withColumn("starts_run", F.expr(_STARTS_RUN)).drop("_before")
 
 
-def run_starts(views: DataFrame, order: Sequence[str] = TOUCH_ORDER) -> DataFrame:
+def run_starts(
+    views: DataFrame, order: Sequence[str] = TOUCH_ORDER, ranges: str | None = None
+) -> DataFrame:
     """Only the tagged views that open their session or change its channel."""
-    starts = with_previous(views, "_before", "channel", SESSION, order, keep=_STARTS_RUN)
-    return starts.drop("_before")
+    return with_previous(
+        views, "_before", "channel", SESSION, order, keep=_STARTS_RUN, ranges=ranges
+    ).drop("_before")
+
+
+def has_no_burst(events: DataFrame) -> bool:
+    """Whether each user's page views of any hour fit a task. This reads no event parameters."""
+    return groups_fit_ranges(events.where(IS_PAGE_VIEW), [USER, F.expr(_HOUR)])
 
 
 def extract_touchpoints(
-    events: DataFrame, rules: Sequence[ChannelRule] = STANDARD_RULES
+    events: DataFrame, rules: Sequence[ChannelRule] = STANDARD_RULES, hourly: bool | None = None
 ) -> DataFrame:
-    """One touchpoint per run of same-channel page views in a session: the run's first view."""
-    return run_starts(merge_copies(tagged_views(events, rules))).select(
+    """One touchpoint per run of same-channel page views in a session: the run's first view.
+
+    ``hourly`` spreads a session over tasks by the hour, which takes two shuffles. Sampled ranges
+    take four, but also split a burst. The result is the same; by default the page views are
+    counted first to choose.
+    """
+    views = tagged_views(events, rules)
+    if hourly is None:
+        hourly = has_no_burst(events)
+    if hourly:
+        starts = run_starts(views.withColumn("_hour", F.expr(_HOUR)), ranges="_hour")
+    else:
+        starts = run_starts(merge_copies(views))
+    return starts.select(
         event_key().alias("touchpoint_id"),
         "event_date",
         "event_timestamp",

@@ -8,6 +8,9 @@ of tasks and not on the traffic.
 
 In every function nulls sort first, and rows with a null key form a group like any other. Rows that
 are equal in key and order can't be told apart by any cut, so callers merge them first.
+
+Cutting costs a sampling pass and a shuffle. A caller whose rows have a column that is never null,
+rises along each key's order and leaves no large part can name it as ``ranges`` and save both.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 RANGES_SETTING = "spark.clickledger.minRanges"
 DEFAULT_MIN_RANGES = 64
 
+_COUNTERS_PER_RANGE = 16
+
 
 def with_range_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Add the column ``name``, which rises along ``order`` and parts the rows about evenly.
@@ -26,13 +31,21 @@ def with_range_number(rows: DataFrame, name: str, order: Sequence[str]) -> DataF
     Spark samples the borders once per evaluation and keeps them for retried tasks. Two evaluations
     may differ, so the result must flow into one chain of operators and never meet itself.
     """
-    settings = rows.sparkSession.conf
-    least = int(settings.get(RANGES_SETTING, str(DEFAULT_MIN_RANGES)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    ranges = rows.repartitionByRange(max(least, tasks), *order)
+    ranges = rows.repartitionByRange(_range_count(rows), *order)
     return ranges.withColumn(name, F.spark_partition_id())
 
 
+def groups_fit_ranges(rows: DataFrame, group: Sequence[str | Column]) -> bool:
+    """Whether no ``group`` of ``rows`` is larger than a range would be. This reads them once.
+
+    Groups share counters by their hash, so few rows are shuffled and no size is underestimated.
+    """
+    ranges = _range_count(rows)
+    counter = F.pmod(F.hash(*group), F.lit(ranges * _COUNTERS_PER_RANGE))
+    sizes = rows.groupBy(counter).count()
+    return bool(sizes.agg(F.max("count") * ranges <= F.sum("count")).first()[0])
+
+
 def with_previous(
     rows: DataFrame,
     name: str,
@@ -41,17 +54,19 @@ def with_previous(
     order: Sequence[str],
     backwards: bool = False,
     keep: str = "true",
+    ranges: str | None = None,
 ) -> DataFrame:
     """Add the column ``name``: ``value`` on the key's previous row, like ``lag``.
 
     With ``backwards`` the order is reversed, which gives the value on the next row. ``keep`` is a
     SQL filter on the result; given here, it drops most rows before the last shuffle.
     """
-    inside, across = _windows(key, order, backwards)
+    rows, ranges = _in_ranges(rows, [*key, *order], ranges)
+    inside, across = _windows(key, order, backwards, ranges)
     opens, handed_over = F.isnull("_lane"), F.lag("_summary").over(across)
+    summary = _summary(F.last(value), inside, ranges)
     return (
-        with_range_number(rows, "_range", [*key, *order])
-        .withColumns({name: F.lag(value).over(inside), **_summary(F.last(value), inside)})
+        rows.withColumns({name: F.lag(value).over(inside), **summary})
         .where(opens | F.expr(keep))
         .withColumn(name, F.when(opens, handed_over).otherwise(F.col(name)))
         .where(keep)
@@ -67,24 +82,25 @@ def with_running(
     key: Sequence[str],
     order: Sequence[str],
     backwards: bool = False,
+    ranges: str | None = None,
 ) -> DataFrame:
     """Add the column ``name``: ``aggregate`` of ``value`` from the key's first row to this one.
 
     ``aggregate`` must be able to combine its own results, as ``F.sum``, ``F.min`` and ``F.max``
     do. With ``backwards`` it runs from the key's last row instead.
     """
-    inside, across = _windows(key, order, backwards)
+    rows, ranges = _in_ranges(rows, [*key, *order], ranges)
+    inside, across = _windows(key, order, backwards, ranges)
     earlier_ranges = aggregate("_summary").over(across.rowsBetween(Window.unboundedPreceding, -1))
     # A range gets one extra row at its head, which stands for all the ranges before it.
     terms = f"if(_carried IS NULL, array({value}), array({value}, _carried))"
     so_far = (
-        Window.partitionBy(*key, "_range")
+        Window.partitionBy(*key, ranges)
         .orderBy(F.desc("_extra"), *_directed(order, backwards))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        with_range_number(rows, "_range", [*key, *order])
-        .withColumns(_summary(aggregate(value), inside))
+        rows.withColumns(_summary(aggregate(value), inside, ranges))
         .withColumn("_carried", F.when(F.isnull("_lane"), earlier_ranges))
         .selectExpr("*", f"posexplode({terms}) AS (_extra, _term)")
         .withColumn(name, aggregate("_term").over(so_far))
@@ -113,22 +129,33 @@ def with_row_number(
     )
 
 
+def _range_count(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    least = int(settings.get(RANGES_SETTING, str(DEFAULT_MIN_RANGES)))
+    return max(least, int(settings.get("spark.sql.shuffle.partitions")))
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str], ranges: str | None) -> tuple[DataFrame, str]:
+    """The rows with a column of range numbers, and its name."""
+    return (rows, ranges) if ranges else (with_range_number(rows, "_range", order), "_range")
+
+
 def _windows(
-    key: Sequence[str], order: Sequence[str], backwards: bool
+    key: Sequence[str], order: Sequence[str], backwards: bool, ranges: str
 ) -> tuple[WindowSpec, WindowSpec]:
     """The window inside a key's part of a range, and the one across its ranges."""
     return (
-        Window.partitionBy(*key, "_range").orderBy(*_directed(order, backwards)),
-        Window.partitionBy(*key, "_lane").orderBy(*_directed(["_range"], backwards)),
+        Window.partitionBy(*key, ranges).orderBy(*_directed(order, backwards)),
+        Window.partitionBy(*key, "_lane").orderBy(*_directed([ranges], backwards)),
     )
 
 
-def _summary(aggregate: Column, inside: WindowSpec) -> dict[str, Column]:
+def _summary(aggregate: Column, inside: WindowSpec, ranges: str) -> dict[str, Column]:
     """Each range's ``_summary``, and a ``_lane`` in which only the rows that open ranges meet."""
     whole_range = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {
         "_summary": aggregate.over(whole_range),
-        "_lane": F.when(F.row_number().over(inside) > 1, F.col("_range")),
+        "_lane": F.when(F.row_number().over(inside) > 1, F.col(ranges)),
     }
 
 

@@ -50,9 +50,9 @@ _JOURNEY_VIEWS = {
 }
 
 
-def _journey_view(name: str, revenue_column: str | None = None) -> Model:
+def _journey_view(name: str, revenue_column: str | None = None, **options: bool) -> Model:
     def define(staged: DataFrame) -> DataFrame:
-        return _JOURNEY_VIEWS[name](unpack_params(staged))
+        return _JOURNEY_VIEWS[name](unpack_params(staged), **options)
 
     return Model(name, VIEW, "staged_events", define, revenue_column)
 
@@ -63,7 +63,8 @@ MODELS = {
     for model in (
         Model("staged_events", VIEW, "export", stage_events, "purchase_revenue"),
         _journey_view("purchase_events", "purchase_revenue"),
-        _journey_view("touchpoints"),
+        # Naming a view reads no rows, so its plan must allow for bursts.
+        _journey_view("touchpoints", hourly=False),
         Model("latest_streamed_events", VIEW, "event_log", latest_copies, "event_value"),
         Model(ATTRIBUTION, TABLE, "staged_events", None, "purchase_revenue"),
         Model(DAILY, TABLE, ATTRIBUTION, summarize_days, "total_revenue"),
@@ -172,10 +173,10 @@ class Project:
 
     def measure_days(self) -> DataFrame:
         """Each landed date's events and touchpoints, beside what the daily mart says of it."""
-        views = {"staged_events": "events", "touchpoints": "touchpoints"}
+        staged = self.relation("staged_events")
+        views = {"events": staged, "touchpoints": extract_touchpoints(unpack_params(staged))}
         events, touchpoints = (
-            self.relation(view).groupBy("event_date").agg(F.count("*").alias(name))
-            for view, name in views.items()
+            view.groupBy("event_date").agg(F.count("*").alias(name)) for name, view in views.items()
         )
         daily = self.relation(DAILY).selectExpr(
             "purchase_date AS event_date",

@@ -18,7 +18,7 @@ from clickledger.models.attribution import (
     lookback_micros,
 )
 from clickledger.models.purchases import IS_PURCHASE, extract_purchases
-from clickledger.models.touchpoints import IS_PAGE_VIEW, extract_touchpoints
+from clickledger.models.touchpoints import IS_PAGE_VIEW, extract_touchpoints, has_no_burst
 from clickledger.operators.lookup import Lookup
 from clickledger.plans import history
 from clickledger.plans.history import History
@@ -127,7 +127,8 @@ class IncrementalMarts:
         # A session may enter these weeks in the middle of a run, however long ago that began.
         sessions = events.select(*SESSION).distinct()
         stand_ins = reach.join(ends, "left_anti").join(sessions, list(SESSION), "left_semi")
-        touchpoints = extract_touchpoints(events.unionByName(stand_ins, allowMissingColumns=True))
+        views = events.unionByName(stand_ins, allowMissingColumns=True)
+        touchpoints = extract_touchpoints(views, hourly=has_no_burst(events))
         purchases = extract_purchases(events.where("affected"))
         return reach, materialize(attribute_purchases(purchases, touchpoints, self.lookback_days))
 

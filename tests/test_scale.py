@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickledger.dataset import Dataset
-from clickledger.functions.instants import HOUR, SECOND
+from clickledger.functions.instants import HOUR, MINUTE, SECOND
 from clickledger.models.purchases import number_purchases
+from clickledger.models.touchpoints import extract_touchpoints
 from clickledger.models.trails import trail_mixes
 from clickledger.operators.lookup import BROADCAST_SETTING, Lookup
 from clickledger.operators.ordered import DEFAULT_MIN_RANGES, RANGES_SETTING
 from clickledger.plans.queries import full_build
 from tests.builders import EMAIL, NOON, PAID, purchase, view, write_dataset
+from tests.compare import assert_same_rows, defined
 
 
 def final_plan(rows) -> str:
@@ -126,3 +128,22 @@ def test_a_burst_of_seconds_is_split_and_gives_the_same_credit(cluster, tmp_path
     assert largest_window_group(attribution) < len(rows) / 50
     channels = dict(attribution.groupBy("last_click_channel").count().collect())
     assert channels == {"paid_search": 1800, "other": 1800, "unattributed": 2000}
+
+
+def test_touchpoints_without_a_burst_take_two_shuffles(cluster, tmp_path):
+    # One session of 300 hours, in which runs cross the hours and every view comes twice.
+    rows = [view(NOON + n * 20 * MINUTE, (PAID, EMAIL)[n // 4 % 2]) for n in range(900)] * 2
+    touchpoints = Dataset(cluster, write_dataset(tmp_path, export_events=rows)).touchpoints
+    assert final_plan(touchpoints).count("Exchange ") == 2
+    assert largest_window_group(touchpoints) == 300
+    expected = defined("touchpoints", tmp_path)
+    assert_same_rows(touchpoints.select(expected.column_names), expected)
+
+
+def test_hours_and_sampled_ranges_give_the_same_touchpoints(cluster, odd_data):
+    events = Dataset(cluster, odd_data).events
+    micros = f"unix_micros(event_timestamp) - {NOON}"
+    around_the_epoch = f"if(hash(event_timestamp) % 5 = 0, NULL, timestamp_micros({micros}))"
+    events = events.withColumn("event_timestamp", F.expr(around_the_epoch))
+    by_hour, by_range = (extract_touchpoints(events, hourly=hourly) for hourly in (True, False))
+    assert_same_rows(by_hour, by_range.toArrow())
