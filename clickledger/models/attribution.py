@@ -7,12 +7,14 @@ within the lookback. A touchpoint can be in the journeys of many purchases.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickledger.functions.channels import DIRECT, MISSING_TRAFFIC, TRAFFIC, UNATTRIBUTED
 from clickledger.functions.identifiers import USER
 from clickledger.functions.instants import DAY
 from clickledger.models.purchases import extract_purchases
 from clickledger.models.touchpoints import TOUCH_ORDER, extract_touchpoints, has_no_burst
+from clickledger.operators.lookup import Lookup
 from clickledger.operators.trailing import Measure, with_trailing
 
 LOOKBACK_DAYS = 14
@@ -99,6 +101,19 @@ def attribute_events(events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
     return attribute_purchases(purchases, touchpoints, lookback_days)
 
 
+def attribute_stored_events(events: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The same mart from events that are cheap to read again, without a shuffle to find buyers.
+
+    Buyers are looked up by a hash, which is smaller than an id. If a visitor shares one by chance,
+    their touchpoints are formed in vain and meet no purchase.
+    """
+    purchases, buyer = extract_purchases(events), F.xxhash64(USER).alias("_buyer")
+    buyers = Lookup(purchases.where(F.isnotnull(USER)).select(buyer).distinct(), ["_buyer"])
+    of_buyers = buyers.matching(events.select("*", buyer))
+    touchpoints = extract_touchpoints(of_buyers, hourly=has_no_burst(events))
+    return attribute_purchases(purchases, touchpoints, lookback_days)
+
+
 def attribute_purchases(
     purchases: DataFrame, touchpoints: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

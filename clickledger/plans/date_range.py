@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.models.attribution import LOOKBACK_DAYS, attribute_events
+from clickledger.models.attribution import LOOKBACK_DAYS, attribute_stored_events
 from clickledger.models.purchases import IS_PURCHASE
 from clickledger.plans import history
 from clickledger.plans.history import History, history_events
@@ -47,7 +47,7 @@ def rebuild_dates(
     with warehouse.change() as draft, scratch_scope(warehouse.spark):
         stored.require_lookback(lookback_days)
         events = materialize(history_events(shards).where(in_range | ~F.expr(IS_PURCHASE)))
-        draft_dates(draft, warehouse, attribute_events(events, lookback_days), dates)
+        draft_dates(draft, warehouse, attribute_stored_events(events, lookback_days), dates)
         if stored.lookback_days():
             files = stored.unseen_files(shards.inputFiles())
             _correct_history(draft, stored, events.where(in_range), in_range, files)

@@ -11,7 +11,7 @@ can never describe another mart. Its tables are:
 - ``unsettled``: events that a rebuild changed, whose effect on other dates is still to be merged.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from clickledger.functions.identifiers import USER
 from clickledger.functions.instants import WEEK, period_of
 from clickledger.models.staging import stage_events, unpack_params
 from clickledger.models.touchpoints import IS_PAGE_VIEW, journey_events, last_views
+from clickledger.session import run_together
 from clickledger.sources.export import file_identity
 from clickledger.storage.warehouse import ATTRIBUTION, Draft, Warehouse
 
@@ -101,8 +102,17 @@ def note_delivery(draft: Draft, name: str, files: Collection[str]) -> None:
     draft.place(f"{UPKEEP}/deliveries/{name}.json").write_json(sorted(files))
 
 
-def add_events(draft: Draft, events: DataFrame, name: str, weeks: Collection[int] = ()) -> None:
-    """Store events under a delivery's name, in place of everything stored for ``weeks``."""
+def add_events(
+    draft: Draft,
+    events: DataFrame,
+    name: str,
+    weeks: Collection[int] = (),
+    readers: Collection[Callable[[], None]] = (),
+) -> None:
+    """Store events under a delivery's name, in place of everything stored for ``weeks``.
+
+    ``readers`` are jobs that need the stored events. They run while the session ends are written.
+    """
 
     def write(table: str, rows: DataFrame) -> None:
         path = f"{UPKEEP}/{table}"
@@ -115,7 +125,8 @@ def add_events(draft: Draft, events: DataFrame, name: str, weeks: Collection[int
 
     write("events", events)
     views = History(draft).events().where(f"{IS_PAGE_VIEW} AND {USER} IS NOT NULL")
-    write("session_ends", last_views(views, per=["week"]))
+    ends = last_views(views, per=["week"])
+    run_together(draft.spark, lambda: write("session_ends", ends), *readers)
 
 
 def set_unsettled(draft: Draft, events: DataFrame | None) -> None:

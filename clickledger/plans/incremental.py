@@ -4,7 +4,7 @@ import logging
 import math
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from clickledger.functions.identifiers import SESSION, USER
 from clickledger.functions.instants import WEEK, period_of
 from clickledger.models.attribution import (
     LOOKBACK_DAYS,
-    attribute_events,
     attribute_purchases,
+    attribute_stored_events,
     lookback_micros,
 )
 from clickledger.models.purchases import IS_PURCHASE, extract_purchases
@@ -34,10 +34,15 @@ _DELIVERY_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 
 def draft_attribution(draft: Draft, export: DataFrame, lookback_days: int, name: str) -> None:
     """Write the whole attribution mart and its history, reading the export once."""
+
+    def write_mart() -> None:
+        with scratch_scope(draft.spark, inside=draft.folder):
+            events = History(draft).events()
+            draft.write(ATTRIBUTION, attribute_stored_events(events, lookback_days))
+
     draft.place(ATTRIBUTION)
     history.start_history(draft, lookback_days)
-    _take_in(draft, export, name)
-    draft.write(ATTRIBUTION, attribute_events(History(draft).events(), lookback_days))
+    _take_in(draft, export, name, write_mart)
 
 
 class IncrementalMarts:
@@ -133,9 +138,9 @@ class IncrementalMarts:
         return reach, materialize(attribute_purchases(purchases, touchpoints, self.lookback_days))
 
 
-def _take_in(draft: Draft, export: DataFrame, name: str) -> None:
+def _take_in(draft: Draft, export: DataFrame, name: str, *readers: Callable[[], None]) -> None:
     history.note_delivery(draft, name, [file_identity(uri) for uri in export.inputFiles()])
-    history.add_events(draft, history.history_events(export), name)
+    history.add_events(draft, history.history_events(export), name, readers=readers)
 
 
 def _weeks_reached(changed: DataFrame, session_ends: DataFrame, span: int) -> DataFrame:

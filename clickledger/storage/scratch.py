@@ -29,9 +29,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables that the block makes when it ends, so long jobs don't hoard."""
-    with shared_folder(spark).temporary_child("scope") as folder:
+def scratch_scope(spark: SparkSession, inside: Folder | None = None) -> Iterator[None]:
+    """Remove the scratch tables that the block makes when it ends, so long jobs don't hoard.
+
+    They lie in a new folder ``inside`` the given one, or else in the shared checkpoint directory.
+    """
+    with (inside or shared_folder(spark)).temporary_child("scope") as folder:
         token = _scope.set(folder)
         try:
             yield

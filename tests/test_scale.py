@@ -14,7 +14,10 @@ from clickledger.models.touchpoints import extract_touchpoints
 from clickledger.models.trails import trail_mixes
 from clickledger.operators.lookup import BROADCAST_SETTING, Lookup
 from clickledger.operators.ordered import DEFAULT_MIN_RANGES, RANGES_SETTING
+from clickledger.plans.build import Project
 from clickledger.plans.queries import full_build
+from clickledger.plans.release import offer_release
+from clickledger.storage.warehouse import ATTRIBUTION, Warehouse
 from tests.builders import EMAIL, NOON, PAID, purchase, view, write_dataset
 from tests.compare import assert_same_rows, defined
 
@@ -147,3 +150,22 @@ def test_hours_and_sampled_ranges_give_the_same_touchpoints(cluster, odd_data):
     events = events.withColumn("event_timestamp", F.expr(around_the_epoch))
     by_hour, by_range = (extract_touchpoints(events, hourly=hourly) for hourly in (True, False))
     assert_same_rows(by_hour, by_range.toArrow())
+
+
+def test_a_release_finds_its_buyers_without_shuffling_all_views(cluster, tmp_path):
+    rows = [view(NOON, PAID, user=str(number)) for number in range(50)]
+    rows.append(purchase(NOON + 1, user="7"))
+    data = Dataset(cluster, write_dataset(tmp_path, export_events=rows))
+    warehouse, plans, write = Warehouse(cluster, tmp_path / "marts"), [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        if writer._spark is cluster:
+            plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    project = Project(data.path("export_events"), data.path("streamed_events"), warehouse)
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        assert offer_release(project).promoted
+    assert re.findall(r"(\w+Join) .*LeftSemi", "\n".join(plans)) == ["BroadcastHashJoin"]
+    assert_same_rows(warehouse.read(ATTRIBUTION), defined(ATTRIBUTION, tmp_path))
+    assert not list(tmp_path.rglob("scope-*"))
