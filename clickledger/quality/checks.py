@@ -126,7 +126,9 @@ def unique_failures(models: Mapping[str, DataFrame], suite: Suite = STANDARD_SUI
         for check in checks
         if check.test == UNIQUE
     )
-    return reduce(DataFrame.union, found)
+    # The branches of a union share their tasks by compressed size, so ids that compress well would
+    # all be counted in one or two. Shuffling the failures gives each test a stage of its own.
+    return reduce(DataFrame.union, (failures.hint("rebalance") for failures in found))
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:

@@ -17,6 +17,7 @@ from clickledger.operators.ordered import DEFAULT_MIN_RANGES, RANGES_SETTING
 from clickledger.plans.build import Project
 from clickledger.plans.queries import full_build
 from clickledger.plans.release import offer_release
+from clickledger.quality.checks import UNIQUE, Check, unique_failures
 from clickledger.storage.warehouse import ATTRIBUTION, Warehouse
 from tests.builders import EMAIL, NOON, PAID, purchase, view, write_dataset
 from tests.compare import assert_same_rows, defined
@@ -169,3 +170,30 @@ def test_a_release_finds_its_buyers_without_shuffling_all_views(cluster, tmp_pat
     assert re.findall(r"(\w+Join) .*LeftSemi", "\n".join(plans)) == ["BroadcastHashJoin"]
     assert_same_rows(warehouse.read(ATTRIBUTION), defined(ATTRIBUTION, tmp_path))
     assert not list(tmp_path.rglob("scope-*"))
+
+
+def steps_carrying(rows, kind: str, column: str) -> list:
+    """The steps of one kind that passed a column on when ``rows`` was collected."""
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == kind and column in list(node.schema().fieldNames()):
+            found.append(node)
+    return found
+
+
+def test_short_ids_keep_their_tasks_when_tested_beside_long_ones(cluster):
+    cluster.conf.set("spark.sql.shuffle.partitions", "32")
+    for setting, value in {"enabled": "true", "minPartitionNum": 8, "minPartitionSize": 1}.items():
+        cluster.conf.set(f"spark.sql.adaptive.coalescePartitions.{setting}", value)
+    models = {
+        "short": cluster.range(20_001).selectExpr("string(id % 20000) AS short"),
+        "long": cluster.range(20_000).selectExpr("sha2(string(id), 512) AS long"),
+    }
+    failures = unique_failures(models, {name: [Check(name, UNIQUE)] for name in models})
+    assert failures.collect() == [("short", "short", "0", 2)]
+    (read,) = steps_carrying(failures, "AQEShuffleRead", "short")
+    assert read.partitionSpecs().size() >= 8
