@@ -20,9 +20,10 @@ from clickledger.functions.identifiers import USER
 from clickledger.functions.instants import DAY, HOUR, MINUTE, micros_between
 from clickledger.functions.totals import purchase_totals, total
 from clickledger.models.attribution import EVENT_MICROS, LOOKBACK_DAYS, lookback_micros
+from clickledger.models.touchpoints import TOUCH_ORDER
 from clickledger.models.trails import START, TIMELINE_ORDER, assign_trails, user_timeline
 from clickledger.operators.lookup import Lookup
-from clickledger.operators.ordered import with_previous
+from clickledger.operators.ordered import with_previous, with_range_number
 from clickledger.operators.trailing import Measure, with_trailing
 from clickledger.storage.scratch import materialize
 
@@ -36,6 +37,8 @@ PRIOR_PURCHASES = {"age_band": 0.001, "channel_order": 5.0, "campaign_key": 5.0}
 _CONTEXT = ["age_band", "channel_order"]
 _CELL = ["campaign_key", *_CONTEXT]
 _TRAIL = [USER, "converted_at"]
+_BAND = [USER, "band_start", "band_length"]
+_RATED = ["touch_number", USER, "event_timestamp", "waited", "campaign_key", "channel_order"]
 
 
 def learned_credit(
@@ -56,30 +59,55 @@ def learned_credit(
         for band, (start, end) in enumerate(zip(starts, [*starts[1:], span]))
     )
     each_band = f"inline(array({bands})) AS (age_band, band_start, band_length)"
-    touches = _describe_touches(touchpoints, purchases).selectExpr("*", each_band)
-    campaigns, context_rate = _fit(touches, iterations)
-    rated = campaigns.join(touches.where(f"converted_at IS NOT NULL AND waited <= {span}"))
-    moments = purchases.groupBy(USER, "event_timestamp").agg(*purchase_totals())
-    return _share_out(
-        materialize(moments).selectExpr("*", each_band),
-        materialize(rated.withColumn("rate", F.col("factor") * context_rate)),
+    moments = materialize(purchases.groupBy(USER, "event_timestamp").agg(*purchase_totals()))
+    touches = _describe_touches(touchpoints, moments)
+    campaigns, context_rate = _fit(touches.selectExpr("*", each_band), iterations)
+
+    in_journeys = touches.where(f"converted_at IS NOT NULL AND waited <= {span}")
+    rated = _bands_in_use(campaigns.join(in_journeys.select(*_RATED)), moments, each_band)
+    rated = rated.withColumn("rate", F.col("factor") * context_rate)
+    credit = _share_out(
+        moments.selectExpr("*", each_band),
+        materialize(rated.select("touch_number", *_BAND, "event_timestamp", "rate")),
     )
+    # Ids and traffic values are long, so they are added only after the bands have been summed.
+    touch = [USER, "touchpoint_id", F.col("event_timestamp").alias("touch_timestamp"), "channel"]
+    labels = in_journeys.select("touch_number", *touch, *TRAFFIC, "previous_channel")
+    return labels.join(credit, "touch_number").drop("touch_number")
 
 
 def _describe_touches(touchpoints: DataFrame, purchases: DataFrame) -> DataFrame:
     """Numbered touchpoints with their campaign, their order, and how long they ``waited``."""
     timeline = user_timeline(touchpoints, purchases)
-    timeline = with_previous(timeline, "previous_channel", "channel", [USER], TIMELINE_ORDER)
-    timeline = materialize(timeline.fillna({"previous_channel": START}))
-    end_of_data = timeline.agg(F.max("event_timestamp")).scalar()
-    touches = assign_trails(timeline).withColumns({name: or_missing(name) for name in TRAFFIC})
+    timeline = with_range_number(timeline, "_part", [USER, *TIMELINE_ORDER])
+    touches = assign_trails(timeline, ranges="_part")
+    touches = (
+        with_previous(touches, "previous_channel", "channel", _TRAIL, TOUCH_ORDER, ranges="_part")
+        .fillna({"previous_channel": START})
+        .withColumns({name: or_missing(name) for name in TRAFFIC})
+    )
+    kept = [*_TRAIL, "touchpoint_id", "event_timestamp", "channel", *TRAFFIC, "previous_channel"]
     described = {
         "touch_number": F.monotonically_increasing_id(),
         "campaign_key": F.xxhash64(*TRAFFIC),
         "channel_order": F.concat_ws(" > ", "previous_channel", "channel"),
-        "waited": micros_between("event_timestamp", F.coalesce("converted_at", end_of_data)),
     }
-    return materialize(touches.withColumns(described))
+    touches = materialize(touches.select(*kept).withColumns(described))
+    last = user_timeline(touches, purchases).agg(F.max(F.expr(EVENT_MICROS))).first()[0]
+    until = F.coalesce("converted_at", F.timestamp_micros(F.lit(last).cast("long")))
+    return touches.withColumn("waited", micros_between("event_timestamp", until))
+
+
+def _bands_in_use(touches: DataFrame, purchases: DataFrame, each_band: str) -> DataFrame:
+    """Each touch once per age band, from that of its user's next purchase to that of their last."""
+    last = purchases.groupBy(USER).agg(F.max("event_timestamp").alias("last_purchase"))
+    return (
+        Lookup(last, [USER])
+        .join(touches)
+        .selectExpr("*", each_band)
+        .where("waited <= band_start + band_length")
+        .where(micros_between("event_timestamp", "last_purchase") > F.col("band_start"))
+    )
 
 
 def _fit(touches: DataFrame, iterations: int) -> tuple[Lookup, Column]:
@@ -133,12 +161,12 @@ def _share_out(moments: DataFrame, touches: DataFrame) -> DataFrame:
     One pass looks back from each purchase for the rates of its journey. A second looks ahead from
     each touchpoint for the purchases that it serves.
     """
-    key = [USER, "band_start", "band_length"]
+    touches = touches.withColumn("at", F.expr(EVENT_MICROS))
     looking_back = with_trailing(
         moments.withColumn("at", F.expr(f"{EVENT_MICROS} - band_start")),
-        touches.withColumn("at", F.expr(EVENT_MICROS)),
+        touches,
         {"band_rate": Measure("sum", "rate")},
-        key,
+        _BAND,
         time="at",
         span="band_length",
     )
@@ -149,17 +177,10 @@ def _share_out(moments: DataFrame, touches: DataFrame) -> DataFrame:
         "purchases_per_rate": Measure("sum", "purchases / journey_rate"),
         "revenue_per_rate": Measure("sum", "revenue / journey_rate"),
     }
-    looking_ahead = with_trailing(
-        touches.withColumn("at", F.expr(EVENT_MICROS)), journeys, served, key, "-at", "band_length"
-    )
-    touch = [USER, "touchpoint_id", F.col("event_timestamp").alias("touch_timestamp"), "channel"]
-    return (
-        looking_ahead.groupBy("touch_number", *touch, *TRAFFIC, "previous_channel")
-        .agg(
-            F.expr("sum(journeys) AS journeys"),
-            F.expr("sum(rate * purchases_per_rate) / sum(journeys) AS credit_share"),
-            F.expr("sum(rate * purchases_per_rate) AS credited_purchases"),
-            F.expr("sum(rate * revenue_per_rate) AS credited_revenue"),
-        )
-        .drop("touch_number")
+    looking_ahead = with_trailing(touches, journeys, served, _BAND, "-at", "band_length")
+    return looking_ahead.groupBy("touch_number").agg(
+        F.expr("sum(journeys) AS journeys"),
+        F.expr("sum(rate * purchases_per_rate) / sum(journeys) AS credit_share"),
+        F.expr("sum(rate * purchases_per_rate) AS credited_purchases"),
+        F.expr("sum(rate * revenue_per_rate) AS credited_revenue"),
     )

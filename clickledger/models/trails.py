@@ -30,11 +30,18 @@ def user_timeline(touchpoints: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def assign_trails(timeline: DataFrame) -> DataFrame:
+def assign_trails(timeline: DataFrame, ranges: str | None = None) -> DataFrame:
     """The timeline's touchpoints with ``converted_at``: the end of their trail, null if open."""
     marked = timeline.withColumn("_bought_at", F.expr("if(is_touch, NULL, event_timestamp)"))
     assigned = with_running(
-        marked, "converted_at", F.min, "_bought_at", [USER], TIMELINE_ORDER, backwards=True
+        marked,
+        "converted_at",
+        F.min,
+        "_bought_at",
+        [USER],
+        TIMELINE_ORDER,
+        backwards=True,
+        ranges=ranges,
     )
     return assigned.where("is_touch").drop("_bought_at", "is_touch")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickledger.dataset import Dataset
 from clickledger.functions.instants import HOUR, MINUTE, SECOND
+from clickledger.learning.hazard import learned_credit
 from clickledger.models.purchases import number_purchases
 from clickledger.models.touchpoints import extract_touchpoints
 from clickledger.models.trails import trail_mixes
@@ -197,3 +198,14 @@ def test_short_ids_keep_their_tasks_when_tested_beside_long_ones(cluster):
     assert failures.collect() == [("short", "short", "0", 2)]
     (read,) = steps_carrying(failures, "AQEShuffleRead", "short")
     assert read.partitionSpecs().size() >= 8
+
+
+def test_learned_credit_shuffles_a_touch_only_for_the_ages_at_which_it_serves(cluster, tmp_path):
+    rows = [view(NOON, PAID, user=str(number)) for number in range(100)]
+    rows += [purchase(NOON + 1 + number * HOUR, user=str(number)) for number in range(100)]
+    data = Dataset(cluster, write_dataset(tmp_path, export_events=rows))
+    credit = learned_credit(data.touchpoints, data.purchases, iterations=1)
+    assert [row.credited_purchases for row in credit.collect()] == pytest.approx([1] * 100)
+    for column in ("campaign", "touch_number"):
+        shuffles = steps_carrying(credit, "Exchange", column)
+        assert {step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles} == {100}
